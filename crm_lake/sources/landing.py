@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from crm_lake.functions.text import tenant_folder
+from crm_lake.functions.text import batch_id, tenant_folder
 from crm_lake.functions.times import iso_text, text_as_time, utc_month
 from crm_lake.operators.columns import convert, named
 from crm_lake.operators.loading import normalize
@@ -47,8 +47,11 @@ def land_batches(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     Batches that have landed before are not written again.
     """
     capture, landing = Capture.read(spark, data_dir), Lake(spark, lake_dir).table(LANDING)
-    landing.insert_new(with_landing_folders(normalize(capture.pages, capture.continuations)))
-    batches = landing.read().groupBy("batch_id", *_FOLDERS)
+    earlier = landing.read()
+    pages = capture.pages.withColumn("batch_id", batch_id())
+    pages = pages.join(earlier.select("batch_id").distinct(), "batch_id", "left_anti")
+    added = landing.append(with_landing_folders(normalize(pages, capture.continuations)))
+    batches = earlier.union(added).groupBy("batch_id", *_FOLDERS)
     return batches.agg(*named(n_rows=F.count("*"), min_id=F.min("id"), max_id=F.max("id")))
 
 

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crm_lake.schemas import LONG, columns
+from crm_lake.session import default_settings
 from crm_lake.sources.files import Folder
 
 _ORIGIN, _STARTED, _APPEND, _UPSERT, _REWRITE = "origin", "started", "append", "upsert", "rewrite"
+# List nested folders in one job from the top, instead of one job for every wide folder below.
+_NESTED_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}
 
 
 @dataclass(frozen=True)
@@ -75,12 +78,6 @@ class Table:
         """Add rows, whatever their keys."""
         return self._publish(self._write(rows), _APPEND)
 
-    def insert_new(self, rows: DataFrame) -> DataFrame:
-        """Add the rows whose keys the table does not hold yet."""
-        if self.exists():
-            rows = rows.join(self._keys(self.read()), self._key, "left_anti")
-        return self.append(rows)
-
     def upsert(self, rows: DataFrame, retire: DataFrame | None = None) -> DataFrame:
         """Replace stored rows by key, and drop the keys in `retire`, without reading the table."""
         revision = self._write(rows)
@@ -131,7 +128,8 @@ class Table:
     def _scan(self, part: str, revisions: Sequence[int]) -> DataFrame:
         base = f"{self.path}/{part}"
         reader = self.spark.read.schema(columns(*self.layout.schema, revision=LONG))
-        return reader.option("basePath", base).parquet(*(f"{base}/revision={n}" for n in revisions))
+        with default_settings(self.spark, _NESTED_LISTING if len(self.layout.folders) > 1 else {}):
+            return reader.option("basePath", base).parquet(*(f"{base}/revision={n}" for n in revisions))
 
     def _keys(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._key).distinct()
