@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crm_lake.functions.times import days_between
 from crm_lake.operators.columns import named
-from crm_lake.operators.ordered import OrderedGroups
+from crm_lake.operators.ordered import OrderedGroups, previous
 from crm_lake.operators.runs import has_status, run_chains, with_progress
 from crm_lake.operators.skew import lookup
 from crm_lake.schemas import CHAIN_KEY, FEED_KEY
@@ -29,7 +29,7 @@ def _load_volumes(runs: DataFrame, commits: DataFrame) -> DataFrame:
         with_progress(chains, commits), FEED_KEY, ["created_at", "scan_id"], sized_by=chains
     )
     days = days_between("before.created_at", "created_at").alias("days")
-    loads = feeds.previous("before", "created_at").rows()
+    loads = feeds.with_columns(before=previous("created_at")).rows()
     return loads.select(*CHAIN_KEY, "created_at", "n_records", days)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crm_lake.functions.json_values import entry_ids_at, or_no_entries, text_at, without_nulls
 from crm_lake.functions.numbers import or_zero
-from crm_lake.operators.chains import with_first_request
+from crm_lake.operators.columns import named
 from crm_lake.operators.pages import distinct_pages, page_records, read_id_pages, read_pages
 from crm_lake.schemas import LISTED_DEAL_KEY, PAGE_KEY
 
@@ -15,25 +15,42 @@ def embedded_entries() -> Column:
     return entry_ids_at("record", "$.associations.companies.results")
 
 
+def _cursor_uses(pages: Column) -> Column:
+    """Each cursor that the pages request or offer, sorted so that its uses lie side by side."""
+
+    def uses(cursor: str, is_offer: bool) -> Column:
+        return F.transform(
+            pages,
+            lambda page, place: F.struct(*named(cursor=page[cursor], place=place, is_offer=F.lit(is_offer))),
+        )
+
+    return F.sort_array(F.concat(uses("request_cursor", False), uses("next_cursor", True)))
+
+
+def _is_offered_again(use: Column, next_use: Column) -> Column:
+    return (use["cursor"] == next_use["cursor"]) & (use["is_offer"] < next_use["is_offer"])
+
+
 def continued_lists(continuations: DataFrame) -> DataFrame:
     """Per continued deal: the further company `ids` in order, `n_pages` and the list's `outcome`.
 
-    Only the ids are gathered, and they are what the deal's stored row has to hold.
+    Bodies are parsed and copies folded before the shuffle. What is gathered for a deal is the list
+    that its stored row has to hold, and two cursors for each page of that list.
     """
-    pages = read_id_pages(continuations.dropDuplicates([*LISTED_DEAL_KEY, "assoc_page_no"]))
-    pages = with_first_request(pages, LISTED_DEAL_KEY, "assoc_page_no")
+    pages, uses = F.col("pages"), F.col("uses")
+    page = F.struct("assoc_page_no", "request_cursor", "next_cursor", "ids")
+    deals = read_id_pages(continuations).groupBy(*LISTED_DEAL_KEY)
+    deals = deals.agg(F.sort_array(F.collect_set(page)).alias("pages"))
+    repeats = F.zip_with(uses, F.slice(uses, 2, F.size(uses)), _is_offered_again)
     outcome = (
-        F.when(F.bool_or(F.col("ids").isNull()), "unreadable")
-        .when(F.bool_or(F.col("first_request") <= F.col("assoc_page_no")), "loop")
-        .when(F.max_by(F.col("next_cursor").isNotNull(), "assoc_page_no"), "unfinished")
+        F.when(F.exists(pages["ids"], F.isnull), "unreadable")
+        .when(F.array_contains(repeats, True), "loop")
+        .when(F.element_at(pages, -1)["next_cursor"].isNotNull(), "unfinished")
         .otherwise("complete")
     )
-    numbered_ids = F.struct("assoc_page_no", without_nulls(F.col("ids")).alias("ids"))
-    return pages.groupBy(*LISTED_DEAL_KEY).agg(
-        F.flatten(F.sort_array(F.collect_list(numbered_ids))["ids"]).alias("ids"),
-        F.count("*").alias("n_pages"),
-        outcome.alias("outcome"),
-    )
+    ids = without_nulls(F.flatten(F.array_compact(pages["ids"])))
+    summary = named(ids=ids, n_pages=F.size(pages).cast("long"), outcome=outcome)
+    return deals.withColumn("uses", _cursor_uses(pages)).select(*LISTED_DEAL_KEY, *summary)
 
 
 def records_with_companies(pages: DataFrame, continuations: DataFrame) -> DataFrame:

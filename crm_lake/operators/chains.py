@@ -47,3 +47,9 @@ def chain_stops(pages: DataFrame, starts: DataFrame) -> DataFrame:
     stop = F.struct("stop_at", *named(outcome=outcome, fault=F.when(~F.col("past_end"), fault)))
     stops = numbers.where(outcome.isNotNull()).groupBy(*CHAIN_KEY).agg(F.min(stop).alias("stop"))
     return stops.select(*CHAIN_KEY, "stop.*")
+
+
+def before_stops(rows: DataFrame, stops: DataFrame) -> DataFrame:
+    """The rows whose page comes before the stop of its chain."""
+    limits = stops.select(*CHAIN_KEY, "stop_at")
+    return rows.join(limits, CHAIN_KEY).where("page_no < stop_at").drop("stop_at")

@@ -68,7 +68,6 @@ def judge_pages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def kept_rows(parsed: DataFrame, accepted_pages: DataFrame) -> DataFrame:
-    """The kept records of the accepted pages as history rows, after their `page_no` and `pos`."""
-    kept = parsed.where(is_kept()).join(accepted_pages, PAGE_KEY, "left_semi")
-    return with_load_stamps(kept).select("page_no", "pos", *HISTORY.names)
+def kept_rows(parsed: DataFrame) -> DataFrame:
+    """The kept records of `parse_for_load` as history rows, after their `page_no` and `pos`."""
+    return with_load_stamps(parsed.where(is_kept())).select("page_no", "pos", *HISTORY.names)

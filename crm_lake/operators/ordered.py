@@ -1,11 +1,13 @@
 """Lag, lead and running aggregates that stay parallel when one group is huge.
 
 A window sends each group to one task. Here ordinary groups still take that path, with a single
-shuffle for any number of steps. Heavy groups are sorted across the cluster and cut into slices.
+shuffle for any number of columns. Heavy groups are sorted across the cluster and cut into slices.
 Each slice runs the window by itself and is then corrected by a summary of the other slices.
+
+    OrderedGroups.of(rows, ["id"], ["time"]).with_columns(before=previous("stage"), no=place()).rows()
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,44 +18,62 @@ from crm_lake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
-class _Step:
-    """A window function, how to summarise a slice for it, and how to add in other slices."""
+class WindowColumn:
+    """A window `function` of `value`, how to `summarize` a slice, and how to `merge` in the others."""
 
-    over: Callable[[Column, WindowSpec], Column]
+    value: Column
+    function: Callable[[Column], Column]
     summarize: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column] = F.coalesce
+    is_running: bool = True
+
+    def over(self, window: WindowSpec) -> Column:
+        if self.is_running:
+            window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self.function(self.value).over(window)
+
+    def from_other_slices(self, summary: Column, slices: WindowSpec) -> Column:
+        if self.is_running:
+            slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+        return self.function(summary).over(slices)
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _first_in_slice(value: Column) -> Column:
+    return F.min_by(value, "_position")
 
 
 def _last_in_slice(value: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), F.col("_position")))
 
 
-_LAG = _Step(lambda value, window: F.lag(value).over(window), _last_in_slice, F.coalesce)
-_LEAD = _Step(
-    lambda value, window: F.lead(value).over(window),
-    lambda value: F.min_by(value, "_position"),
-    F.coalesce,
-)
-_LATEST = _Step(
-    lambda value, window: F.last(value, ignorenulls=True).over(_so_far(window)),
-    _last_in_slice,
-    F.coalesce,
-)
-_MAX = _Step(lambda value, window: F.max(value).over(_so_far(window)), F.max, F.greatest)
-_SUM = _Step(
-    lambda value, window: F.sum(value).over(_so_far(window)),
-    F.sum,
-    lambda own, carried: F.coalesce(own + carried, own, carried),
-)
+def previous(*fields: str) -> WindowColumn:
+    """A struct of the fields of the row before; null for a group's first row."""
+    return WindowColumn(F.struct(*fields), F.lag, _last_in_slice, is_running=False)
+
+
+def following(*fields: str) -> WindowColumn:
+    """A struct of the fields of the row after; null for a group's last row."""
+    return WindowColumn(F.struct(*fields), F.lead, _first_in_slice, is_running=False)
+
+
+def latest(value: Column) -> WindowColumn:
+    """The last non-null value up to and including each row."""
+    return WindowColumn(value, lambda each: F.last(each, ignorenulls=True), _last_in_slice)
+
+
+def running_max(value: Column) -> WindowColumn:
+    """The greatest value up to and including each row."""
+    return WindowColumn(value, F.max, F.max, F.greatest)
+
+
+def place() -> WindowColumn:
+    """Each row's place in its group, from 1."""
+    return WindowColumn(F.lit(1), F.sum, F.sum, lambda own, others: own + F.coalesce(others, F.lit(0)))
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in a fixed order within each group. Every step returns new `OrderedGroups`."""
+    """Rows in a fixed order within each group. Keys must not be null."""
 
     keys: Sequence[str]
     order: Sequence[Column | str]
@@ -79,71 +99,62 @@ class OrderedGroups:
             return cls(keys, order, rows, None)
         return cls(keys, order, rows.where(~is_heavy), _sliced(rows.where(is_heavy), keys, order))
 
-    def previous(self, name: str, *fields: str) -> "OrderedGroups":
-        """Add a struct of the fields of the row before; null for a group's first row."""
-        return self._add(name, F.struct(*fields), _LAG)
-
-    def following(self, name: str, *fields: str) -> "OrderedGroups":
-        """Add a struct of the fields of the row after; null for a group's last row."""
-        return self._add(name, F.struct(*fields), _LEAD)
-
-    def latest(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the last non-null value up to and including each row."""
-        return self._add(name, value, _LATEST)
-
-    def running_max(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the greatest value up to and including each row."""
-        return self._add(name, value, _MAX)
-
-    def running_sum(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the sum of the values up to and including each row."""
-        return self._add(name, value, _SUM)
-
-    def numbered(self, name: str) -> "OrderedGroups":
-        """Add each row's place in its group, from 1."""
-        return self.running_sum(name, F.lit(1))
+    def with_columns(self, **columns: WindowColumn) -> "OrderedGroups":
+        """Add columns. Those that do not depend on one another are cheapest in one call."""
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        light = self.light.withColumns({name: column.over(window) for name, column in columns.items()})
+        heavy = None if self.heavy is None else _by_slice(materialize(self.heavy), self.keys, columns)
+        return replace(self, light=light, heavy=heavy)
 
     def transform(self, function: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        """Add columns or drop rows. Steps that follow need the present columns to remain."""
+        """Add or drop columns, or drop rows. The keys and the order's columns must remain."""
         heavy = None if self.heavy is None else function(self.heavy)
         return replace(self, light=function(self.light), heavy=heavy)
 
     def where(self, condition: Column) -> "OrderedGroups":
-        """Drop rows, so that later steps no longer see them as neighbours."""
+        """Drop rows, so that later columns no longer see them as neighbours."""
         return self.transform(lambda rows: rows.where(condition))
 
+    def first_of_stretches(self, name: str) -> "OrderedGroups":
+        """Of consecutive rows with one value in the named column, which is never null, the first."""
+        return self._unlike_neighbour(name, previous(name))
+
+    def last_of_stretches(self, name: str) -> "OrderedGroups":
+        """Of consecutive rows with one value in the named column, which is never null, the last."""
+        return self._unlike_neighbour(name, following(name))
+
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""
         if self.heavy is None:
             return self.light
         return self.light.unionByName(self.heavy.drop("_position", "_slice"))
 
-    def _add(self, name: str, value: Column, step: _Step) -> "OrderedGroups":
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        light = self.light.withColumn(name, step.over(value, window))
-        heavy = None if self.heavy is None else self._add_by_slice(name, value, step)
-        return replace(self, light=light, heavy=heavy)
-
-    def _add_by_slice(self, name: str, value: Column, step: _Step) -> DataFrame:
-        slice_key = [*self.keys, "_slice"]
-        within = Window.partitionBy(*slice_key).orderBy("_position")
-        across = Window.partitionBy(*self.keys).orderBy("_slice")
-        carried = self.heavy.groupBy(*slice_key).agg(step.summarize(value).alias("_carried"))
-        carried = carried.withColumn("_carried", step.over(F.col("_carried"), across))
-        if step not in (_LAG, _LEAD):
-            # A running aggregate includes its own slice, so a slice takes the one before it.
-            carried = carried.withColumn("_carried", F.lag("_carried").over(across))
-        merged = step.merge(step.over(value, within), F.col("_carried"))
-        rows = self.heavy.join(carried, slice_key).withColumn(name, merged)
-        return materialize(rows.drop("_carried"))
+    def _unlike_neighbour(self, name: str, neighbour: WindowColumn) -> "OrderedGroups":
+        differs = ~F.col(name).eqNullSafe(F.col(f"_neighbour.{name}"))
+        compared = self.with_columns(_neighbour=neighbour)
+        return compared.transform(lambda rows: rows.where(differs).drop("_neighbour"))
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Sort the rows across tasks, fix their positions and cut them into slices of bounded size."""
+    """Sort the rows across tasks, number them and cut them into slices of bounded size."""
     # The input partition breaks ties, so that even a flood of equal rows is spread out.
     sort = [*keys, *order, "_origin"]
     spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*sort)
     placed = spread.sortWithinPartitions(*sort).drop("_origin")
     placed = placed.withColumn("_position", F.monotonically_increasing_id())
-    limit = group_limit(rows.sparkSession)
-    return materialize(placed.withColumn("_slice", F.expr(f"_position div {limit}")))
+    return placed.withColumn("_slice", F.expr(f"_position div {group_limit(rows.sparkSession)}"))
+
+
+def _by_slice(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, WindowColumn]) -> DataFrame:
+    slice_key = [*keys, "_slice"]
+    within = Window.partitionBy(*slice_key).orderBy("_position")
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    summaries = rows.groupBy(*slice_key).agg(
+        *(column.summarize(column.value).alias(name) for name, column in columns.items())
+    )
+    others = (column.from_other_slices(F.col(name), across).alias(name) for name, column in columns.items())
+    corrections = summaries.select(*slice_key, F.struct(*others).alias("_others"))
+    merged = {
+        name: column.merge(column.over(within), F.col(f"_others.{name}")) for name, column in columns.items()
+    }
+    return rows.join(corrections, slice_key).withColumns(merged).drop("_others")

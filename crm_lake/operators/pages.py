@@ -59,6 +59,12 @@ def read_pages(pages: DataFrame) -> DataFrame:
     return opened.withColumn("n_listed", F.array_size("records").cast("long"))
 
 
+def read_headers(pages: DataFrame) -> DataFrame:
+    """Like `read_pages`, for jobs that need only `n_listed` and `next_cursor`."""
+    n_listed = F.array_size(F.try_variant_get("_page", _RESULTS, "array<struct<>>")).cast("long")
+    return _read_bodies(pages, F.col("resource") == "engagements", "n_listed", n_listed)
+
+
 def read_id_pages(pages: DataFrame) -> DataFrame:
     """Replace `body` by `next_cursor` and the `ids` of its entries, null if it is unreadable."""
     return _read_bodies(pages, F.lit(False), "ids", entry_ids_at("_page", _RESULTS))

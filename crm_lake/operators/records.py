@@ -70,6 +70,4 @@ def live_engagements(history: DataFrame, *fields: str) -> DataFrame:
 
 def versions(history: DataFrame) -> OrderedGroups:
     """Each record's greatest row for every distinct `updated_at`, in time order."""
-    rows = OrderedGroups.of(history, RECORD_KEY, VERSION_ORDER).following("_next", "updated_at")
-    is_last_of_its_time = ~F.col("_next.updated_at").eqNullSafe(F.col("updated_at"))
-    return rows.transform(lambda part: part.where(is_last_of_its_time).drop("_next"))
+    return OrderedGroups.of(history, RECORD_KEY, VERSION_ORDER).last_of_stretches("updated_at")

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 GROUP_LIMIT_SETTING = "spark.crm_lake.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 100_000
+# About as many history rows as fill a shuffle partition of Spark's default size.
+DEFAULT_GROUP_LIMIT = 250_000
 
 _CENSUS_BUCKETS = 1 << 16
-_HEAVY_FACTOR = 4
+_HEAVY_FACTOR = 2
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -25,10 +26,12 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) ->
     that share a bucket with a heavy one are picked too, which does no harm.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_CENSUS_BUCKETS))
+    limit = group_limit(rows.sparkSession)
     sizes = rows.groupBy(bucket.alias("bucket")).agg((F.count("*") * weight).alias("size"))
-    large = F.when(F.col("size") > group_limit(rows.sparkSession), F.struct("bucket", "size"))
-    total, candidates = sizes.agg(F.sum("size"), F.collect_list(large)).first()
-    heavy = [no for no, size in candidates if size > _HEAVY_FACTOR * total / _CENSUS_BUCKETS]
+    large = dict(sizes.where(F.col("size") > limit).collect())
+    # In a very large table every bucket passes the limit, and only one that stands out is heavy.
+    background = sum(large.values()) / _CENSUS_BUCKETS
+    heavy = [number for number, size in large.items() if size > limit + _HEAVY_FACTOR * background]
     return bucket.isin(heavy) if heavy else None
 
 

@@ -9,7 +9,7 @@ from crm_lake.functions.numbers import or_zero
 from crm_lake.functions.text import or_empty
 from crm_lake.functions.times import days_between, moment, utc_date
 from crm_lake.operators.columns import named
-from crm_lake.operators.ordered import OrderedGroups
+from crm_lake.operators.ordered import OrderedGroups, latest
 from crm_lake.operators.records import (
     current_rows,
     is_open_stage,
@@ -109,7 +109,7 @@ def touches_with_stage(history: DataFrame) -> DataFrame:
         ["updated_at", "is_touch", *VERSION_ORDER[1:]],
         sized_by=deals.select(*_DEAL_KEY).union(touches.select(*_DEAL_KEY)),
     )
-    staged = timeline.latest("deal", F.col("state")).rows().where("is_touch")
+    staged = timeline.with_columns(deal=latest(F.col("state"))).rows().where("is_touch")
     return staged.select(
         "tenant_id", "engagement_id", "deal_id", "engagement_type", "occurred_at", "deal.*"
     )

@@ -8,7 +8,7 @@ from crm_lake.functions.numbers import as_money, as_number, money_sum, or_zero
 from crm_lake.functions.text import or_empty
 from crm_lake.functions.times import text_as_time, utc_month
 from crm_lake.operators.columns import convert, named
-from crm_lake.operators.ordered import OrderedGroups
+from crm_lake.operators.ordered import OrderedGroups, place
 from crm_lake.operators.records import is_open_stage, live_records, live_rows, of_resource
 from crm_lake.operators.skew import lookup
 from crm_lake.plans.deals.report import pipeline_names
@@ -69,7 +69,7 @@ def totals_by_company(history: DataFrame) -> DataFrame:
         [F.desc("won_amount"), "company_id"],
         sized_by=of_resource(history, "companies"),
     )
-    return ranking.numbered("won_rank").rows()
+    return ranking.with_columns(won_rank=place()).rows()
 
 
 def company_deal_totals(spark: SparkSession, data_dir: str) -> DataFrame:

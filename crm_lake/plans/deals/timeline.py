@@ -9,7 +9,7 @@ from crm_lake.functions.numbers import as_money, money_sum
 from crm_lake.functions.text import or_empty
 from crm_lake.functions.times import days_between, utc_date
 from crm_lake.operators.columns import convert, named
-from crm_lake.operators.ordered import OrderedGroups
+from crm_lake.operators.ordered import OrderedGroups, place, previous
 from crm_lake.operators.records import newest_first, of_resource, versions, with_properties
 from crm_lake.operators.skew import first_row, lookup
 from crm_lake.plans.defaults import FIRST_MONTH, LAST_MONTH
@@ -18,17 +18,16 @@ from crm_lake.sources.scratch import materialize
 
 
 def _with_stage(rows: DataFrame) -> DataFrame:
-    return convert(with_properties(rows, stage="dealstage"), or_empty, "stage")
+    return convert(with_properties(rows, stage="dealstage"), or_empty, "stage").drop("properties")
 
 
 def stage_moves(history: DataFrame) -> DataFrame:
     """One row per change of a deal's stage, with the `days` it had spent in the stage before."""
     stays = (
-        versions(of_resource(history, "deals"))
+        versions(of_resource(history, "deals").drop("company_ids", "scan_id"))
         .transform(_with_stage)
-        .previous("last_version", "stage")
-        .where(~F.col("stage").eqNullSafe(F.col("last_version.stage")))
-        .previous("last_stay", "stage", "updated_at")
+        .first_of_stretches("stage")
+        .with_columns(last_stay=previous("stage", "updated_at"))
         .rows()
     )
     return stays.where(F.col("last_stay").isNotNull()).select(
@@ -50,16 +49,19 @@ def summarize_moves(moves: DataFrame) -> DataFrame:
     """
     origin, pair = ["tenant_id", "from_stage"], ["tenant_id", "from_stage", "to_stage"]
     moves = materialize(moves)
-    pairs = moves.groupBy(*pair).agg(
-        *named(n_moves=F.count("*"), n_deals=F.count_distinct("deal_id"), mean_days=F.avg("days"))
+    ranked = OrderedGroups.of(moves, pair, ["days"]).with_columns(place=place()).rows()
+    ranked = lookup(ranked, moves.groupBy(*pair).count(), pair, "inner")
+    is_middle = (2 * F.col("place")).between(F.col("count"), F.col("count") + 2)
+    pairs = ranked.groupBy(*pair).agg(
+        *named(
+            n_moves=F.count("*"),
+            n_deals=F.count_distinct("deal_id"),
+            mean_days=F.avg("days"),
+            median_days=F.avg(F.when(is_middle, F.col("days"))),
+        )
     )
-    ranked = OrderedGroups.of(moves.drop("deal_id"), pair, ["days"]).numbered("place").rows()
-    is_middle = (2 * F.col("place")).between(F.col("n_moves"), F.col("n_moves") + 2)
-    middle = lookup(ranked, pairs.select(*pair, "n_moves"), pair, "inner").where(is_middle)
-    medians = middle.groupBy(*pair).agg(F.avg("days").alias("median_days"))
-    exits = moves.groupBy(*origin).agg(F.count("*").alias("n_exits"))
-    summary = lookup(pairs.join(medians, pair), exits, origin, "inner")
-    return summary.withColumn("move_share", F.col("n_moves") / F.col("n_exits")).drop("n_exits")
+    n_exits = F.sum("n_moves").over(Window.partitionBy(*origin))
+    return pairs.withColumn("move_share", F.col("n_moves") / n_exits)
 
 
 def deal_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

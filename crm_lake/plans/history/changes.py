@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crm_lake.functions.json_values import members, or_no_entries
 from crm_lake.operators.columns import named
-from crm_lake.operators.ordered import OrderedGroups
+from crm_lake.operators.ordered import OrderedGroups, following, place, previous, running_max
 from crm_lake.operators.records import of_resource, versions
 from crm_lake.schemas import CHAIN_KEY, OBJECT_RESOURCES, RECORD_KEY
 from crm_lake.sources.lake import read_history
@@ -19,10 +19,8 @@ def validity_intervals(history: DataFrame) -> DataFrame:
     """One row per version whose payload differs from the one before, valid until the next."""
     changes = (
         versions(history.drop("properties", "company_ids"))
-        .previous("before", "payload")
-        .where(~F.col("payload").eqNullSafe(F.col("before.payload")))
-        .numbered("version_no")
-        .following("after", "updated_at")
+        .first_of_stretches("payload")
+        .with_columns(version_no=place(), after=following("updated_at"))
         .rows()
     )
     interval = named(valid_from=F.col("updated_at"), valid_to=F.col("after.updated_at"))
@@ -37,8 +35,8 @@ def record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_differences(history: DataFrame) -> DataFrame:
     """One row per version and property whose text differs from the version before."""
     changed = (
-        versions(of_resource(history, *OBJECT_RESOURCES))
-        .previous("before", "properties")
+        versions(of_resource(history, *OBJECT_RESOURCES).drop("company_ids", "scan_id"))
+        .with_columns(before=previous("properties"))
         .rows()
         .where(F.col("properties") != F.col("before.properties"))
         .withColumns({"old": members("before.properties"), "new": members("properties")})
@@ -66,7 +64,7 @@ def late_versions(history: DataFrame) -> DataFrame:
     """
     times = LOAD_ORDER[:2]
     loads = OrderedGroups.of(history.select(*RECORD_KEY, *times), RECORD_KEY, times)
-    loads = loads.running_max("newest_known_at", F.col("updated_at")).rows()
+    loads = loads.with_columns(newest_known_at=running_max(F.col("updated_at"))).rows()
     behind = F.unix_millis("newest_known_at") - F.unix_millis("updated_at")
     return loads.withColumn("behind_ms", behind).where("behind_ms > 0").distinct()
 
@@ -78,12 +76,12 @@ def out_of_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changes_by_run(history: DataFrame) -> DataFrame:
     """Class each row against the record's previous load, and count the classes per chain."""
-    rows = history.drop("properties", "company_ids")
-    loads = OrderedGroups.of(rows, RECORD_KEY, LOAD_ORDER).previous("before", "payload", "archived")
+    loads = OrderedGroups.of(history.drop("properties", "company_ids"), RECORD_KEY, LOAD_ORDER)
     archived, was_archived = F.col("archived"), F.col("before.archived")
     same = F.col("payload") == F.col("before.payload")
     return (
-        loads.rows()
+        loads.with_columns(before=previous("payload", "archived"))
+        .rows()
         .groupBy(*CHAIN_KEY)
         .agg(
             *named(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crm_lake.functions.times import moment
 from crm_lake.operators.columns import named, tally
-from crm_lake.operators.ordered import OrderedGroups
+from crm_lake.operators.ordered import OrderedGroups, following, place, previous, running_max
 from crm_lake.operators.records import current_rows
 from crm_lake.plans.defaults import EXAMPLE_TENANT, LAST_SNAPSHOT, RETENTION_CUTOFF
 from crm_lake.schemas import (
@@ -40,7 +40,7 @@ COMPACTED_HISTORY = Layout(
     cluster=FEED_KEY,
     order=RECORD_KEY,
 )
-EXPIRED_HISTORY = Layout("expired_history", HISTORY, _ROW_KEY)
+EXPIRED_HISTORY = Layout("expired_history", HISTORY, _ROW_KEY, max_revisions=None)
 
 
 def merge_newer(table: Table, rows: DataFrame) -> DataFrame:
@@ -80,20 +80,26 @@ def merge_current_records(
     return table.read().join(counts, RECORD_KEY).select(*CURRENT_COLUMNS, outcome.alias("outcome"))
 
 
+def _with_stretch_edges(rows: DataFrame) -> DataFrame:
+    edges = {
+        "starts_stretch": ~F.col("payload").eqNullSafe(F.col("before.payload")),
+        "ends_stretch": ~F.col("payload").eqNullSafe(F.col("after.payload")),
+    }
+    return rows.withColumns(edges).drop("before", "after")
+
+
 def fold_reloads(history: DataFrame) -> DataFrame:
     """Fold each stretch of a record's consecutive rows with one payload into its last row."""
-    starts_stretch = ~F.col("payload").eqNullSafe(F.col("before.payload"))
     # Paired with the stretch's start, a running maximum begins afresh in every stretch.
     earliest = F.struct("start", (-F.unix_micros("extracted_at")).alias("age"), "extracted_at")
     stretch_ends = (
         OrderedGroups.of(history, RECORD_KEY, VERSION_ORDER)
-        .numbered("place")
-        .previous("before", "payload")
-        .following("after", "payload")
-        .running_max("start", F.when(starts_stretch, F.col("place")))
-        .running_max("earliest", earliest)
+        .with_columns(place=place(), before=previous("payload"), after=following("payload"))
+        .transform(_with_stretch_edges)
+        .with_columns(start=running_max(F.when(F.col("starts_stretch"), F.col("place"))))
+        .with_columns(earliest=running_max(earliest))
         .rows()
-        .where(~F.col("payload").eqNullSafe(F.col("after.payload")))
+        .where("ends_stretch")
     )
     n_loads = F.col("place") - F.col("start") + 1
     return stretch_ends.select(
@@ -131,7 +137,7 @@ def expire_history(
     """
     lake = Lake(spark, lake_dir)
     kept, expired = split_by_retention(read_history(spark, data_dir), cutoff)
-    expired = lake.table(EXPIRED_HISTORY).upsert(expired)
+    expired = lake.table(EXPIRED_HISTORY).replace(expired)
     kept = lake.history.rewrite(kept)
     oldest = kept.groupBy(*FEED_KEY).agg(F.min("extracted_at").alias("oldest_kept_at"))
     return tally(FEED_KEY, kept_rows=kept, expired_rows=expired).join(oldest, FEED_KEY, "left")

@@ -12,6 +12,7 @@ from crm_lake.operators.pages import (
     is_good,
     page_elements,
     page_records,
+    read_headers,
     read_pages,
     record_id,
 )
@@ -27,7 +28,7 @@ def cursor_problems(pages: DataFrame) -> DataFrame:
 
     Neighbours are found by joining on the page number, which spreads a long chain over all tasks.
     """
-    pages = materialize(read_pages(distinct_pages(pages)).drop("records", "extracted_at"))
+    pages = materialize(read_headers(distinct_pages(pages)).drop("extracted_at"))
     page_no, asked, offered = F.col("page_no"), F.col("request_cursor"), F.col("next_cursor")
     link = F.struct("n_listed", "next_cursor")
     before = pages.select(*CHAIN_KEY, *named(page_no=page_no + 1, before=link))

@@ -13,7 +13,7 @@ from crm_lake.functions.json_values import list_at, text_at
 from crm_lake.functions.numbers import as_number
 from crm_lake.operators.associations import records_with_companies
 from crm_lake.operators.columns import convert, named
-from crm_lake.operators.ordered import OrderedGroups
+from crm_lake.operators.ordered import OrderedGroups, place
 from crm_lake.operators.pages import good_records, is_archived, is_good, record_properties
 from crm_lake.operators.records import engagement_fields, of_resource
 from crm_lake.operators.skew import lookup
@@ -144,7 +144,7 @@ def export_deals(
         weight=MAX_PAGE_SIZE,
     )
     out_page = F.ceil(F.col("place") / clamp_page_size(page_size)).alias("out_page")
-    numbered = chains.numbered("place").rows()
+    numbered = chains.with_columns(place=place()).rows()
     return numbered.select(*_PLACE, out_page, F.explode("wanted").alias("property", "value"))
 
 

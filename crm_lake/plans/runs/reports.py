@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crm_lake.operators.columns import named
-from crm_lake.operators.ordered import OrderedGroups
+from crm_lake.operators.ordered import OrderedGroups, place
 from crm_lake.operators.runs import has_status, matching, run_chains, visible_runs, with_progress
 from crm_lake.schemas import CHAIN_KEY, RUN_KEY
 from crm_lake.sources.lake import read_tables
@@ -74,10 +74,10 @@ def page_of_runs(runs: DataFrame, commits: DataFrame, offset: int, limit: int) -
         raise ValueError(f"offset must not be negative; got {offset}")
     order, last = [F.desc("created_at"), "scan_id"], offset + limit
     if last <= _TRIMMED_RANKS:
-        place = F.row_number().over(Window.partitionBy("tenant_id").orderBy(*order))
-        numbered = runs.withColumn("list_no", place)
+        tenant = Window.partitionBy("tenant_id").orderBy(*order)
+        numbered = runs.withColumn("list_no", F.row_number().over(tenant))
     else:
-        numbered = OrderedGroups.of(runs, ["tenant_id"], order).numbered("list_no").rows()
+        numbered = OrderedGroups.of(runs, ["tenant_id"], order).with_columns(list_no=place()).rows()
     page = _with_record_totals(numbered.where(F.col("list_no").between(offset + 1, last)), commits)
     facts = ["scan_id", "status", "page_size", "created_at", "error", "n_records"]
     return page.select("tenant_id", F.col("list_no").cast("long"), *facts)

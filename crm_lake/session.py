@@ -18,11 +18,16 @@ PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Unlike Spark's default for times, this type has statistics by which a scan can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load runs more stages than the default cache holds, so each micro-batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Make an existing session fit for the jobs. Reading any table of the lake calls this.
@@ -36,13 +41,19 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A prepared session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("crm-lake")
     builder = builder.config(map={**PREFERRED_SETTINGS, **(settings or {})})
-    return prepare((builder.master(master) if master else builder).getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return prepare(spark)
 
 
 @contextmanager

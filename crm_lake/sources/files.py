@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,34 +11,61 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_type = self._java("org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def absolute_path(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
-        """The names of the folder's direct children."""
+        """The names of the folder's direct children, fetched from the JVM as one text."""
         if not self.exists():
             return []
-        children = self._files.listStatus(self._path)
-        return [children[index].getPath().getName() for index in range(len(children))]
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        as_list = self._java("java.util.Arrays").asList(paths)
+        lines = self._java("org.apache.hadoop.util.StringUtils").join("\r\n", as_list)
+        return [line.rpartition("/")[2] for line in lines.splitlines()]
+
+    def create_empty(self, name: str) -> None:
+        """Make an empty file, and fail if it is already there."""
+        self._files.create(self._child(name), False).close()
 
-    def create_text(self, name: str, text: str = "") -> None:
-        """Write a small new file, and fail if it is already there."""
-        stream = self._files.create(self._path_type(self._path, name), False)
-        try:
+    def create_text(self, name: str, text: str) -> None:
+        """Write a small new file, which appears under its name only once it is whole."""
+        draft = self._child(f"_{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        if not self._files.rename(draft, self._child(name)):
+            raise OSError(f"Could not create {self._child(name).toString()}")
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._path_type(self._path, name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def delete(self) -> None:
+    def _child(self, name: str):
+        return self._path_type(self._path, name)
+
+    def _java(self, name: str):
+        return getattr(self._jvm, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder with a new random name under `parent`. Leaving its `with` block removes it.
+
+    This is the only thing that the package ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/staging-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
         self._files.delete(self._path, True)

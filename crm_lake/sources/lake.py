@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crm_lake import schemas
-from crm_lake.schemas import CHAIN_KEY, FEED_KEY, LISTED_DEAL_KEY, PAGE_KEY, RUN_KEY
+from crm_lake.schemas import CHAIN_KEY, CONTINUATION_KEY, FEED_KEY, PAGE_KEY, RUN_KEY
 from crm_lake.session import prepare
 from crm_lake.sources.files import Folder
 from crm_lake.sources.scratch import new_folder
@@ -15,11 +15,11 @@ _CORE = (
         schemas.HISTORY,
         key=["batch_id"],
         folders=["resource"],
-        cluster=FEED_KEY,
         order=["tenant_id", "id"],
+        max_revisions=None,
     ),
-    Layout("api_pages", schemas.PAGES, PAGE_KEY),
-    Layout("association_pages", schemas.CONTINUATIONS, [*LISTED_DEAL_KEY, "assoc_page_no"]),
+    Layout("api_pages", schemas.PAGES, PAGE_KEY, max_revisions=None),
+    Layout("association_pages", schemas.CONTINUATIONS, CONTINUATION_KEY),
     Layout("scan_runs", schemas.RUNS, ["scan_id"]),
     Layout("page_commits", schemas.COMMITS, PAGE_KEY),
     Layout("sync_watermarks", schemas.WATERMARKS, FEED_KEY),
@@ -85,16 +85,17 @@ class Lake:
         return Table(self.spark, self.root, layout)
 
     def adopt(self, data_dir: str, *names: str) -> "Lake":
-        """Start the named tables from their counterparts in `data_dir`, which stay unchanged.
+        """Start those of the named tables that the lake lacks from their counterparts in `data_dir`.
 
-        Plain Parquet is used in place, so starting from a large history costs nothing. Another
-        lake's table is copied once. A table that `data_dir` lacks starts empty.
+        Plain Parquet is used in place and stays unchanged, so starting from a large history costs
+        nothing. Another lake's table is copied. A table that `data_dir` lacks starts empty.
         """
         for name in names:
             own, other = self[name], Table(self.spark, data_dir, LAYOUTS[name])
+            if own.exists():
+                continue
             if other.exists():
-                if not own.exists():
-                    own.rewrite(other.read())
-            elif Folder(self.spark, plain_path(data_dir, name)).exists():
-                own.adopt(plain_path(data_dir, name))
+                own.rewrite(other.read())
+            elif (files := Folder(self.spark, plain_path(data_dir, name))).exists():
+                own.adopt(files.absolute_path())
         return self

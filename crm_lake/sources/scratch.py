@@ -7,17 +7,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crm_lake.sources.files import Folder
+from crm_lake.session import is_local
+from crm_lake.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may do without."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="crm-lake-")
     if not context.getCheckpointDir():
@@ -37,20 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function that writes rows as Parquet and reads them back.
 
-    Unlike a checkpoint, staged rows can be read column by column. They live in a folder that is
-    made for this block and removed when it ends.
+    Unlike a checkpoint, staged rows can be read column by column, and Spark knows their true size
+    when it plans a join. They live in a folder that is made for this block and removed when it ends.
     """
-    own_folder = new_folder(spark, "staging")
+    with TemporaryFolder(spark, shared_folder(spark)) as folder:
 
-    def stage(rows: DataFrame) -> DataFrame:
-        path = f"{own_folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        def stage(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
 
-    try:
         yield stage
-    finally:
-        Folder(spark, own_folder).delete()

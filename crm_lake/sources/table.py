@@ -1,18 +1,19 @@
-"""Upserts on plain Parquet, without rewriting or deleting a file.
+"""Safe, repeatable writes to plain Parquet, without changing or deleting a file.
 
-Every write goes to a new numbered folder, a revision, and counts only once its marker is in the
-log. A reader therefore sees a write wholly or not at all, and an interrupted job can be run again.
+Parquet has no MERGE, and overwriting in place loses rows if a job stops halfway. So every write is
+an ordinary Spark write to a new numbered folder, a revision, and counts only once its marker is in
+the log. A reader sees a write wholly or not at all, and an interrupted job can be run again.
 
     <table>/rows/revision=7/      the rows written
     <table>/retired/revision=7/   keys whose earlier rows no longer count
-    <table>/log/7.upsert          the marker
+    <table>/log/7.append          the marker
 
-A table has one writer at a time.
+Reading is one scan and, where rows were replaced, one anti-join. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ class Layout:
     """What a table holds and how its files are arranged.
 
     Rows that share `key` are replaced together. `folders` are partition columns. Rows that share
-    `cluster` are gathered in few files, and each file is sorted by `order`.
+    `cluster` are gathered in few files, and each file is sorted by `order`. A table folds itself
+    into one revision when it has more than `max_revisions`; None leaves that to its owner.
     """
 
     name: str
@@ -41,6 +43,7 @@ class Layout:
     folders: Sequence[str] = ()
     cluster: Sequence[str] = ()
     order: Sequence[str] = ()
+    max_revisions: int | None = 50
 
 
 class Table:
@@ -50,7 +53,6 @@ class Table:
         self.spark, self.layout = spark, layout
         self.path = f"{root}/{layout.name}"
         self._key = list(layout.key)
-        self._log = Folder(spark, f"{self.path}/log")
 
     def exists(self) -> bool:
         return bool(self._live_revisions())
@@ -58,53 +60,52 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         live = self._live_revisions()
-        written = [number for number, kind in live.items() if kind != _ORIGIN]
-        parts = [self._scan("rows", written)] if written else []
-        if _ORIGIN in live.values():
-            origin = self._log.read_text(f"0.{_ORIGIN}")
-            adopted = self.spark.read.schema(self.layout.schema).parquet(origin)
-            parts.append(adopted.withColumn("revision", F.lit(0).cast(LONG)))
-        if not parts:
+        if not live:
             return no_rows(self.spark, self.layout.schema)
-        rows = self._without_retired(reduce(DataFrame.unionByName, parts), live)
-        return rows.select(*self.layout.schema.names)
+        return self._without_retired(self._stored(live), live).select(*self.layout.schema.names)
 
     def adopt(self, parquet_path: str) -> None:
-        """Start from existing Parquet files, which are neither copied nor ever changed."""
-        if (0, _ORIGIN) not in self._entries():
-            self._log.create_text(f"0.{_ORIGIN}", parquet_path)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, whatever their keys."""
-        return self._publish(self._write(rows), _APPEND)
+        """Start a new table from existing Parquet files, which are neither copied nor changed."""
+        if self.exists():
+            raise FileExistsError(f"The table at {self.path} has already been started")
+        self._log.create_text(f"0.{_ORIGIN}", parquet_path)
 
-    def upsert(self, rows: DataFrame, retire: DataFrame | None = None) -> DataFrame:
-        """Replace stored rows by key, and drop the keys in `retire`, without reading the table."""
+    def append(self, rows: DataFrame, retire: DataFrame | None = None) -> DataFrame:
+        """Add rows, whatever their keys. In the same step, drop earlier rows with keys in `retire`."""
         revision = self._write(rows)
-        if retire is not None:
-            self._retire(revision, self._keys(retire))
-        return self._publish(revision, _UPSERT)
+        if retire is not None and self.exists():
+            self._retire(revision, retire)
+        return self._publish(revision, _APPEND)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Put rows, one for each key, in place of stored ones, without reading the table."""
+        return self._publish(self._write(rows), _UPSERT)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Like `upsert`, for large tables in which few keys are ever written twice.
+        """Like `upsert`, for keys with many rows, and for large tables where few keys come twice.
 
         The writer scans the key column once to list the keys that it really replaces. Readers
         then filter by that short list instead of joining the table to everything added since.
         """
         revision = self._write(rows)
-        if self.exists():
-            written = self._keys(self._scan("rows", [revision]))
-            self._retire(revision, self._keys(self.read()).join(written, self._key, "left_semi"))
+        if live := self._live_revisions():
+            written = self._scan("rows", [revision]).select(*self._key).distinct()
+            stored = self._stored(live).select(*self._key).distinct()
+            self._retire(revision, stored.join(written, self._key, "left_semi"))
         return self._publish(revision, _APPEND)
 
+    def drop(self, keys: DataFrame) -> None:
+        """Take the rows with these keys out of the table."""
+        self.append(no_rows(self.spark, self.layout.schema), retire=keys)
+
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table. Its former rows stay readable until the new ones are whole."""
         return self._publish(self._write(rows), _REWRITE)
 
     def compact(self, max_revisions: int = 1) -> None:
-        """Fold the table into one revision if a read has to combine more than `max_revisions`."""
+        """Fold the table into one revision of large files if it has more than `max_revisions`."""
         if len(self._live_revisions()) > max_revisions:
-            self.rewrite(self.read())
+            self.rewrite(self.read().hint("rebalance", *self.layout.folders, *self.layout.order[:1]))
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, which the owner may delete between jobs."""
@@ -116,6 +117,15 @@ class Table:
             if name not in live
         ]
 
+    def row_folders(self) -> list[str]:
+        """Where a stream finds every row that was ever adopted or written, replaced or not."""
+        adopted = [self._origin()] if (0, _ORIGIN) in self._entries() else []
+        return [*adopted, f"{self.path}/rows"]
+
+    @cached_property
+    def _log(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/log")
+
     def _entries(self) -> list[tuple[int, str]]:
         markers = (name.partition(".") for name in self._log.names())
         return sorted((int(number), kind) for number, _, kind in markers if number.isdigit())
@@ -125,14 +135,22 @@ class Table:
         first = max((number for number, kind in published.items() if kind == _REWRITE), default=0)
         return {number: kind for number, kind in published.items() if number >= first}
 
+    def _origin(self) -> str:
+        return self._log.read_text(f"0.{_ORIGIN}")
+
     def _scan(self, part: str, revisions: Sequence[int]) -> DataFrame:
         base = f"{self.path}/{part}"
         reader = self.spark.read.schema(columns(*self.layout.schema, revision=LONG))
         with default_settings(self.spark, _NESTED_LISTING if len(self.layout.folders) > 1 else {}):
             return reader.option("basePath", base).parquet(*(f"{base}/revision={n}" for n in revisions))
 
-    def _keys(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._key).distinct()
+    def _stored(self, live: dict[int, str]) -> DataFrame:
+        written = [number for number, kind in live.items() if kind != _ORIGIN]
+        parts = [self._scan("rows", written)] if written else []
+        if _ORIGIN in live.values():
+            adopted = self.spark.read.schema(self.layout.schema).parquet(self._origin())
+            parts.append(adopted.withColumn("revision", F.lit(0).cast(LONG)))
+        return reduce(DataFrame.unionByName, parts)
 
     def _without_retired(self, rows: DataFrame, live: dict[int, str]) -> DataFrame:
         later = sorted(live)[1:]
@@ -144,17 +162,19 @@ class Table:
         lists = [self._scan(part, numbers) for part, numbers in retiring.items() if numbers]
         if not lists:
             return rows
-        retired = reduce(DataFrame.unionByName, lists).select(
-            *(F.col(name).alias(f"retired_{name}") for name in [*self._key, "revision"])
+        names = [*self._key, "revision"]
+        retired = reduce(DataFrame.unionByName, lists).select(*names)
+        same_key = " AND ".join(f"{name} = retired_{name}" for name in self._key)
+        return rows.join(
+            retired.toDF(*(f"retired_{name}" for name in names)),
+            F.expr(f"{same_key} AND revision < retired_revision"),
+            "left_anti",
         )
-        same_key = [F.col(name) == F.col(f"retired_{name}") for name in self._key]
-        is_earlier = F.col("revision") < F.col("retired_revision")
-        return rows.join(retired, [*same_key, is_earlier], "left_anti")
 
     def _write(self, rows: DataFrame) -> int:
         layout = self.layout
         revision = 1 + max((number for number, _ in self._entries()), default=0)
-        self._log.create_text(f"{revision}.{_STARTED}")
+        self._log.create_empty(f"{revision}.{_STARTED}")
         rows = rows.select(*layout.schema.names).to(layout.schema)
         if layout.cluster:
             # Unlike a repartition, a rebalance splits a cluster that is too large for one task.
@@ -166,14 +186,16 @@ class Table:
         return revision
 
     def _retire(self, revision: int, keys: DataFrame) -> None:
-        keys.write.parquet(f"{self.path}/retired/revision={revision}")
+        keys.select(*self._key).distinct().write.parquet(f"{self.path}/retired/revision={revision}")
 
     def _publish(self, revision: int, kind: str) -> DataFrame:
-        self._log.create_text(f"{revision}.{kind}")
+        self._log.create_empty(f"{revision}.{kind}")
+        if self.layout.max_revisions and revision >= self.layout.max_revisions:
+            self.compact(self.layout.max_revisions)
         return self._scan("rows", [revision]).select(*self.layout.schema.names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
