@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crm_lake.functions.times import LAST_MS
 from crm_lake.operators.columns import named
 from crm_lake.operators.loading import judge_pages, parse_for_load
-from crm_lake.operators.ordered import OrderedGroups
+from crm_lake.operators.ordered import OrderedGroups, previous, running_max
 from crm_lake.operators.runs import raised_watermarks, run_chains, watermark_offer, with_progress
 from crm_lake.plans.ingest.loader import Stage, fix_watermarks, follow_chains, store_chains
 from crm_lake.schemas import CHAIN_KEY, COMMITS, FEED_KEY, RUN_KEY
@@ -57,8 +57,8 @@ def inherit_watermarks(prospects: DataFrame) -> DataFrame:
         offer = F.when(F.col("run_completed"), watermark_offer("newest"))
         inherited = (
             OrderedGroups.of(chains, FEED_KEY, ["created_at", "scan_id"])
-            .running_max("best_offer", offer)
-            .previous("earlier", "best_offer")
+            .with_columns(best_offer=running_max(offer))
+            .with_columns(earlier=previous("best_offer"))
             .rows()
             .withColumn("watermark_at", F.greatest("watermark_at", "earlier.best_offer"))
             .withColumnRenamed("run_completed", "was_completed")

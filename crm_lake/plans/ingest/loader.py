@@ -21,7 +21,7 @@ from crm_lake.operators.chains import chain_stops
 from crm_lake.operators.columns import named
 from crm_lake.operators.loading import judge_pages, kept_rows, parse_for_load
 from crm_lake.operators.runs import has_status, raised_watermarks, with_progress
-from crm_lake.schemas import CHAIN_KEY, FEED_KEY, RUN_KEY
+from crm_lake.schemas import CHAIN_KEY, FEED_KEY, PAGE_KEY, RUN_KEY
 from crm_lake.sources.capture import Capture
 from crm_lake.sources.lake import Lake
 
@@ -79,7 +79,7 @@ def store_chains(lake: Lake, parsed: DataFrame, before: DataFrame, stage: Stage)
 
 def store_records(lake: Lake, parsed: DataFrame, accepted: DataFrame) -> DataFrame:
     """Put the accepted pages' kept records in place of whatever their batches held."""
-    records = kept_rows(parsed, accepted)
+    records = kept_rows(parsed.join(accepted.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
     lake.history.replace(records)
     return records
 

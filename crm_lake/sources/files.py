@@ -23,13 +23,9 @@ class Folder:
         return self._files.makeQualified(self._path).toString()
 
     def names(self) -> list[str]:
-        """The names of the folder's direct children, fetched from the JVM as one text."""
-        if not self.exists():
-            return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
-        as_list = self._java("java.util.Arrays").asList(paths)
-        lines = self._java("org.apache.hadoop.util.StringUtils").join("\r\n", as_list)
-        return [line.rpartition("/")[2] for line in lines.splitlines()]
+        """The names of the folder's direct children."""
+        children = self._files.listStatus(self._path) if self.exists() else []
+        return [child.getPath().getName() for child in children]
 
     def create_empty(self, name: str) -> None:
         """Make an empty file, and fail if it is already there."""

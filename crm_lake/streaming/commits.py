@@ -10,7 +10,7 @@ from crm_lake.operators.skew import lookup
 from crm_lake.schemas import CHAIN, CHAIN_KEY, COMMITS, FLAG, LONG, PAGE_KEY, RUN_KEY, TEXT, TIME, columns
 from crm_lake.sources.lake import Lake
 from crm_lake.sources.table import Layout
-from crm_lake.streaming.runner import MAX_REVISIONS, on_update, read_stream, run_stream
+from crm_lake.streaming.runner import on_update, read_stream, run_stream
 
 SESSION_GAP_MS = 10 * 60 * 1000
 
@@ -73,7 +73,6 @@ def stream_load_rate(
 
     def publish(revised: DataFrame, _: int) -> None:
         hours.upsert(revised)
-        hours.compact(MAX_REVISIONS)
 
     rate = hourly_rate(_distinct_commits(spark, data_dir))
     run_stream(lake, "load_rate", on_update(rate, publish), every)
@@ -118,8 +117,6 @@ def stream_load_sessions(
     def publish(revised: DataFrame, _: int) -> None:
         touched = slots.upsert(revised).select(*RUN_KEY).distinct()
         sessions.upsert(join_slots(lookup(slots.read(), touched, RUN_KEY, "left_semi")))
-        for table in (slots, sessions):
-            table.compact(MAX_REVISIONS)
 
     revised_slots = time_slots(_distinct_commits(spark, data_dir))
     run_stream(lake, "load_sessions", on_update(revised_slots, publish), every)
@@ -158,8 +155,6 @@ def stream_run_progress(
     def publish(new: DataFrame, _: int) -> None:
         touched = seen.upsert(new).select(*CHAIN_KEY).distinct()
         progress.upsert(confirmed_progress(lookup(seen.read(), touched, CHAIN_KEY, "left_semi")))
-        for table in (seen, progress):
-            table.compact(MAX_REVISIONS)
 
     run_stream(lake, "run_progress", on_update(_distinct_commits(spark, data_dir), publish), every)
     return progress.read()

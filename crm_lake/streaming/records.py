@@ -23,7 +23,7 @@ from crm_lake.schemas import (
 from crm_lake.sources.lake import Lake
 from crm_lake.sources.scratch import staging
 from crm_lake.sources.table import Layout
-from crm_lake.streaming.runner import MAX_REVISIONS, on_update, read_stream, run_stream
+from crm_lake.streaming.runner import on_update, read_stream, run_stream
 
 _DEAL_KEY = ["tenant_id", "deal_id"]
 _STAGE_KEY = ["tenant_id", "deal_stage"]
@@ -63,7 +63,6 @@ def stream_current_records(
 
     def publish(revised: DataFrame, _: int) -> None:
         table.upsert(revised)
-        table.compact(MAX_REVISIONS)
 
     rows = running_current_rows(read_stream(spark, data_dir, "record_history"))
     run_stream(lake, "current_records", on_update(rows, publish), every)
@@ -90,10 +89,7 @@ def revise_report(lake: Lake, revised: DataFrame) -> None:
     affected = _affected_deals(changed, report.read()).withColumnRenamed("deal_id", "id")
     live = records.read().where(~F.col("archived"))
     deals = report_deals(live.join(affected, ["tenant_id", "id"], "left_semi"))
-    archived = of_resource(changed, "deals").where("archived").withColumnRenamed("id", "deal_id")
-    report.upsert(join_report(deals, live), retire=archived)
-    for table in (records, report):
-        table.compact(MAX_REVISIONS)
+    report.append(join_report(deals, live), retire=affected.withColumnRenamed("id", "deal_id"))
 
 
 def stream_deal_report(
@@ -144,8 +140,6 @@ def revise_totals(lake: Lake, revised: DataFrame, micro_batch: int) -> None:
         )
         totals.upsert(due.select(*_STAGE_KEY, *updated))
         contributions.upsert(new)
-    for table in (contributions, totals):
-        table.compact(MAX_REVISIONS)
 
 
 def stream_stage_totals(

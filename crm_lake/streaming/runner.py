@@ -8,9 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from crm_lake.session import default_settings, prepare
 from crm_lake.sources.lake import LAYOUTS, Lake, plain_path
 
-# A stream folds a table's revisions into one when there are more than this.
-MAX_REVISIONS = 50
-
 _SOURCE_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
