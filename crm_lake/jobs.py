@@ -9,15 +9,15 @@ from crm_lake.models import run_volumes
 from crm_lake.models import tickets as ticket_models
 from crm_lake.plans.activity import engagements, products, tickets
 from crm_lake.plans.deals import quantiles, report, sales, timeline
-from crm_lake.plans.extract import cursors
+from crm_lake.plans.extract import cursors, live
 from crm_lake.plans.history import changes, counts, maintenance
-from crm_lake.plans.ingest import backfill, loads, recovery
+from crm_lake.plans.ingest import backfill, loads, recovery, sync
 from crm_lake.plans.matching import companies, contacts
 from crm_lake.plans.pages import audits as page_audits
 from crm_lake.plans.pages import records, scans
 from crm_lake.plans.quality import links, properties
 from crm_lake.plans.runs import audits as run_audits
-from crm_lake.plans.runs import removals, reports
+from crm_lake.plans.runs import control, removals, reports
 from crm_lake.sources import landing, page_files
 from crm_lake.streaming import commits as commit_streams
 from crm_lake.streaming import ingest as page_stream
@@ -25,7 +25,13 @@ from crm_lake.streaming import links as link_stream
 from crm_lake.streaming import records as record_streams
 
 JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
-    "Extraction": [cursors.fetch_live_provider, cursors.fetch_page_chains],
+    "Syncing": [
+        control.start_runs,
+        control.control_runs,
+        sync.sync_runs,
+        live.fetch_live_provider,
+        cursors.fetch_page_chains,
+    ],
     "Captured pages": [
         page_files.validate_page_files,
         records.normalize_records,
@@ -92,6 +98,8 @@ JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
         maintenance.compact_history,
         maintenance.expire_history,
         maintenance.purge_tenant,
+        maintenance.start_lake,
+        maintenance.compact_lake,
     ],
     "Data quality and matching": [
         properties.property_catalog,
@@ -114,6 +122,7 @@ JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
         run_audits.commit_reconciliation,
         run_audits.watermark_audit,
         run_audits.sync_freshness,
+        run_audits.overlapping_runs,
     ],
     "Models": [
         deal_models.deal_win_scores,

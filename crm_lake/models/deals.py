@@ -1,17 +1,17 @@
 """How likely a deal is to be won, and what it is probably worth."""
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crm_lake.functions.numbers import as_number, or_zero
 from crm_lake.functions.text import or_empty
-from crm_lake.models.training import constant_model, in_split, publish_model, split_name
-from crm_lake.operators.columns import named
+from crm_lake.models.training import Quality, constant_model, in_split, publish_model, split_name
 from crm_lake.operators.records import live_records
-from crm_lake.schemas import LOST, WON
+from crm_lake.schemas import COMPANY_KEY, DEAL_KEY, LOST, WON
 from crm_lake.sources.lake import Lake, read_history
 from crm_lake.sources.scratch import materialize
 
@@ -23,8 +23,6 @@ PROBABILITY_DIGITS = 4
 # The exponential of anything in this range is a positive, finite double.
 _LOG_RANGE = 700.0
 
-_DEAL_KEY = ["tenant_id", "deal_id"]
-
 
 def _trait(name: str, value: Column | str) -> Column:
     return F.concat(F.lit(f"{name}="), or_empty(value))
@@ -36,19 +34,15 @@ def deal_facts(history: DataFrame) -> DataFrame:
     The traits are its type, the industry of its first live company that has one, and whether it
     has no, one or several companies.
     """
-    deals = live_records(
-        history, "deals", "deal_id", stage="dealstage", amount="amount", deal_type="dealtype"
-    ).withColumn("amount", as_number(F.col("amount")))
+    deals = live_records(history, "deals", "deal_id", stage="dealstage", amount="amount", deal_type="dealtype")
+    deals = deals.withColumn("amount", as_number(F.col("amount")))
     companies = live_records(history, "companies", "company_id", industry="industry")
-    facts = [*_DEAL_KEY, "stage", "amount", "deal_type"]
+    facts = [*DEAL_KEY, "stage", "amount", "deal_type"]
     links = deals.select(*facts, F.posexplode_outer("company_ids").alias("place", "company_id"))
-    links = links.join(
-        companies.select("tenant_id", "company_id", "industry"), ["tenant_id", "company_id"], "left"
-    )
-    industry = F.min_by("industry", F.when(F.col("industry") != "", F.col("place")))
+    links = links.join(companies.select(*COMPANY_KEY, "industry"), COMPANY_KEY, "left")
     traits = F.array(
         _trait("type", "deal_type"),
-        _trait("industry", industry),
+        _trait("industry", F.min_by("industry", F.when(F.col("industry") != "", F.col("place")))),
         _trait("companies", F.least(F.count("company_id"), F.lit(2)).cast("string")),
     )
     described = links.groupBy(*facts).agg(traits.alias("traits"))
@@ -58,12 +52,12 @@ def deal_facts(history: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame, target: str, numbers: list[str], family: str, default: float):
+def _fit(training: DataFrame, target: str, numbers: list[str], family: str, default: float) -> PipelineModel:
     """Regress `target` on the traits and `numbers`, unless it takes fewer than two values."""
     least, greatest = training.agg(F.min(target), F.max(target)).first()
     if least == greatest:
         return constant_model(default if least is None else float(least))
-    stages: list[Estimator] = [
+    stages = [
         CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAITS),
         VectorAssembler(inputCols=["trait_flags", *numbers], outputCol="features"),
         GeneralizedLinearRegression(labelCol=target, family=family, regParam=REGULARIZATION),
@@ -77,22 +71,11 @@ def score_wins(model: PipelineModel, facts: DataFrame) -> DataFrame:
     return model.transform(facts).select(*facts.columns, probability)
 
 
-def _area_under_roc(scored: DataFrame) -> DataFrame:
-    """The chance that a won deal outscores a lost one. Rounded scores bound the window's rows."""
-    steps = scored.groupBy("win_probability").agg(
-        *named(won=F.sum("label").cast("double"), lost=F.sum(1 - F.col("label")).cast("double"))
-    )
-    won, lost = F.col("won"), F.col("lost")
-    by_score = Window.partitionBy(F.col("won").isNull()).orderBy("win_probability")
-    steps = steps.withColumn("outscored", F.sum(lost).over(by_score) - lost / 2)
-    return steps.agg(
-        *named(
-            metric=F.lit("area_under_roc"),
-            n_test=or_zero(F.sum(won + lost)).cast("long"),
-            score=F.try_divide(F.sum(won * F.col("outscored")), F.sum(won) * F.sum(lost)),
-            naive_score=F.lit(0.5),
-        )
-    )
+def _ranking_quality(tested: DataFrame) -> Quality:
+    """The chance that a won deal outscores a lost one, which is a half for a blind guess."""
+    n_test, n_won = tested.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="win_probability", numBins=0)
+    return Quality("area_under_roc", n_test, evaluator.evaluate(tested) if 0 < n_won < n_test else None, 0.5)
 
 
 def deal_win_scores(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -102,8 +85,8 @@ def deal_win_scores(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     facts = materialize(facts.withColumn("split_name", split_name("deal_id", "label")))
     model = _fit(in_split(facts, "train"), "label", ["log_amount", "lacks_amount"], "binomial", 0.5)
     scored = score_wins(model, facts)
-    publish_model(Lake(spark, lake_dir), WIN_MODEL, model, _area_under_roc(in_split(scored, "test")))
-    return scored.select(*_DEAL_KEY, "split_name", "label", "win_probability")
+    publish_model(Lake(spark, lake_dir), WIN_MODEL, model, _ranking_quality(in_split(scored, "test")))
+    return scored.select(*DEAL_KEY, "split_name", "label", "win_probability")
 
 
 def estimate_amounts(model: PipelineModel, facts: DataFrame) -> DataFrame:
@@ -112,26 +95,18 @@ def estimate_amounts(model: PipelineModel, facts: DataFrame) -> DataFrame:
     return model.transform(facts).select(*facts.columns, F.exp(bounded).alias("estimate"))
 
 
-def _log_errors(estimated: DataFrame) -> DataFrame:
+def _estimate_quality(estimated: DataFrame) -> Quality:
     """The mean absolute log error of the model, and of guessing the geometric mean."""
     naive_guess = in_split(estimated, "train").agg(F.avg("log_amount")).first()[0]
-    return in_split(estimated, "test").agg(
-        *named(
-            metric=F.lit("mean_absolute_log_error"),
-            n_test=F.count("*"),
-            score=F.avg(F.abs(F.log("estimate") - F.col("log_amount"))),
-            naive_score=F.avg(F.abs(F.col("log_amount") - F.lit(naive_guess))),
-        )
-    )
+    errors = (F.avg(F.abs(guess - F.col("log_amount"))) for guess in (F.log("estimate"), F.lit(naive_guess)))
+    return Quality("mean_absolute_log_error", *in_split(estimated, "test").agg(F.count("*"), *errors).first())
 
 
-def deal_amount_estimates(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
+def deal_amount_estimates(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Estimate every deal's amount from its traits, so that totals need not skip unpriced deals."""
     facts = deal_facts(read_history(spark, data_dir))
     facts = materialize(facts.withColumn("split_name", split_name("deal_id", "amount")))
     model = _fit(in_split(facts, "train"), "log_amount", [], "gaussian", 0.0)
     estimated = estimate_amounts(model, facts)
-    publish_model(Lake(spark, lake_dir), AMOUNT_MODEL, model, _log_errors(estimated))
-    return estimated.select(*_DEAL_KEY, "split_name", "amount", "estimate")
+    publish_model(Lake(spark, lake_dir), AMOUNT_MODEL, model, _estimate_quality(estimated))
+    return estimated.select(*DEAL_KEY, "split_name", "amount", "estimate")

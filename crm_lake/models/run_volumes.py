@@ -9,6 +9,7 @@ from crm_lake.operators.ordered import OrderedGroups, previous
 from crm_lake.operators.runs import has_status, run_chains, with_progress
 from crm_lake.operators.skew import lookup
 from crm_lake.schemas import CHAIN_KEY, FEED_KEY
+from crm_lake.sources.catalog import PAGE_COMMITS, SCAN_RUNS
 from crm_lake.sources.lake import read_tables
 from crm_lake.sources.scratch import materialize
 
@@ -73,4 +74,4 @@ def score_volumes(runs: DataFrame, commits: DataFrame, threshold: float) -> Data
 
 def run_volume_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
     """Learn each tenant's usual load per resource, and flag runs with too many or too few changes."""
-    return score_volumes(*read_tables(spark, data_dir, "scan_runs", "page_commits"), threshold)
+    return score_volumes(*read_tables(spark, data_dir, SCAN_RUNS, PAGE_COMMITS), threshold)

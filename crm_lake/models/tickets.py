@@ -3,10 +3,10 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, IndexToString
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crm_lake.models.training import constant_model, in_split, publish_model, split_name
+from crm_lake.models.training import Quality, constant_model, in_split, publish_model, split_name
 from crm_lake.operators.columns import named
 from crm_lake.operators.records import live_records
 from crm_lake.sources.lake import Lake, read_history
@@ -24,12 +24,7 @@ MAX_WORDS = 20_000
 def ticket_words(history: DataFrame) -> DataFrame:
     """Per live ticket: its priority `label`, if valid, and the distinct `words` of its whole text."""
     tickets = live_records(
-        history,
-        "tickets",
-        "ticket_id",
-        subject="subject",
-        content="content",
-        priority="hs_ticket_priority",
+        history, "tickets", "ticket_id", subject="subject", content="content", priority="hs_ticket_priority"
     )
     text = F.upper(F.lower(F.concat_ws(" ", "subject", "content")))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
@@ -38,6 +33,7 @@ def ticket_words(history: DataFrame) -> DataFrame:
 
 
 def _telling_words(training: DataFrame, sizes: dict[str, int]) -> list[str]:
+    """The model's vocabulary, given the number of tickets with each label."""
     total = sum(sizes.values())
     uses = training.select("label", F.explode("words").alias("word"))
     chi_squared = F.lit(0.0)
@@ -69,23 +65,17 @@ def predict_priorities(model: PipelineModel, tickets: DataFrame) -> DataFrame:
     return model.transform(tickets).select(*tickets.columns, F.col("prediction").alias("predicted"))
 
 
-def _accuracy(predicted: DataFrame) -> DataFrame:
-    def share_of(guess):
+def _accuracy(tested: DataFrame) -> Quality:
+    """The share of right predictions, and that of the commonest priority."""
+
+    def share_of(guess: Column | str) -> Column:
         return F.avg((F.col("label") == guess).cast("int"))
 
-    return predicted.agg(
-        *named(
-            metric=F.lit("accuracy"),
-            n_test=F.count("*"),
-            score=share_of(F.col("predicted")),
-            naive_score=F.greatest(*map(share_of, PRIORITIES)),
-        )
-    )
+    shares = share_of(F.col("predicted")), F.greatest(*map(share_of, PRIORITIES))
+    return Quality("accuracy", *tested.agg(F.count("*"), *shares).first())
 
 
-def ticket_priority_predictions(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
+def ticket_priority_predictions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Suggest a priority for every ticket, learned from the text of prioritised tickets."""
     tickets = ticket_words(read_history(spark, data_dir))
     tickets = materialize(tickets.withColumn("split_name", split_name("ticket_id", "label")))

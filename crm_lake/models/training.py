@@ -2,24 +2,26 @@
 
 import logging
 import uuid
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crm_lake.schemas import DOUBLE, LONG, TEXT, columns
+from crm_lake.sources.catalog import MODELS
 from crm_lake.sources.lake import Lake
-from crm_lake.sources.table import Layout
 
 log = logging.getLogger(__name__)
 
-# Where each model's latest version lies, and how it did on the test rows beside a naive guess.
-MODELS = Layout(
-    "models",
-    columns(model=TEXT, path=TEXT, metric=TEXT, n_test=LONG, score=DOUBLE, naive_score=DOUBLE),
-    key=["model"],
-)
+
+class Quality(NamedTuple):
+    """How a model did on the test rows, beside a naive guess. A score is None without such rows."""
+
+    metric: str
+    n_test: int
+    score: float | None
+    naive_score: float | None
 
 
 def split_name(id_column: str, label: str) -> Column:
@@ -39,17 +41,18 @@ def constant_model(prediction: float | str) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {literal} AS prediction FROM __THIS__")])
 
 
-def publish_model(lake: Lake, name: str, model: PipelineModel, quality: DataFrame) -> None:
-    """Save a new version of the model, then list it with its `quality` in the `models` table."""
+def publish_model(lake: Lake, name: str, model: PipelineModel, quality: Quality) -> None:
+    """Save a new version of the model, then list it with its quality in the `models` table."""
     path = f"{lake.root}/model_versions/{name}-{uuid.uuid4().hex}"
     model.save(path)
-    entry = quality.withColumns({"model": F.lit(name), "path": F.lit(path)})
-    log.info("Trained %s", lake.table(MODELS).upsert(entry).first().asDict())
+    entry = {"model": name, "path": path, **quality._asdict()}
+    lake[MODELS].upsert(lake.spark.range(1).withColumns({key: F.lit(value) for key, value in entry.items()}))
+    log.info("Trained %s", entry)
 
 
 def load_model(lake: Lake, name: str) -> PipelineModel:
     """The latest published version of the model."""
-    entry = lake.table(MODELS).read().where(F.col("model") == name).first()
+    entry = lake[MODELS].read().where(F.col("model") == name).first()
     if entry is None:
         raise LookupError(f"No model {name!r} has been trained in {lake.root}")
     return PipelineModel.load(entry.path)

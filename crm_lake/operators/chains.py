@@ -12,14 +12,12 @@ from crm_lake.schemas import CHAIN_KEY
 
 def with_first_request(pages: DataFrame, chain: Sequence[str], number: str) -> DataFrame:
     """Add `first_request`: the lowest page `number` that requested this page's next cursor."""
-    requests = pages.groupBy(*chain, F.col("request_cursor").alias("next_cursor")).agg(
-        F.min(number).alias("first_request")
-    )
-    return lookup(pages, requests, [*chain, "next_cursor"])
+    requests = pages.groupBy(*chain, F.col("request_cursor").alias("next_cursor"))
+    return lookup(pages, requests.agg(F.min(number).alias("first_request")), [*chain, "next_cursor"])
 
 
 def chain_stops(pages: DataFrame, starts: DataFrame) -> DataFrame:
-    """How far each chain of `starts` can be followed from its `first_page`.
+    """How far each chain of `starts` can be followed from its `next_page_no`.
 
     `pages` holds each page from there on once, with its `next_cursor` and its `fault` or null.
     The result has `stop_at`, the first page number not to take, and why: `outcome` is 'done' after
@@ -30,26 +28,22 @@ def chain_stops(pages: DataFrame, starts: DataFrame) -> DataFrame:
     no, no_fault = F.lit(False), F.lit(None).cast("string")
     # Each page says something about its own number and about the one after it.
     here = named(stop_at=page_no, present=F.lit(True), past_end=no, fault=fault)
-    past_end = F.col("next_cursor").isNull()
-    after = named(stop_at=page_no + 1, present=no, past_end=past_end, fault=no_fault)
-    first = named(stop_at=F.col("first_page"), present=no, past_end=no, fault=no_fault)
+    after = named(stop_at=page_no + 1, present=no, past_end=F.col("next_cursor").isNull(), fault=no_fault)
+    first = named(stop_at=F.col("next_page_no"), present=no, past_end=no, fault=no_fault)
     numbers = (
         pages.select(*CHAIN_KEY, F.inline(F.array(F.struct(*here), F.struct(*after))))
         .unionByName(starts.select(*CHAIN_KEY, *first))
         .groupBy(*CHAIN_KEY, "stop_at")
         .agg(*named(present=F.max("present"), past_end=F.max("past_end"), fault=F.max(fault)))
     )
-    outcome = (
-        F.when(F.col("past_end"), "done")
-        .when(fault.isNotNull(), "failed")
-        .when(~F.col("present"), "waiting")
-    )
-    stop = F.struct("stop_at", *named(outcome=outcome, fault=F.when(~F.col("past_end"), fault)))
+    past_end = F.col("past_end")
+    outcome = F.when(past_end, "done").when(fault.isNotNull(), "failed").when(~F.col("present"), "waiting")
+    stop = F.struct("stop_at", *named(outcome=outcome, fault=F.when(~past_end, fault)))
     stops = numbers.where(outcome.isNotNull()).groupBy(*CHAIN_KEY).agg(F.min(stop).alias("stop"))
     return stops.select(*CHAIN_KEY, "stop.*")
 
 
-def before_stops(rows: DataFrame, stops: DataFrame) -> DataFrame:
-    """The rows whose page comes before the stop of its chain."""
-    limits = stops.select(*CHAIN_KEY, "stop_at")
-    return rows.join(limits, CHAIN_KEY).where("page_no < stop_at").drop("stop_at")
+def with_reach(pages: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add `is_reached`: whether the page comes before the stop of its chain."""
+    limited = pages.join(stops.select(*CHAIN_KEY, "stop_at"), CHAIN_KEY)
+    return limited.withColumn("is_reached", F.col("page_no") < F.col("stop_at")).drop("stop_at")

@@ -68,6 +68,10 @@ def judge_pages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def kept_rows(parsed: DataFrame) -> DataFrame:
-    """The kept records of `parse_for_load` as history rows, after their `page_no` and `pos`."""
-    return with_load_stamps(parsed.where(is_kept())).select("page_no", "pos", *HISTORY.names)
+def kept_rows(parsed: DataFrame, refused: DataFrame) -> DataFrame:
+    """The kept records outside the `refused` pages as history rows, after their `page_no` and `pos`.
+
+    Few pages are refused, so their list is usually broadcast and the records stay where they are.
+    """
+    kept = parsed.where(is_kept()).join(refused.select(*PAGE_KEY), PAGE_KEY, "left_anti")
+    return with_load_stamps(kept).select("page_no", "pos", *HISTORY.names)

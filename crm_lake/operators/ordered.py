@@ -16,26 +16,29 @@ from pyspark.sql import functions as F
 from crm_lake.operators.skew import find_heavy_groups, group_limit
 from crm_lake.sources.scratch import materialize
 
+Frame = tuple[int, int]
+_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE_HERE = (Window.unboundedPreceding, -1)
+
 
 @dataclass(frozen=True)
 class WindowColumn:
-    """A window `function` of `value`, how to `summarize` a slice, and how to `merge` in the others."""
+    """A window `function` of `value`, how to `summarize` a slice, and how to `merge` in the others.
+
+    Lag and lead have no `frame`.
+    """
 
     value: Column
     function: Callable[[Column], Column]
     summarize: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column] = F.coalesce
-    is_running: bool = True
+    frame: Frame | None = _UP_TO_HERE
 
     def over(self, window: WindowSpec) -> Column:
-        if self.is_running:
-            window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self.function(self.value).over(window)
+        return self.function(self.value).over(window.rowsBetween(*self.frame) if self.frame else window)
 
     def from_other_slices(self, summary: Column, slices: WindowSpec) -> Column:
-        if self.is_running:
-            slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-        return self.function(summary).over(slices)
+        return self.function(summary).over(slices.rowsBetween(*_BEFORE_HERE) if self.frame else slices)
 
 
 def _first_in_slice(value: Column) -> Column:
@@ -48,12 +51,12 @@ def _last_in_slice(value: Column) -> Column:
 
 def previous(*fields: str) -> WindowColumn:
     """A struct of the fields of the row before; null for a group's first row."""
-    return WindowColumn(F.struct(*fields), F.lag, _last_in_slice, is_running=False)
+    return WindowColumn(F.struct(*fields), F.lag, _last_in_slice, frame=None)
 
 
 def following(*fields: str) -> WindowColumn:
     """A struct of the fields of the row after; null for a group's last row."""
-    return WindowColumn(F.struct(*fields), F.lead, _first_in_slice, is_running=False)
+    return WindowColumn(F.struct(*fields), F.lead, _first_in_slice, frame=None)
 
 
 def latest(value: Column) -> WindowColumn:
@@ -66,6 +69,11 @@ def running_max(value: Column) -> WindowColumn:
     return WindowColumn(value, F.max, F.max, F.greatest)
 
 
+def max_before(value: Column) -> WindowColumn:
+    """The greatest value before each row."""
+    return WindowColumn(value, F.max, F.max, F.greatest, _BEFORE_HERE)
+
+
 def place() -> WindowColumn:
     """Each row's place in its group, from 1."""
     return WindowColumn(F.lit(1), F.sum, F.sum, lambda own, others: own + F.coalesce(others, F.lit(0)))
@@ -99,6 +107,10 @@ class OrderedGroups:
             return cls(keys, order, rows, None)
         return cls(keys, order, rows.where(~is_heavy), _sliced(rows.where(is_heavy), keys, order))
 
+    def in_key_ranges(self) -> "OrderedGroups":
+        """Give each task a range of keys, so that the windows' shuffle also clusters the output."""
+        return replace(self, light=self.light.repartitionByRange(*self.keys))
+
     def with_columns(self, **columns: WindowColumn) -> "OrderedGroups":
         """Add columns. Those that do not depend on one another are cheapest in one call."""
         window = Window.partitionBy(*self.keys).orderBy(*self.order)

@@ -94,10 +94,10 @@ def stated_time() -> Column:
     return F.coalesce(*candidates)
 
 
-def record_id() -> Column:
+def record_id(record: Column | str) -> Column:
     """The record's `id`, or `engagement.id` only if that key is absent."""
-    nested = F.when(value_at("record", "$.id").isNull(), text_at("record", "$.engagement.id"))
-    return F.coalesce(text_at("record", "$.id"), nested)
+    nested = F.when(value_at(record, "$.id").isNull(), text_at(record, "$.engagement.id"))
+    return F.coalesce(text_at(record, "$.id"), nested)
 
 
 def page_elements(opened: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def page_records(opened: DataFrame) -> DataFrame:
     elements = page_elements(opened).withColumn("stated_time", stated_time())
     records = computed_once(
         elements,
-        id=record_id(),
+        id=record_id("record"),
         stated_time=F.col("stated_time"),
         source_time=as_time(F.col("stated_time.value")),
     )

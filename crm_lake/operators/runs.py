@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crm_lake.functions.numbers import or_zero
 from crm_lake.functions.times import cut_to_millis
 from crm_lake.operators.columns import convert, named
+from crm_lake.operators.skew import lookup
 from crm_lake.schemas import CHAIN_KEY, FEED_KEY, FINISHED, PAGE_KEY, REMOVED, RUN_KEY
 
 
@@ -35,10 +36,13 @@ def run_chains(runs: DataFrame) -> DataFrame:
     return runs.withColumn("resource", F.explode("resources")).drop("resources")
 
 
-def feed_owners(runs: DataFrame) -> DataFrame:
-    """Per tenant and resource, `n_owners`: how many unfinished runs have a claim on it."""
-    active = run_chains(runs.where(~has_status(*FINISHED, REMOVED)))
-    return active.groupBy(*FEED_KEY).agg(F.count("*").alias("n_owners"))
+def contested_runs(candidates: DataFrame, runs: DataFrame) -> DataFrame:
+    """The candidates with `owned_resources`: those that another unfinished one of `runs` has too."""
+    owners = run_chains(runs.where(~has_status(*FINISHED, REMOVED))).groupBy(*FEED_KEY)
+    owners = owners.agg(*named(one=F.min("scan_id"), another=F.max("scan_id")))
+    chains = lookup(run_chains(candidates), owners, FEED_KEY, "inner")
+    contested = chains.where("scan_id != one OR scan_id != another").groupBy(*RUN_KEY)
+    return contested.agg(F.sort_array(F.collect_set("resource")).alias("owned_resources"))
 
 
 def with_progress(chains: DataFrame, commits: DataFrame) -> DataFrame:
@@ -79,9 +83,7 @@ def watermark_offer(high_water: str) -> Column:
 
 def raised_watermarks(completed_chains: DataFrame, watermarks: DataFrame) -> DataFrame:
     """The watermarks that chains with `high_water_at` and `created_at` add or move forward."""
-    offers = completed_chains.groupBy(*FEED_KEY).agg(
-        F.max(watermark_offer("high_water_at")).alias("offer")
-    )
+    offers = completed_chains.groupBy(*FEED_KEY).agg(F.max(watermark_offer("high_water_at")).alias("offer"))
     is_higher = F.coalesce(F.col("offer") > F.col("watermark_at"), F.col("offer").isNotNull())
     raised = offers.join(watermarks, FEED_KEY, "left").where(is_higher)
     return raised.select(*FEED_KEY, F.col("offer").alias("watermark_at"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 GROUP_LIMIT_SETTING = "spark.crm_lake.maxGroupRows"
-# About as many history rows as fill a shuffle partition of Spark's default size.
-DEFAULT_GROUP_LIMIT = 250_000
+# About as many history rows as fill a shuffle partition of Spark's advised size, 64 MB.
+DEFAULT_GROUP_LIMIT = 100_000
 
 _CENSUS_BUCKETS = 1 << 16
 _HEAVY_FACTOR = 2

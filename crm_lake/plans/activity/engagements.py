@@ -19,12 +19,10 @@ from crm_lake.operators.records import (
 )
 from crm_lake.plans.deals.sales import priced_deals
 from crm_lake.plans.defaults import REPORTING_TIME
-from crm_lake.schemas import VERSION_ORDER
+from crm_lake.schemas import DEAL_KEY, VERSION_ORDER
 from crm_lake.sources.lake import read_history
 from crm_lake.sources.scratch import materialize
 
-_DEAL_KEY = ["tenant_id", "deal_id"]
-
 
 def deal_touches(history: DataFrame) -> DataFrame:
     """One row per live, dated engagement and distinct deal that it lists."""
@@ -68,12 +66,12 @@ def owner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def untouched_deals(history: DataFrame, as_of: datetime | str, idle_days: float) -> DataFrame:
     """Open deals whose last engagement before `as_of`, if any, is over `idle_days` old."""
     now = moment(as_of)
-    touches = deal_touches(history).where(F.col("occurred_at") < now).groupBy(*_DEAL_KEY)
+    touches = deal_touches(history).where(F.col("occurred_at") < now).groupBy(*DEAL_KEY)
     touches = touches.agg(*named(n_touches=F.count("*"), last_touch_at=F.max("occurred_at")))
-    deals = priced_deals(history).where(is_open_stage("deal_stage")).join(touches, _DEAL_KEY, "left")
+    deals = priced_deals(history).where(is_open_stage("deal_stage")).join(touches, DEAL_KEY, "left")
     is_idle = F.coalesce(days_between("last_touch_at", now) > idle_days, F.lit(True))
     return deals.where(is_idle).select(
-        *_DEAL_KEY,
+        *DEAL_KEY,
         *named(
             deal_stage=or_empty("deal_stage"),
             amount=F.col("amount").cast("decimal(38,2)"),
@@ -100,14 +98,14 @@ def touches_with_stage(history: DataFrame) -> DataFrame:
     touches = materialize(deal_touches(history))
     state = F.struct(*named(deal_stage=or_empty("stage"), deal_updated_at=F.col("updated_at")))
     changes = with_properties(deals, stage="dealstage").select(
-        *_DEAL_KEY, *VERSION_ORDER, *named(is_touch=F.lit(False), state=state)
+        *DEAL_KEY, *VERSION_ORDER, *named(is_touch=F.lit(False), state=state)
     )
     events = touches.withColumns({"updated_at": F.col("occurred_at"), "is_touch": F.lit(True)})
     timeline = OrderedGroups.of(
         changes.unionByName(events, allowMissingColumns=True),
-        _DEAL_KEY,
+        DEAL_KEY,
         ["updated_at", "is_touch", *VERSION_ORDER[1:]],
-        sized_by=deals.select(*_DEAL_KEY).union(touches.select(*_DEAL_KEY)),
+        sized_by=deals.select(*DEAL_KEY).union(touches.select(*DEAL_KEY)),
     )
     staged = timeline.with_columns(deal=latest(F.col("state"))).rows().where("is_touch")
     return staged.select(

@@ -11,24 +11,11 @@ from crm_lake.functions.times import moment
 from crm_lake.operators.columns import convert
 from crm_lake.operators.records import current_rows, live_rows, of_resource, with_properties
 from crm_lake.plans.defaults import EXAMPLE_TENANT, LAST_SNAPSHOT
-from crm_lake.schemas import CURRENT_COLUMNS, DOUBLE, TEXT, columns
+from crm_lake.schemas import COMPANY_KEY, CURRENT_COLUMNS, DEAL_KEY, PIPELINE_KEY, REPORT
 from crm_lake.sources.lake import read_history
 
 HISTORY_VIEW, CURRENT_VIEW, REPORT_VIEW = "record_history", "current_records", "deal_report"
 
-REPORT = columns(
-    tenant_id=TEXT,
-    deal_id=TEXT,
-    deal_name=TEXT,
-    amount=DOUBLE,
-    deal_stage=TEXT,
-    pipeline_id=TEXT,
-    pipeline_name=TEXT,
-    company_id=TEXT,
-    company_name=TEXT,
-    company_domain=TEXT,
-)
-
 _TENANT_DEALS = f"""
     SELECT tenant_id, deal_id, deal_name, amount, company_name, pipeline_name
     FROM {REPORT_VIEW}
@@ -75,10 +62,10 @@ def join_report(deals: DataFrame, live: DataFrame) -> DataFrame:
         live, "companies", "company_id", company_name="name", company_domain="domain"
     )
     rows = (
-        deals.join(pipeline_names(live), ["tenant_id", "pipeline_id"], "left")
+        deals.join(pipeline_names(live), PIPELINE_KEY, "left")
         .withColumn("company_id", F.explode_outer("company_ids"))
         .drop("company_ids")
-        .join(companies, ["tenant_id", "company_id"], "left")
+        .join(companies, COMPANY_KEY, "left")
     )
     rows = convert(rows, or_empty, "pipeline_name", "company_name", "company_domain")
     return rows.select(*REPORT.names)
@@ -97,7 +84,7 @@ def known_before(history: DataFrame, time: datetime | str) -> DataFrame:
 
 def report_difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows to insert, update or delete, by deal and company, to turn `old` into `new`."""
-    key = ["tenant_id", "deal_id", "company_id"]
+    key = [*DEAL_KEY, "company_id"]
     values = F.struct(*(name for name in REPORT.names if name not in key))
     was, now = F.col("was"), F.col("now")
     both = old.select(*key, values.alias("was")).unionByName(

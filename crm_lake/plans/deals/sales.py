@@ -12,11 +12,10 @@ from crm_lake.operators.ordered import OrderedGroups, place
 from crm_lake.operators.records import is_open_stage, live_records, live_rows, of_resource
 from crm_lake.operators.skew import lookup
 from crm_lake.plans.deals.report import pipeline_names
-from crm_lake.schemas import WON
+from crm_lake.schemas import COMPANY_KEY, PIPELINE_KEY, WON
 from crm_lake.sources.lake import read_history
 
-_PIPELINE_KEY = ["tenant_id", "pipeline_id"]
-_STAGE_KEY = [*_PIPELINE_KEY, "deal_stage"]
+_STAGE_KEY = [*PIPELINE_KEY, "deal_stage"]
 
 
 def priced_deals(history: DataFrame, **properties: str) -> DataFrame:
@@ -38,7 +37,7 @@ def totals_by_stage(history: DataFrame) -> DataFrame:
                 n_deals=F.count("*"), n_priced=F.count("amount"), total_amount=money_sum("amount")
             )
         )
-        .join(pipeline_names(live_rows(history)), _PIPELINE_KEY, "left")
+        .join(pipeline_names(live_rows(history)), PIPELINE_KEY, "left")
     )
     totals = convert(totals, or_empty, "pipeline_name")
     return totals.select(*_STAGE_KEY, "pipeline_name", "n_deals", "n_priced", "total_amount")
@@ -51,7 +50,6 @@ def deal_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_by_company(history: DataFrame) -> DataFrame:
     """Per live company: its deals, its won and open shares, and its rank within the tenant."""
-    key = ["tenant_id", "company_id"]
     deals = priced_deals(history).withColumn("company_ids", F.array_distinct("company_ids"))
     shares = deals.withColumn("share", F.round(F.try_divide("amount", F.size("company_ids")), 2))
     sums = {
@@ -60,11 +58,11 @@ def totals_by_company(history: DataFrame) -> DataFrame:
         "open_amount": money_sum(F.when(is_open_stage("deal_stage"), F.col("share"))),
     }
     links = shares.withColumn("company_id", F.explode("company_ids"))
-    totals = links.groupBy(*key).agg(*named(**sums))
+    totals = links.groupBy(*COMPANY_KEY).agg(*named(**sums))
     companies = live_records(history, "companies", "company_id", company_name="name")
-    companies = companies.select(*key, or_empty("company_name").alias("company_name"))
+    companies = companies.select(*COMPANY_KEY, or_empty("company_name").alias("company_name"))
     ranking = OrderedGroups.of(
-        convert(companies.join(totals, key, "left"), or_zero, *sums),
+        convert(companies.join(totals, COMPANY_KEY, "left"), or_zero, *sums),
         ["tenant_id"],
         [F.desc("won_amount"), "company_id"],
         sized_by=of_resource(history, "companies"),
@@ -80,12 +78,12 @@ def company_deal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_probabilities(history: DataFrame) -> DataFrame:
     """The win `probability` of each stage of the live pipelines; a repeated stage id is ignored."""
     stages = live_records(history, "pipelines", "pipeline_id").select(
-        *_PIPELINE_KEY,
+        *PIPELINE_KEY,
         F.posexplode(list_at(F.try_parse_json("payload"), "$.stages")).alias("place", "stage"),
     )
     probability = as_number(text_at("stage", "$.metadata.probability"))
     valid = F.when(probability.between(0, 1), probability)
-    by_stage = stages.groupBy(*_PIPELINE_KEY, text_at("stage", "$.id").alias("deal_stage"))
+    by_stage = stages.groupBy(*PIPELINE_KEY, text_at("stage", "$.id").alias("deal_stage"))
     return by_stage.agg(F.min_by(valid, "place").alias("probability"))
 
 
@@ -99,7 +97,7 @@ def forecast_by_month(history: DataFrame) -> DataFrame:
     weighted = F.col("amount") * F.col("probability")
     return (
         lookup(deals, stage_probabilities(history), _STAGE_KEY)
-        .groupBy(*_PIPELINE_KEY, "close_month")
+        .groupBy(*PIPELINE_KEY, "close_month")
         .agg(
             *named(
                 n_deals=F.count("*"),

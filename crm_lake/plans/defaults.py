@@ -1,7 +1,12 @@
-"""What the jobs' options are when a caller gives none. Scheduled runs should pass their own."""
+"""Example values for the jobs' options, which let any job be tried with a folder alone.
+
+Scheduled runs pass their own, and the command line insists on that.
+"""
 
 EXAMPLE_TENANT = "org-marrowfen"
 REPORTING_TIME = "2026-01-03T00:00:00Z"
 LAST_SNAPSHOT = "2025-11-01T00:00:00Z"
 RETENTION_CUTOFF = "2025-10-01T00:00:00Z"
 FIRST_MONTH, LAST_MONTH = "2025-07", "2025-12"
+
+EXAMPLE_OPTIONS = (EXAMPLE_TENANT, REPORTING_TIME, LAST_SNAPSHOT, RETENTION_CUTOFF, FIRST_MONTH, LAST_MONTH)

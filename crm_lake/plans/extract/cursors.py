@@ -4,80 +4,75 @@ Responses are saved as they came, before anything is made of them. The saved pag
 only state: a chain goes on from the next cursor of its last one.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crm_lake.functions.numbers import or_zero
-from crm_lake.operators.associations import continuation_cursor
 from crm_lake.operators.chains import with_first_request
-from crm_lake.operators.columns import convert, named
-from crm_lake.operators.pages import page_elements, read_pages, record_id
-from crm_lake.operators.records import of_resource
-from crm_lake.operators.runs import has_status, run_chains
+from crm_lake.operators.columns import named
 from crm_lake.operators.skew import lookup
-from crm_lake.schemas import (
-    CHAIN,
-    CHAIN_KEY,
-    CONTINUATIONS,
-    LISTED_DEAL,
-    LISTED_DEAL_KEY,
-    LOADING,
-    PAGES,
-    TEXT,
-    columns,
-)
-from crm_lake.sources.capture import Capture
-from crm_lake.sources.fetchers import FETCHED, Fetcher, FetchPage, from_capture, page_by_page
-from crm_lake.sources.lake import Lake, read_table
-from crm_lake.sources.table import Layout, Table
-
-FETCHED_PAGES = Layout("fetched_pages", columns(*CHAIN, *FETCHED), CHAIN_KEY)
-FETCHED_CONTINUATIONS = Layout(
-    "fetched_continuations", columns(*LISTED_DEAL, *FETCHED), LISTED_DEAL_KEY
-)
-
-
-def _answered(saved: Table) -> DataFrame:
-    return saved.read().where(F.col("error").isNull())
-
-
-def _chain_ends(saved: Table) -> DataFrame:
-    """Per chain, the struct `end`: its last step, the outcome there, and the cursor that follows."""
-    chain, step, cursor = saved.layout.key, F.col("step_no"), F.col("next_cursor")
+from crm_lake.schemas import CHAIN_KEY, LONG, TEXT
+from crm_lake.sources.catalog import FETCHED_PAGES
+from crm_lake.sources.fetchers import Fetcher, from_capture
+from crm_lake.sources.lake import Lake, read_api_pages
+from crm_lake.sources.scratch import materialize
+from crm_lake.sources.table import Table
+
+
+@dataclass(frozen=True)
+class Fetched:
+    """The saved pages of some chains, as `steps` with their `outcome`, and how each chain `ends`.
+
+    A chain's `outcome` is 'last', 'unreadable', 'loop', or 'unanswered' with the request's `error`.
+    """
+
+    steps: DataFrame
+    ends: DataFrame
+
+
+def _chain_ends(requests: DataFrame, starts: DataFrame, key: list[str]) -> DataFrame:
+    """Move each chain's `step_no` and `request_cursor` past its saved pages; add `outcome` and `error`."""
+    step, cursor, is_answered = F.col("step_no"), F.col("next_cursor"), F.col("error").isNull()
     outcome = (
         F.when(F.col("n_records").isNull(), "unreadable")
         .when(cursor.isNull(), "last")
         .when(F.col("first_request") <= step, "loop")
     )
-    ending = F.when(outcome.isNotNull(), F.struct(step, outcome.alias("outcome"), cursor))
-    open_end = F.struct(step, F.lit("unanswered").alias("outcome"), cursor)
-    pages = with_first_request(_answered(saved), chain, "step_no")
-    return pages.groupBy(*chain).agg(F.coalesce(F.min(ending), F.max(open_end)).alias("end"))
-
+    page = F.struct(step, outcome.alias("outcome"), cursor)
+    end = F.coalesce(F.min(F.when(is_answered & outcome.isNotNull(), page)), F.max(F.when(is_answered, page)))
+    failure = F.max(F.when(~is_answered, F.struct(step, "fetched_at", "error")))
+    requests = with_first_request(lookup(requests, starts.select(*key), key, "left_semi"), key, "step_no")
+    chains = starts.join(requests.groupBy(*key).agg(*named(end=end, failure=failure)), key, "left")
+    next_step = F.coalesce(F.col("end.step_no") + 1, "step_no")
+    return chains.withColumns(
+        {
+            "step_no": next_step,
+            "request_cursor": F.coalesce("end.next_cursor", "request_cursor"),
+            "outcome": F.coalesce("end.outcome", F.lit("unanswered")),
+            "error": F.when(F.col("failure.step_no") == next_step, F.col("failure.error")),
+        }
+    ).drop("end", "failure")
 
-def saved_steps(saved: Table) -> DataFrame:
-    """The saved pages of each chain up to its end, with every step's `outcome`."""
-    steps = lookup(_answered(saved), _chain_ends(saved), saved.layout.key, "inner")
-    outcome = F.when(F.col("step_no") < F.col("end.step_no"), "more").otherwise(F.col("end.outcome"))
-    return steps.where(F.col("step_no") <= F.col("end.step_no")).withColumn("outcome", outcome)
 
+def follow_cursors(saved: Table, starts: DataFrame, fetch: Fetcher) -> Fetched:
+    """Fetch and save the pages that the chains still lack.
 
-def follow_cursors(saved: Table, chains: DataFrame, fetch: Fetcher) -> None:
-    """Fetch and save the pages that `chains` still lack. Each begins at its `request_cursor`."""
+    A chain without saved pages begins at the `step_no` and `request_cursor` of its row in `starts`.
+    """
+    key = [name for name in saved.layout.key if name != "step_no"]
+    due = _chain_ends(saved.read(), starts, key)
     while True:
-        ends = chains.join(_chain_ends(saved), list(saved.layout.key), "left")
-        unfinished = ends.where(F.coalesce("end.outcome", F.lit("unanswered")) == "unanswered")
-        next_step = {
-            "step_no": or_zero(F.col("end.step_no") + 1),
-            "request_cursor": F.coalesce("end.next_cursor", "request_cursor"),
-        }
-        fetched = saved.append(fetch(unfinished.withColumns(next_step).drop("end")))
-        if fetched.where("paused").isEmpty():
-            return
-
+        requests = saved.append(fetch(due.where("outcome = 'unanswered'").drop("outcome", "error")))
+        ends = materialize(_chain_ends(saved.read(), starts, key))
+        if requests.where("paused").isEmpty():
+            break
+        due = ends.join(requests.where("paused"), key, "left_semi")
 
-def _from_the_start(chains: DataFrame) -> DataFrame:
-    return chains.withColumn("request_cursor", F.lit(None).cast(TEXT))
+    limits = ends.select(*key, (F.col("step_no") - 1).alias("last_step"), "outcome")
+    steps = lookup(saved.read().where("error IS NULL"), limits, key, "inner").where("step_no <= last_step")
+    outcome = F.when(F.col("step_no") < F.col("last_step"), "more").otherwise(F.col("outcome"))
+    return Fetched(steps.withColumn("outcome", outcome), ends.select(*key, "outcome", "error"))
 
 
 def fetch_page_chains(
@@ -88,65 +83,8 @@ def fetch_page_chains(
     By default the capture itself answers the cursors. A step's outcome is 'more', or why the chain
     ends there: 'last', 'unreadable', 'loop' or 'unanswered'.
     """
-    pages, saved = read_table(spark, data_dir, "api_pages"), Lake(spark, lake_dir).table(FETCHED_PAGES)
-    chains = _from_the_start(pages.select(*CHAIN_KEY).distinct())
-    follow_cursors(saved, chains, fetch or from_capture(pages))
-    facts = ["step_no", "request_cursor", "next_cursor", "n_records", "outcome"]
-    return saved_steps(saved).select(*CHAIN_KEY, *facts)
-
-
-def _continued_deals(pages: DataFrame) -> DataFrame:
-    """The listed deals whose companies go on, with the `request_cursor` to go on from."""
-    records = page_elements(read_pages(of_resource(pages, "deals")))
-    deals = records.withColumn("deal_id", record_id()).where(continuation_cursor().isNotNull())
-    deals = deals.where(F.col("deal_id").isNotNull()).groupBy(*LISTED_DEAL_KEY)
-    return deals.agg(F.min(continuation_cursor()).alias("request_cursor"))
-
-
-def extract_runs(lake: Lake, runs: DataFrame, fetch: Fetcher) -> Capture:
-    """Fetch the runs' resources and then their deals' further companies, ready to be loaded."""
-    chains = run_chains(runs).select(*CHAIN_KEY, "page_size")
-    follow_cursors(lake.table(FETCHED_PAGES), _from_the_start(chains), fetch)
-    pages = saved_steps(lake.table(FETCHED_PAGES)).join(chains, CHAIN_KEY, "left_semi")
-    pages = pages.withColumnsRenamed({"step_no": "page_no", "fetched_at": "extracted_at"})
-    pages = pages.select(*PAGES.names)
-
-    follow_cursors(lake.table(FETCHED_CONTINUATIONS), _continued_deals(pages), fetch)
-    continuations = saved_steps(lake.table(FETCHED_CONTINUATIONS))
-    continuations = continuations.withColumnRenamed("step_no", "assoc_page_no")
-    return Capture(pages, continuations.select(*CONTINUATIONS.names))
-
-
-def extraction_report(lake: Lake, runs: DataFrame) -> DataFrame:
-    """Per run and resource: what was fetched, how the chain ends, and the error that holds it up."""
-    pages = lake.table(FETCHED_PAGES)
-    fetched = saved_steps(pages).groupBy(*CHAIN_KEY)
-    fetched = fetched.agg(
-        *named(
-            n_pages=F.count("*"),
-            n_records=F.sum("n_records"),
-            outcome=F.max_by("outcome", "step_no"),
-        )
-    )
-    continued = saved_steps(lake.table(FETCHED_CONTINUATIONS)).withColumn("resource", F.lit("deals"))
-    continued = continued.groupBy(*CHAIN_KEY).agg(F.count("*").alias("n_continuations"))
-    errors = pages.read().where(F.col("error").isNotNull())
-    errors = errors.groupBy(*CHAIN_KEY, F.col("step_no").alias("n_pages"))
-    errors = errors.agg(F.max_by("error", "fetched_at").alias("error"))
-
-    counts = ["n_pages", "n_records", "n_continuations"]
-    chains = run_chains(runs).select(*CHAIN_KEY).join(fetched, CHAIN_KEY, "left")
-    chains = convert(chains.join(continued, CHAIN_KEY, "left"), or_zero, *counts)
-    outcome = F.coalesce("outcome", F.lit("unanswered")).alias("outcome")
-    report = chains.join(errors, [*CHAIN_KEY, "n_pages"], "left")
-    return report.select(*CHAIN_KEY, *counts, outcome, "error")
-
-
-def fetch_live_provider(
-    spark: SparkSession, data_dir: str, provider: FetchPage, lake_dir: str | None = None
-) -> DataFrame:
-    """Fetch all resources and company continuations of the active runs, and report on each chain."""
-    lake = Lake(spark, lake_dir).adopt(data_dir, "scan_runs")
-    runs = lake.runs.read().where(has_status(*LOADING))
-    extract_runs(lake, runs, page_by_page(provider))
-    return extraction_report(lake, runs)
+    pages, saved = read_api_pages(spark, data_dir), Lake(spark, lake_dir)[FETCHED_PAGES]
+    first_step = named(step_no=F.lit(0).cast(LONG), request_cursor=F.lit(None).cast(TEXT))
+    starts = pages.select(*CHAIN_KEY, *first_step).distinct()
+    steps = follow_cursors(saved, starts, fetch or from_capture(pages)).steps
+    return steps.select(*CHAIN_KEY, "step_no", "request_cursor", "next_cursor", "n_records", "outcome")

@@ -2,22 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from crm_lake.functions.times import utc_month
 from crm_lake.operators.columns import convert, named
 from crm_lake.operators.records import current_rows
-from crm_lake.schemas import FEED_KEY, LONG, RECORD_KEY, TEXT, columns
+from crm_lake.schemas import FEED_KEY, RECORD_KEY
+from crm_lake.sources.catalog import RECORD_SKETCHES
 from crm_lake.sources.lake import Lake, read_history
-from crm_lake.sources.table import Layout
 
 # A sketch of 2^14 registers takes 16 KiB and has a standard error of 0.8%.
 SKETCH_BITS = 14
-RECORD_SKETCHES = Layout(
-    "record_sketches",
-    columns(resource=TEXT, month=TEXT, n_rows=LONG, records=BinaryType()),
-    key=["resource", "month"],
-)
 
 
 def rows_by_feed(history: DataFrame) -> DataFrame:
@@ -63,5 +57,5 @@ def approx_record_counts(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store combinable summaries of the history, and estimate distinct records from them."""
-    sketches = Lake(spark, lake_dir).table(RECORD_SKETCHES)
+    sketches = Lake(spark, lake_dir)[RECORD_SKETCHES]
     return combine_sketches(sketches.rewrite(sketch_records(read_history(spark, data_dir))))

@@ -15,32 +15,17 @@ from crm_lake.operators.columns import named, tally
 from crm_lake.operators.ordered import OrderedGroups, following, place, previous, running_max
 from crm_lake.operators.records import current_rows
 from crm_lake.plans.defaults import EXAMPLE_TENANT, LAST_SNAPSHOT, RETENTION_CUTOFF
-from crm_lake.schemas import (
-    CURRENT_COLUMNS,
-    FEED_KEY,
-    HISTORY,
-    LONG,
-    RECORD_KEY,
-    TIME,
-    VERSION_ORDER,
-    columns,
+from crm_lake.schemas import CURRENT_COLUMNS, FEED_KEY, HISTORY, RECORD_KEY, VERSION_ORDER
+from crm_lake.sources.catalog import (
+    ALL_TABLES,
+    COMPACTED_HISTORY,
+    CORE_TABLES,
+    CURRENT_RECORDS,
+    EXPIRED_HISTORY,
 )
-from crm_lake.sources.lake import CORE_TABLES, Lake, read_history, read_table
+from crm_lake.sources.lake import Lake, has_table, read_history, read_table
 from crm_lake.sources.scratch import materialize
-from crm_lake.sources.table import Layout, Table
-
-# History rows that are equal in these columns are exact repeats.
-_ROW_KEY = [*RECORD_KEY, *VERSION_ORDER]
-
-CURRENT_RECORDS = Layout("current_records", HISTORY, RECORD_KEY, order=RECORD_KEY)
-COMPACTED_HISTORY = Layout(
-    "compacted_history",
-    columns(*HISTORY, n_loads=LONG, first_extracted_at=TIME),
-    key=_ROW_KEY,
-    cluster=FEED_KEY,
-    order=RECORD_KEY,
-)
-EXPIRED_HISTORY = Layout("expired_history", HISTORY, _ROW_KEY, max_revisions=None)
+from crm_lake.sources.table import Table
 
 
 def merge_newer(table: Table, rows: DataFrame) -> DataFrame:
@@ -48,24 +33,20 @@ def merge_newer(table: Table, rows: DataFrame) -> DataFrame:
     winners = current_rows(rows)
     if table.exists():
         version = F.struct(*VERSION_ORDER)
-        stored = table.read().select(*RECORD_KEY, version.alias("stored"))
-        compared = winners.join(stored, RECORD_KEY, "left")
+        compared = winners.join(table.read().select(*RECORD_KEY, version.alias("stored")), RECORD_KEY, "left")
         winners = compared.where(F.col("stored").isNull() | (version > F.col("stored")))
     return table.upsert(winners)
 
 
 def merge_current_records(
-    spark: SparkSession,
-    data_dir: str,
-    lake_dir: str | None = None,
-    cutoff: datetime | str = LAST_SNAPSHOT,
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: datetime | str = LAST_SNAPSHOT
 ) -> DataFrame:
     """Merge the rows extracted since `cutoff` into the stored table of current records.
 
     A lake that has no such table first gets one from the earlier rows. Only winning rows are
     written. Returns the table, with what the merge did to each record.
     """
-    history, table = read_history(spark, data_dir), Lake(spark, lake_dir).table(CURRENT_RECORDS)
+    history, table = read_history(spark, data_dir), Lake(spark, lake_dir)[CURRENT_RECORDS]
     is_new = F.col("extracted_at") >= moment(cutoff)
     if not table.exists():
         merge_newer(table, history.where(~is_new))
@@ -94,6 +75,7 @@ def fold_reloads(history: DataFrame) -> DataFrame:
     earliest = F.struct("start", (-F.unix_micros("extracted_at")).alias("age"), "extracted_at")
     stretch_ends = (
         OrderedGroups.of(history, RECORD_KEY, VERSION_ORDER)
+        .in_key_ranges()
         .with_columns(place=place(), before=previous("payload"), after=following("payload"))
         .transform(_with_stretch_edges)
         .with_columns(start=running_max(F.when(F.col("starts_stretch"), F.col("place"))))
@@ -109,27 +91,22 @@ def fold_reloads(history: DataFrame) -> DataFrame:
 
 def compact_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the history as large sorted files, with reloads of unchanged records folded into one."""
-    compacted = Lake(spark, lake_dir).table(COMPACTED_HISTORY)
-    return compacted.rewrite(fold_reloads(read_history(spark, data_dir)))
+    return Lake(spark, lake_dir)[COMPACTED_HISTORY].rewrite(fold_reloads(read_history(spark, data_dir)))
 
 
 def split_by_retention(history: DataFrame, cutoff: datetime | str) -> tuple[DataFrame, DataFrame]:
     """The rows to keep and those that expire: old ones, unless they are their record's current."""
-    is_old = F.col("extracted_at") < moment(cutoff)
+    is_old, row_key = F.col("extracted_at") < moment(cutoff), list(EXPIRED_HISTORY.key)
     # A digest stands in for the payload, so that the list of protected rows stays narrow.
-    key = [*_ROW_KEY[:-1], "digest"]
     digest = F.unhex(F.sha2("payload", 256))
-    protected = current_rows(history).where(is_old).withColumn("digest", digest).select(*key)
-    protected, old = materialize(protected), history.where(is_old).withColumn("digest", digest)
-    kept = history.where(~is_old).unionByName(old.join(protected, key, "left_semi").drop("digest"))
-    return kept, old.join(protected, key, "left_anti").drop("digest")
+    protected = materialize(current_rows(history).where(is_old).withColumn("digest", digest).select(*row_key))
+    old = history.where(is_old).withColumn("digest", digest)
+    kept = history.where(~is_old).unionByName(old.join(protected, row_key, "left_semi").drop("digest"))
+    return kept, old.join(protected, row_key, "left_anti")
 
 
 def expire_history(
-    spark: SparkSession,
-    data_dir: str,
-    lake_dir: str | None = None,
-    cutoff: datetime | str = RETENTION_CUTOFF,
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: datetime | str = RETENTION_CUTOFF
 ) -> DataFrame:
     """Move superseded rows extracted before `cutoff` to an archive, and count both outputs.
 
@@ -137,7 +114,7 @@ def expire_history(
     """
     lake = Lake(spark, lake_dir)
     kept, expired = split_by_retention(read_history(spark, data_dir), cutoff)
-    expired = lake.table(EXPIRED_HISTORY).replace(expired)
+    expired = lake[EXPIRED_HISTORY].replace(expired)
     kept = lake.history.rewrite(kept)
     oldest = kept.groupBy(*FEED_KEY).agg(F.min("extracted_at").alias("oldest_kept_at"))
     return tally(FEED_KEY, kept_rows=kept, expired_rows=expired).join(oldest, FEED_KEY, "left")
@@ -146,20 +123,40 @@ def expire_history(
 def purge_tenant(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, tenant: str = EXAMPLE_TENANT
 ) -> DataFrame:
-    """Write every core table without one tenant, verify that, and account for the rows removed.
+    """Write the tables without one tenant, verify that, and account for the rows removed.
 
-    No file is deleted. To finish an erasure, the owner deletes the input tables or, after a purge
-    within one lake, each table's `obsolete_folders`.
+    This covers the core tables and every other table in `data_dir` that names tenants. No file is
+    deleted: to finish an erasure, the owner deletes the input tables or, after a purge within one
+    lake, the folders that `compact_lake` lists. Streams have to be started afresh.
     """
     lake, is_tenant = Lake(spark, lake_dir), F.col("tenant_id").eqNullSafe(F.lit(tenant))
     accounts = []
-    for name in CORE_TABLES:
-        before = read_table(spark, data_dir, name)
-        after = lake[name].rewrite(before.where(~is_tenant))
-        counts = tally([], rows_before=before, rows_after=after, left_over=after.where(is_tenant))
-        accounts.append(counts.withColumn("table_name", F.lit(name)))
+    for layout in ALL_TABLES:
+        if layout in CORE_TABLES or ("tenant_id" in layout.schema.names and has_table(spark, data_dir, layout)):
+            before = read_table(spark, data_dir, layout)
+            after = lake[layout].rewrite(before.where(~is_tenant))
+            counts = tally([], rows_before=before, rows_after=after, left_over=after.where(is_tenant))
+            accounts.append(counts.withColumn("table_name", F.lit(layout.name)))
     account = materialize(reduce(DataFrame.union, accounts))
     if not account.where("left_over > 0").isEmpty():
         raise RuntimeError(f"Rows of the purged tenant remain under {lake.root}")
     removed = (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
     return account.select("table_name", "rows_before", removed, "rows_after")
+
+
+def start_lake(spark: SparkSession, data_dir: str, lake_dir: str) -> DataFrame:
+    """Start a lake from the core tables that a folder holds, and list the lake's tables."""
+    tables = Lake(spark, lake_dir).adopt(data_dir, *CORE_TABLES).tables()
+    return spark.createDataFrame([(each.layout.name, each.path) for each in tables], "name string, path string")
+
+
+def compact_lake(spark: SparkSession, lake_dir: str, max_revisions: int = 1) -> DataFrame:
+    """Fold each table that has over `max_revisions` writes into one, and list the obsolete folders.
+
+    Their owner may delete those once no job or stream is still reading them.
+    """
+    tables = Lake(spark, lake_dir).tables()
+    for table in tables:
+        table.compact(max_revisions)
+    folders = [(table.layout.name, folder) for table in tables for folder in table.obsolete_folders()]
+    return spark.createDataFrame(folders, "name string, obsolete_folder string")

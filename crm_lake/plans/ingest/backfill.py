@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crm_lake.functions.times import LAST_MS
+from crm_lake.operators.chains import chain_stops, with_reach
 from crm_lake.operators.columns import named
-from crm_lake.operators.loading import judge_pages, parse_for_load
-from crm_lake.operators.ordered import OrderedGroups, previous, running_max
+from crm_lake.operators.loading import judge_pages
+from crm_lake.operators.ordered import OrderedGroups, max_before
 from crm_lake.operators.runs import raised_watermarks, run_chains, watermark_offer, with_progress
-from crm_lake.plans.ingest.loader import Stage, fix_watermarks, follow_chains, store_chains
+from crm_lake.plans.ingest.loader import fix_watermarks, parse_pages, store_chains
 from crm_lake.schemas import CHAIN_KEY, COMMITS, FEED_KEY, RUN_KEY
 from crm_lake.sources.capture import Capture
+from crm_lake.sources.catalog import RUN_WATERMARKS, SCAN_RUNS, SYNC_WATERMARKS
 from crm_lake.sources.lake import Lake, read_table
-from crm_lake.sources.scratch import materialize, staging
+from crm_lake.sources.scratch import Stage, materialize, staging
 from crm_lake.sources.table import no_rows
 
 
@@ -31,10 +33,10 @@ def _prospects(parsed: DataFrame, chains: DataFrame, stage: Stage) -> DataFrame:
     A watermark decides whether a chain ends in one way only: by dropping records without id.
     """
     dropping_all = parsed.withColumn("watermark_at", F.timestamp_millis(F.lit(LAST_MS + 1)))
-    stops, pages = follow_chains(judge_pages(dropping_all), _unstarted(chains), stage)
-    times = pages.groupBy(*CHAIN_KEY).agg(
-        *named(must_pass=F.max("last_without_id"), newest=F.max("max_updated_at"))
-    )
+    judged = stage(judge_pages(dropping_all))
+    stops = stage(chain_stops(judged, _unstarted(chains)))
+    times = with_reach(judged, stops).where("is_reached").groupBy(*CHAIN_KEY)
+    times = times.agg(*named(must_pass=F.max("last_without_id"), newest=F.max("max_updated_at")))
     ends = stops.select(*CHAIN_KEY, (F.col("outcome") == "done").alias("can_end"))
     return chains.join(ends, CHAIN_KEY).join(times, CHAIN_KEY, "left")
 
@@ -53,17 +55,16 @@ def inherit_watermarks(prospects: DataFrame) -> DataFrame:
     than one pass only where a run completes thanks to an earlier run's watermark.
     """
     chains = materialize(_with_completion(prospects))
+    offer = F.when(F.col("run_completed"), watermark_offer("newest"))
     while True:
-        offer = F.when(F.col("run_completed"), watermark_offer("newest"))
         inherited = (
             OrderedGroups.of(chains, FEED_KEY, ["created_at", "scan_id"])
-            .with_columns(best_offer=running_max(offer))
-            .with_columns(earlier=previous("best_offer"))
+            .with_columns(best_offer=max_before(offer))
             .rows()
-            .withColumn("watermark_at", F.greatest("watermark_at", "earlier.best_offer"))
+            .withColumn("watermark_at", F.greatest("watermark_at", "best_offer"))
             .withColumnRenamed("run_completed", "was_completed")
         )
-        revised = materialize(_with_completion(inherited.drop("best_offer", "earlier")))
+        revised = materialize(_with_completion(inherited.drop("best_offer")))
         chains = revised.drop("was_completed")
         if revised.where("run_completed != was_completed").isEmpty():
             return chains
@@ -74,10 +75,10 @@ def replay_runs(lake: Lake, capture: Capture, runs: DataFrame) -> DataFrame:
     chains = fix_watermarks(lake, run_chains(runs))
     with staging(lake.spark) as stage:
         # Watermarks only rise, so a record that the stored one drops is never needed.
-        parsed = stage(parse_for_load(capture.pages.join(chains, CHAIN_KEY), capture.continuations))
+        parsed = parse_pages(capture, capture.page_keys().join(chains, CHAIN_KEY), stage)
         created = runs.select(*RUN_KEY, "created_at")
         ordered = inherit_watermarks(_prospects(parsed, chains, stage).join(created, RUN_KEY))
-        chains = lake.run_watermarks.upsert(ordered)
+        chains = lake[RUN_WATERMARKS].upsert(ordered)
         parsed = parsed.drop("watermark_at").join(chains, CHAIN_KEY)
         checkpoints = store_chains(lake, parsed, _unstarted(chains), stage).checkpoints
     loaded = checkpoints.join(ordered.drop("watermark_at"), CHAIN_KEY)
@@ -85,14 +86,12 @@ def replay_runs(lake: Lake, capture: Capture, runs: DataFrame) -> DataFrame:
     return loaded.select(*CHAIN_KEY, "watermark_at", "n_records", "run_completed")
 
 
-def ingest_runs_in_order(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
+def ingest_runs_in_order(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Backfill all captured runs, each filtered by the watermarks that earlier runs left.
 
     Returns the watermark that each run and resource started with, how many records it kept, and
     whether the run completed. Records of runs that do not complete stay stored.
     """
     capture = Capture.read(spark, data_dir)
-    runs = read_table(spark, data_dir, "scan_runs").join(capture.chains(), RUN_KEY, "left_semi")
-    return replay_runs(Lake(spark, lake_dir).adopt(data_dir, "sync_watermarks"), capture, runs)
+    runs = read_table(spark, data_dir, SCAN_RUNS).join(capture.chains(), RUN_KEY, "left_semi")
+    return replay_runs(Lake(spark, lake_dir).adopt(data_dir, SYNC_WATERMARKS), capture, runs)

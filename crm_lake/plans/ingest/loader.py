@@ -10,25 +10,24 @@ Tables are written in an order that makes a stop at any point harmless:
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crm_lake.functions.numbers import or_zero
-from crm_lake.operators.chains import chain_stops
+from crm_lake.operators.chains import chain_stops, with_reach
 from crm_lake.operators.columns import named
 from crm_lake.operators.loading import judge_pages, kept_rows, parse_for_load
 from crm_lake.operators.runs import has_status, raised_watermarks, with_progress
 from crm_lake.schemas import CHAIN_KEY, FEED_KEY, PAGE_KEY, RUN_KEY
 from crm_lake.sources.capture import Capture
+from crm_lake.sources.catalog import CHECKPOINTS, RUN_WATERMARKS
 from crm_lake.sources.lake import Lake
+from crm_lake.sources.scratch import Stage
 
 log = logging.getLogger(__name__)
 
-Stage = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Load:
@@ -39,13 +38,24 @@ class Load:
     checkpoints: DataFrame
 
 
-def fix_watermarks(lake: Lake, chains: DataFrame) -> DataFrame:
-    """Record each chain's `watermark_at`: the stored one at its first start, and ever after."""
-    fixed = lake.run_watermarks.read().select(*CHAIN_KEY, F.struct("watermark_at").alias("fixed"))
-    chains = chains.select(*CHAIN_KEY).join(lake.watermarks.read(), FEED_KEY, "left")
-    chains = chains.join(fixed, CHAIN_KEY, "left")
+def starting_watermarks(lake: Lake, chains: DataFrame) -> DataFrame:
+    """Give each chain its `watermark_at`: the one it was started with, else the stored one."""
+    fixed = lake[RUN_WATERMARKS].read().select(*CHAIN_KEY, F.struct("watermark_at").alias("fixed"))
+    chains = chains.join(lake.watermarks.read(), FEED_KEY, "left").join(fixed, CHAIN_KEY, "left")
+    # As a struct, a fixed null counts as a value and is not overridden by a later watermark.
     chosen = F.coalesce("fixed", F.struct("watermark_at"))["watermark_at"]
-    return lake.run_watermarks.upsert(chains.withColumn("watermark_at", chosen))
+    return chains.withColumn("watermark_at", chosen).drop("fixed")
+
+
+def fix_watermarks(lake: Lake, chains: DataFrame) -> DataFrame:
+    """Record the chains' `starting_watermarks`, so that they hold until each run ends."""
+    return lake[RUN_WATERMARKS].upsert(starting_watermarks(lake, chains))
+
+
+def parse_pages(capture: Capture, keys: DataFrame, stage: Stage) -> DataFrame:
+    """Parse, once and for all later steps, the pages that `keys` names with their `watermark_at`."""
+    chosen = capture.chosen(stage(keys.select(*PAGE_KEY, "watermark_at")))
+    return stage(parse_for_load(chosen.pages, chosen.continuations))
 
 
 def load_chains(lake: Lake, capture: Capture, chains: DataFrame, stage: Stage) -> Load:
@@ -53,33 +63,26 @@ def load_chains(lake: Lake, capture: Capture, chains: DataFrame, stage: Stage) -
     before = with_progress(chains, lake.commits.read())
     if lake.commits.exists():
         before = stage(before)
-    unfinished = before.where(~F.col("done")).select(*CHAIN_KEY, "next_page_no", "watermark_at")
-    pages = capture.pages.join(unfinished, CHAIN_KEY).where("page_no >= next_page_no")
-    return store_chains(lake, stage(parse_for_load(pages, capture.continuations)), before, stage)
-
-
-def follow_chains(judged: DataFrame, before: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """Where each unfinished chain stops, and the judged pages that come before that."""
-    starts = before.where(~F.col("done")).withColumnRenamed("next_page_no", "first_page")
-    stops = stage(chain_stops(judged, starts))
-    reached = judged.join(stops.select(*CHAIN_KEY, "stop_at"), CHAIN_KEY)
-    return stops, reached.where("page_no < stop_at")
+    due = capture.page_keys().join(before, CHAIN_KEY).where("NOT done AND page_no >= next_page_no")
+    return store_chains(lake, parse_pages(capture, due, stage), before, stage)
 
 
 def store_chains(lake: Lake, parsed: DataFrame, before: DataFrame, stage: Stage) -> Load:
     """Store each chain's parsed pages up to its end or its first absent or faulty page."""
-    stops, accepted = follow_chains(stage(judge_pages(parsed)), before, stage)
-    records = store_records(lake, parsed, accepted)
-    commits = commit_pages(lake, accepted)
-    checkpoints = lake.checkpoints.upsert(_advance(before, commits, stops))
+    judged = stage(judge_pages(parsed))
+    stops = stage(chain_stops(judged, before.where("NOT done")))
+    pages = with_reach(judged, stops)
+    records = store_records(lake, parsed, refused=stage(pages.where("NOT is_reached").select(*PAGE_KEY)))
+    commits = commit_pages(lake, pages.where("is_reached"))
+    checkpoints = lake[CHECKPOINTS].upsert(_advance(before, commits, stops))
     if n_stopped := stopped_chains(checkpoints).count():
-        log.warning("A faulty page stopped %d chains; see %s", n_stopped, lake.checkpoints.path)
+        log.warning("A faulty page stopped %d chains; see %s", n_stopped, lake[CHECKPOINTS].path)
     return Load(records, commits, checkpoints)
 
 
-def store_records(lake: Lake, parsed: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Put the accepted pages' kept records in place of whatever their batches held."""
-    records = kept_rows(parsed.join(accepted.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
+def store_records(lake: Lake, parsed: DataFrame, refused: DataFrame) -> DataFrame:
+    """Put the kept records of all but the `refused` pages in place of whatever their batches held."""
+    records = kept_rows(parsed, refused)
     lake.history.replace(records)
     return records
 
@@ -96,6 +99,7 @@ def stopped_chains(checkpoints: DataFrame) -> DataFrame:
 
 
 def _advance(before: DataFrame, commits: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each chain's checkpoint: its progress `before` the load, moved on by the new `commits`."""
     added = commits.groupBy(*CHAIN_KEY).agg(
         *named(
             added_records=F.sum("n_records"),
@@ -104,36 +108,28 @@ def _advance(before: DataFrame, commits: DataFrame, stops: DataFrame) -> DataFra
         )
     )
     has_moved = F.col("added_records").isNotNull()
-    return (
-        before.join(stops, CHAIN_KEY, "left")
-        .join(added, CHAIN_KEY, "left")
-        .withColumns(
-            {
-                "n_pages": F.coalesce("stop_at", "next_page_no"),
-                "n_records": F.col("n_records") + or_zero("added_records"),
-                "next_cursor": F.when(has_moved, F.col("added_cursor")).otherwise(
-                    F.col("next_cursor")
-                ),
-                "high_water_at": F.greatest("watermark_at", "max_updated_at", "added_time"),
-                "outcome": F.coalesce("outcome", F.lit("done")),
-            }
-        )
+    chains = before.join(stops, CHAIN_KEY, "left").join(added, CHAIN_KEY, "left")
+    return chains.withColumns(
+        {
+            "n_pages": F.coalesce("stop_at", "next_page_no"),
+            "n_records": F.col("n_records") + or_zero("added_records"),
+            "next_cursor": F.when(has_moved, F.col("added_cursor")).otherwise(F.col("next_cursor")),
+            "high_water_at": F.greatest("watermark_at", "max_updated_at", "added_time"),
+            "outcome": F.coalesce("outcome", F.lit("done")),
+        }
     )
 
 
 def finish_runs(lake: Lake, runs: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Settle runs by the checkpoints of all their resources, and return their new rows.
 
-    A run has failed if a faulty page stopped a resource, is completed if all have ended, and is
+    A run has failed if one of its resources has a `fault`, is completed if all have ended, and is
     otherwise still running. Only completed runs move watermarks.
     """
-    first_fault = F.min(F.concat("resource", F.lit(" stopped at a faulty page: "), "fault"))
-    status = (
-        F.when(first_fault.isNotNull(), "failed")
-        .when(F.bool_and(F.col("outcome") == "done"), "completed")
-        .otherwise("running")
-    )
-    outcomes = checkpoints.groupBy(*RUN_KEY).agg(*named(status=status, error=first_fault))
+    error = F.min(F.concat("resource", F.lit(" stopped at page "), "n_pages", F.lit(": "), "fault"))
+    is_done = F.bool_and(F.col("outcome") == "done")
+    status = F.when(error.isNotNull(), "failed").when(is_done, "completed").otherwise("running")
+    outcomes = checkpoints.groupBy(*RUN_KEY).agg(*named(status=status, error=error))
     settled = runs.drop("status", "error").join(outcomes, RUN_KEY)
     completed = checkpoints.join(settled.where(has_status("completed")), RUN_KEY)
     lake.watermarks.upsert(raised_watermarks(completed, lake.watermarks.read()))

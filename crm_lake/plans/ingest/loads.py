@@ -17,6 +17,7 @@ from crm_lake.plans.deals.report import REPORT_VIEW, publish_views
 from crm_lake.plans.ingest.loader import finish_runs, fix_watermarks, load_chains
 from crm_lake.schemas import FEED_KEY, LOADING
 from crm_lake.sources.capture import Capture
+from crm_lake.sources.catalog import RECORD_HISTORY, SCAN_RUNS, SYNC_WATERMARKS
 from crm_lake.sources.lake import Lake, read_history
 from crm_lake.sources.scratch import staging
 
@@ -24,7 +25,7 @@ from crm_lake.sources.scratch import staging
 def load_all(lake: Lake, capture: Capture) -> DataFrame:
     """Store every record of the capture, whatever the watermarks. Returns the checkpoints."""
     with staging(lake.spark) as stage:
-        return load_chains(lake, capture, without_watermark(capture.chains()), stage).checkpoints
+        return load_chains(lake, capture, stage(without_watermark(capture.chains())), stage).checkpoints
 
 
 def load_changes(lake: Lake, capture: Capture, chains: DataFrame | None = None) -> DataFrame:
@@ -61,14 +62,14 @@ def ingest_incremental(
     A page's records replace its batch, so leftovers of an earlier attempt do not double. Only the
     new rows are written, however large the history is.
     """
-    lake = Lake(spark, lake_dir, state_dir).adopt(data_dir, "record_history", "sync_watermarks")
+    lake = Lake(spark, lake_dir, state_dir).adopt(data_dir, RECORD_HISTORY, SYNC_WATERMARKS)
     load_changes(lake, Capture.read(spark, data_dir))
     return lake.history.read()
 
 
 def ingest_checkpoints(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load incrementally, and return each chain's saved cursor, counts, marks and outcome."""
-    lake = Lake(spark, lake_dir).adopt(data_dir, "sync_watermarks")
+    lake = Lake(spark, lake_dir).adopt(data_dir, SYNC_WATERMARKS)
     return load_changes(lake, Capture.read(spark, data_dir)).drop("fault")
 
 
@@ -77,7 +78,7 @@ def commit_watermarks(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
     Returns every watermark with the value that it had before. Watermarks never fall.
     """
-    lake = Lake(spark, lake_dir).adopt(data_dir, "scan_runs", "sync_watermarks")
+    lake = Lake(spark, lake_dir).adopt(data_dir, SCAN_RUNS, SYNC_WATERMARKS)
     previous = lake.watermarks.read().withColumnRenamed("watermark_at", "previous_at")
     runs = lake.runs.read().where(has_status(*LOADING))
     finish_runs(lake, runs, load_changes(lake, Capture.read(spark, data_dir), run_chains(runs)))
@@ -85,10 +86,8 @@ def commit_watermarks(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return compared.select(*FEED_KEY, "previous_at", "watermark_at")
 
 
-def sync_to_deal_report(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """Run the whole sync: load captured pages, publish the views and return the deal report."""
+def sync_to_deal_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Load captured pages into the history, publish the views and return the deal report."""
     publish_views(ingest_incremental(spark, data_dir, lake_dir))
     return spark.table(REPORT_VIEW)
 

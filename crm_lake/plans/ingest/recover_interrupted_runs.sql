@@ -1,5 +1,5 @@
 WITH loaded AS (
-    SELECT *, sha256(concat_ws(chr(0), tenant_id, scan_id, resource, page_no)) AS batch_id FROM resumed_pages WHERE status IN ('pending', 'running')
+    SELECT * FROM resumed_pages WHERE status IN ('pending', 'running')
 ), chains AS (
     SELECT tenant_id, scan_id, resource, r.status, count(l.page_no) AS pages, coalesce(sum(n_kept), 0) AS records,
            done OR count(l.page_no) > count(next_cursor) AS has_ended, next_page_no + count(l.page_no) AS page_no

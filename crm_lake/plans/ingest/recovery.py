@@ -1,36 +1,29 @@
 """Continuing runs that crashed, failed or were paused, without loading a committed page again."""
 
-from itertools import chain
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crm_lake.functions.numbers import or_zero
 from crm_lake.operators.columns import convert, named
-from crm_lake.operators.runs import feed_owners, has_status, matching, run_chains
-from crm_lake.operators.skew import lookup
-from crm_lake.plans.ingest.loader import finish_runs, fix_watermarks, load_chains
-from crm_lake.schemas import (
-    FEED_KEY,
-    FINISHED,
-    LOADING,
-    PAGE_KEY,
-    RESUMABLE,
-    RUN_KEY,
-    SETTLES_AS,
-    TEXT,
-    TEXTS,
-    columns,
-)
+from crm_lake.operators.runs import contested_runs, has_status, matching, run_chains
+from crm_lake.plans.ingest.loader import Load, finish_runs, fix_watermarks, load_chains
+from crm_lake.schemas import LOADING, PAGE_KEY, RESUMABLE, RUN_KEY, SETTLES_AS
 from crm_lake.sources.capture import Capture
+from crm_lake.sources.catalog import PAGE_COMMITS, RECORD_HISTORY, REFUSED_RUNS, SCAN_RUNS, SYNC_WATERMARKS
 from crm_lake.sources.lake import Lake
-from crm_lake.sources.scratch import materialize, staging
-from crm_lake.sources.table import Layout
+from crm_lake.sources.scratch import Stage, materialize, staging
+
+SYNC_TABLES = (RECORD_HISTORY, SCAN_RUNS, PAGE_COMMITS, SYNC_WATERMARKS)
+
+
+def continue_runs(lake: Lake, capture: Capture, runs: DataFrame, stage: Stage) -> Load:
+    """Load the runs' resources from their first uncommitted pages on."""
+    return load_chains(lake, capture, fix_watermarks(lake, run_chains(runs)), stage)
+
 
-REFUSED_RUNS = Layout(
-    "refused_runs", columns(tenant_id=TEXT, scan_id=TEXT, owned_resources=TEXTS), RUN_KEY
-)
-_SYNC_TABLES = ("record_history", "scan_runs", "page_commits", "sync_watermarks")
+def settle_stopping_runs(lake: Lake, runs: DataFrame) -> DataFrame:
+    """Let those of the runs that are pausing or cancelling come to rest, and return their new rows."""
+    return lake.runs.upsert(runs.where(has_status(*SETTLES_AS)).replace(SETTLES_AS, subset="status"))
 
 
 def recover(lake: Lake, capture: Capture) -> DataFrame:
@@ -38,50 +31,35 @@ def recover(lake: Lake, capture: Capture) -> DataFrame:
     stored = lake.runs.read()
     active = stored.where(has_status(*LOADING))
     with staging(lake.spark) as stage:
-        load = load_chains(lake, capture, fix_watermarks(lake, run_chains(active)), stage)
-    continued = finish_runs(lake, active, load.checkpoints)
+        load = continue_runs(lake, capture, active, stage)
+    runs = finish_runs(lake, active, load.checkpoints).union(settle_stopping_runs(lake, stored))
 
-    settles_as = F.create_map(*map(F.lit, chain(*SETTLES_AS.items())))
-    stopping = stored.where(has_status(*SETTLES_AS))
-    stopped = lake.runs.upsert(stopping.withColumn("status", settles_as[F.col("status")]))
-
-    loaded = load.commits.groupBy(*RUN_KEY).agg(
-        *named(pages_loaded=F.count("*"), records_loaded=F.sum("n_records"))
-    )
+    loaded = load.commits.groupBy(*RUN_KEY)
+    loaded = loaded.agg(*named(pages_loaded=F.count("*"), records_loaded=F.sum("n_records")))
     held = lake.history.read().groupBy(*RUN_KEY).agg(F.count("*").alias("stored_rows"))
     counts = ["pages_loaded", "records_loaded", "stored_rows"]
-    runs = continued.union(stopped).join(loaded, RUN_KEY, "left").join(held, RUN_KEY, "left")
+    runs = runs.join(loaded, RUN_KEY, "left").join(held, RUN_KEY, "left")
     return convert(runs, or_zero, *counts).select("scan_id", "tenant_id", "status", *counts)
 
 
-def recover_interrupted_runs(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
+def recover_interrupted_runs(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Restart after a crash, and report each affected run's new status and what it loaded.
 
     The run table says which runs were under way and the journal says where each stopped. A batch
     that was stored but not committed is replaced.
     """
-    lake = Lake(spark, lake_dir).adopt(data_dir, *_SYNC_TABLES)
+    lake = Lake(spark, lake_dir).adopt(data_dir, *SYNC_TABLES)
     return recover(lake, Capture.read(spark, data_dir))
 
 
-def contested_runs(candidates: DataFrame, runs: DataFrame) -> DataFrame:
-    """The candidates with `owned_resources`: those claimed by another unfinished run."""
-    own_claim = F.when(has_status(*FINISHED), 0).otherwise(1)
-    claims = lookup(run_chains(candidates), feed_owners(runs), FEED_KEY, "inner")
-    contested = claims.where(F.col("n_owners") > own_claim).groupBy(*RUN_KEY)
-    return contested.agg(F.sort_array(F.collect_set("resource")).alias("owned_resources"))
-
-
 def resume(lake: Lake, capture: Capture, run: str | None = None) -> DataFrame:
     """Resume one paused or failed run, or all of them; one row per newly stored record."""
     stored = lake.runs.read()
     stopped = matching(stored, scan_id=run).where(has_status(*RESUMABLE))
-    refused = lake.table(REFUSED_RUNS).rewrite(contested_runs(stopped, stored))
+    refused = lake[REFUSED_RUNS].rewrite(contested_runs(stopped, stored))
     runs = stopped.join(refused, RUN_KEY, "left_anti")
     with staging(lake.spark) as stage:
-        load = load_chains(lake, capture, fix_watermarks(lake, run_chains(runs)), stage)
+        load = continue_runs(lake, capture, runs, stage)
         finish_runs(lake, runs, load.checkpoints)
         return materialize(load.records.select(*PAGE_KEY, "pos", "id", "updated_at", "batch_id"))
 
@@ -94,5 +72,5 @@ def resume_stopped_runs(
     Two runs must not advance one watermark at once. A run is therefore refused, and listed in the
     lake's `refused_runs` table, while another unfinished run has one of its resources.
     """
-    lake = Lake(spark, lake_dir).adopt(data_dir, *_SYNC_TABLES)
+    lake = Lake(spark, lake_dir).adopt(data_dir, *SYNC_TABLES)
     return resume(lake, Capture.read(spark, data_dir), run)

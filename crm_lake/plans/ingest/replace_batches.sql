@@ -1,5 +1,5 @@
 WITH held AS (SELECT batch_id, count(*) AS n_held FROM record_history GROUP BY ALL),
-     delivered AS (SELECT sha256(concat_ws(chr(0), tenant_id, scan_id, resource, page_no)) AS batch_id, count(*) AS n_delivered FROM good_records GROUP BY ALL)
+     delivered AS (SELECT batch_id, count(*) AS n_delivered FROM good_records GROUP BY ALL)
 SELECT batch_id, coalesce(n_held, 0) AS rows_before, coalesce(n_delivered, n_held) AS rows_after,
        CASE WHEN n_delivered IS NULL THEN 'untouched'
             WHEN n_held IS NULL THEN 'inserted'

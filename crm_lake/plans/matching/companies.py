@@ -10,33 +10,32 @@ from crm_lake.operators.records import live_records
 from crm_lake.operators.similarity import matching_pairs, similar_pairs
 from crm_lake.operators.skew import lookup
 from crm_lake.plans.deals.sales import priced_deals
+from crm_lake.schemas import COMPANY_KEY
 from crm_lake.sources.lake import read_history
 from crm_lake.sources.scratch import materialize
 
-_COMPANY_KEY = ["tenant_id", "company_id"]
-
 
 def group_companies(history: DataFrame) -> DataFrame:
     """Connect live companies through live deals, and total each group's deals.
 
     A deal ties its companies to the least of them, and counts towards that one's group.
     """
-    companies = materialize(live_records(history, "companies", "company_id").select(*_COMPANY_KEY))
+    companies = materialize(live_records(history, "companies", "company_id").select(*COMPANY_KEY))
     # A deal's live companies are a part of the list that its own row holds.
     deals = materialize(
         priced_deals(history)
         .withColumn("company_id", F.explode("company_ids"))
-        .join(companies, _COMPANY_KEY, "left_semi")
+        .join(companies, COMPANY_KEY, "left_semi")
         .groupBy("tenant_id", "deal_id", "amount")
         .agg(F.collect_set("company_id").alias("members"))
         .withColumn("company_id", F.array_min("members"))
     )
     links = deals.select("tenant_id", *named(a=F.explode("members"), b=F.col("company_id")))
     grouped, group_key = with_groups(companies, "company_id", links), ["tenant_id", "group_id"]
-    totals = deals.join(grouped, _COMPANY_KEY).groupBy(*group_key)
+    totals = deals.join(grouped, COMPANY_KEY).groupBy(*group_key)
     totals = totals.agg(*named(group_deals=F.count("*"), group_amount=money_sum("amount")))
     result = convert(lookup(grouped, totals, group_key), or_zero, "group_deals", "group_amount")
-    return result.select(*_COMPANY_KEY, "group_id", "group_size", "group_deals", "group_amount")
+    return result.select(*COMPANY_KEY, "group_id", "group_size", "group_deals", "group_amount")
 
 
 def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Checks of a capture against its own cursors, the watermarks and the history."""
+"""Checks of a capture against its own cursors, the watermarks and the history.
+
+Where only a few facts about each page matter, bodies are parsed where they lie and never shuffled.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,20 +9,12 @@ from pyspark.sql import functions as F
 from crm_lake.operators.chains import with_first_request
 from crm_lake.operators.columns import named
 from crm_lake.operators.loading import is_kept
-from crm_lake.operators.pages import (
-    distinct_pages,
-    good_records,
-    is_good,
-    page_elements,
-    page_records,
-    read_headers,
-    read_pages,
-    record_id,
-)
+from crm_lake.operators.pages import distinct_pages, is_good, page_records, read_headers, read_pages, record_id
 from crm_lake.operators.records import live_rows
 from crm_lake.operators.skew import first_row, lookup
 from crm_lake.schemas import CHAIN_KEY, FEED_KEY, PAGE_KEY, RECORD_KEY
-from crm_lake.sources.lake import read_table, read_tables
+from crm_lake.sources.catalog import API_PAGES, RECORD_HISTORY, SYNC_WATERMARKS
+from crm_lake.sources.lake import read_api_pages, read_tables
 from crm_lake.sources.scratch import materialize
 
 
@@ -28,10 +23,9 @@ def cursor_problems(pages: DataFrame) -> DataFrame:
 
     Neighbours are found by joining on the page number, which spreads a long chain over all tasks.
     """
-    pages = materialize(read_headers(distinct_pages(pages)).drop("extracted_at"))
+    pages = materialize(read_headers(pages).drop("extracted_at").distinct())
     page_no, asked, offered = F.col("page_no"), F.col("request_cursor"), F.col("next_cursor")
-    link = F.struct("n_listed", "next_cursor")
-    before = pages.select(*CHAIN_KEY, *named(page_no=page_no + 1, before=link))
+    before = pages.select(*CHAIN_KEY, *named(page_no=page_no + 1, before=F.struct("n_listed", "next_cursor")))
     after = pages.select(*CHAIN_KEY, *named(page_no=page_no - 1, after=F.lit(True)))
     linked = with_first_request(pages, CHAIN_KEY, "page_no")
     linked = linked.join(before, PAGE_KEY, "left").join(after, PAGE_KEY, "left")
@@ -51,7 +45,7 @@ def cursor_problems(pages: DataFrame) -> DataFrame:
 
 def cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List captured pages whose cursors loop, skip, disagree or break off."""
-    return cursor_problems(read_table(spark, data_dir, "api_pages"))
+    return cursor_problems(read_api_pages(spark, data_dir))
 
 
 def preview_load(pages: DataFrame, watermarks: DataFrame) -> DataFrame:
@@ -73,15 +67,13 @@ def preview_load(pages: DataFrame, watermarks: DataFrame) -> DataFrame:
 
 def incremental_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview an incremental load: what each watermark would keep or drop. Writes nothing."""
-    return preview_load(*read_tables(spark, data_dir, "api_pages", "sync_watermarks"))
+    return preview_load(*read_tables(spark, data_dir, API_PAGES, SYNC_WATERMARKS))
 
 
-def changes_behind_watermarks(
-    pages: DataFrame, watermarks: DataFrame, history: DataFrame
-) -> DataFrame:
+def changes_behind_watermarks(pages: DataFrame, watermarks: DataFrame, history: DataFrame) -> DataFrame:
     """Listed records whose newest version is before the watermark and after what is stored."""
     time = F.col("source_time")
-    listed = good_records(pages).groupBy(*RECORD_KEY)
+    listed = page_records(read_pages(pages)).where(is_good()).groupBy(*RECORD_KEY)
     listed = listed.agg(*named(source_time=F.max(time), always_dated=F.bool_and(time.isNotNull())))
     stored = history.groupBy(*RECORD_KEY).agg(F.max("updated_at").alias("stored_at"))
     return (
@@ -96,38 +88,32 @@ def changes_behind_watermarks(
 
 def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find source changes that a watermark would drop although they were never stored."""
-    tables = read_tables(spark, data_dir, "api_pages", "sync_watermarks", "record_history")
-    return changes_behind_watermarks(*tables)
+    return changes_behind_watermarks(*read_tables(spark, data_dir, API_PAGES, SYNC_WATERMARKS, RECORD_HISTORY))
 
 
 def _latest_complete_listings(pages: DataFrame) -> DataFrame:
+    """Per feed, the last run whose pages are all there, all readable, and end only at the last."""
     page_no = F.col("page_no")
-    is_complete = (
-        (F.count("n_listed") == F.max(page_no) + 1)
-        & (F.min(F.when(F.col("next_cursor").isNull(), page_no)) == F.max(page_no))
-    )
-    chains = pages.groupBy(*CHAIN_KEY).agg(
-        *named(is_complete=is_complete, listed_at=F.min_by("extracted_at", page_no))
-    )
-    latest = [F.desc("listed_at"), F.desc("scan_id")]
-    return first_row(chains.where("is_complete"), FEED_KEY, latest).drop("is_complete")
+    first_end = F.min(F.when(F.col("next_cursor").isNull(), page_no))
+    is_complete = (F.count("n_listed") == F.max(page_no) + 1) & (first_end == F.max(page_no))
+    chains = pages.groupBy(*CHAIN_KEY)
+    chains = chains.agg(*named(is_complete=is_complete, listed_at=F.min_by("extracted_at", page_no)))
+    return first_row(chains.where("is_complete"), FEED_KEY, [F.desc("listed_at"), F.desc("scan_id")])
 
 
 def unlisted_records(pages: DataFrame, history: DataFrame) -> DataFrame:
     """Live records, stored before their feed's latest complete listing, that it does not name."""
-    elements = page_elements(read_pages(distinct_pages(pages))).withColumn("id", record_id())
-    elements = materialize(elements.drop("record", "request_cursor"))
-    one_per_page = elements.where(F.coalesce("pos", F.lit(0)) == 0)
+    with_ids = read_pages(pages).withColumn("ids", F.transform("records", record_id))
+    pages = materialize(distinct_pages(with_ids.drop("records", "request_cursor")))
     live = live_rows(history).select(*RECORD_KEY, "updated_at", "extracted_at")
-    listed_ids = elements.select(*RECORD_KEY, "scan_id").distinct()
     return (
-        lookup(live, _latest_complete_listings(one_per_page), FEED_KEY, "inner")
+        lookup(live, _latest_complete_listings(pages), FEED_KEY, "inner")
         .where("extracted_at < listed_at")
-        .join(listed_ids, [*RECORD_KEY, "scan_id"], "left_anti")
+        .join(pages.select(*CHAIN_KEY, F.explode("ids").alias("id")).distinct(), [*CHAIN_KEY, "id"], "left_anti")
         .select(*RECORD_KEY, "scan_id", "listed_at", "updated_at")
     )
 
 
 def missing_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find probable deletions: live records that the provider's latest full listing lacks."""
-    return unlisted_records(*read_tables(spark, data_dir, "api_pages", "record_history"))
+    return unlisted_records(*read_tables(spark, data_dir, API_PAGES, RECORD_HISTORY))

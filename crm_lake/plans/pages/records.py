@@ -10,16 +10,10 @@ from crm_lake.operators.columns import named
 from crm_lake.operators.loading import normalize
 from crm_lake.operators.pages import is_good, listed_records
 from crm_lake.operators.records import of_resource
-from crm_lake.schemas import CHAIN, LONG, PAGE_KEY, RUN_KEY, TEXT, columns
+from crm_lake.schemas import PAGE_KEY, RUN_KEY
 from crm_lake.sources.capture import Capture
-from crm_lake.sources.lake import Lake, read_table
-from crm_lake.sources.table import Layout
-
-QUARANTINED_RECORDS = Layout(
-    "quarantined_records",
-    columns(*CHAIN, page_no=LONG, pos=LONG, id=TEXT, reason=TEXT, time_text=TEXT, record_json=TEXT),
-    key=[*PAGE_KEY, "pos"],
-)
+from crm_lake.sources.catalog import QUARANTINED_RECORDS
+from crm_lake.sources.lake import Lake, read_api_pages
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +40,7 @@ def find_rejects(pages: DataFrame) -> DataFrame:
 
 def rejected_records(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Quarantine the records that cannot be stored, each with its place and reason."""
-    quarantine = Lake(spark, lake_dir).table(QUARANTINED_RECORDS)
-    return quarantine.upsert(find_rejects(read_table(spark, data_dir, "api_pages")))
+    return Lake(spark, lake_dir)[QUARANTINED_RECORDS].upsert(find_rejects(read_api_pages(spark, data_dir)))
 
 
 def explain_times(pages: DataFrame) -> DataFrame:
@@ -66,7 +59,7 @@ def explain_times(pages: DataFrame) -> DataFrame:
 
 def record_source_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each record's modification time and normalise it to UTC milliseconds."""
-    return explain_times(read_table(spark, data_dir, "api_pages"))
+    return explain_times(read_api_pages(spark, data_dir))
 
 
 def company_lists(capture: Capture) -> DataFrame:

@@ -20,13 +20,13 @@ from crm_lake.operators.skew import lookup
 from crm_lake.schemas import MAX_PAGE_SIZE, RUN_KEY
 from crm_lake.sources.capture import Capture
 from crm_lake.sources.endpoints import DEAL_EXPORT_PROPERTIES, ENDPOINTS, clamp_page_size
-from crm_lake.sources.lake import read_table
+from crm_lake.sources.lake import read_api_pages
 
 _PLACE = [*RUN_KEY, "page_no", "pos", "id"]
 
 
 def _records(spark: SparkSession, data_dir: str, resource: str) -> DataFrame:
-    return good_records(of_resource(read_table(spark, data_dir, "api_pages"), resource))
+    return good_records(of_resource(read_api_pages(spark, data_dir), resource))
 
 
 def _property(name: str) -> Column:
@@ -161,5 +161,5 @@ def scan_deals_options(
     With `after`, each chain starts at the page that this cursor requested, and chains without
     such a page are left out.
     """
-    pages = read_table(spark, data_dir, "api_pages")
+    pages = read_api_pages(spark, data_dir)
     return export_deals(pages, properties or DEAL_EXPORT_PROPERTIES, archived, after, page_size)

@@ -10,6 +10,7 @@ from crm_lake.operators.columns import computed_once, convert, named
 from crm_lake.operators.records import current_rows, live_rows, of_resource
 from crm_lake.operators.skew import lookup
 from crm_lake.schemas import FEED_KEY, OBJECT_RESOURCES
+from crm_lake.sources.catalog import PROPERTY_DEFINITIONS, RECORD_HISTORY
 from crm_lake.sources.lake import read_history, read_tables
 
 
@@ -97,7 +98,7 @@ def audit_deal_properties(history: DataFrame, definitions: DataFrame) -> DataFra
 
 def deal_property_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check live deals against the provider's property list: undeclared, unused and mistyped."""
-    tables = read_tables(spark, data_dir, "record_history", "property_definitions")
+    tables = read_tables(spark, data_dir, RECORD_HISTORY, PROPERTY_DEFINITIONS)
     return audit_deal_properties(*tables)
 
 

@@ -9,16 +9,12 @@ from crm_lake.functions.numbers import or_zero
 from crm_lake.functions.text import batch_id
 from crm_lake.functions.times import moment
 from crm_lake.operators.columns import convert, named
-from crm_lake.operators.runs import (
-    has_status,
-    run_chains,
-    visible_runs,
-    watermark_offer,
-    with_progress,
-)
+from crm_lake.operators.ordered import OrderedGroups, max_before
+from crm_lake.operators.runs import has_status, run_chains, visible_runs, watermark_offer, with_progress
 from crm_lake.operators.skew import lookup
 from crm_lake.plans.defaults import REPORTING_TIME
-from crm_lake.schemas import CHAIN_KEY, FEED_KEY, LOADING, RESUMABLE
+from crm_lake.schemas import CHAIN_KEY, FEED_KEY, FINISHED, LOADING, REMOVED, RESUMABLE
+from crm_lake.sources.catalog import PAGE_COMMITS, RECORD_HISTORY, RUN_REMOVALS, SCAN_RUNS, SYNC_WATERMARKS
 from crm_lake.sources.lake import read_tables
 
 
@@ -42,8 +38,8 @@ def plan_restart(
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a restart: the next page, cursor, batch and watermark of every unfinished resource."""
-    runs = visible_runs(*read_tables(spark, data_dir, "scan_runs", "run_removals"))
-    state = read_tables(spark, data_dir, "page_commits", "sync_watermarks", "record_history")
+    runs = visible_runs(*read_tables(spark, data_dir, SCAN_RUNS, RUN_REMOVALS))
+    state = read_tables(spark, data_dir, PAGE_COMMITS, SYNC_WATERMARKS, RECORD_HISTORY)
     return plan_restart(runs, *state)
 
 
@@ -64,7 +60,7 @@ def disputed_batches(commits: DataFrame, history: DataFrame) -> DataFrame:
 
 def commit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find batches whose stored rows disagree with the commit journal."""
-    return disputed_batches(*read_tables(spark, data_dir, "page_commits", "record_history"))
+    return disputed_batches(*read_tables(spark, data_dir, PAGE_COMMITS, RECORD_HISTORY))
 
 
 def disputed_watermarks(runs: DataFrame, commits: DataFrame, watermarks: DataFrame) -> DataFrame:
@@ -85,7 +81,7 @@ def disputed_watermarks(runs: DataFrame, commits: DataFrame, watermarks: DataFra
 
 def watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild watermarks from completed runs, and list stored ones that are lost or wrong."""
-    tables = read_tables(spark, data_dir, "scan_runs", "page_commits", "sync_watermarks")
+    tables = read_tables(spark, data_dir, SCAN_RUNS, PAGE_COMMITS, SYNC_WATERMARKS)
     return disputed_watermarks(*tables)
 
 
@@ -112,4 +108,30 @@ def sync_freshness(
     spark: SparkSession, data_dir: str, as_of: datetime | str = REPORTING_TIME
 ) -> DataFrame:
     """Show how long ago each tenant's resources were last synced, and how many runs failed since."""
-    return freshness_by_feed(*read_tables(spark, data_dir, "scan_runs", "sync_watermarks"), as_of)
+    return freshness_by_feed(*read_tables(spark, data_dir, SCAN_RUNS, SYNC_WATERMARKS), as_of)
+
+
+def contending_chains(runs: DataFrame, commits: DataFrame) -> DataFrame:
+    """The chains that began while an earlier run of their feed was unfinished or still committing.
+
+    Each is compared only with the earlier run that stayed active longest.
+    """
+    chains = run_chains(runs.where(~has_status(REMOVED)))
+    last_commits = commits.groupBy(*CHAIN_KEY).agg(F.max("committed_at").alias("committed_at"))
+    activity = named(is_unfinished=~has_status(*FINISHED), last_at=F.greatest("created_at", "committed_at"))
+    feeds = OrderedGroups.of(
+        chains.join(last_commits, CHAIN_KEY, "left"), FEED_KEY, ["created_at", "scan_id"], sized_by=chains
+    )
+    compared = feeds.with_columns(earlier=max_before(F.struct(*activity, "scan_id", "status"))).rows()
+    rival = named(
+        earlier_scan_id=F.col("earlier.scan_id"),
+        earlier_status=F.col("earlier.status"),
+        earlier_active_at=F.col("earlier.last_at"),
+    )
+    overlapping = compared.where("earlier.is_unfinished OR earlier.last_at >= created_at")
+    return overlapping.select(*CHAIN_KEY, "status", "created_at", *rival)
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List runs that shared a tenant's resource with an earlier one, and competed for its watermark."""
+    return contending_chains(*read_tables(spark, data_dir, SCAN_RUNS, PAGE_COMMITS))

@@ -7,6 +7,7 @@ from crm_lake.functions.numbers import or_zero
 from crm_lake.operators.columns import convert, named
 from crm_lake.operators.runs import has_status
 from crm_lake.schemas import FINISHED, REMOVED, RUN_KEY, RUNS
+from crm_lake.sources.catalog import RUN_REMOVALS, SCAN_RUNS
 from crm_lake.sources.lake import Lake, read_history, read_table
 from crm_lake.sources.table import no_rows
 
@@ -31,8 +32,8 @@ def remove_runs(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
     A removed run is reduced to its id and tenant. The id stays taken, because batch ids derive
     from it, and the run's records and watermarks stay as they are.
     """
-    lake = Lake(spark, lake_dir).adopt(data_dir, "scan_runs")
-    judged = judge_removals(read_table(spark, data_dir, "run_removals"), lake.runs.read())
+    lake = Lake(spark, lake_dir).adopt(data_dir, SCAN_RUNS)
+    judged = judge_removals(read_table(spark, data_dir, RUN_REMOVALS), lake.runs.read())
     removed = judged.select(*RUN_KEY, F.col("outcome").alias("status")).where(has_status(REMOVED))
     lake.runs.upsert(no_rows(spark, RUNS).unionByName(removed, allowMissingColumns=True))
 

@@ -7,6 +7,7 @@ from crm_lake.operators.columns import named
 from crm_lake.operators.ordered import OrderedGroups, place
 from crm_lake.operators.runs import has_status, matching, run_chains, visible_runs, with_progress
 from crm_lake.schemas import CHAIN_KEY, RUN_KEY
+from crm_lake.sources.catalog import PAGE_COMMITS, RUN_REMOVALS, SCAN_RUNS
 from crm_lake.sources.lake import read_tables
 
 MAX_LIST_LIMIT = 100
@@ -17,7 +18,7 @@ _TRIMMED_RANKS = 1000
 def _runs_and_commits(
     spark: SparkSession, data_dir: str, tenant: str | None, run: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    tables = read_tables(spark, data_dir, "scan_runs", "run_removals", "page_commits")
+    tables = read_tables(spark, data_dir, SCAN_RUNS, RUN_REMOVALS, PAGE_COMMITS)
     runs, removals, commits = (matching(rows, tenant_id=tenant, scan_id=run) for rows in tables)
     return visible_runs(runs, removals), commits
 

@@ -1,7 +1,8 @@
-"""The vocabulary of the lake: resources, run statuses, keys and table schemas."""
+"""The vocabulary of the lake: resources, run statuses, keys and the schemas of the core tables."""
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DecimalType,
@@ -14,7 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-TEXT, TEXTS = StringType(), ArrayType(StringType())
+TEXT, TEXTS, BYTES = StringType(), ArrayType(StringType()), BinaryType()
 INT, LONG, DOUBLE, MONEY = IntegerType(), LongType(), DoubleType(), DecimalType(38, 2)
 FLAG, TIME = BooleanType(), TimestampType()
 
@@ -42,9 +43,13 @@ LISTED_DEAL_KEY = [*RUN_KEY, "page_no", "deal_id"]
 CONTINUATION_KEY = [*LISTED_DEAL_KEY, "assoc_page_no"]
 FEED_KEY = ["tenant_id", "resource"]
 RECORD_KEY = [*FEED_KEY, "id"]
+DEAL_KEY = ["tenant_id", "deal_id"]
+COMPANY_KEY = ["tenant_id", "company_id"]
+PIPELINE_KEY = ["tenant_id", "pipeline_id"]
 
 # The greatest row in this order is a record's current row.
 VERSION_ORDER = ["updated_at", "extracted_at", "batch_id", "payload"]
+CURRENT_COLUMNS = [*RECORD_KEY, "properties", "payload", "company_ids", "archived", "scan_id", "updated_at"]
 
 
 def columns(*base: StructField, **types: DataType) -> StructType:
@@ -52,13 +57,12 @@ def columns(*base: StructField, **types: DataType) -> StructType:
     return StructType([*base, *(StructField(name, kind) for name, kind in types.items())])
 
 
-CHAIN = columns(tenant_id=TEXT, scan_id=TEXT, resource=TEXT)
-LISTED_DEAL = columns(tenant_id=TEXT, scan_id=TEXT, page_no=LONG, deal_id=TEXT)
+RUN = columns(tenant_id=TEXT, scan_id=TEXT)
+CHAIN = columns(*RUN, resource=TEXT)
+LISTED_DEAL = columns(*RUN, page_no=LONG, deal_id=TEXT)
 
 PAGES = columns(*CHAIN, page_no=LONG, request_cursor=TEXT, extracted_at=TIME, body=TEXT)
-CONTINUATIONS = columns(
-    *LISTED_DEAL, assoc_page_no=LONG, request_cursor=TEXT, fetched_at=TIME, body=TEXT
-)
+CONTINUATIONS = columns(*LISTED_DEAL, assoc_page_no=LONG, request_cursor=TEXT, fetched_at=TIME, body=TEXT)
 HISTORY = columns(
     id=TEXT,
     resource=TEXT,
@@ -73,13 +77,7 @@ HISTORY = columns(
     batch_id=TEXT,
 )
 RUNS = columns(
-    scan_id=TEXT,
-    tenant_id=TEXT,
-    status=TEXT,
-    resources=TEXTS,
-    page_size=INT,
-    created_at=TIME,
-    error=TEXT,
+    scan_id=TEXT, tenant_id=TEXT, status=TEXT, resources=TEXTS, page_size=INT, created_at=TIME, error=TEXT
 )
 COMMITS = columns(
     *CHAIN, page_no=LONG, n_records=LONG, next_cursor=TEXT, max_updated_at=TIME, committed_at=TIME
@@ -88,25 +86,31 @@ WATERMARKS = columns(tenant_id=TEXT, resource=TEXT, watermark_at=TIME)
 REMOVALS = columns(scan_id=TEXT, tenant_id=TEXT, requested_at=TIME)
 DEFINITIONS = columns(tenant_id=TEXT, property=TEXT, label=TEXT, value_type=TEXT, choices=TEXTS)
 
-RUN_WATERMARKS = columns(*CHAIN, watermark_at=TIME)
-CHECKPOINTS = columns(
-    *CHAIN,
-    n_pages=LONG,
-    n_records=LONG,
+# What tenants ask for: a new run, or that a run be paused, resumed or cancelled.
+RUN_REQUESTS = columns(scan_id=TEXT, tenant_id=TEXT, resources=TEXTS, page_size=INT, requested_at=TIME)
+RUN_COMMANDS = columns(scan_id=TEXT, tenant_id=TEXT, command=TEXT, requested_at=TIME)
+
+# One request to the provider. `error` marks one that got no page; after `paused` there is more to fetch.
+FETCHED = columns(
+    step_no=LONG,
+    request_cursor=TEXT,
+    fetched_at=TIME,
+    body=TEXT,
     next_cursor=TEXT,
-    watermark_at=TIME,
-    high_water_at=TIME,
-    outcome=TEXT,
-    fault=TEXT,
+    n_records=LONG,
+    error=TEXT,
+    paused=FLAG,
 )
-QUARANTINED_PAGES = columns(*PAGES, verdict=TEXT)
 
-CURRENT_COLUMNS = [
-    *RECORD_KEY,
-    "properties",
-    "payload",
-    "company_ids",
-    "archived",
-    "scan_id",
-    "updated_at",
-]
+REPORT = columns(
+    tenant_id=TEXT,
+    deal_id=TEXT,
+    deal_name=TEXT,
+    amount=DOUBLE,
+    deal_stage=TEXT,
+    pipeline_id=TEXT,
+    pipeline_name=TEXT,
+    company_id=TEXT,
+    company_name=TEXT,
+    company_domain=TEXT,
+)

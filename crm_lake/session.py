@@ -42,8 +42,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs in one process rather than on a cluster."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether the whole session runs on this machine rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

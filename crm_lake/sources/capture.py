@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crm_lake.operators.records import of_resource
 from crm_lake.operators.runs import matching
-from crm_lake.schemas import CHAIN_KEY, RESOURCES
+from crm_lake.schemas import CHAIN_KEY, PAGE_KEY, RESOURCES
+from crm_lake.sources.catalog import API_PAGES, ASSOCIATION_PAGES
 from crm_lake.sources.lake import read_tables
 
 
 def checked_resources(resources: Sequence[str] | str) -> list[str]:
     """One or several resource names as a list. Unknown and repeated names are refused."""
     names = [resources] if isinstance(resources, str) else list(resources)
-    unknown = [name for name in names if name not in RESOURCES]
-    if unknown or not names:
+    if not names or any(name not in RESOURCES for name in names):
         raise ValueError(f"Resources must be among {', '.join(RESOURCES)}; got {names}")
     if len(set(names)) < len(names):
         raise ValueError(f"Resources must not repeat; got {names}")
@@ -31,13 +31,10 @@ class Capture:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Capture":
-        return cls(*read_tables(spark, data_dir, "api_pages", "association_pages"))
+        return cls(*read_tables(spark, data_dir, API_PAGES, ASSOCIATION_PAGES))
 
     def only(
-        self,
-        tenant: str | None = None,
-        run: str | None = None,
-        resources: Sequence[str] | None = None,
+        self, tenant: str | None = None, run: str | None = None, resources: Sequence[str] | None = None
     ) -> "Capture":
         """The part of the capture that belongs to a tenant, a run or some resources."""
         pages = matching(self.pages, tenant_id=tenant, scan_id=run)
@@ -48,3 +45,15 @@ class Capture:
     def chains(self) -> DataFrame:
         """The tenant, run and resource of every chain that has a page."""
         return self.pages.select(*CHAIN_KEY).distinct()
+
+    def page_keys(self) -> DataFrame:
+        """The key of every page, once. Choosing pages by these leaves their bodies unread."""
+        return self.pages.select(*PAGE_KEY).distinct()
+
+    def chosen(self, keys: DataFrame) -> "Capture":
+        """The pages with these keys, each with the other columns of its row in `keys`.
+
+        Joining by page rather than by chain or tenant keeps the bodies evenly spread, and lets
+        every later step reuse their one shuffle.
+        """
+        return Capture(self.pages.join(keys, PAGE_KEY), self.continuations)

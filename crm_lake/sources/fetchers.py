@@ -16,26 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crm_lake.operators.columns import named
-from crm_lake.operators.pages import distinct_pages, read_pages
+from crm_lake.operators.pages import distinct_pages, read_headers
 from crm_lake.operators.paths import walk_paths
 from crm_lake.operators.skew import first_row
-from crm_lake.schemas import CHAIN_KEY, FLAG, LONG, PAGE_KEY, TEXT, TIME, columns
+from crm_lake.schemas import CHAIN_KEY, FETCHED, PAGE_KEY, TEXT, columns
 from crm_lake.session import prepare
 from crm_lake.sources.provider import FetchError
 from crm_lake.sources.scratch import materialize
 
-# `error` marks a request that got no page. `paused` asks to be called again for the chain.
-FETCHED = columns(
-    step_no=LONG,
-    request_cursor=TEXT,
-    fetched_at=TIME,
-    body=TEXT,
-    next_cursor=TEXT,
-    n_records=LONG,
-    error=TEXT,
-    paused=FLAG,
-)
-
 Fetcher = Callable[[DataFrame], DataFrame]
 FetchPage = Callable[[Mapping[str, Any]], str | None]
 
@@ -44,11 +32,8 @@ def from_capture(pages: DataFrame) -> Fetcher:
     """Answer each cursor with the captured page of the lowest number that requested it."""
 
     def fetch(chains: DataFrame) -> DataFrame:
-        starts = chains.select(
-            *CHAIN_KEY, *named(first_step=F.col("step_no"), start=F.col("request_cursor"))
-        )
-        headers = read_pages(pages).drop("records")
-        answers = materialize(first_row(headers, [*CHAIN_KEY, "request_cursor"], ["page_no"]))
+        starts = chains.select(*CHAIN_KEY, *named(first_step=F.col("step_no"), start=F.col("request_cursor")))
+        answers = materialize(first_row(read_headers(pages), [*CHAIN_KEY, "request_cursor"], ["page_no"]))
         targets = named(next_cursor=F.col("request_cursor"), successor=F.col("page_no"))
         links = materialize(
             answers.join(starts, CHAIN_KEY)

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -10,22 +11,24 @@ class Folder:
     """A folder on the cluster's file system, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_type = self._java("org.apache.hadoop.fs.Path")
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def absolute_path(self) -> str:
         """The path with its file system, which means the same from any working directory."""
         return self._files.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """The names of the folder's direct children."""
-        children = self._files.listStatus(self._path) if self.exists() else []
-        return [child.getPath().getName() for child in children]
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The children that match a glob, greatest name first, fetched only as far as they are used."""
+        for child in reversed(self._files.globStatus(self._child(pattern)) or []):
+            yield child.getPath().getName()
 
     def create_empty(self, name: str) -> None:
         """Make an empty file, and fail if it is already there."""
@@ -46,9 +49,6 @@ class Folder:
     def _child(self, name: str):
         return self._path_type(self._path, name)
 
-    def _java(self, name: str):
-        return getattr(self._jvm, name)
-
 
 class TemporaryFolder(Folder):
     """A folder with a new random name under `parent`. Leaving its `with` block removes it.

@@ -1,61 +1,52 @@
-"""The lake's tables, and how jobs find them in a folder."""
+"""How jobs find their input tables in a folder, and the lake that they write to."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crm_lake import schemas
-from crm_lake.schemas import CHAIN_KEY, CONTINUATION_KEY, FEED_KEY, PAGE_KEY, RUN_KEY
 from crm_lake.session import prepare
+from crm_lake.sources import catalog
 from crm_lake.sources.files import Folder
 from crm_lake.sources.scratch import new_folder
-from crm_lake.sources.table import Layout, Table
-
-_CORE = (
-    Layout(
-        "record_history",
-        schemas.HISTORY,
-        key=["batch_id"],
-        folders=["resource"],
-        order=["tenant_id", "id"],
-        max_revisions=None,
-    ),
-    Layout("api_pages", schemas.PAGES, PAGE_KEY, max_revisions=None),
-    Layout("association_pages", schemas.CONTINUATIONS, CONTINUATION_KEY),
-    Layout("scan_runs", schemas.RUNS, ["scan_id"]),
-    Layout("page_commits", schemas.COMMITS, PAGE_KEY),
-    Layout("sync_watermarks", schemas.WATERMARKS, FEED_KEY),
-    Layout("run_removals", schemas.REMOVALS, RUN_KEY),
-    Layout("property_definitions", schemas.DEFINITIONS, ["tenant_id", "property"]),
-)
-_BOOKKEEPING = (
-    Layout("run_watermarks", schemas.RUN_WATERMARKS, CHAIN_KEY),
-    Layout("checkpoints", schemas.CHECKPOINTS, CHAIN_KEY),
-    Layout("quarantined_pages", schemas.QUARANTINED_PAGES, PAGE_KEY),
-)
-CORE_TABLES = tuple(layout.name for layout in _CORE)
-LAYOUTS = {layout.name: layout for layout in (*_CORE, *_BOOKKEEPING)}
-
-
-def plain_path(data_dir: str, name: str) -> str:
-    """Where a folder of plain Parquet tables keeps the named one, as a file or a folder."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema from a lake or a folder of plain Parquet tables."""
-    table = Table(prepare(spark), data_dir, LAYOUTS[name])
+from crm_lake.sources.table import Layout, Table, no_rows
+
+
+def plain_path(data_dir: str, layout: Layout) -> str:
+    """Where a folder of plain Parquet tables keeps this one, as a file or a folder."""
+    return f"{data_dir}/{layout.name}.parquet"
+
+
+def has_table(spark: SparkSession, data_dir: str, layout: Layout) -> bool:
+    """Whether the folder holds the table, in either form."""
+    return Table(spark, data_dir, layout).exists() or Folder(spark, plain_path(data_dir, layout)).exists()
+
+
+def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """Read a table with its declared schema from a lake or a folder of plain Parquet tables.
+
+    A table that has not been written yet is empty, but a folder without any core table is refused.
+    """
+    table, plain = Table(prepare(spark), data_dir, layout), plain_path(data_dir, layout)
     if table.exists():
         return table.read()
-    return spark.read.schema(table.layout.schema).parquet(plain_path(data_dir, name))
+    if Folder(spark, plain).exists():
+        return spark.read.schema(layout.schema).parquet(plain)
+    if any(has_table(spark, data_dir, other) for other in catalog.CORE_TABLES):
+        return no_rows(spark, layout.schema)
+    raise FileNotFoundError(f"No tables under {data_dir}")
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """`read_table` for several names, in their order."""
-    return [read_table(spark, data_dir, name) for name in names]
+def read_tables(spark: SparkSession, data_dir: str, *layouts: Layout) -> list[DataFrame]:
+    """`read_table` for several tables, in their order."""
+    return [read_table(spark, data_dir, layout) for layout in layouts]
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored load of every record."""
-    return read_table(spark, data_dir, "record_history")
+    return read_table(spark, data_dir, catalog.RECORD_HISTORY)
+
+
+def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured list page."""
+    return read_table(spark, data_dir, catalog.API_PAGES)
 
 
 class Lake:
@@ -68,34 +59,30 @@ class Lake:
         self.spark = prepare(spark)
         self.root = root or new_folder(spark, "lake")
         self.state_dir = state_dir or self.root
-        self.history = self["record_history"]
-        self.runs = self["scan_runs"]
-        self.commits = self["page_commits"]
-        self.watermarks = self["sync_watermarks"]
-        self.run_watermarks = self["run_watermarks"]
-        self.checkpoints = self["checkpoints"]
-        self.quarantined_pages = self["quarantined_pages"]
+        self.history = self[catalog.RECORD_HISTORY]
+        self.runs = self[catalog.SCAN_RUNS]
+        self.commits = self[catalog.PAGE_COMMITS]
+        self.watermarks = self[catalog.SYNC_WATERMARKS]
 
-    def __getitem__(self, name: str) -> Table:
-        root = self.root if name == "record_history" else self.state_dir
-        return Table(self.spark, root, LAYOUTS[name])
+    def __getitem__(self, layout: Layout) -> Table:
+        return Table(self.spark, self.state_dir if layout in catalog.STATE_TABLES else self.root, layout)
 
-    def table(self, layout: Layout) -> Table:
-        """A table that a job derives and keeps in the lake."""
-        return Table(self.spark, self.root, layout)
+    def tables(self) -> list[Table]:
+        """The tables that have been written."""
+        return [table for layout in catalog.ALL_TABLES if (table := self[layout]).exists()]
 
-    def adopt(self, data_dir: str, *names: str) -> "Lake":
-        """Start those of the named tables that the lake lacks from their counterparts in `data_dir`.
+    def adopt(self, data_dir: str, *layouts: Layout) -> "Lake":
+        """Start those of the tables that the lake lacks from their counterparts in `data_dir`.
 
         Plain Parquet is used in place and stays unchanged, so starting from a large history costs
         nothing. Another lake's table is copied. A table that `data_dir` lacks starts empty.
         """
-        for name in names:
-            own, other = self[name], Table(self.spark, data_dir, LAYOUTS[name])
+        for layout in layouts:
+            own, other = self[layout], Table(self.spark, data_dir, layout)
             if own.exists():
                 continue
             if other.exists():
                 own.rewrite(other.read())
-            elif (files := Folder(self.spark, plain_path(data_dir, name))).exists():
+            elif (files := Folder(self.spark, plain_path(data_dir, layout))).exists():
                 own.adopt(files.absolute_path())
         return self

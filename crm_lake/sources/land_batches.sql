@@ -1,4 +1,4 @@
-SELECT sha256(concat_ws(chr(0), tenant_id, scan_id, resource, page_no)) AS batch_id, resource,
+SELECT batch_id, resource,
        strftime(utc(extracted_at), '%Y') AS year, strftime(utc(extracted_at), '%m') AS month,
        sha256(tenant_id) AS tenant, count(*) AS n_rows, min(id) AS min_id, max(id) AS max_id
 FROM good_records

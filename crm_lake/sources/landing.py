@@ -10,35 +10,18 @@ from crm_lake.operators.columns import convert, named
 from crm_lake.operators.loading import normalize
 from crm_lake.schemas import FLAG, HISTORY, TEXT, TEXTS, columns
 from crm_lake.sources.capture import Capture
+from crm_lake.sources.catalog import LANDING, LANDING_FOLDERS, LOADED_HISTORY
 from crm_lake.sources.files import Folder
 from crm_lake.sources.lake import Lake
-from crm_lake.sources.table import Layout
-
-_FOLDERS = ["resource", "year", "month", "tenant"]
-LANDING = Layout(
-    "landing",
-    columns(*HISTORY, year=TEXT, month=TEXT, tenant=TEXT),
-    key=["batch_id"],
-    folders=_FOLDERS,
-    cluster=_FOLDERS,
-    order=["tenant_id", "id"],
-)
 
 # In the all-text layout, times are ISO text and the company list is JSON text.
-ALL_TEXT = columns(*(StructField(f.name, FLAG if f.dataType == FLAG else TEXT) for f in HISTORY))
-LOADED_HISTORY = Layout(
-    "loaded_history",
-    columns(*HISTORY, updated_text=TEXT, extracted_text=TEXT),
-    key=["batch_id"],
-)
+ALL_TEXT = columns(*(StructField(field.name, FLAG if field.dataType == FLAG else TEXT) for field in HISTORY))
 
 
 def with_landing_folders(rows: DataFrame) -> DataFrame:
     """Add the folder values. They come from the page, so a late replay lands in the same folder."""
     month = utc_month("extracted_at")
-    return rows.withColumns(
-        {"year": month.substr(1, 4), "month": month.substr(6, 2), "tenant": tenant_folder()}
-    )
+    return rows.withColumns({"year": month.substr(1, 4), "month": month.substr(6, 2), "tenant": tenant_folder()})
 
 
 def land_batches(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -46,12 +29,12 @@ def land_batches(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 
     Batches that have landed before are not written again.
     """
-    capture, landing = Capture.read(spark, data_dir), Lake(spark, lake_dir).table(LANDING)
+    capture, landing = Capture.read(spark, data_dir), Lake(spark, lake_dir)[LANDING]
     earlier = landing.read()
     pages = capture.pages.withColumn("batch_id", batch_id())
     pages = pages.join(earlier.select("batch_id").distinct(), "batch_id", "left_anti")
     added = landing.append(with_landing_folders(normalize(pages, capture.continuations)))
-    batches = earlier.union(added).groupBy("batch_id", *_FOLDERS)
+    batches = earlier.union(added).groupBy("batch_id", *LANDING_FOLDERS)
     return batches.agg(*named(n_rows=F.count("*"), min_id=F.min("id"), max_id=F.max("id")))
 
 
@@ -87,6 +70,6 @@ def load_landed_files(spark: SparkSession, landed_dir: str, lake_dir: str | None
 
     Each batch replaces its earlier load, so loading the same files again adds no rows.
     """
-    loaded = Lake(spark, lake_dir).table(LOADED_HISTORY)
+    loaded = Lake(spark, lake_dir)[LOADED_HISTORY]
     loaded.replace(read_all_text(spark, landed_dir))
     return loaded.read()

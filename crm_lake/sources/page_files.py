@@ -10,6 +10,7 @@ from crm_lake.operators.loading import judge_pages, without_watermark
 from crm_lake.operators.pages import distinct_pages
 from crm_lake.schemas import PAGE_KEY, PAGES
 from crm_lake.sources.capture import Capture
+from crm_lake.sources.catalog import ASSOCIATION_PAGES, QUARANTINED_PAGES
 from crm_lake.sources.lake import Lake, read_table
 from crm_lake.sources.scratch import materialize
 
@@ -26,17 +27,17 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PAGES).options(**_OPTIONS, mode="FAILFAST").json(path)
 
 
-def quarantine_pages(lake: Lake, pages: DataFrame, judged: DataFrame) -> None:
-    """Keep the faulty ones among the judged pages, with their body and verdict."""
+def quarantine_pages(lake: Lake, capture: Capture, judged: DataFrame) -> DataFrame:
+    """Keep the faulty ones among the judged pages with their body and verdict, and return them."""
     faults = judged.where(F.col("fault").isNotNull()).select(*PAGE_KEY, F.col("fault").alias("verdict"))
-    lake.quarantined_pages.upsert(distinct_pages(pages.join(faults, PAGE_KEY)))
+    return lake[QUARANTINED_PAGES].upsert(distinct_pages(capture.chosen(faults).pages))
 
 
 def validate_pages(lake: Lake, capture: Capture) -> DataFrame:
     """Judge each page alone and without watermarks, and quarantine those that are not 'ok'."""
     records = records_with_companies(capture.pages, capture.continuations)
     judged = materialize(judge_pages(without_watermark(records)))
-    quarantine_pages(lake, capture.pages, judged)
+    quarantine_pages(lake, capture, judged)
     copies = capture.pages.groupBy(*PAGE_KEY).agg(F.count("*").alias("n_copies"))
     return judged.join(copies, PAGE_KEY).select(
         *PAGE_KEY,
@@ -55,6 +56,6 @@ def validate_page_files(
 
     The continuation pages of its deals are read from `data_dir`.
     """
-    continuations = read_table(spark, data_dir, "association_pages")
+    continuations = read_table(spark, data_dir, ASSOCIATION_PAGES)
     capture = Capture(read_page_files(spark, files_dir), continuations)
     return validate_pages(Lake(spark, lake_dir), capture)

@@ -1,5 +1,6 @@
 """One request to the live provider, with retries. This runs inside the fetching tasks."""
 
+import hashlib
 import http.client
 import time
 import urllib.error
@@ -8,6 +9,7 @@ from collections.abc import Callable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
 from email.utils import mktime_tz, parsedate_tz
+from pathlib import Path
 from typing import Any, NamedTuple
 from urllib.parse import quote, urlencode
 
@@ -46,6 +48,19 @@ def http_get(url: str, token: str, timeout: float) -> Reply:
         return Reply(NO_CONNECTION, {}, "")
 
 
+def tokens_in(folder: str) -> Callable[[Mapping[str, Any]], str | None]:
+    """Find each tenant's token in a folder that executors have, such as a mounted secret.
+
+    A tenant's file is named by the hexadecimal SHA-256 of its id.
+    """
+
+    def token_for(request: Mapping[str, Any]) -> str | None:
+        file = Path(folder, hashlib.sha256(request["tenant_id"].encode()).hexdigest())
+        return file.read_text().strip() if file.is_file() else None
+
+    return token_for
+
+
 @dataclass(frozen=True)
 class Provider:
     """Fetches the page that a request names: a chain's columns and its `request_cursor`.

@@ -4,14 +4,14 @@ Parquet has no MERGE, and overwriting in place loses rows if a job stops halfway
 an ordinary Spark write to a new numbered folder, a revision, and counts only once its marker is in
 the log. A reader sees a write wholly or not at all, and an interrupted job can be run again.
 
-    <table>/rows/revision=7/      the rows written
-    <table>/retired/revision=7/   keys whose earlier rows no longer count
-    <table>/log/7.append          the marker
+    <table>/rows/revision=7/         the rows written
+    <table>/retired/revision=7/      keys whose earlier rows no longer count
+    <table>/log/0000000007.replace   the marker
 
 Reading is one scan and, where rows were replaced, one anti-join. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crm_lake.schemas import LONG, columns
-from crm_lake.session import default_settings
 from crm_lake.sources.files import Folder
 
-_ORIGIN, _STARTED, _APPEND, _UPSERT, _REWRITE = "origin", "started", "append", "upsert", "rewrite"
-# List nested folders in one job from the top, instead of one job for every wide folder below.
-_NESTED_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}
+# A table that is not large folds itself into one revision when it has more than this many.
+MAX_REVISIONS = 50
+
+_STARTED, _ORIGIN = "started", "origin"
+_APPEND, _UPSERT, _REPLACE, _REWRITE = "append", "upsert", "replace", "rewrite"
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,8 @@ class Layout:
     """What a table holds and how its files are arranged.
 
     Rows that share `key` are replaced together. `folders` are partition columns. Rows that share
-    `cluster` are gathered in few files, and each file is sorted by `order`. A table folds itself
-    into one revision when it has more than `max_revisions`; None leaves that to its owner.
+    `cluster` are gathered in few files, and each file is sorted by `order`. A large table is
+    compacted only when its owner asks for that.
     """
 
     name: str
@@ -43,7 +44,7 @@ class Layout:
     folders: Sequence[str] = ()
     cluster: Sequence[str] = ()
     order: Sequence[str] = ()
-    max_revisions: int | None = 50
+    is_large: bool = False
 
 
 class Table:
@@ -55,7 +56,7 @@ class Table:
         self._key = list(layout.key)
 
     def exists(self) -> bool:
-        return bool(self._live_revisions())
+        return any(kind != _STARTED for _, kind in self._markers())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
@@ -64,39 +65,49 @@ class Table:
             return no_rows(self.spark, self.layout.schema)
         return self._without_retired(self._stored(live), live).select(*self.layout.schema.names)
 
+    def read_stream(self, options: Mapping[str, object]) -> DataFrame:
+        """Every row that was or will be written, also those that are replaced later."""
+        schema, folders = self.layout.schema, self.layout.folders
+        # A stream needs its partition columns last, in the order of the folders.
+        in_files = columns(*(field for field in schema if field.name not in folders), revision=LONG)
+        reader = self.spark.readStream.schema(columns(*in_files, *(schema[name] for name in folders)))
+        rows = reader.options(**options).parquet(f"{self.path}/rows").select(*schema.names)
+        if any(self._log.names_descending(_marker(0, _ORIGIN))):
+            rows = rows.union(stream_parquet(self.spark, self._origin(), schema, options))
+        return rows
+
     def adopt(self, parquet_path: str) -> None:
         """Start a new table from existing Parquet files, which are neither copied nor changed."""
         if self.exists():
             raise FileExistsError(f"The table at {self.path} has already been started")
-        self._log.create_text(f"0.{_ORIGIN}", parquet_path)
+        Folder(self.spark, f"{self.path}/rows").create()
+        self._log.create_text(_marker(0, _ORIGIN), parquet_path)
 
-    def append(self, rows: DataFrame, retire: DataFrame | None = None) -> DataFrame:
-        """Add rows, whatever their keys. In the same step, drop earlier rows with keys in `retire`."""
-        revision = self._write(rows)
-        if retire is not None and self.exists():
-            self._retire(revision, retire)
-        return self._publish(revision, _APPEND)
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, whatever their keys."""
+        return self._publish(self._write(rows), _APPEND)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Put rows, one for each key, in place of stored ones, without reading the table."""
+        """Put rows in place of stored ones with their keys, without reading the table."""
         return self._publish(self._write(rows), _UPSERT)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Like `upsert`, for keys with many rows, and for large tables where few keys come twice.
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Like `upsert`, but list the keys that are replaced, so that readers filter by a short list.
 
-        The writer scans the key column once to list the keys that it really replaces. Readers
-        then filter by that short list instead of joining the table to everything added since.
+        Unless the caller knows the `keys`, finding them takes one scan of the key columns.
         """
-        revision = self._write(rows)
-        if live := self._live_revisions():
+        revision, live = self._write(rows), self._live_revisions()
+        if not live:
+            return self._publish(revision, _APPEND)
+        if keys is None:
             written = self._scan("rows", [revision]).select(*self._key).distinct()
-            stored = self._stored(live).select(*self._key).distinct()
-            self._retire(revision, stored.join(written, self._key, "left_semi"))
-        return self._publish(revision, _APPEND)
+            keys = self._stored(live).select(*self._key).distinct().join(written, self._key, "left_semi")
+        keys.select(*self._key).distinct().write.parquet(f"{self.path}/retired/revision={revision}")
+        return self._publish(revision, _APPEND if self._scan("retired", [revision]).isEmpty() else _REPLACE)
 
-    def drop(self, keys: DataFrame) -> None:
+    def remove(self, keys: DataFrame) -> None:
         """Take the rows with these keys out of the table."""
-        self.append(no_rows(self.spark, self.layout.schema), retire=keys)
+        self.replace(no_rows(self.spark, self.layout.schema), keys)
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table. Its former rows stay readable until the new ones are whole."""
@@ -110,41 +121,42 @@ class Table:
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, which the owner may delete between jobs."""
         live = {f"revision={number}" for number in self._live_revisions()}
-        return [
+        return sorted(
             f"{self.path}/{part}/{name}"
             for part in ("rows", "retired")
-            for name in sorted(Folder(self.spark, f"{self.path}/{part}").names())
+            for name in Folder(self.spark, f"{self.path}/{part}").names_descending("revision=*")
             if name not in live
-        ]
-
-    def row_folders(self) -> list[str]:
-        """Where a stream finds every row that was ever adopted or written, replaced or not."""
-        adopted = [self._origin()] if (0, _ORIGIN) in self._entries() else []
-        return [*adopted, f"{self.path}/rows"]
+        )
 
     @cached_property
     def _log(self) -> Folder:
         return Folder(self.spark, f"{self.path}/log")
 
-    def _entries(self) -> list[tuple[int, str]]:
-        markers = (name.partition(".") for name in self._log.names())
-        return sorted((int(number), kind) for number, _, kind in markers if number.isdigit())
+    def _markers(self) -> Iterator[tuple[int, str]]:
+        """The log, newest entry first."""
+        for name in self._log.names_descending("[0-9]*"):
+            number, _, kind = name.partition(".")
+            yield int(number), kind
 
     def _live_revisions(self) -> dict[int, str]:
-        published = {number: kind for number, kind in self._entries() if kind != _STARTED}
-        first = max((number for number, kind in published.items() if kind == _REWRITE), default=0)
-        return {number: kind for number, kind in published.items() if number >= first}
+        """The kind of each published revision since the last rewrite."""
+        live = {}
+        for number, kind in self._markers():
+            if kind != _STARTED:
+                live[number] = kind
+            if kind == _REWRITE:
+                break
+        return live
 
     def _origin(self) -> str:
-        return self._log.read_text(f"0.{_ORIGIN}")
+        return self._log.read_text(_marker(0, _ORIGIN))
 
     def _scan(self, part: str, revisions: Sequence[int]) -> DataFrame:
         base = f"{self.path}/{part}"
-        reader = self.spark.read.schema(columns(*self.layout.schema, revision=LONG))
-        with default_settings(self.spark, _NESTED_LISTING if len(self.layout.folders) > 1 else {}):
-            return reader.option("basePath", base).parquet(*(f"{base}/revision={n}" for n in revisions))
+        reader = self.spark.read.schema(columns(*self.layout.schema, revision=LONG)).option("basePath", base)
+        return reader.parquet(*(f"{base}/revision={number}" for number in revisions))
 
-    def _stored(self, live: dict[int, str]) -> DataFrame:
+    def _stored(self, live: Mapping[int, str]) -> DataFrame:
         written = [number for number, kind in live.items() if kind != _ORIGIN]
         parts = [self._scan("rows", written)] if written else []
         if _ORIGIN in live.values():
@@ -152,29 +164,23 @@ class Table:
             parts.append(adopted.withColumn("revision", F.lit(0).cast(LONG)))
         return reduce(DataFrame.unionByName, parts)
 
-    def _without_retired(self, rows: DataFrame, live: dict[int, str]) -> DataFrame:
-        later = sorted(live)[1:]
-        listed = Folder(self.spark, f"{self.path}/retired").names() if later else []
-        retiring = {
-            "rows": [number for number in later if live[number] == _UPSERT],
-            "retired": [number for number in later if f"revision={number}" in listed],
-        }
-        lists = [self._scan(part, numbers) for part, numbers in retiring.items() if numbers]
-        if not lists:
+    def _without_retired(self, rows: DataFrame, live: Mapping[int, str]) -> DataFrame:
+        later, names = sorted(live)[1:], [*self._key, "revision"]
+        key_lists = [
+            self._scan(part, numbers).select(*names)
+            for part, kind in (("rows", _UPSERT), ("retired", _REPLACE))
+            if (numbers := [number for number in later if live[number] == kind])
+        ]
+        if not key_lists:
             return rows
-        names = [*self._key, "revision"]
-        retired = reduce(DataFrame.unionByName, lists).select(*names)
-        same_key = " AND ".join(f"{name} = retired_{name}" for name in self._key)
-        return rows.join(
-            retired.toDF(*(f"retired_{name}" for name in names)),
-            F.expr(f"{same_key} AND revision < retired_revision"),
-            "left_anti",
-        )
+        retired = reduce(DataFrame.union, key_lists).toDF(*(f"retired_{name}" for name in names))
+        same_key = [F.col(name) == F.col(f"retired_{name}") for name in self._key]
+        return rows.join(retired, [*same_key, F.col("revision") < F.col("retired_revision")], "left_anti")
 
     def _write(self, rows: DataFrame) -> int:
         layout = self.layout
-        revision = 1 + max((number for number, _ in self._entries()), default=0)
-        self._log.create_empty(f"{revision}.{_STARTED}")
+        revision = 1 + next((number for number, _ in self._markers()), 0)
+        self._log.create_empty(_marker(revision, _STARTED))
         rows = rows.select(*layout.schema.names).to(layout.schema)
         if layout.cluster:
             # Unlike a repartition, a rebalance splits a cluster that is too large for one task.
@@ -185,17 +191,26 @@ class Table:
         writer.parquet(f"{self.path}/rows/revision={revision}")
         return revision
 
-    def _retire(self, revision: int, keys: DataFrame) -> None:
-        keys.select(*self._key).distinct().write.parquet(f"{self.path}/retired/revision={revision}")
-
     def _publish(self, revision: int, kind: str) -> DataFrame:
-        self._log.create_empty(f"{revision}.{kind}")
-        if self.layout.max_revisions and revision >= self.layout.max_revisions:
-            self.compact(self.layout.max_revisions)
+        self._log.create_empty(_marker(revision, kind))
+        if revision >= MAX_REVISIONS and not self.layout.is_large:
+            self.compact(MAX_REVISIONS)
         return self._scan("rows", [revision]).select(*self.layout.schema.names)
 
 
+def _marker(revision: int, kind: str) -> str:
+    return f"{revision:010d}.{kind}"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object]
+) -> DataFrame:
+    """Plain Parquet as a stream. The path is given as a glob, so it may be one file or a folder."""
+    parent, _, name = path.rpartition("/")
+    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}/{{{name}}}")

@@ -1,54 +1,36 @@
 """Monitors on the commit journal, whose entries arrive late, twice and out of order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crm_lake.functions.numbers import or_zero
 from crm_lake.operators.chains import chain_stops
 from crm_lake.operators.columns import named
 from crm_lake.operators.skew import lookup
-from crm_lake.schemas import CHAIN, CHAIN_KEY, COMMITS, FLAG, LONG, PAGE_KEY, RUN_KEY, TEXT, TIME, columns
+from crm_lake.schemas import CHAIN_KEY, LONG, PAGE_KEY, RUN_KEY, TEXT
+from crm_lake.sources.catalog import (
+    LOAD_RATE,
+    LOAD_SESSIONS,
+    LOAD_SLOTS,
+    PAGE_COMMITS,
+    RUN_PROGRESS,
+    SEEN_COMMITS,
+)
 from crm_lake.sources.lake import Lake
-from crm_lake.sources.table import Layout
+from crm_lake.sources.table import Table
 from crm_lake.streaming.runner import on_update, read_stream, run_stream
 
 SESSION_GAP_MS = 10 * 60 * 1000
 
-LOAD_RATE = Layout(
-    "load_rate",
-    columns(
-        window_start=TIME,
-        resource=TEXT,
-        n_pages=LONG,
-        n_empty_pages=LONG,
-        n_chains_ended=LONG,
-        n_records=LONG,
-    ),
-    key=["window_start", "resource"],
-)
-_BURST = columns(
-    tenant_id=TEXT, scan_id=TEXT, started_at=TIME, ended_at=TIME, n_pages=LONG, n_records=LONG
-)
-LOAD_SLOTS = Layout("load_slots", columns(*_BURST, slot=LONG), [*RUN_KEY, "slot"])
-LOAD_SESSIONS = Layout("load_sessions", _BURST, RUN_KEY)
-SEEN_COMMITS = Layout("seen_commits", COMMITS, PAGE_KEY)
-RUN_PROGRESS = Layout(
-    "run_progress",
-    columns(
-        *CHAIN,
-        n_pages=LONG,
-        n_records=LONG,
-        next_cursor=TEXT,
-        done=FLAG,
-        high_water_at=TIME,
-        n_waiting=LONG,
-    ),
-    key=CHAIN_KEY,
-)
-
 
 def _distinct_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, data_dir, "page_commits").dropDuplicates(PAGE_KEY)
+    return read_stream(spark, data_dir, PAGE_COMMITS).dropDuplicates(PAGE_KEY)
+
+
+def _touched_groups(table: Table, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Upsert the rows, and return all stored rows of the groups that they belong to."""
+    was_empty, written = not table.exists(), table.upsert(rows)
+    return written if was_empty else lookup(table.read(), written.select(*key).distinct(), key, "left_semi")
 
 
 def hourly_rate(commits: DataFrame) -> DataFrame:
@@ -69,28 +51,19 @@ def stream_load_rate(
 ) -> DataFrame:
     """Monitor pages and records committed per hour. A late commit revises its own hour."""
     lake = Lake(spark, lake_dir)
-    hours = lake.table(LOAD_RATE)
-
-    def publish(revised: DataFrame, _: int) -> None:
-        hours.upsert(revised)
-
-    rate = hourly_rate(_distinct_commits(spark, data_dir))
-    run_stream(lake, "load_rate", on_update(rate, publish), every)
+    hours, rate = lake[LOAD_RATE], hourly_rate(_distinct_commits(spark, data_dir))
+    run_stream(lake, "load_rate", on_update(rate, lambda revised, _: hours.upsert(revised)), every)
     return hours.read()
 
 
-def _burst_totals(start: str, end: str, n_pages) -> list:
-    return named(
-        started_at=F.min(start), ended_at=F.max(end), n_pages=n_pages, n_records=F.sum("n_records")
-    )
+def _burst_totals(start: str, end: str, n_pages: Column) -> list[Column]:
+    return named(started_at=F.min(start), ended_at=F.max(end), n_pages=n_pages, n_records=F.sum("n_records"))
 
 
 def time_slots(commits: DataFrame) -> DataFrame:
     """Sum each run's commits in slots as long as the gap, so that a slot lies within one session."""
     slot = F.floor(F.unix_millis("committed_at") / SESSION_GAP_MS).alias("slot")
-    return commits.groupBy(*RUN_KEY, slot).agg(
-        *_burst_totals("committed_at", "committed_at", F.count("*"))
-    )
+    return commits.groupBy(*RUN_KEY, slot).agg(*_burst_totals("committed_at", "committed_at", F.count("*")))
 
 
 def join_slots(slots: DataFrame) -> DataFrame:
@@ -99,9 +72,7 @@ def join_slots(slots: DataFrame) -> DataFrame:
     pause = F.unix_millis("started_at") - F.unix_millis(F.lag("ended_at").over(run))
     marked = slots.withColumn("starts_session", pause > SESSION_GAP_MS)
     sessions = marked.withColumn("session", F.count_if("starts_session").over(run))
-    return sessions.groupBy(*RUN_KEY, "session").agg(
-        *_burst_totals("started_at", "ended_at", F.sum("n_pages"))
-    )
+    return sessions.groupBy(*RUN_KEY, "session").agg(*_burst_totals("started_at", "ended_at", F.sum("n_pages")))
 
 
 def stream_load_sessions(
@@ -112,24 +83,21 @@ def stream_load_sessions(
     A late commit can merge two sessions, so all sessions of a run that it touches are replaced.
     """
     lake = Lake(spark, lake_dir)
-    slots, sessions = lake.table(LOAD_SLOTS), lake.table(LOAD_SESSIONS)
 
-    def publish(revised: DataFrame, _: int) -> None:
-        touched = slots.upsert(revised).select(*RUN_KEY).distinct()
-        sessions.upsert(join_slots(lookup(slots.read(), touched, RUN_KEY, "left_semi")))
+    def publish(revised_slots: DataFrame, _: int) -> None:
+        lake[LOAD_SESSIONS].upsert(join_slots(_touched_groups(lake[LOAD_SLOTS], revised_slots, RUN_KEY)))
 
-    revised_slots = time_slots(_distinct_commits(spark, data_dir))
-    run_stream(lake, "load_sessions", on_update(revised_slots, publish), every)
-    return sessions.read()
+    run_stream(lake, "load_sessions", on_update(time_slots(_distinct_commits(spark, data_dir)), publish), every)
+    return lake[LOAD_SESSIONS].read()
 
 
 def confirmed_progress(commits: DataFrame) -> DataFrame:
     """Per chain of distinct commits: the unbroken run from page 0, and how many others wait."""
-    starts = commits.select(*CHAIN_KEY, F.lit(0).cast(LONG).alias("first_page"))
+    starts = commits.select(*CHAIN_KEY, F.lit(0).cast(LONG).alias("next_page_no"))
     stops = chain_stops(commits.withColumn("fault", F.lit(None).cast(TEXT)), starts)
     is_confirmed = F.col("page_no") < F.col("stop_at")
 
-    def confirmed(name: str):
+    def confirmed(name: str) -> Column:
         return F.when(is_confirmed, F.col(name))
 
     chains = lookup(commits, stops, CHAIN_KEY, "inner").groupBy(*CHAIN_KEY)
@@ -150,11 +118,9 @@ def stream_run_progress(
 ) -> DataFrame:
     """Track each chain's safe restart position. A micro-batch revises only the chains it touches."""
     lake = Lake(spark, lake_dir)
-    seen, progress = lake.table(SEEN_COMMITS), lake.table(RUN_PROGRESS)
 
-    def publish(new: DataFrame, _: int) -> None:
-        touched = seen.upsert(new).select(*CHAIN_KEY).distinct()
-        progress.upsert(confirmed_progress(lookup(seen.read(), touched, CHAIN_KEY, "left_semi")))
+    def publish(new_commits: DataFrame, _: int) -> None:
+        lake[RUN_PROGRESS].upsert(confirmed_progress(_touched_groups(lake[SEEN_COMMITS], new_commits, CHAIN_KEY)))
 
     run_stream(lake, "run_progress", on_update(_distinct_commits(spark, data_dir), publish), every)
-    return progress.read()
+    return lake[RUN_PROGRESS].read()

@@ -8,37 +8,33 @@ from pyspark.sql import functions as F
 from crm_lake.functions.numbers import or_zero
 from crm_lake.functions.text import batch_id
 from crm_lake.operators.columns import convert, named
-from crm_lake.operators.loading import judge_pages, parse_for_load
-from crm_lake.plans.ingest.loader import commit_pages, store_records
+from crm_lake.operators.loading import judge_pages
+from crm_lake.plans.ingest.loader import commit_pages, parse_pages, store_records
 from crm_lake.schemas import FEED_KEY, PAGE_KEY
 from crm_lake.sources.capture import Capture
+from crm_lake.sources.catalog import API_PAGES, ASSOCIATION_PAGES, SYNC_WATERMARKS
 from crm_lake.sources.lake import Lake, read_tables
 from crm_lake.sources.page_files import quarantine_pages
 from crm_lake.sources.scratch import staging
 from crm_lake.streaming.runner import read_stream, run_stream
 
+Hook = Callable[[], None]
 
-def load_pages(
-    lake: Lake,
-    capture: Capture,
-    watermarks: DataFrame,
-    before_commit: Callable[[], None] | None = None,
-) -> None:
+
+def load_pages(lake: Lake, capture: Capture, watermarks: DataFrame, before_commit: Hook | None = None) -> None:
     """Store, then commit, the sound pages that the journal lacks, and quarantine faulty ones.
 
     The journal remembers every page, so a copy adds nothing however late it comes. A page that was
     stored but not committed is stored again, in place of its first attempt.
     """
-    new = capture.pages.join(lake.commits.read(), PAGE_KEY, "left_anti")
+    new = capture.page_keys().join(lake.commits.read(), PAGE_KEY, "left_anti")
     with staging(lake.spark) as stage:
-        parsed = stage(parse_for_load(new.join(watermarks, FEED_KEY, "left"), capture.continuations))
+        parsed = parse_pages(capture, new.join(watermarks, FEED_KEY, "left"), stage)
         judged = stage(judge_pages(parsed))
-        accepted = judged.where(F.col("fault").isNull())
-        quarantine_pages(lake, capture.pages, judged)
-        store_records(lake, parsed, accepted)
+        store_records(lake, parsed, refused=quarantine_pages(lake, capture, judged))
         if before_commit:
             before_commit()
-        commit_pages(lake, accepted)
+        commit_pages(lake, judged.where(F.col("fault").isNull()))
 
 
 def stream_ingest(
@@ -47,7 +43,7 @@ def stream_ingest(
     lake_dir: str | None = None,
     every: str | None = None,
     pages_dir: str | None = None,
-    before_commit: Callable[[], None] | None = None,
+    before_commit: Hook | None = None,
 ) -> DataFrame:
     """Validate, filter, normalise and store pages as they arrive, and return the history.
 
@@ -55,12 +51,12 @@ def stream_ingest(
     `before_commit` runs between storing and committing; if it raises, the job stops there.
     """
     lake = Lake(spark, lake_dir)
-    continuations, watermarks = read_tables(spark, data_dir, "association_pages", "sync_watermarks")
+    continuations, watermarks = read_tables(spark, data_dir, ASSOCIATION_PAGES, SYNC_WATERMARKS)
 
     def load(pages: DataFrame, _: int) -> None:
         load_pages(lake, Capture(pages, continuations), watermarks, before_commit)
 
-    pages = read_stream(spark, pages_dir or data_dir, "api_pages")
+    pages = read_stream(spark, pages_dir or data_dir, API_PAGES)
     run_stream(lake, "ingest", pages.writeStream.foreachBatch(load), every)
     return lake.history.read()
 

@@ -7,20 +7,12 @@ from crm_lake.operators.associations import embedded_entries
 from crm_lake.operators.columns import named
 from crm_lake.operators.pages import good_records, read_id_pages
 from crm_lake.operators.records import of_resource
-from crm_lake.schemas import LISTED_DEAL_KEY, LONG, RUN_KEY, TEXT, columns
+from crm_lake.schemas import CONTINUATION_KEY, LISTED_DEAL_KEY, LONG, RUN, RUN_KEY, TEXT, columns
+from crm_lake.sources.catalog import API_PAGES, ASSOCIATION_PAGES
 from crm_lake.sources.lake import Lake
 from crm_lake.streaming.runner import read_stream, run_stream
 
-LINKS = columns(
-    tenant_id=TEXT,
-    scan_id=TEXT,
-    page_no=LONG,
-    pos=LONG,
-    assoc_page_no=LONG,
-    entry_no=LONG,
-    deal_id=TEXT,
-    company_id=TEXT,
-)
+LINKS = columns(*RUN, page_no=LONG, pos=LONG, assoc_page_no=LONG, entry_no=LONG, deal_id=TEXT, company_id=TEXT)
 # The `assoc_page_no` of the entries that a deal lists itself.
 EMBEDDED = -1
 
@@ -34,8 +26,7 @@ def deal_links(pages: DataFrame, continuations: DataFrame) -> DataFrame:
     deals = good_records(of_resource(pages, "deals")).select(
         *RUN_KEY, "page_no", "pos", *named(deal_id=F.col("id"), ids=embedded_entries())
     )
-    continued = read_id_pages(continuations.dropDuplicates([*LISTED_DEAL_KEY, "assoc_page_no"]))
-    continued = continued.select(*LISTED_DEAL_KEY, "assoc_page_no", "ids")
+    continued = read_id_pages(continuations.dropDuplicates(CONTINUATION_KEY)).select(*CONTINUATION_KEY, "ids")
     lists = deals.withColumn("assoc_page_no", F.lit(EMBEDDED).cast(LONG)).unionByName(
         deals.drop("ids").join(continued, LISTED_DEAL_KEY)
     )
@@ -48,7 +39,7 @@ def stream_deal_links(
 ) -> DataFrame:
     """Pair deal pages with their continuation pages as both arrive, and write each link once."""
     lake = Lake(spark, lake_dir)
-    streams = (read_stream(spark, data_dir, name) for name in ("api_pages", "association_pages"))
+    streams = (read_stream(spark, data_dir, table) for table in (API_PAGES, ASSOCIATION_PAGES))
     path = f"{lake.root}/deal_links"
     writer = deal_links(*streams).writeStream.format("parquet").option("path", path)
     run_stream(lake, "deal_links", writer, every)

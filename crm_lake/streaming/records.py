@@ -7,45 +7,22 @@ from crm_lake.functions.numbers import as_money, money_sum, or_zero
 from crm_lake.functions.text import or_empty
 from crm_lake.operators.columns import named
 from crm_lake.operators.records import of_resource, with_properties
-from crm_lake.plans.deals.report import REPORT, join_report, report_deals
-from crm_lake.plans.history.maintenance import CURRENT_RECORDS
-from crm_lake.schemas import (
-    CURRENT_COLUMNS,
-    FLAG,
-    LONG,
-    MONEY,
-    RECORD_KEY,
-    TEXT,
-    TEXTS,
-    VERSION_ORDER,
-    columns,
+from crm_lake.plans.deals.report import join_report, report_deals
+from crm_lake.schemas import CURRENT_COLUMNS, DEAL_KEY, LONG, MONEY, RECORD_KEY, VERSION_ORDER
+from crm_lake.sources.catalog import (
+    CURRENT_RECORDS,
+    DEAL_CONTRIBUTIONS,
+    DEAL_REPORT,
+    DEAL_REPORT_RECORDS,
+    RECORD_HISTORY,
+    STAGE_TOTALS,
 )
 from crm_lake.sources.lake import Lake
 from crm_lake.sources.scratch import staging
-from crm_lake.sources.table import Layout
 from crm_lake.streaming.runner import on_update, read_stream, run_stream
 
-_DEAL_KEY = ["tenant_id", "deal_id"]
 _STAGE_KEY = ["tenant_id", "deal_stage"]
 
-REPORT_RECORDS = Layout(
-    "deal_report_records",
-    columns(tenant_id=TEXT, resource=TEXT, id=TEXT, properties=TEXT, company_ids=TEXTS, archived=FLAG),
-    key=RECORD_KEY,
-    order=["resource", "tenant_id", "id"],
-)
-DEAL_REPORT = Layout("deal_report", REPORT, _DEAL_KEY)
-DEAL_CONTRIBUTIONS = Layout(
-    "deal_contributions",
-    columns(tenant_id=TEXT, deal_id=TEXT, deal_stage=TEXT, n_deals=LONG, total_amount=MONEY),
-    key=_DEAL_KEY,
-)
-STAGE_TOTALS = Layout(
-    "stage_totals",
-    columns(tenant_id=TEXT, deal_stage=TEXT, n_deals=LONG, total_amount=MONEY, micro_batch=LONG),
-    key=_STAGE_KEY,
-)
-
 
 def running_current_rows(history: DataFrame) -> DataFrame:
     """Each record's greatest row so far. The state is that one row, so a late older one loses."""
@@ -59,13 +36,8 @@ def stream_current_records(
 ) -> DataFrame:
     """Keep the latest version of every record. A micro-batch writes only the records it touches."""
     lake = Lake(spark, lake_dir)
-    table = lake.table(CURRENT_RECORDS)
-
-    def publish(revised: DataFrame, _: int) -> None:
-        table.upsert(revised)
-
-    rows = running_current_rows(read_stream(spark, data_dir, "record_history"))
-    run_stream(lake, "current_records", on_update(rows, publish), every)
+    table, rows = lake[CURRENT_RECORDS], running_current_rows(read_stream(spark, data_dir, RECORD_HISTORY))
+    run_stream(lake, "current_records", on_update(rows, lambda revised, _: table.upsert(revised)), every)
     return table.read().select(*CURRENT_COLUMNS)
 
 
@@ -78,29 +50,30 @@ def _affected_deals(changed: DataFrame, report: DataFrame) -> DataFrame:
     affected = ids("deals", "deal_id")
     for resource, name in (("companies", "company_id"), ("pipelines", "pipeline_id")):
         naming_it = report.join(ids(resource, name), ["tenant_id", name], "left_semi")
-        affected = affected.union(naming_it.select(*_DEAL_KEY))
+        affected = affected.union(naming_it.select(*DEAL_KEY))
     return affected.distinct()
 
 
 def revise_report(lake: Lake, revised: DataFrame) -> None:
     """Store revised current rows, and rebuild the report rows of just the deals they affect."""
-    records, report = lake.table(REPORT_RECORDS), lake.table(DEAL_REPORT)
+    records, report = lake[DEAL_REPORT_RECORDS], lake[DEAL_REPORT]
     changed = records.upsert(revised)
-    affected = _affected_deals(changed, report.read()).withColumnRenamed("deal_id", "id")
-    live = records.read().where(~F.col("archived"))
-    deals = report_deals(live.join(affected, ["tenant_id", "id"], "left_semi"))
-    report.append(join_report(deals, live), retire=affected.withColumnRenamed("id", "deal_id"))
+    live = records.read().where("NOT archived")
+    with staging(lake.spark) as stage:
+        affected = stage(_affected_deals(changed, report.read()))
+        deals = live.join(affected.withColumnRenamed("deal_id", "id"), ["tenant_id", "id"], "left_semi")
+        report.replace(join_report(report_deals(deals), live), keys=affected)
 
 
 def stream_deal_report(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a stored deal report fresh as deals, companies and sales pipelines change."""
-    lake, history = Lake(spark, lake_dir), read_stream(spark, data_dir, "record_history")
+    lake, history = Lake(spark, lake_dir), read_stream(spark, data_dir, RECORD_HISTORY)
     rows = running_current_rows(of_resource(history, "deals", "companies", "pipelines"))
     writer = on_update(rows, lambda revised, _: revise_report(lake, revised))
     run_stream(lake, "deal_report", writer, every)
-    return lake.table(DEAL_REPORT).read()
+    return lake[DEAL_REPORT].read()
 
 
 def _contributions(deals: DataFrame) -> DataFrame:
@@ -123,10 +96,10 @@ def revise_totals(lake: Lake, revised: DataFrame, micro_batch: int) -> None:
     A total records the last micro-batch that it includes, and is written before the contributions.
     A repeated micro-batch therefore changes no total twice.
     """
-    contributions, totals = lake.table(DEAL_CONTRIBUTIONS), lake.table(STAGE_TOTALS)
+    contributions, totals = lake[DEAL_CONTRIBUTIONS], lake[STAGE_TOTALS]
     with staging(lake.spark) as stage:
         new = stage(_contributions(revised))
-        former = contributions.read().join(new, _DEAL_KEY, "left_semi")
+        former = contributions.read().join(new, DEAL_KEY, "left_semi")
         withdrawn = former.withColumns({name: -F.col(name) for name in ("n_deals", "total_amount")})
         changes = new.unionByName(withdrawn).groupBy(*_STAGE_KEY)
         changes = changes.agg(*named(deals=F.sum("n_deals"), amount=money_sum("total_amount")))
@@ -146,8 +119,8 @@ def stream_stage_totals(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep running deal counts and amounts per stage, moving a deal when its stage changes."""
-    lake, history = Lake(spark, lake_dir), read_stream(spark, data_dir, "record_history")
+    lake, history = Lake(spark, lake_dir), read_stream(spark, data_dir, RECORD_HISTORY)
     deals = running_current_rows(of_resource(history, "deals").drop("company_ids", "scan_id"))
     writer = on_update(deals, lambda revised, number: revise_totals(lake, revised, number))
     run_stream(lake, "stage_totals", writer, every)
-    return lake.table(STAGE_TOTALS).read().where("n_deals > 0").drop("micro_batch")
+    return lake[STAGE_TOTALS].read().where("n_deals > 0").drop("micro_batch")

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from crm_lake.session import default_settings, prepare
-from crm_lake.sources.lake import LAYOUTS, Lake, plain_path
+from crm_lake.sources.files import Folder
+from crm_lake.sources.lake import Lake, plain_path
+from crm_lake.sources.table import Layout, Table, stream_parquet
 
+# A backlog is taken in micro-batches of this many bytes, and no file is too old to be taken.
 _SOURCE_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,12 +21,14 @@ _STATE_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The files of a plain Parquet table as a stream, with the table's declared schema."""
-    # As a glob, the path may name a single file as well as a folder.
-    pattern = plain_path(data_dir, f"{{{name}}}")
-    reader = prepare(spark).readStream.schema(LAYOUTS[name].schema)
-    return reader.options(**_SOURCE_OPTIONS).parquet(pattern)
+def read_stream(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """The rows that arrive in a lake's table or a plain Parquet table, with its declared schema."""
+    table, plain = Table(prepare(spark), data_dir, layout), plain_path(data_dir, layout)
+    if table.exists():
+        return table.read_stream(_SOURCE_OPTIONS)
+    if Folder(spark, plain).exists():
+        return stream_parquet(spark, plain, layout.schema, _SOURCE_OPTIONS)
+    raise FileNotFoundError(f"No table {layout.name} under {data_dir}")
 
 
 def run_stream(lake: Lake, name: str, writer: DataStreamWriter, every: str | None = None) -> None:
@@ -37,7 +42,7 @@ def run_stream(lake: Lake, name: str, writer: DataStreamWriter, every: str | Non
         query.stop()
 
 
-def on_update(rows: DataFrame, publish: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def on_update(rows: DataFrame, publish: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """A writer that calls `publish` with the rows that each micro-batch revises, and its number.
 
     After a failure Spark repeats the last call with the same rows, so `publish` must bear that.

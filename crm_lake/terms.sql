@@ -99,6 +99,7 @@ GROUP BY tenant_id, scan_id, resource, status, error, created_at;
 
 CREATE VIEW read_pages AS
 SELECT tenant_id, scan_id, resource, page_no, request_cursor, extracted_at,
+       sha256(concat_ws(chr(0), tenant_id, scan_id, resource, page_no)) AS batch_id,
        elements(json_extract(document, '$.results')) AS results,
        len(results) AS n_listed,
        CASE WHEN results IS NULL THEN NULL
@@ -119,7 +120,7 @@ SELECT *,
             THEN '$.properties.lastmodifieddate'
             WHEN (record ->> '$.engagement.lastUpdated') IS NOT NULL THEN '$.engagement.lastUpdated'
        END AS time_path
-FROM (SELECT tenant_id, scan_id, resource, page_no, extracted_at,
+FROM (SELECT tenant_id, scan_id, resource, page_no, extracted_at, batch_id,
              unnest(range(n_listed)) AS pos, unnest(results) AS record
       FROM read_pages);
 
@@ -163,14 +164,14 @@ CREATE VIEW shaped_records AS
 SELECT page_no, pos, coalesce(source_time >= watermark_at, true) AS is_kept,
        id, resource, json_normalize(properties)::VARCHAR AS properties, json_normalize(record)::VARCHAR AS payload,
        company_ids, archived, scan_id, tenant_id, coalesce(source_time, extracted_at) AS updated_at,
-       extracted_at, sha256(concat_ws(chr(0), tenant_id, scan_id, resource, page_no)) AS batch_id
+       extracted_at, batch_id
 FROM linked_records LEFT JOIN sync_watermarks USING (tenant_id, resource)
 WHERE is_good;
 
 -- Loads. A page's verdict ignores watermarks, whereas is_sound forgives a dropped record its id.
 
 CREATE VIEW judged_pages AS
-SELECT tenant_id, scan_id, resource, page_no, p.extracted_at, next_cursor, n_listed, watermark_at,
+SELECT tenant_id, scan_id, resource, page_no, p.extracted_at, p.batch_id, next_cursor, n_listed, watermark_at,
        count(pos) FILTER (coalesce(source_time >= watermark_at, true)) AS n_kept,
        count(id) FILTER (coalesce(source_time >= watermark_at, true)) AS n_kept_ids,
        max(source_time) AS newest,
@@ -184,7 +185,8 @@ SELECT tenant_id, scan_id, resource, page_no, p.extracted_at, next_cursor, n_lis
 FROM read_pages p
 LEFT JOIN sync_watermarks USING (tenant_id, resource)
 LEFT JOIN linked_records USING (tenant_id, scan_id, resource, page_no)
-GROUP BY tenant_id, scan_id, resource, page_no, p.extracted_at, request_cursor, next_cursor, n_listed, watermark_at;
+GROUP BY tenant_id, scan_id, resource, page_no, p.extracted_at, p.batch_id,
+         request_cursor, next_cursor, n_listed, watermark_at;
 
 -- A page loads if it is sound and all pages before it are there, sound and lead on.
 CREATE VIEW loaded_pages AS

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crm_lake.expected import expected_sql, terms_sql
-from crm_lake.sources.lake import CORE_TABLES, LAYOUTS
+from crm_lake.sources.catalog import CORE_TABLES
 
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=timezone.utc)
 TENANT, RUN = "tenant-a", "run-1"
+SCHEMAS = {layout.name: layout.schema for layout in CORE_TABLES}
 JSON_COLUMNS = ("properties", "payload", "record_json")
 
 
@@ -125,14 +126,14 @@ def deliver(data_dir: Path | str, **tables: list[dict]) -> str:
     for name, table_rows in tables.items():
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        table = pa.Table.from_pylist(table_rows, to_arrow_schema(LAYOUTS[name].schema))
+        table = pa.Table.from_pylist(table_rows, to_arrow_schema(SCHEMAS[name]))
         pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return str(data_dir)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A new data folder with all core tables; those not named are empty."""
-    return deliver(folder / "data", **({name: [] for name in CORE_TABLES} | tables))
+    return deliver(folder / "data", **({name: [] for name in SCHEMAS} | tables))
 
 
 def frame(spark: SparkSession, schema: str, values: list[tuple]) -> DataFrame:
@@ -183,7 +184,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's core tables as views."""
     connection = duckdb.connect()
-    for name in CORE_TABLES:
+    for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
