@@ -122,7 +122,7 @@ JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
         run_audits.commit_reconciliation,
         run_audits.watermark_audit,
         run_audits.sync_freshness,
-        run_audits.overlapping_runs,
+        run_audits.run_spacing,
     ],
     "Models": [
         deal_models.deal_win_scores,

@@ -43,7 +43,8 @@ class Extraction:
 
 
 def _as_pages(lists: Fetched) -> DataFrame:
-    return lists.steps.withColumnsRenamed({"step_no": "page_no", "fetched_at": "extracted_at"}).select(*PAGES.names)
+    pages = lists.steps.withColumnsRenamed({"step_no": "page_no", "fetched_at": "extracted_at"})
+    return pages.select(*PAGES.names)
 
 
 def _first_uncommitted(runs: DataFrame, commits: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crm_lake.functions.numbers import or_zero
 from crm_lake.functions.text import batch_id
-from crm_lake.functions.times import moment
+from crm_lake.functions.times import days_between, moment
 from crm_lake.operators.columns import convert, named
 from crm_lake.operators.ordered import OrderedGroups, max_before
 from crm_lake.operators.runs import has_status, run_chains, visible_runs, watermark_offer, with_progress
@@ -111,27 +111,27 @@ def sync_freshness(
     return freshness_by_feed(*read_tables(spark, data_dir, SCAN_RUNS, SYNC_WATERMARKS), as_of)
 
 
-def contending_chains(runs: DataFrame, commits: DataFrame) -> DataFrame:
-    """The chains that began while an earlier run of their feed was unfinished or still committing.
-
-    Each is compared only with the earlier run that stayed active longest.
-    """
+def spacing_by_chain(runs: DataFrame, commits: DataFrame) -> DataFrame:
+    """Compare each chain with the earlier run of its feed that stayed active longest."""
     chains = run_chains(runs.where(~has_status(REMOVED)))
     last_commits = commits.groupBy(*CHAIN_KEY).agg(F.max("committed_at").alias("committed_at"))
     activity = named(is_unfinished=~has_status(*FINISHED), last_at=F.greatest("created_at", "committed_at"))
     feeds = OrderedGroups.of(
         chains.join(last_commits, CHAIN_KEY, "left"), FEED_KEY, ["created_at", "scan_id"], sized_by=chains
     )
-    compared = feeds.with_columns(earlier=max_before(F.struct(*activity, "scan_id", "status"))).rows()
-    rival = named(
+    compared = feeds.with_columns(earlier=max_before(F.struct(*activity, "scan_id"))).rows()
+    overlaps = F.col("earlier.is_unfinished") | (F.col("earlier.last_at") >= F.col("created_at"))
+    spacing = named(
         earlier_scan_id=F.col("earlier.scan_id"),
-        earlier_status=F.col("earlier.status"),
-        earlier_active_at=F.col("earlier.last_at"),
+        idle_days=F.when(~overlaps, days_between("earlier.last_at", "created_at")),
+        is_overlapping=overlaps,
     )
-    overlapping = compared.where("earlier.is_unfinished OR earlier.last_at >= created_at")
-    return overlapping.select(*CHAIN_KEY, "status", "created_at", *rival)
+    return compared.where("earlier IS NOT NULL").select(*CHAIN_KEY, "status", "created_at", *spacing)
 
 
-def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List runs that shared a tenant's resource with an earlier one, and competed for its watermark."""
-    return contending_chains(*read_tables(spark, data_dir, SCAN_RUNS, PAGE_COMMITS))
+def run_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each resource lay idle before a run, and flag runs that overlapped an earlier one.
+
+    Runs that overlap compete for the watermark. A resource's first run has no row.
+    """
+    return spacing_by_chain(*read_tables(spark, data_dir, SCAN_RUNS, PAGE_COMMITS))

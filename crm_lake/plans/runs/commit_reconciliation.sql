@@ -1,6 +1,7 @@
 WITH due AS (
     SELECT DISTINCT tenant_id, scan_id, resource,
-           sha256(concat_ws(chr(0), tenant_id, scan_id, resource, page_no)) AS batch_id, page_no, n_records AS committed_rows
+           sha256(concat_ws(chr(0), tenant_id, scan_id, resource, page_no)) AS batch_id,
+           page_no, n_records AS committed_rows
     FROM page_commits
 ), held AS (
     SELECT tenant_id, scan_id, resource, batch_id, count(*) AS n FROM record_history GROUP BY ALL

@@ -2,6 +2,7 @@
 
 import hashlib
 import http.client
+import math
 import time
 import urllib.error
 import urllib.request
@@ -112,11 +113,12 @@ class Provider:
     def _wait(self, headers: Mapping[str, str], backoff: float) -> float:
         """The seconds to wait: the first usable advice from the provider, else our own backoff."""
         advice = (
-            lambda: int(headers["retry-after"]),
+            lambda: float(headers["retry-after"]),
             lambda: mktime_tz(parsedate_tz(headers["retry-after"])) - time.time(),
-            lambda: int(headers[self.interval_header.lower()]) / 1000,
+            lambda: float(headers[self.interval_header.lower()]) / 1000,
         )
         for read in advice:
             with suppress(KeyError, TypeError, ValueError):
-                return read()
+                if math.isfinite(seconds := read()):
+                    return seconds
         return backoff

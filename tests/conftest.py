@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from crm_lake.operators.skew import GROUP_LIMIT_SETTING
 from crm_lake.session import build_session
-from tests.support import settings
+from tests.awkward import AwkwardTables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,21 @@ def large_sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_tables() -> dict[str, list[dict]]:
+    return AwkwardTables(seed=1).build()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_tables) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+
+
+@pytest.fixture
+def lake_dir(tmp_path) -> str:
+    return str(tmp_path / "lake")
+
+
 @pytest.fixture
 def tiny_groups(spark) -> Iterator[None]:
     """Treat every group of more than five rows as too large for one task."""

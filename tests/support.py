@@ -8,15 +8,18 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crm_lake.expected import expected_sql, terms_sql
 from crm_lake.sources.catalog import CORE_TABLES
+from crm_lake.sources.table import Table
 
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=timezone.utc)
 TENANT, RUN = "tenant-a", "run-1"
@@ -143,6 +146,23 @@ def frame(spark: SparkSession, schema: str, values: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(as_dicts, arrow_schema))
 
 
+def write_json_lines(folder: Path, *lines: dict) -> str:
+    """A new folder with one file of JSON lines."""
+    folder.mkdir()
+    (folder / "lines.json").write_text("".join(f"{json.dumps(line)}\n" for line in lines))
+    return str(folder)
+
+
+def parquet_files(folder: Path | str) -> list[Path]:
+    return sorted(path for path in Path(folder).rglob("*.parquet") if path.is_file())
+
+
+def fingerprint(folder: Path | str) -> dict[Path, str]:
+    """A digest of every file in the folder, to show that nothing in it has changed."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {path: hashlib.sha256(path.read_bytes()).hexdigest() for path in files}
+
+
 def rows(result: DataFrame, *names: str) -> list[tuple]:
     """The result's rows, or some of their columns, as sorted tuples with times in UTC."""
     table = (result.select(*names) if names else result).toArrow()
@@ -203,6 +223,24 @@ def assert_as_stated(job: Callable, result: DataFrame, data_dir: str) -> int:
     return expected.num_rows
 
 
+class Crash(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def crash_before_writing(table_name: str) -> Iterator[None]:
+    """Expect the block to stop when it has written files for the table but not yet published them."""
+    publish = Table._publish
+
+    def publish_or_crash(table: Table, *arguments) -> DataFrame:
+        if table.layout.name == table_name:
+            raise Crash(f"crashed at {table_name}")
+        return publish(table, *arguments)
+
+    with patch.object(Table, "_publish", publish_or_crash), pytest.raises(Exception, match="crashed at"):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -4,19 +4,13 @@ import pytest
 
 from crm_lake.expected import expected_sql
 from crm_lake.jobs import JOBS
-from tests.awkward import AwkwardTables
-from tests.support import assert_as_stated, write_tables
+from tests.support import assert_as_stated
 
 each_stated_job = pytest.mark.parametrize(
     "job", [job for job in JOBS.values() if expected_sql(job)], ids=lambda job: job.__name__
 )
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).build())
-
-
 @each_stated_job
 def test_on_the_sample_tables(spark, sample_dir, job):
     assert assert_as_stated(job, job(spark, sample_dir), sample_dir) > 0
