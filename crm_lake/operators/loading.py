@@ -44,11 +44,11 @@ def parse_for_load(pages: DataFrame, continuations: DataFrame) -> DataFrame:
     return records.select(*_PAGE_FACTS, "watermark_at", *_RECORD_FACTS, *_CONTENT)
 
 
-def judge_pages(parsed: DataFrame) -> DataFrame:
+def judge_pages(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per page of `parse_for_load`, with its `fault`, or null if it can be stored.
 
-    Also gives `n_records` kept, the greatest source time `max_updated_at`, and `last_without_id`,
-    the greatest source time among records without id.
+    Also gives `n_records` kept, the greatest source time `max_updated_at`, the greatest among
+    records without id as `last_without_id`, and any further columns of the page to `keep`.
     """
     lacks_id = F.col("id").isNull()
     fault = (
@@ -58,7 +58,7 @@ def judge_pages(parsed: DataFrame) -> DataFrame:
         .when(F.bool_or("bad_time"), "bad_time")
         .when(F.bool_or(is_kept() & lacks_id), "no_id")
     )
-    return parsed.groupBy(*_PAGE_FACTS).agg(
+    return parsed.groupBy(*_PAGE_FACTS, *keep).agg(
         *named(
             fault=fault,
             n_records=F.count_if(is_kept()),

@@ -12,7 +12,7 @@ from crm_lake.schemas import PAGE_KEY, PAGES
 from crm_lake.sources.capture import Capture
 from crm_lake.sources.catalog import ASSOCIATION_PAGES, QUARANTINED_PAGES
 from crm_lake.sources.lake import Lake, read_table
-from crm_lake.sources.scratch import materialize
+from crm_lake.sources.scratch import materialize, staging
 
 _OPTIONS = {"timeZone": "UTC", "lineSep": "\n"}
 
@@ -30,16 +30,18 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
 def quarantine_pages(lake: Lake, capture: Capture, judged: DataFrame) -> DataFrame:
     """Keep the faulty ones among the judged pages with their body and verdict, and return them."""
     faults = judged.where(F.col("fault").isNotNull()).select(*PAGE_KEY, F.col("fault").alias("verdict"))
-    return lake[QUARANTINED_PAGES].upsert(distinct_pages(capture.chosen(faults).pages))
+    with staging(lake.spark) as stage:
+        return lake[QUARANTINED_PAGES].upsert(distinct_pages(capture.chosen(stage(faults)).pages))
 
 
 def validate_pages(lake: Lake, capture: Capture) -> DataFrame:
     """Judge each page alone and without watermarks, and quarantine those that are not 'ok'."""
-    records = records_with_companies(capture.pages, capture.continuations)
-    judged = materialize(judge_pages(without_watermark(records)))
+    content = [F.first(name).alias(name) for name in PAGES.names if name not in PAGE_KEY]
+    counted = capture.pages.groupBy(*PAGE_KEY).agg(*content, F.count("*").alias("n_copies"))
+    records = without_watermark(records_with_companies(counted, capture.continuations))
+    judged = materialize(judge_pages(records, "n_copies"))
     quarantine_pages(lake, capture, judged)
-    copies = capture.pages.groupBy(*PAGE_KEY).agg(F.count("*").alias("n_copies"))
-    return judged.join(copies, PAGE_KEY).select(
+    return judged.select(
         *PAGE_KEY,
         "n_copies",
         "extracted_at",
