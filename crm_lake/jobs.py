@@ -9,7 +9,7 @@ from crm_lake.models import run_volumes
 from crm_lake.models import tickets as ticket_models
 from crm_lake.plans.activity import engagements, products, tickets
 from crm_lake.plans.deals import quantiles, report, sales, timeline
-from crm_lake.plans.extract import cursors, live
+from crm_lake.plans.extract import cursors, definitions, live
 from crm_lake.plans.history import changes, counts, maintenance
 from crm_lake.plans.ingest import backfill, loads, recovery, sync
 from crm_lake.plans.matching import companies, contacts
@@ -31,6 +31,7 @@ JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
         sync.sync_runs,
         live.fetch_live_provider,
         cursors.fetch_page_chains,
+        definitions.fetch_property_definitions,
     ],
     "Captured pages": [
         page_files.validate_page_files,

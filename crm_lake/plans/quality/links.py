@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crm_lake.operators.columns import named
 from crm_lake.operators.records import current_rows, live_engagements, live_records, of_resource
+from crm_lake.operators.skew import lookup
 from crm_lake.schemas import RECORD_KEY
 from crm_lake.sources.lake import read_history
 
@@ -42,7 +43,7 @@ def dangling_links(history: DataFrame) -> DataFrame:
         "tenant_id", *named(target_resource=F.col("resource"), target_id=F.col("id")), "archived"
     )
     target_key = ["tenant_id", "target_resource", "target_id"]
-    links = from_deals.union(from_engagements).join(targets, target_key, "left")
+    links = lookup(from_deals.union(from_engagements), targets, target_key)
     problem = F.when(F.col("archived"), "archived").when(F.col("archived").isNull(), "unknown")
     found = links.select(*RECORD_KEY, "target_resource", "target_id", problem.alias("problem"))
     return found.where(F.col("problem").isNotNull())

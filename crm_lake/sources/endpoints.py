@@ -17,6 +17,9 @@ class Endpoint:
     archived: bool = False
 
 
+# The listing of a tenant's deal properties, which is no resource.
+DEAL_PROPERTIES = "deal_properties"
+
 # The provider's paths, property names and paging parameters.
 ENDPOINTS = {
     "contacts": Endpoint(
@@ -49,6 +52,7 @@ ENDPOINTS = {
     "engagements": Endpoint("/engagements/v1/engagements/paged", cursor_parameter="offset"),
     "pipelines": Endpoint("/crm/v3/pipelines/deals", takes_page_size=False),
     "owners": Endpoint("/crm/v3/owners/"),
+    DEAL_PROPERTIES: Endpoint("/crm/v3/properties/deals", takes_page_size=False),
 }
 DEAL_COMPANIES = Endpoint("/crm/v3/objects/deals/{deal_id}/associations/companies")
 

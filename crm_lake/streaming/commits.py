@@ -116,11 +116,15 @@ def confirmed_progress(commits: DataFrame) -> DataFrame:
 def stream_run_progress(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Track each chain's safe restart position. A micro-batch revises only the chains it touches."""
+    """Track each chain's safe restart position. A micro-batch revises only the chains it touches.
+
+    The state is the table of commits seen so far, in which a repeated commit replaces itself.
+    """
     lake = Lake(spark, lake_dir)
 
-    def publish(new_commits: DataFrame, _: int) -> None:
-        lake[RUN_PROGRESS].upsert(confirmed_progress(_touched_groups(lake[SEEN_COMMITS], new_commits, CHAIN_KEY)))
+    def publish(arrived: DataFrame, _: int) -> None:
+        commits = _touched_groups(lake[SEEN_COMMITS], arrived.dropDuplicates(PAGE_KEY), CHAIN_KEY)
+        lake[RUN_PROGRESS].upsert(confirmed_progress(commits))
 
-    run_stream(lake, "run_progress", on_update(_distinct_commits(spark, data_dir), publish), every)
+    run_stream(lake, "run_progress", on_update(read_stream(spark, data_dir, PAGE_COMMITS), publish), every)
     return lake[RUN_PROGRESS].read()

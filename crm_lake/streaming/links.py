@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crm_lake.operators.associations import embedded_entries
 from crm_lake.operators.columns import named
-from crm_lake.operators.pages import good_records, read_id_pages
+from crm_lake.operators.pages import is_good, page_records, read_id_pages, read_pages
 from crm_lake.operators.records import of_resource
 from crm_lake.schemas import CONTINUATION_KEY, LISTED_DEAL_KEY, LONG, RUN, RUN_KEY, TEXT, columns
 from crm_lake.sources.catalog import API_PAGES, ASSOCIATION_PAGES
@@ -20,13 +20,13 @@ EMBEDDED = -1
 def deal_links(pages: DataFrame, continuations: DataFrame) -> DataFrame:
     """One row per company entry of each good deal, for batches or streams.
 
-    Either side may be late by any time, so the join remembers both. It remembers only ids and
-    places: bodies are parsed before it.
+    Either side may be late by any time, so the join remembers both. Bodies are parsed first, and
+    only ids and places are shuffled and remembered.
     """
-    deals = good_records(of_resource(pages, "deals")).select(
-        *RUN_KEY, "page_no", "pos", *named(deal_id=F.col("id"), ids=embedded_entries())
-    )
-    continued = read_id_pages(continuations.dropDuplicates(CONTINUATION_KEY)).select(*CONTINUATION_KEY, "ids")
+    listed = page_records(read_pages(of_resource(pages, "deals"))).where(is_good())
+    place = [*RUN_KEY, "page_no", "pos"]
+    deals = listed.select(*place, *named(deal_id=F.col("id"), ids=embedded_entries())).dropDuplicates(place)
+    continued = read_id_pages(continuations).select(*CONTINUATION_KEY, "ids").dropDuplicates(CONTINUATION_KEY)
     lists = deals.withColumn("assoc_page_no", F.lit(EMBEDDED).cast(LONG)).unionByName(
         deals.drop("ids").join(continued, LISTED_DEAL_KEY)
     )

@@ -4,10 +4,11 @@ import json
 from pathlib import Path
 
 from crm_lake.plans.extract.cursors import fetch_page_chains
+from crm_lake.plans.extract.definitions import fetch_property_definitions
 from crm_lake.plans.extract.live import fetch_live_provider
 from crm_lake.plans.ingest.sync import sync_runs
 from crm_lake.plans.runs.control import control_runs, start_runs
-from crm_lake.sources.catalog import QUARANTINED_PAGES
+from crm_lake.sources.catalog import PROPERTY_DEFINITIONS, QUARANTINED_PAGES
 from crm_lake.sources.fetchers import page_by_page
 from crm_lake.sources.lake import Lake
 from crm_lake.sources.provider import FetchError
@@ -115,3 +116,24 @@ def test_a_sync_starts_after_the_last_commit_and_reports_a_request_that_fails(sp
         ("failed", "deals stopped at page 2: HTTP 503"),
         ("paused", None),
     ]
+
+
+def test_definitions_are_replaced_for_the_tenants_that_answer(spark, tmp_path, lake_dir):
+    listed = [
+        {"name": "tier", "type": "enumeration", "options": [{"value": "gold"}, {}]},
+        {"name": "tier", "type": "string"},
+        {"name": "untyped"},
+        None,
+    ]
+
+    def fetch_page(request: dict) -> str:
+        return body(listed) if request["tenant_id"] == TENANT else "<html>"
+
+    old = [{"tenant_id": tenant, "property": "old", "value_type": "bool"} for tenant in (TENANT, "unreachable")]
+    runs = [run(), run("other", tenant_id="unreachable")]
+    data = write_tables(tmp_path, scan_runs=runs, property_definitions=old)
+    fetch_property_definitions(spark, data, fetch_page, lake_dir)
+    assert rows(Lake(spark, lake_dir)[PROPERTY_DEFINITIONS].read()) == [
+        (TENANT, "tier", None, "enumeration", ["gold"]),
+        ("unreachable", "old", None, "bool", None),
+    ]
