@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from crm_lake.schemas import TEXTS
 
 
-def value_at(value: Column | str, path: str) -> Column:
+def value_at(value: Column | str, path: Column | str) -> Column:
     """The JSON value at `path`. It is SQL null only if absent; JSON null is a value."""
     return F.try_variant_get(value, path, "variant")
 
 
-def text_at(value: Column | str, path: str = "$") -> Column:
+def text_at(value: Column | str, path: str) -> Column:
     """A string's content or another value's JSON text; null if absent or JSON null."""
     return F.try_variant_get(value, path, "string")
 
@@ -46,7 +46,7 @@ def or_no_entries(texts: Column) -> Column:
     return F.coalesce(texts, F.array().cast(TEXTS))
 
 
-def is_object(value: Column | str, path: str = "$") -> Column:
+def is_object(value: Column | str, path: str) -> Column:
     """Whether there is a JSON object at `path`."""
     return F.try_variant_get(value, path, "struct<>").isNotNull()
 

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crm_lake.functions.json_values import is_string, text_at
+from crm_lake.functions.json_values import is_string, text_at, value_at
 
 DAY_MS = 86_400_000
 # The first millisecond of year 1 and the last of year 9999.
@@ -45,10 +45,18 @@ def text_as_time(text: Column) -> Column:
     return _checked_time(_text_millis(text))
 
 
-def as_time(value: Column) -> Column:
-    """Like `text_as_time` for a JSON value, where signed and fractional numbers count too."""
-    number = F.when(~is_string(value), F.floor(text_at(value).try_cast("double")))
-    return _checked_time(F.coalesce(_text_millis(text_at(value)), number))
+def as_time(text: Column, value: Column) -> Column:
+    """Like `text_as_time` for the text of a JSON `value`, where signed and fractional numbers count too.
+
+    The value is looked at only if its text alone is no time, which is rare.
+    """
+    number = F.when(~is_string(value), F.floor(text.try_cast("double")))
+    return _checked_time(F.coalesce(_text_millis(text), number))
+
+
+def time_at(value: Column | str, path: str) -> Column:
+    """The time at `path` in parsed JSON; null if it is missing or bad."""
+    return as_time(text_at(value, path), value_at(value, path))
 
 
 def moment(value: datetime | str) -> Column:

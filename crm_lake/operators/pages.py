@@ -18,7 +18,7 @@ from crm_lake.functions.json_values import (
 )
 from crm_lake.functions.text import batch_id
 from crm_lake.functions.times import as_time
-from crm_lake.operators.columns import computed_once
+from crm_lake.operators.columns import computed_once, named
 from crm_lake.schemas import PAGE_KEY
 
 # Where a record may state its modification time, in order of preference.
@@ -79,7 +79,7 @@ def _states_time(path: str, blank_counts: bool) -> Column:
 
 
 def stated_time() -> Column:
-    """The `field` that holds a record's source time and its JSON `value`; null if undated.
+    """The `field` that holds a record's source time, with its `path` and `text`; null if undated.
 
     Empty text and the number 0 pass on to the next field. In the last field they count.
     """
@@ -87,7 +87,7 @@ def stated_time() -> Column:
     candidates = (
         F.when(
             _states_time(path, blank_counts=field == last),
-            F.struct(F.lit(field).alias("field"), value_at("record", path).alias("value")),
+            F.struct(*named(field=F.lit(field), path=F.lit(path), text=text_at("record", path))),
         )
         for field, path in TIME_FIELDS.items()
     )
@@ -109,12 +109,8 @@ def page_elements(opened: DataFrame) -> DataFrame:
 def page_records(opened: DataFrame) -> DataFrame:
     """`page_elements` with each record's `id`, `stated_time`, `source_time` and `bad_time`."""
     elements = page_elements(opened).withColumn("stated_time", stated_time())
-    records = computed_once(
-        elements,
-        id=record_id("record"),
-        stated_time=F.col("stated_time"),
-        source_time=as_time(F.col("stated_time.value")),
-    )
+    source_time = as_time(F.col("stated_time.text"), value_at("record", F.col("stated_time.path")))
+    records = computed_once(elements, id=record_id("record"), source_time=source_time)
     bad_time = F.col("stated_time").isNotNull() & F.col("source_time").isNull()
     return records.withColumn("bad_time", bad_time)
 
@@ -139,9 +135,10 @@ def is_archived() -> Column:
     return flag_at("record", "$.archived")
 
 
-def record_properties() -> Column:
-    """The record's `properties` value, or the whole record if that key is absent."""
-    return F.coalesce(value_at("record", "$.properties"), "record")
+def record_properties(kind: str) -> Column:
+    """The record's `properties`, or the whole record if that key is absent, as a struct or map type."""
+    whole = F.when(value_at("record", "$.properties").isNull(), F.try_variant_get("record", "$", kind))
+    return F.coalesce(F.try_variant_get("record", "$.properties", kind), whole)
 
 
 def with_stored_json(records: DataFrame, only: Column | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crm_lake.functions.json_values import text_at, texts_at, value_at
-from crm_lake.functions.times import as_time
+from crm_lake.functions.json_values import text_at, texts_at
+from crm_lake.functions.times import time_at
 from crm_lake.operators.columns import computed_once
 from crm_lake.operators.ordered import OrderedGroups
 from crm_lake.operators.skew import first_row
@@ -54,7 +54,7 @@ def engagement_fields(record: str) -> dict[str, Column]:
     return {
         "engagement_type": text_at(record, "$.engagement.type"),
         "owner_id": text_at(record, "$.engagement.ownerId"),
-        "occurred_at": as_time(value_at(record, "$.engagement.timestamp")),
+        "occurred_at": time_at(record, "$.engagement.timestamp"),
         "deal_ids": texts_at(record, "$.associations.dealIds"),
     }
 

@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crm_lake.functions.json_values import value_at
 from crm_lake.functions.text import or_empty
-from crm_lake.functions.times import as_time, days_between, moment
+from crm_lake.functions.times import days_between, moment, time_at
 from crm_lake.operators.columns import convert, named
 from crm_lake.operators.records import live_records
 from crm_lake.plans.defaults import REPORTING_TIME
@@ -17,22 +16,15 @@ from crm_lake.sources.lake import read_history
 def backlog_by_queue(history: DataFrame, as_of: datetime | str) -> DataFrame:
     """Open tickets per queue and priority (level 0), per queue (1) and per tenant (2)."""
     tickets = live_records(
-        history,
-        "tickets",
-        "ticket_id",
-        stage="hs_pipeline_stage",
-        queue="hs_pipeline",
-        priority="hs_ticket_priority",
-    )
-    tickets = tickets.where(~F.col("stage").eqNullSafe("closed")).withColumn(
-        "created", value_at(F.try_parse_json("payload"), "$.createdAt")
+        history, "tickets", "ticket_id", stage="hs_pipeline_stage", queue="hs_pipeline", priority="hs_ticket_priority"
     )
+    tickets = tickets.where(~F.col("stage").eqNullSafe("closed")).withColumn("record", F.try_parse_json("payload"))
     aged = tickets.select(
         "tenant_id",
         *named(
             queue=or_empty("queue"),
             priority=F.upper(or_empty("priority")),
-            age=days_between(as_time(F.col("created")), moment(as_of)),
+            age=days_between(time_at("record", "$.createdAt"), moment(as_of)),
         ),
     )
     figures = {

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crm_lake.functions.json_values import text_at
 from crm_lake.functions.times import iso_text
 from crm_lake.operators.associations import records_with_companies
 from crm_lake.operators.columns import named
@@ -32,7 +31,7 @@ def find_rejects(pages: DataFrame) -> DataFrame:
         "id",
         *named(
             reason=F.when(bad_time, "bad_time").otherwise("no_id"),
-            time_text=F.when(bad_time, text_at("stated_time.value")),
+            time_text=F.when(bad_time, F.col("stated_time.text")),
             record_json=F.to_json("record"),
         ),
     )

@@ -29,54 +29,48 @@ def _records(spark: SparkSession, data_dir: str, resource: str) -> DataFrame:
     return good_records(of_resource(read_api_pages(spark, data_dir), resource))
 
 
-def _property(name: str) -> Column:
-    return text_at("properties", f"$.{name}")
-
-
-def typed_records(records: DataFrame, **fields: Column) -> DataFrame:
-    """Each record's place, id, archived flag and source time, followed by the given fields."""
-    records = records.withColumns({"properties": record_properties(), "archived": is_archived()})
-    return records.select(*_PLACE, "archived", "source_time", *named(**fields))
-
-
-def _requested_properties(spark: SparkSession, data_dir: str, resource: str) -> DataFrame:
-    fields = {name: _property(name) for name in ENDPOINTS[resource].properties}
-    return typed_records(_records(spark, data_dir, resource), **fields)
+def typed_records(records: DataFrame, *properties: str, **fields: Column) -> DataFrame:
+    """Each record's place, id, archived flag and source time, then `properties` as text, then `fields`."""
+    if properties:
+        as_texts = ", ".join(f"{name}: string" for name in properties)
+        records = records.withColumn("properties", record_properties(f"struct<{as_texts}>"))
+    texts = (f"properties.{name}" for name in properties)
+    return records.select(*_PLACE, is_archived().alias("archived"), "source_time", *texts, *named(**fields))
 
 
 def scan_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read contacts with their names, email, phone and company."""
-    return _requested_properties(spark, data_dir, "contacts")
+    return typed_records(_records(spark, data_dir, "contacts"), *ENDPOINTS["contacts"].properties)
 
 
 def scan_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read companies with their name, domain and industry."""
-    return _requested_properties(spark, data_dir, "companies")
+    return typed_records(_records(spark, data_dir, "companies"), *ENDPOINTS["companies"].properties)
 
 
 def scan_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read support tickets with their whole text, queue, stage and priority."""
-    return _requested_properties(spark, data_dir, "tickets")
+    return typed_records(_records(spark, data_dir, "tickets"), *ENDPOINTS["tickets"].properties)
 
 
 def scan_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read line items with quantity, price and amount as numbers, none derived from the others."""
     numbers = ["quantity", "price", "amount"]
-    fields = {name: _property(name) for name in ["name", "hs_product_id", *numbers]}
-    items = typed_records(_records(spark, data_dir, "line_items"), **fields)
+    items = typed_records(_records(spark, data_dir, "line_items"), "name", "hs_product_id", *numbers)
     return convert(items, as_number, *numbers)
 
 
 def typed_deals(capture: Capture) -> DataFrame:
     """The capture's good deals in typed columns, with their whole company lists."""
     records = records_with_companies(of_resource(capture.pages, "deals"), capture.continuations)
+    properties = record_properties("struct<dealname: string, amount: string, dealstage: string, pipeline: string>")
     return typed_records(
-        records.where(is_good()),
-        deal_name=_property("dealname"),
-        amount_text=_property("amount"),
-        amount=as_number(_property("amount")),
-        deal_stage=_property("dealstage"),
-        pipeline_id=_property("pipeline"),
+        records.where(is_good()).withColumn("deal", properties),
+        deal_name=F.col("deal.dealname"),
+        amount_text=F.col("deal.amount"),
+        amount=as_number(F.col("deal.amount")),
+        deal_stage=F.col("deal.dealstage"),
+        pipeline_id=F.col("deal.pipeline"),
         company_ids=F.col("company_ids"),
     )
 
@@ -132,9 +126,7 @@ def export_deals(
     pages = of_resource(pages, "deals")
     if after is not None:
         pages = _from_cursor(pages, after)
-    wanted = F.map_filter(
-        record_properties().try_cast("map<string,string>"), lambda key, _: key.isin(*properties)
-    )
+    wanted = F.map_filter(record_properties("map<string,string>"), lambda key, _: key.isin(*properties))
     deals = good_records(pages).where(is_archived() == archived)
     chains = OrderedGroups.of(
         deals.select(*_PLACE, wanted.alias("wanted")),

@@ -21,7 +21,6 @@ from crm_lake.operators.paths import walk_paths
 from crm_lake.operators.skew import first_row
 from crm_lake.schemas import CHAIN_KEY, FETCHED, PAGE_KEY, TEXT, columns
 from crm_lake.session import prepare
-from crm_lake.sources.provider import FetchError
 from crm_lake.sources.scratch import materialize
 
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -59,7 +58,7 @@ def page_by_page(fetch_page: FetchPage, pages_per_save: int = 500, tasks: int |
     """Call `fetch_page(request)` on executors, chains side by side in `tasks` tasks.
 
     A chain pauses after `pages_per_save` pages and goes on once they are saved, which bounds what a
-    lost executor has to fetch again. A `FetchError` stops only its own chain.
+    lost executor has to fetch again. A `ConnectionError` stops only its own chain.
     """
 
     def fetch(chains: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def _follow(fetch_page: FetchPage, request: dict, n_pages: int) -> Iterator[dict
         attempt = request | {"fetched_at": time.time_ns() // 1_000_000 * 1000, "paused": False}
         try:
             body = fetch_page(request)
-        except FetchError as error:
+        except ConnectionError as error:
             yield attempt | {"error": str(error)}
             return
         n_records, cursor = _read_header(body, by_offset=request.get("resource") == "engagements")

@@ -20,7 +20,7 @@ from crm_lake.sources.endpoints import DEAL_COMPANIES, ENDPOINTS, Endpoint, clam
 NO_CONNECTION = 0
 
 
-class FetchError(RuntimeError):
+class FetchError(ConnectionError):
     """A page could not be fetched. The message is stored, so it holds no token and no body."""
 
 

@@ -33,7 +33,7 @@ def scripted(*replies: Reply, token: str | None = "made-up") -> tuple[Provider,
         ({"request_cursor": "a&b", "page_size": 0}, "/crm/v3/owners/?limit=1&after=a%26b"),
         ({"resource": "pipelines"}, "/crm/v3/pipelines/deals"),
         ({"resource": "engagements", "request_cursor": "7"}, "/engagements/v1/engagements/paged?limit=100&offset=7"),
-        ({"deal_id": "1/2", "request_cursor": ""}, "/crm/v3/objects/deals/1%2F2/associations/companies?limit=100&after="),
+        ({"deal_id": "/", "request_cursor": ""}, "/crm/v3/objects/deals/%2F/associations/companies?limit=100&after="),
     ],
 )
 def test_addresses(request_, address):

@@ -39,7 +39,10 @@ def test_requests_start_runs_unless_invalid_taken_or_overlapping(spark, tmp_path
 
     assert start_runs(spark, data, requests, lake_dir).where("outcome = 'started'").isEmpty()
     pending = Lake(spark, lake_dir).runs.read().where("status = 'pending'")
-    assert rows(pending, "scan_id", "resources", "page_size") == [("all", list(RESOURCES), 100), ("free", ["owners"], 5)]
+    assert rows(pending, "scan_id", "resources", "page_size") == [
+        ("all", list(RESOURCES), 100),
+        ("free", ["owners"], 5),
+    ]
 
 
 def test_commands_apply_only_where_status_tenant_and_resources_allow(spark, tmp_path, lake_dir):
@@ -87,7 +90,8 @@ def test_a_removed_run_is_reduced_to_its_id_and_stays_removed(spark, tmp_path, l
     removals = [{"scan_id": id, "tenant_id": TENANT, "requested_at": at(days=2)} for id in ("over", "busy")]
     data = write_tables(tmp_path, scan_runs=[run("over", "failed", error="boom"), run("busy")], run_removals=removals)
     for _ in range(2):
-        assert rows(remove_runs(spark, data, lake_dir), "scan_id", "outcome") == [("busy", "active"), ("over", "removed")]
+        outcomes = rows(remove_runs(spark, data, lake_dir), "scan_id", "outcome")
+        assert outcomes == [("busy", "active"), ("over", "removed")]
     stored = Lake(spark, lake_dir).runs.read()
     assert rows(stored.where("scan_id = 'over'")) == [("over", TENANT, "removed", None, None, None, None)]
     assert rows(list_runs(spark, lake_dir), "scan_id") == [("busy",)]

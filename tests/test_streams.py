@@ -36,7 +36,9 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("job", "followed", "last_write"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_three_deliveries_with_a_crash_in_the_second(spark, tmp_path, lake_dir, awkward_tables, job, followed, last_write):
+def test_three_deliveries_with_a_crash_in_the_second(
+    spark, tmp_path, lake_dir, awkward_tables, job, followed, last_write
+):
     def third(number: int) -> dict[str, list[dict]]:
         return {name: awkward_tables[name][number::3] for name in followed}
 

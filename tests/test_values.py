@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crm_lake.functions.json_values import json_type
 from crm_lake.functions.numbers import as_money, as_number
 from crm_lake.functions.text import batch_id, tenant_folder
-from crm_lake.functions.times import as_time, iso_text, moment, utc_month
+from crm_lake.functions.times import iso_text, moment, time_at, utc_month
 from tests.support import NEW_YEAR, batch_of, frame, rows
 
 TIMES = [
@@ -58,7 +58,8 @@ def applied(spark, function, texts: list) -> list:
 
 
 def times_of(spark, values: list) -> list:
-    return applied(spark, lambda text: iso_text(as_time(F.parse_json(text))), [json.dumps(each) for each in values])
+    texts = [json.dumps(value) for value in values]
+    return applied(spark, lambda text: iso_text(time_at(F.parse_json(text), "$")), texts)
 
 
 def test_every_spelling_of_a_time_becomes_utc_milliseconds(spark):
