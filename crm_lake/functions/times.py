@@ -72,7 +72,7 @@ def cut_to_millis(time: Column | str) -> Column:
 
 def days_between(start: Column | str, end: Column | str) -> Column:
     """The time from `start` to `end` in days of 86,400 seconds."""
-    return (F.unix_millis(end) - F.unix_millis(start)) / DAY_MS
+    return (F.unix_micros(end) - F.unix_micros(start)) / (DAY_MS * 1000)
 
 
 def utc_date(time: Column | str) -> Column:

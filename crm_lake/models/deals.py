@@ -47,9 +47,7 @@ def deal_facts(history: DataFrame) -> DataFrame:
     )
     described = links.groupBy(*facts).agg(traits.alias("traits"))
     described = described.withColumn("amount", F.when(F.col("amount") > 0, F.col("amount")))
-    return described.withColumns(
-        {"log_amount": or_zero(F.log("amount")), "lacks_amount": F.col("amount").isNull()}
-    )
+    return described.withColumns({"log_amount": or_zero(F.log("amount")), "lacks_amount": F.col("amount").isNull()})
 
 
 def _fit(training: DataFrame, target: str, numbers: list[str], family: str, default: float) -> PipelineModel:
@@ -79,7 +77,11 @@ def _ranking_quality(tested: DataFrame) -> Quality:
 
 
 def deal_win_scores(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Learn from closed deals, by logistic regression, how likely each deal is to be won."""
+    """Learn from closed deals, by logistic regression, how likely each deal is to be won.
+
+    `split_name` tells the closed deals that were learned from ('train') from those held out ('test')
+    and from open ones ('score'). The model and its quality are listed in the lake's `models` table.
+    """
     label = F.when(F.col("stage") == WON, 1).when(F.col("stage") == LOST, 0)
     facts = deal_facts(read_history(spark, data_dir)).withColumn("label", label)
     facts = materialize(facts.withColumn("split_name", split_name("deal_id", "label")))
@@ -103,7 +105,11 @@ def _estimate_quality(estimated: DataFrame) -> Quality:
 
 
 def deal_amount_estimates(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Estimate every deal's amount from its traits, so that totals need not skip unpriced deals."""
+    """Estimate every deal's amount from its traits, so that totals need not skip unpriced deals.
+
+    The logarithm of the amount is regressed on the deal's type and companies. The model and its quality
+    on held-out deals are listed in the lake's `models` table.
+    """
     facts = deal_facts(read_history(spark, data_dir))
     facts = materialize(facts.withColumn("split_name", split_name("deal_id", "amount")))
     model = _fit(in_split(facts, "train"), "log_amount", [], "gaussian", 0.0)

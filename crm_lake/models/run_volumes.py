@@ -26,9 +26,7 @@ def _steadied(count: Column) -> Column:
 def _load_volumes(runs: DataFrame, commits: DataFrame) -> DataFrame:
     """Per completed chain: its records, and the `days` since its feed last completed."""
     chains = run_chains(runs.where(has_status("completed")))
-    feeds = OrderedGroups.of(
-        with_progress(chains, commits), FEED_KEY, ["created_at", "scan_id"], sized_by=chains
-    )
+    feeds = OrderedGroups.of(with_progress(chains, commits), FEED_KEY, ["created_at", "scan_id"], sized_by=chains)
     days = days_between("before.created_at", "created_at").alias("days")
     loads = feeds.with_columns(before=previous("created_at")).rows()
     return loads.select(*CHAIN_KEY, "created_at", "n_records", days)
@@ -67,11 +65,13 @@ def score_volumes(runs: DataFrame, commits: DataFrame, threshold: float) -> Data
         .when(F.col("score") <= -threshold, "too_few")
         .otherwise("usual")
     )
-    return scored.select(
-        *CHAIN_KEY, "created_at", "n_records", "usual_records", "score", verdict.alias("verdict")
-    )
+    return scored.select(*CHAIN_KEY, "created_at", "n_records", "usual_records", "score", verdict.alias("verdict"))
 
 
 def run_volume_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
-    """Learn each tenant's usual load per resource, and flag runs with too many or too few changes."""
+    """Learn each tenant's usual load per resource, and flag runs with too many or too few changes.
+
+    Too many suggests a bulk edit or a lost watermark, and too few a watermark that is too far ahead.
+    Every completed run and resource gets a `verdict`; `threshold` is in spreads of the usual load.
+    """
     return score_volumes(*read_tables(spark, data_dir, SCAN_RUNS, PAGE_COMMITS), threshold)

@@ -76,7 +76,11 @@ def _accuracy(tested: DataFrame) -> Quality:
 
 
 def ticket_priority_predictions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Suggest a priority for every ticket, learned from the text of prioritised tickets."""
+    """Suggest a priority for every ticket, learned from the text of prioritised tickets.
+
+    Tickets that lack a valid priority have the `split_name` 'score'. The model and its accuracy on
+    held-out tickets are listed in the lake's `models` table.
+    """
     tickets = ticket_words(read_history(spark, data_dir))
     tickets = materialize(tickets.withColumn("split_name", split_name("ticket_id", "label")))
     model = fit_priorities(in_split(tickets, "train"))

@@ -16,19 +16,23 @@ def embedded_entries() -> Column:
 
 
 def _cursor_uses(pages: Column) -> Column:
-    """Each cursor that the pages request or offer, sorted so that its uses lie side by side."""
+    """Each cursor that a deal's pages request or offer as their next, sorted by cursor and then page."""
 
     def uses(cursor: str, is_offer: bool) -> Column:
         return F.transform(
-            pages,
-            lambda page, place: F.struct(*named(cursor=page[cursor], place=place, is_offer=F.lit(is_offer))),
+            pages, lambda page, place: F.struct(*named(cursor=page[cursor], place=place, is_offer=F.lit(is_offer)))
         )
 
     return F.sort_array(F.concat(uses("request_cursor", False), uses("next_cursor", True)))
 
 
-def _is_offered_again(use: Column, next_use: Column) -> Column:
-    return (use["cursor"] == next_use["cursor"]) & (use["is_offer"] < next_use["is_offer"])
+def _has_loop(uses: Column) -> Column:
+    """Whether a cursor is offered after it was requested. Comparing neighbours avoids a search per page."""
+
+    def is_offered_again(use: Column, next_use: Column) -> Column:
+        return (use["cursor"] == next_use["cursor"]) & ~use["is_offer"] & next_use["is_offer"]
+
+    return F.array_contains(F.zip_with(uses, F.slice(uses, 2, F.size(uses)), is_offered_again), True)
 
 
 def continued_lists(continuations: DataFrame) -> DataFrame:
@@ -37,14 +41,12 @@ def continued_lists(continuations: DataFrame) -> DataFrame:
     Bodies are parsed and copies folded before the shuffle. What is gathered for a deal is the list
     that its stored row has to hold, and two cursors for each page of that list.
     """
-    pages, uses = F.col("pages"), F.col("uses")
-    page = F.struct("assoc_page_no", "request_cursor", "next_cursor", "ids")
+    pages, page = F.col("pages"), F.struct("assoc_page_no", "request_cursor", "next_cursor", "ids")
     deals = read_id_pages(continuations).groupBy(*LISTED_DEAL_KEY)
     deals = deals.agg(F.sort_array(F.collect_set(page)).alias("pages"))
-    repeats = F.zip_with(uses, F.slice(uses, 2, F.size(uses)), _is_offered_again)
     outcome = (
         F.when(F.exists(pages["ids"], F.isnull), "unreadable")
-        .when(F.array_contains(repeats, True), "loop")
+        .when(_has_loop(F.col("uses")), "loop")
         .when(F.element_at(pages, -1)["next_cursor"].isNotNull(), "unfinished")
         .otherwise("complete")
     )

@@ -43,15 +43,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
         merges.append(materialize(_pick_leaders(links, seed)))
         links = materialize(_distinct_links(_rename(_rename(links, "a", merges[-1]), "b", merges[-1])))
 
-    labels = links.groupBy("tenant_id").applyInArrow(
-        _label_nodes, "tenant_id string, node string, leader string"
-    )
+    labels = links.groupBy("tenant_id").applyInArrow(_label_nodes, "tenant_id string, node string, leader string")
     for merge in reversed(merges):
         labels = _rename(merge, "leader", materialize(labels))
     labels = materialize(labels)
-    groups = labels.groupBy("tenant_id", "leader").agg(
-        *named(group_id=F.min("node"), group_size=F.count("*"))
-    )
+    groups = labels.groupBy("tenant_id", "leader").agg(*named(group_id=F.min("node"), group_size=F.count("*")))
     return lookup(labels, groups, ["tenant_id", "leader"], "inner").drop("leader")
 
 

@@ -166,7 +166,5 @@ def _by_slice(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Window
     )
     others = (column.from_other_slices(F.col(name), across).alias(name) for name, column in columns.items())
     corrections = summaries.select(*slice_key, F.struct(*others).alias("_others"))
-    merged = {
-        name: column.merge(column.over(within), F.col(f"_others.{name}")) for name, column in columns.items()
-    }
+    merged = {name: column.merge(column.over(within), F.col(f"_others.{name}")) for name, column in columns.items()}
     return rows.join(corrections, slice_key).withColumns(merged).drop("_others")

@@ -4,6 +4,8 @@ The provider has three record shapes: objects with `properties`, flat records, a
 with a nested header. The keys that are present decide how a record is read, never its resource.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +80,7 @@ def _states_time(path: str, blank_counts: bool) -> Column:
     return ~text.isin("", "0", "0.0", "-0.0") | is_quoted_zero
 
 
+@cache
 def stated_time() -> Column:
     """The `field` that holds a record's source time, with its `path` and `text`; null if undated.
 
@@ -94,6 +97,11 @@ def stated_time() -> Column:
     return F.coalesce(*candidates)
 
 
+@cache
+def _source_time() -> Column:
+    return as_time(F.col("stated_time.text"), value_at("record", F.col("stated_time.path")))
+
+
 def record_id(record: Column | str) -> Column:
     """The record's `id`, or `engagement.id` only if that key is absent."""
     nested = F.when(value_at(record, "$.id").isNull(), text_at(record, "$.engagement.id"))
@@ -109,8 +117,7 @@ def page_elements(opened: DataFrame) -> DataFrame:
 def page_records(opened: DataFrame) -> DataFrame:
     """`page_elements` with each record's `id`, `stated_time`, `source_time` and `bad_time`."""
     elements = page_elements(opened).withColumn("stated_time", stated_time())
-    source_time = as_time(F.col("stated_time.text"), value_at("record", F.col("stated_time.path")))
-    records = computed_once(elements, id=record_id("record"), source_time=source_time)
+    records = computed_once(elements, id=record_id("record"), source_time=_source_time())
     bad_time = F.col("stated_time").isNotNull() & F.col("source_time").isNull()
     return records.withColumn("bad_time", bad_time)
 

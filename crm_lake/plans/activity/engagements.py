@@ -53,13 +53,15 @@ def weekly_activity(history: DataFrame) -> DataFrame:
     weeks = weeks.withColumn("n_last_4_weeks", F.sum("n_engagements").over(four_weeks))
     owners = with_properties(current_rows(of_resource(history, "owners")), owner_email="email")
     emails = owners.select("tenant_id", F.col("id").alias("owner_id"), "owner_email")
-    return weeks.join(emails, owner, "left").select(
-        *owner, "week_start", "owner_email", *counts, "n_last_4_weeks"
-    )
+    return weeks.join(emails, owner, "left").select(*owner, "week_start", "owner_email", *counts, "n_last_4_weeks")
 
 
 def owner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each owner's engagements per week, with a four-week running total."""
+    """Count each owner's engagements per week, with a four-week running total.
+
+    A week starts on Monday, UTC. Calls, emails and meetings are also counted apart. Engagements without
+    owner count under '', and those without a valid time are left out.
+    """
     return weekly_activity(read_history(spark, data_dir))
 
 
@@ -84,7 +86,11 @@ def untouched_deals(history: DataFrame, as_of: datetime | str, idle_days: float)
 def idle_deals(
     spark: SparkSession, data_dir: str, as_of: datetime | str = REPORTING_TIME, idle_days: int = 30
 ) -> DataFrame:
-    """List open deals that nobody has engaged with lately."""
+    """List open deals that nobody has engaged with lately.
+
+    A deal is idle if no live engagement named it in the `idle_days` before `as_of`. Each row has the
+    deal's amount and its earlier touches, so that the largest neglected deals can be picked up first.
+    """
     return untouched_deals(read_history(spark, data_dir), as_of, idle_days)
 
 
@@ -108,11 +114,13 @@ def touches_with_stage(history: DataFrame) -> DataFrame:
         sized_by=deals.select(*DEAL_KEY).union(touches.select(*DEAL_KEY)),
     )
     staged = timeline.with_columns(deal=latest(F.col("state"))).rows().where("is_touch")
-    return staged.select(
-        "tenant_id", "engagement_id", "deal_id", "engagement_type", "occurred_at", "deal.*"
-    )
+    return staged.select("tenant_id", "engagement_id", "deal_id", "engagement_type", "occurred_at", "deal.*")
 
 
 def engagements_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each engagement the stage that each of its deals was in at that moment."""
+    """Attach to each engagement the stage that each of its deals was in at that moment.
+
+    There is one row per live, dated engagement and deal that it names. Stage and `deal_updated_at` are
+    null if no version of the deal is that old. This shows at which stages the effort goes.
+    """
     return touches_with_stage(read_history(spark, data_dir))

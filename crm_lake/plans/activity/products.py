@@ -18,9 +18,7 @@ def revenue_by_product(history: DataFrame) -> DataFrame:
     """Sum live line items per product name first, so that the commonest name needs no second pass."""
     key = ["tenant_id", "product_id"]
     numbers = {"quantity": "quantity", "price": "price", "amount": "amount"}
-    items = live_records(
-        history, "line_items", "id", product_id="hs_product_id", name="name", **numbers
-    )
+    items = live_records(history, "line_items", "id", product_id="hs_product_id", name="name", **numbers)
     items = convert(convert(items, as_money, *numbers), or_empty, "product_id")
     error = F.abs(F.col("amount") - F.col("quantity") * F.col("price"))
     by_name = items.groupBy(*key, "name").agg(
@@ -44,5 +42,9 @@ def revenue_by_product(history: DataFrame) -> DataFrame:
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total line items by product, and count those whose amount is not quantity times price."""
+    """Total line items by product, and count those whose amount is not quantity times price.
+
+    A mismatch is a difference of over one cent, and points to a discount or a typing error. Products
+    have no records of their own, so each is named by the commonest name among its line items.
+    """
     return revenue_by_product(read_history(spark, data_dir))

@@ -41,8 +41,10 @@ def backlog_by_queue(history: DataFrame, as_of: datetime | str) -> DataFrame:
     return totals.select("tenant_id", "subtotal_level", "queue", "priority", *figures)
 
 
-def ticket_backlog(
-    spark: SparkSession, data_dir: str, as_of: datetime | str = REPORTING_TIME
-) -> DataFrame:
-    """Show open tickets and their age by queue and priority, with subtotals."""
+def ticket_backlog(spark: SparkSession, data_dir: str, as_of: datetime | str = REPORTING_TIME) -> DataFrame:
+    """Show open tickets and their age by queue and priority, with subtotals.
+
+    Ages are days from a ticket's creation to `as_of`. `subtotal_level` is 0 for a queue and priority, 1
+    for a queue and 2 for a tenant, which tells a subtotal from a queue that is itself called 'all'.
+    """
     return backlog_by_queue(read_history(spark, data_dir), as_of)

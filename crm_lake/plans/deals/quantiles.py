@@ -25,5 +25,9 @@ def amount_quantiles(history: DataFrame) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each tenant's median and upper deal sizes. Counts and extremes are exact."""
+    """Estimate each tenant's median and upper deal sizes. Counts and extremes are exact.
+
+    `p50`, `p90` and `p99` are amounts of live deals that lie close to those ranks. Deals without a
+    numeric amount are left out.
+    """
     return amount_quantiles(read_history(spark, data_dir))

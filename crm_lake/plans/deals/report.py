@@ -58,9 +58,7 @@ def join_report(deals: DataFrame, live: DataFrame) -> DataFrame:
     tenants, so neither is hinted: Spark broadcasts one if it proves small, and otherwise splits
     hot keys such as a tenant's main pipeline.
     """
-    companies = _described(
-        live, "companies", "company_id", company_name="name", company_domain="domain"
-    )
+    companies = _described(live, "companies", "company_id", company_name="name", company_domain="domain")
     rows = (
         deals.join(pipeline_names(live), PIPELINE_KEY, "left")
         .withColumn("company_id", F.explode_outer("company_ids"))
@@ -111,7 +109,11 @@ def publish_views(history: DataFrame) -> None:
 
 
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the latest whole version of every record, archived ones included."""
+    """Publish and return the latest whole version of every record, archived ones included.
+
+    The latest is the greatest by `updated_at`, so an older version never wins by being loaded later.
+    The view is named `current_records`, beside `record_history`.
+    """
     publish_current_records(read_history(spark, data_dir))
     return spark.table(CURRENT_VIEW)
 
@@ -132,16 +134,20 @@ def tenant_deals(spark: SparkSession, data_dir: str, tenant: str = EXAMPLE_TENAN
     return spark.sql(_TENANT_DEALS, args={"tenant": tenant})
 
 
-def deal_report_as_of(
-    spark: SparkSession, data_dir: str, as_of: datetime | str = LAST_SNAPSHOT
-) -> DataFrame:
-    """Reproduce the deal report as its readers saw it at a past moment."""
+def deal_report_as_of(spark: SparkSession, data_dir: str, as_of: datetime | str = LAST_SNAPSHOT) -> DataFrame:
+    """Reproduce the deal report as its readers saw it at a past moment.
+
+    Only rows extracted before `as_of` count, whatever their modification time. That makes a figure that
+    was reported in the past explainable.
+    """
     return build_report(known_before(read_history(spark, data_dir), as_of))
 
 
-def deal_report_changes(
-    spark: SparkSession, data_dir: str, cutoff: datetime | str = LAST_SNAPSHOT
-) -> DataFrame:
-    """List the changes that bring a copy of the report, taken at `cutoff`, up to date."""
+def deal_report_changes(spark: SparkSession, data_dir: str, cutoff: datetime | str = LAST_SNAPSHOT) -> DataFrame:
+    """List the changes that bring a copy of the report, taken at `cutoff`, up to date.
+
+    Rows are matched by tenant, deal and company, and `change_type` is 'insert', 'update' or 'delete'. A
+    downstream copy can apply these instead of loading the whole report again.
+    """
     history = read_history(spark, data_dir)
     return report_difference(build_report(known_before(history, cutoff)), build_report(history))

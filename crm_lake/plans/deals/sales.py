@@ -20,9 +20,7 @@ _STAGE_KEY = [*PIPELINE_KEY, "deal_stage"]
 
 def priced_deals(history: DataFrame, **properties: str) -> DataFrame:
     """Live deals with `deal_stage`, `amount` as money, and further properties as text."""
-    deals = live_records(
-        history, "deals", "deal_id", deal_stage="dealstage", amount="amount", **properties
-    )
+    deals = live_records(history, "deals", "deal_id", deal_stage="dealstage", amount="amount", **properties)
     return convert(deals, as_money, "amount")
 
 
@@ -32,11 +30,7 @@ def totals_by_stage(history: DataFrame) -> DataFrame:
     totals = (
         convert(deals, or_empty, "pipeline_id", "deal_stage")
         .groupBy(*_STAGE_KEY)
-        .agg(
-            *named(
-                n_deals=F.count("*"), n_priced=F.count("amount"), total_amount=money_sum("amount")
-            )
-        )
+        .agg(*named(n_deals=F.count("*"), n_priced=F.count("amount"), total_amount=money_sum("amount")))
         .join(pipeline_names(live_rows(history)), PIPELINE_KEY, "left")
     )
     totals = convert(totals, or_empty, "pipeline_name")
@@ -44,7 +38,11 @@ def totals_by_stage(history: DataFrame) -> DataFrame:
 
 
 def deal_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total deals by sales pipeline and stage, each once however many companies it has."""
+    """Total deals by sales pipeline and stage, each once however many companies it has.
+
+    Summing the deal report instead would count a deal once for each company. `n_priced` says how many
+    deals have an amount, and so how far the total can be trusted.
+    """
     return totals_by_stage(read_history(spark, data_dir))
 
 
@@ -71,7 +69,11 @@ def totals_by_company(history: DataFrame) -> DataFrame:
 
 
 def company_deal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each tenant's companies by won business, splitting each deal among its companies."""
+    """Rank each tenant's companies by won business, splitting each deal among its companies.
+
+    A deal is split evenly among the distinct companies that it lists, to the cent. Every live company
+    has a row, with its shares of won and of open deals.
+    """
     return totals_by_company(read_history(spark, data_dir))
 
 
@@ -110,5 +112,9 @@ def forecast_by_month(history: DataFrame) -> DataFrame:
 
 
 def weighted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast revenue by closing month, weighting each open deal by its stage's probability."""
+    """Forecast revenue by closing month, weighting each open deal by its stage's probability.
+
+    Probabilities come from the stages of the deal's own sales pipeline. A deal that lacks an amount or
+    a probability is left out of `weighted_amount`, and one without a valid close date has the month ''.
+    """
     return forecast_by_month(read_history(spark, data_dir))

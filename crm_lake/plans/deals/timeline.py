@@ -65,7 +65,11 @@ def summarize_moves(moves: DataFrame) -> DataFrame:
 
 
 def deal_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how deals move between stages and how long they wait before each move."""
+    """Measure how deals move between stages and how long they wait before each move.
+
+    There is one row per tenant and pair of stages, with the mean and median days spent in the first,
+    and the pair's share of all moves out of it. Archived deals count, since their moves did happen.
+    """
     return summarize_moves(stage_moves(read_history(spark, data_dir)))
 
 
@@ -93,9 +97,7 @@ def totals_at_month_ends(history: DataFrame, first_month: str, last_month: str)
     states = convert(convert(states, as_money, "amount"), or_empty, "deal_stage")
     deal = Window.partitionBy("tenant_id", "id").orderBy("since")
     states = states.withColumn("until", F.lead("since", default=last + 1).over(deal) - 1)
-    months = states.where(~F.col("archived")).withColumn(
-        "month", F.explode(F.sequence("since", "until"))
-    )
+    months = states.where(~F.col("archived")).withColumn("month", F.explode(F.sequence("since", "until")))
     totals = months.groupBy("tenant_id", "month", "deal_stage").agg(
         *named(n_deals=F.count("*"), total_amount=money_sum("amount"))
     )
@@ -105,5 +107,9 @@ def totals_at_month_ends(history: DataFrame, first_month: str, last_month: str)
 def month_end_deal_totals(
     spark: SparkSession, data_dir: str, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH
 ) -> DataFrame:
-    """Show the number and value of deals in each stage at the end of every UTC month."""
+    """Show the number and value of deals in each stage at the end of every UTC month.
+
+    A deal counts in the state that it had when the month ended, unless it was archived then. States
+    follow modification times, so a version that was loaded late corrects past months.
+    """
     return totals_at_month_ends(read_history(spark, data_dir), first_month, last_month)

@@ -60,7 +60,7 @@ def follow_cursors(saved: Table, starts: DataFrame, fetch: Fetcher) -> Fetched:
 
     A chain without saved pages begins at the `step_no` and `request_cursor` of its row in `starts`.
     """
-    key = [name for name in saved.layout.key if name != "step_no"]
+    key = list(saved.layout.key)
     due = _chain_ends(saved.read(), starts, key)
     while True:
         requests = saved.append(fetch(due.where("outcome = 'unanswered'").drop("outcome", "error")))

@@ -70,13 +70,10 @@ def extract_runs(lake: Lake, runs: DataFrame, fetch: Fetcher) -> Extraction:
     return Extraction(lists, follow_cursors(lake[FETCHED_CONTINUATIONS], deals, fetch))
 
 
-def forget_pages(lake: Lake, first_pages: DataFrame) -> None:
-    """Drop what was fetched for each chain from its `page_no` on, so that it is fetched again."""
-    limits = first_pages.select(*CHAIN_KEY, F.col("page_no").alias("first_page"))
-    continuations, pages = lake[FETCHED_CONTINUATIONS], lake[FETCHED_PAGES]
-    of_deals = continuations.read().join(of_resource(limits, "deals"), RUN_KEY)
-    continuations.remove(of_deals.where("page_no >= first_page"))
-    pages.remove(pages.read().join(limits, CHAIN_KEY).where("step_no >= first_page"))
+def discard_fetched(lake: Lake, runs: DataFrame) -> None:
+    """Drop what was fetched for the runs. Whatever they have not committed is then fetched afresh."""
+    for table in (lake[FETCHED_CONTINUATIONS], lake[FETCHED_PAGES]):
+        table.rewrite(table.read().join(runs, RUN_KEY, "left_anti"))
 
 
 def fetch_live_provider(

@@ -28,7 +28,11 @@ def validity_intervals(history: DataFrame) -> DataFrame:
 
 
 def record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the load history into validity intervals, one per real change of each record."""
+    """Turn the load history into validity intervals, one per real change of each record.
+
+    A version holds from `valid_from` until `valid_to`, which is null for the current one. Reloads and
+    versions that repeat the payload before them open no interval.
+    """
     return validity_intervals(read_history(spark, data_dir))
 
 
@@ -42,18 +46,19 @@ def property_differences(history: DataFrame) -> DataFrame:
         .withColumns({"old": members("before.properties"), "new": members("properties")})
     )
     names = F.array_union(or_no_entries(F.map_keys("old")), or_no_entries(F.map_keys("new")))
-    properties = changed.withColumn(
-        "property", F.explode(F.array_except(names, F.lit(MODIFICATION_STAMPS)))
-    )
-    values = named(
-        old_value=F.try_element_at("old", "property"), new_value=F.try_element_at("new", "property")
-    )
+    properties = changed.withColumn("property", F.explode(F.array_except(names, F.lit(MODIFICATION_STAMPS))))
+    values = named(old_value=F.try_element_at("old", "property"), new_value=F.try_element_at("new", "property"))
     log = properties.select(*RECORD_KEY, F.col("updated_at").alias("changed_at"), "property", *values)
     return log.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
 def property_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce a field-level change log from successive versions of records."""
+    """Produce a field-level change log from successive versions of records.
+
+    Each row has a property's old and new text at `changed_at`. An absent property and JSON null are
+    both null. Only resources with a `properties` object are covered, and modification stamps are
+    ignored.
+    """
     return property_differences(read_history(spark, data_dir))
 
 
@@ -70,7 +75,11 @@ def late_versions(history: DataFrame) -> DataFrame:
 
 
 def out_of_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find loads that delivered an older version of a record after a newer one was stored."""
+    """Find loads that delivered an older version of a record after a newer one was stored.
+
+    Such loads never become current, but many of them point to a lagging replica at the provider.
+    `behind_ms` is how much older the version was.
+    """
     return late_versions(read_history(spark, data_dir))
 
 
@@ -96,5 +105,9 @@ def changes_by_run(history: DataFrame) -> DataFrame:
 
 
 def run_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each run really brought: new records, changed ones and needless reloads."""
+    """Show what each run really brought: new records, changed ones and needless reloads.
+
+    Each stored row is compared with its record's previous load. Rows are counted per run and resource,
+    as are records that the run archived or restored.
+    """
     return changes_by_run(read_history(spark, data_dir))

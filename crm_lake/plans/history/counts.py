@@ -16,9 +16,7 @@ SKETCH_BITS = 14
 
 def rows_by_feed(history: DataFrame) -> DataFrame:
     """Exact counts of rows, batches, records and repeats per tenant and resource."""
-    batches = history.groupBy(*FEED_KEY, "batch_id").agg(
-        *named(n_rows=F.count("*"), n_ids=F.count_distinct("id"))
-    )
+    batches = history.groupBy(*FEED_KEY, "batch_id").agg(*named(n_rows=F.count("*"), n_ids=F.count_distinct("id")))
     stored = batches.groupBy(*FEED_KEY).agg(
         *named(
             stored_rows=F.sum("n_rows"),
@@ -34,7 +32,11 @@ def rows_by_feed(history: DataFrame) -> DataFrame:
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare stored and current row counts, which shows whether replays have added rows."""
+    """Compare stored and current row counts, which shows whether replays have added rows.
+
+    There is one row per tenant and resource. `repeated_rows` counts rows whose id occurs earlier in the
+    same batch: a record that was listed twice, or a page that was stored twice.
+    """
     return rows_by_feed(read_history(spark, data_dir))
 
 
@@ -53,9 +55,11 @@ def combine_sketches(sketches: DataFrame) -> DataFrame:
     return convert(totals, lambda name: F.coalesce(name, F.lit("all")), "resource", "month")
 
 
-def approx_record_counts(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """Store combinable summaries of the history, and estimate distinct records from them."""
+def approx_record_counts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store combinable summaries of the history, and estimate distinct records from them.
+
+    There is one row per resource and month of extraction, and rows for 'all' of either. Estimates are
+    within a few percent, and a record that was loaded in several months counts once in 'all'.
+    """
     sketches = Lake(spark, lake_dir)[RECORD_SKETCHES]
     return combine_sketches(sketches.rewrite(sketch_records(read_history(spark, data_dir))))

@@ -90,7 +90,11 @@ def fold_reloads(history: DataFrame) -> DataFrame:
 
 
 def compact_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Write the history as large sorted files, with reloads of unchanged records folded into one."""
+    """Write the history as large sorted files, with reloads of unchanged records folded into one.
+
+    A folded row is the last of its stretch, with `n_loads` and `first_extracted_at`. Every record keeps
+    its current row. The result is the lake's `compacted_history`.
+    """
     return Lake(spark, lake_dir)[COMPACTED_HISTORY].rewrite(fold_reloads(read_history(spark, data_dir)))
 
 

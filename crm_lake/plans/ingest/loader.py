@@ -60,7 +60,7 @@ def parse_pages(capture: Capture, keys: DataFrame, stage: Stage) -> DataFrame:
 
 def load_chains(lake: Lake, capture: Capture, chains: DataFrame, stage: Stage) -> Load:
     """Load `chains`, each with its `watermark_at`, from their first uncommitted page on."""
-    before = with_progress(chains, lake.commits.read())
+    before = with_progress(chains, lake.commits.read().join(chains, CHAIN_KEY, "left_semi"))
     if lake.commits.exists():
         before = stage(before)
     due = capture.page_keys().join(before, CHAIN_KEY).where("NOT done AND page_no >= next_page_no")

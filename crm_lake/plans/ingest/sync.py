@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crm_lake.operators.columns import named
 from crm_lake.operators.runs import has_status
-from crm_lake.plans.extract.live import extract_runs, forget_pages
+from crm_lake.plans.extract.live import discard_fetched, extract_runs
 from crm_lake.plans.ingest.loader import finish_runs, stopped_chains
 from crm_lake.plans.ingest.recovery import SYNC_TABLES, continue_runs, settle_stopping_runs
 from crm_lake.schemas import CHAIN_KEY, LOADING, RUN_KEY
@@ -24,9 +24,8 @@ def sync(lake: Lake, fetch: Fetcher) -> DataFrame:
     capture = extraction.capture()
     with staging(lake.spark) as stage:
         checkpoints = continue_runs(lake, capture, runs, stage).checkpoints
-    if not (faulty := stopped_chains(checkpoints)).isEmpty():
-        quarantine_pages(lake, capture, faulty)
-        forget_pages(lake, faulty)
+    quarantine_pages(lake, capture, stopped_chains(checkpoints))
+    discard_fetched(lake, runs)
 
     # A chain that was fetched as far as it goes and still waits for a page will not get it.
     obstacles = extraction.lists.ends.select(*CHAIN_KEY, F.coalesce("error", "outcome").alias("obstacle"))

@@ -39,7 +39,11 @@ def group_companies(history: DataFrame) -> DataFrame:
 
 
 def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find groups of companies tied by shared deals, and their deal value without double counting."""
+    """Find groups of companies tied by shared deals, and their deal value without double counting.
+
+    Every live company has a row, with its group's least company id as `group_id`. A group is reached
+    through chains of live deals of any length, and often stands for one corporate family.
+    """
     return group_companies(read_history(spark, data_dir))
 
 
@@ -69,5 +73,9 @@ def pair_by_name(history: DataFrame, threshold: float) -> DataFrame:
 
 
 def similar_companies(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Find companies that were probably entered twice, by the trigrams that their names share."""
+    """Find companies that were probably entered twice, by the trigrams that their names share.
+
+    Case and extra spaces are ignored. `similarity` is the share of two names' trigrams that both have,
+    and every pair within a tenant that reaches `threshold` is returned.
+    """
     return pair_by_name(read_history(spark, data_dir), threshold)

@@ -40,7 +40,11 @@ def match_by_domain(history: DataFrame) -> DataFrame:
 
 
 def contact_company_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link contacts, which carry no company ids, to companies by email domain."""
+    """Link contacts, which carry no company ids, to companies by email domain.
+
+    Every live contact has a row. Of several companies with its domain the one modified last is chosen,
+    and `n_candidates` shows how sure that choice is.
+    """
     return match_by_domain(read_history(spark, data_dir))
 
 
@@ -68,5 +72,9 @@ def cluster_contacts(history: DataFrame) -> DataFrame:
 
 
 def contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group contacts that are one person, through any chain of shared emails or phone numbers."""
+    """Group contacts that are one person, through any chain of shared emails or phone numbers.
+
+    Emails are compared without case or padding, and phones by their digits. Every live contact has a
+    row, with its cluster's least contact id. A very large cluster points to a placeholder number.
+    """
     return cluster_contacts(read_history(spark, data_dir))

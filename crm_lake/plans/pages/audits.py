@@ -44,7 +44,12 @@ def cursor_problems(pages: DataFrame) -> DataFrame:
 
 
 def cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List captured pages whose cursors loop, skip, disagree or break off."""
+    """List captured pages whose cursors loop, skip, disagree or break off.
+
+    A page has a row for each `problem`: its next cursor is its own ('own_cursor') or an earlier page's
+    ('cycle'), or leads to no page ('dangling'); the page before is absent ('gap'), ended the chain
+    ('after_end') or named another cursor ('mismatch').
+    """
     return cursor_problems(read_api_pages(spark, data_dir))
 
 
@@ -66,7 +71,11 @@ def preview_load(pages: DataFrame, watermarks: DataFrame) -> DataFrame:
 
 
 def incremental_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview an incremental load: what each watermark would keep or drop. Writes nothing."""
+    """Preview an incremental load: what each watermark would keep or drop. Writes nothing.
+
+    Per chain, good records are counted as undated, or as before, at or after the watermark. Use it
+    before changing a watermark by hand.
+    """
     return preview_load(*read_tables(spark, data_dir, API_PAGES, SYNC_WATERMARKS))
 
 
@@ -87,7 +96,11 @@ def changes_behind_watermarks(pages: DataFrame, watermarks: DataFrame, history:
 
 
 def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find source changes that a watermark would drop although they were never stored."""
+    """Find source changes that a watermark would drop although they were never stored.
+
+    No incremental load will ever pick these up, so the watermark has to be lowered or the pages
+    reloaded with `replace_batches`.
+    """
     return changes_behind_watermarks(*read_tables(spark, data_dir, API_PAGES, SYNC_WATERMARKS, RECORD_HISTORY))
 
 
@@ -115,5 +128,9 @@ def unlisted_records(pages: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def missing_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find probable deletions: live records that the provider's latest full listing lacks."""
+    """Find probable deletions: live records that the provider's latest full listing lacks.
+
+    The provider lists no deletions, so loads never notice them. Only listings that are whole and
+    readable are trusted, and records stored after the listing began are not judged.
+    """
     return unlisted_records(*read_tables(spark, data_dir, API_PAGES, RECORD_HISTORY))

@@ -16,7 +16,11 @@ from crm_lake.sources.lake import Lake, read_api_pages
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map records of every shape to history rows, passing over bad ones instead of their page."""
+    """Map records of every shape to history rows, passing over bad ones instead of their page.
+
+    No watermark or chain rule applies, and nothing is written. `rejected_records` lists what is passed
+    over.
+    """
     capture = Capture.read(spark, data_dir)
     return normalize(capture.pages, capture.continuations)
 
@@ -38,7 +42,11 @@ def find_rejects(pages: DataFrame) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Quarantine the records that cannot be stored, each with its place and reason."""
+    """Quarantine the records that cannot be stored, each with its place and reason.
+
+    The reason is 'bad_time', with the offending text, or 'no_id'. Rows are kept in the lake's
+    `quarantined_records` with the record's JSON, so that they can be mended at the source.
+    """
     return Lake(spark, lake_dir)[QUARANTINED_RECORDS].upsert(find_rejects(read_api_pages(spark, data_dir)))
 
 
@@ -57,7 +65,11 @@ def explain_times(pages: DataFrame) -> DataFrame:
 
 
 def record_source_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each record's modification time and normalise it to UTC milliseconds."""
+    """Find each record's modification time and normalise it to UTC milliseconds.
+
+    `time_field` names the field that was used, or is 'none' for an undated record. This explains why a
+    watermark kept or dropped a record.
+    """
     return explain_times(read_api_pages(spark, data_dir))
 
 
@@ -77,5 +89,9 @@ def company_lists(capture: Capture) -> DataFrame:
 
 
 def merge_associations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append continuation pages to each deal's companies, and flag lists that loop or break off."""
+    """Append continuation pages to each deal's companies, and flag lists that loop or break off.
+
+    Ids keep their order and repeats. `outcome` is 'complete', or says why a load would refuse the
+    deal's page: 'unreadable', 'loop' or 'unfinished'.
+    """
     return company_lists(Capture.read(spark, data_dir))

@@ -50,5 +50,9 @@ def dangling_links(history: DataFrame) -> DataFrame:
 
 
 def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List links from live deals and engagements to records that are not live in their tenant."""
+    """List links from live deals and engagements to records that are not live in their tenant.
+
+    Deals link to companies and sales pipelines, and engagements to owners and deals. `problem` is
+    'archived' or 'unknown'. Such links are why the deal report has rows without names.
+    """
     return dangling_links(read_history(spark, data_dir))

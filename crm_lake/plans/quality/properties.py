@@ -29,7 +29,11 @@ def catalog_properties(history: DataFrame) -> DataFrame:
 
 
 def property_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the properties in each tenant's current records, with how often they are filled."""
+    """List the properties in each tenant's current records, with how often they are filled.
+
+    A property is filled unless it is null or empty. `fill_rate` is taken over all the tenant's records
+    of the resource, archived ones included, and shows which properties a report can rely on.
+    """
     return catalog_properties(read_history(spark, data_dir))
 
 
@@ -63,7 +67,11 @@ def trace_property_types(history: DataFrame) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace when properties appear, vanish or change JSON type in each tenant's records."""
+    """Trace when properties appear, vanish or change JSON type in each tenant's records.
+
+    There is one row per property and JSON type. It `is_added` if it came after the first load,
+    `is_mixed` if the property has had another type, and `is_gone` if no current record has it.
+    """
     return trace_property_types(read_history(spark, data_dir))
 
 
@@ -97,7 +105,11 @@ def audit_deal_properties(history: DataFrame, definitions: DataFrame) -> DataFra
 
 
 def deal_property_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check live deals against the provider's property list: undeclared, unused and mistyped."""
+    """Check live deals against the provider's property list: undeclared, unused and mistyped.
+
+    `outcome` is 'used', 'unused' or 'undeclared'. `n_invalid` counts values that are not of the
+    declared number, datetime, bool or enumeration type.
+    """
     tables = read_tables(spark, data_dir, RECORD_HISTORY, PROPERTY_DEFINITIONS)
     return audit_deal_properties(*tables)
 
@@ -118,8 +130,9 @@ def dominant_values(history: DataFrame, min_percent: float) -> DataFrame:
     return frequent.select(*key, "value", "n_values", "approx_count")
 
 
-def frequent_property_values(
-    spark: SparkSession, data_dir: str, min_percent: float = 2.0
-) -> DataFrame:
-    """Find each property's dominant values across tenants: placeholders and hidden enumerations."""
+def frequent_property_values(spark: SparkSession, data_dir: str, min_percent: float = 2.0) -> DataFrame:
+    """Find each property's dominant values across tenants: placeholders and hidden enumerations.
+
+    A value is listed if at least `min_percent` of the live records that have the property hold it.
+    """
     return dominant_values(read_history(spark, data_dir), min_percent)

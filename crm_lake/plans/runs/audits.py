@@ -18,9 +18,7 @@ from crm_lake.sources.catalog import PAGE_COMMITS, RECORD_HISTORY, RUN_REMOVALS,
 from crm_lake.sources.lake import read_tables
 
 
-def plan_restart(
-    runs: DataFrame, commits: DataFrame, watermarks: DataFrame, history: DataFrame
-) -> DataFrame:
+def plan_restart(runs: DataFrame, commits: DataFrame, watermarks: DataFrame, history: DataFrame) -> DataFrame:
     """For each unfinished resource of a run that can go on: what it would load next."""
     chains = with_progress(run_chains(runs.where(has_status(*LOADING, *RESUMABLE))), commits)
     points = chains.where(~F.col("done")).withColumn("batch_id", batch_id("next_page_no"))
@@ -37,7 +35,11 @@ def plan_restart(
 
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan a restart: the next page, cursor, batch and watermark of every unfinished resource."""
+    """Plan a restart: the next page, cursor, batch and watermark of every unfinished resource.
+
+    Nothing is loaded. `leftover_rows` counts rows of the next page that were stored but not committed,
+    and that the restart will replace.
+    """
     runs = visible_runs(*read_tables(spark, data_dir, SCAN_RUNS, RUN_REMOVALS))
     state = read_tables(spark, data_dir, PAGE_COMMITS, SYNC_WATERMARKS, RECORD_HISTORY)
     return plan_restart(runs, *state)
@@ -52,14 +54,16 @@ def disputed_batches(commits: DataFrame, history: DataFrame) -> DataFrame:
     stored = history.groupBy(*key).agg(F.count("*").alias("stored_rows"))
     batches = convert(committed.join(stored, key, "full"), or_zero, "stored_rows")
     due, held = F.col("committed_rows"), F.col("stored_rows")
-    problem = (
-        F.when(due.isNull(), "uncommitted").when(held < due, "short").when(held > due, "surplus")
-    )
+    problem = F.when(due.isNull(), "uncommitted").when(held < due, "short").when(held > due, "surplus")
     return batches.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
 def commit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find batches whose stored rows disagree with the commit journal."""
+    """Find batches whose stored rows disagree with the commit journal.
+
+    `problem` is 'uncommitted' for rows without a commit, and 'short' or 'surplus' for too few or too
+    many rows. `replace_batches` mends such batches from their pages.
+    """
     return disputed_batches(*read_tables(spark, data_dir, PAGE_COMMITS, RECORD_HISTORY))
 
 
@@ -80,7 +84,11 @@ def disputed_watermarks(runs: DataFrame, commits: DataFrame, watermarks: DataFra
 
 
 def watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild watermarks from completed runs, and list stored ones that are lost or wrong."""
+    """Rebuild watermarks from completed runs, and list stored ones that are lost or wrong.
+
+    A watermark that is 'ahead' or 'unexplained' may be hiding changes. One that is 'behind' or
+    'missing' only causes needless reloads.
+    """
     tables = read_tables(spark, data_dir, SCAN_RUNS, PAGE_COMMITS, SYNC_WATERMARKS)
     return disputed_watermarks(*tables)
 
@@ -94,9 +102,7 @@ def freshness_by_feed(runs: DataFrame, watermarks: DataFrame, as_of: datetime |
     newest_first = F.struct((-F.unix_micros(created)).alias("age"), "scan_id")
     feeds = chains.groupBy(*FEED_KEY, last).agg(
         *named(
-            age_seconds=F.call_function(
-                "div", F.unix_micros(now) - F.unix_micros(last), F.lit(1_000_000)
-            ),
+            age_seconds=F.call_function("div", F.unix_micros(now) - F.unix_micros(last), F.lit(1_000_000)),
             n_failed_since=F.count_if(has_status("failed") & (last.isNull() | (created > last))),
             latest_status=F.min_by("status", newest_first),
         )
@@ -104,10 +110,12 @@ def freshness_by_feed(runs: DataFrame, watermarks: DataFrame, as_of: datetime |
     return feeds.join(watermarks, FEED_KEY, "left")
 
 
-def sync_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime | str = REPORTING_TIME
-) -> DataFrame:
-    """Show how long ago each tenant's resources were last synced, and how many runs failed since."""
+def sync_freshness(spark: SparkSession, data_dir: str, as_of: datetime | str = REPORTING_TIME) -> DataFrame:
+    """Show how long ago each tenant's resources were last synced, and how many runs failed since.
+
+    Only runs created before `as_of` count. `age_seconds` runs from the creation of the last completed
+    one, because the data is only known to be whole up to then.
+    """
     return freshness_by_feed(*read_tables(spark, data_dir, SCAN_RUNS, SYNC_WATERMARKS), as_of)
 
 

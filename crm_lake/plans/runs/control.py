@@ -138,9 +138,7 @@ def apply_commands(lake: Lake, commands: DataFrame) -> DataFrame:
     return judged.select(*RUN_KEY, "command", "outcome", "status")
 
 
-def control_runs(
-    spark: SparkSession, data_dir: str, commands_dir: str, lake_dir: str | None = None
-) -> DataFrame:
+def control_runs(spark: SparkSession, data_dir: str, commands_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Pause, resume or cancel runs as a folder of JSON lines asks. What a run has stored stays.
 
     A line has `scan_id`, `tenant_id` and `command`, and may have `requested_at`.

@@ -31,10 +31,12 @@ def progress_by_resource(runs: DataFrame, commits: DataFrame) -> DataFrame:
     return chains.select(*CHAIN_KEY, "status", "error", *progress, run_records)
 
 
-def run_status(
-    spark: SparkSession, data_dir: str, tenant: str | None = None, run: str | None = None
-) -> DataFrame:
-    """Show each run's state and its progress in every requested resource."""
+def run_status(spark: SparkSession, data_dir: str, tenant: str | None = None, run: str | None = None) -> DataFrame:
+    """Show each run's state and its progress in every requested resource.
+
+    A resource without commits has zero counts, and is `done` once its last committed page has no next
+    cursor. `run_records` is the run's total.
+    """
     return progress_by_resource(*_runs_and_commits(spark, data_dir, tenant, run))
 
 
@@ -54,10 +56,12 @@ def completed_totals(runs: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def run_results(
-    spark: SparkSession, data_dir: str, tenant: str | None = None, run: str | None = None
-) -> DataFrame:
-    """Give the totals of every completed run."""
+def run_results(spark: SparkSession, data_dir: str, tenant: str | None = None, run: str | None = None) -> DataFrame:
+    """Give the totals of every completed run.
+
+    Each row has the run's pages and records, the time of its last commit, and the resource that brought
+    most records.
+    """
     return completed_totals(*_runs_and_commits(spark, data_dir, tenant, run))
 
 
@@ -87,16 +91,17 @@ def page_of_runs(runs: DataFrame, commits: DataFrame, offset: int, limit: int) -
 def list_runs(
     spark: SparkSession, data_dir: str, tenant: str | None = None, offset: int = 0, limit: int = 20
 ) -> DataFrame:
-    """List each tenant's runs, newest first, one page at a time."""
+    """List each tenant's runs, newest first, one page at a time.
+
+    `offset` and `limit` apply to every tenant separately, and `list_no` is a run's place from 1.
+    """
     return page_of_runs(*_runs_and_commits(spark, data_dir, tenant), offset, limit)
 
 
 def totals_by_status(runs: DataFrame, commits: DataFrame) -> DataFrame:
     """Runs and records per tenant and status, with the tenant's sums on each of its few rows."""
     totals = _with_record_totals(runs.select(*RUN_KEY, "status", "resources"), commits)
-    statuses = totals.groupBy("tenant_id", "status").agg(
-        *named(n_runs=F.count("*"), n_records=F.sum("n_records"))
-    )
+    statuses = totals.groupBy("tenant_id", "status").agg(*named(n_runs=F.count("*"), n_records=F.sum("n_records")))
     tenant = Window.partitionBy("tenant_id")
     return statuses.withColumns(
         {
@@ -107,5 +112,8 @@ def totals_by_status(runs: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def tenant_statistics(spark: SparkSession, data_dir: str, tenant: str | None = None) -> DataFrame:
-    """Count each tenant's runs by status and total the records that they loaded."""
+    """Count each tenant's runs by status and total the records that they loaded.
+
+    There is one row per tenant and status, which also carries the tenant's overall totals.
+    """
     return totals_by_status(*_runs_and_commits(spark, data_dir, tenant))

@@ -6,7 +6,7 @@ WITH chains AS (
 )
 SELECT tenant_id, c.scan_id, resource, c.status, c.created_at, e.scan_id AS earlier_scan_id,
        CASE WHEN NOT e.is_unfinished AND e.last_active_at < c.created_at
-            THEN (epoch_ms(c.created_at) - epoch_ms(e.last_active_at)) / 86400000 END AS idle_days,
+            THEN (epoch_us(c.created_at) - epoch_us(e.last_active_at)) / 86400e6 END AS idle_days,
        idle_days IS NULL AS is_overlapping
 FROM chains c JOIN chains e USING (tenant_id, resource)
 WHERE (e.created_at, e.scan_id) < (c.created_at, c.scan_id)

@@ -79,9 +79,7 @@ HISTORY = columns(
 RUNS = columns(
     scan_id=TEXT, tenant_id=TEXT, status=TEXT, resources=TEXTS, page_size=INT, created_at=TIME, error=TEXT
 )
-COMMITS = columns(
-    *CHAIN, page_no=LONG, n_records=LONG, next_cursor=TEXT, max_updated_at=TIME, committed_at=TIME
-)
+COMMITS = columns(*CHAIN, page_no=LONG, n_records=LONG, next_cursor=TEXT, max_updated_at=TIME, committed_at=TIME)
 WATERMARKS = columns(tenant_id=TEXT, resource=TEXT, watermark_at=TIME)
 REMOVALS = columns(scan_id=TEXT, tenant_id=TEXT, requested_at=TIME)
 DEFINITIONS = columns(tenant_id=TEXT, property=TEXT, label=TEXT, value_type=TEXT, choices=TEXTS)

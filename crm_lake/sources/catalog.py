@@ -58,13 +58,11 @@ CHECKPOINTS = Layout(
 )
 REFUSED_RUNS = Layout("refused_runs", columns(*RUN, owned_resources=TEXTS), RUN_KEY)
 
-# Responses as they were fetched, and input that could not be stored
+# Responses that wait to be loaded, and input that could not be stored
 
-FETCHED_PAGES = Layout(
-    "fetched_pages", columns(*CHAIN, *schemas.FETCHED), [*CHAIN_KEY, "step_no"], is_large=True
-)
+FETCHED_PAGES = Layout("fetched_pages", columns(*CHAIN, *schemas.FETCHED), CHAIN_KEY, is_large=True)
 FETCHED_CONTINUATIONS = Layout(
-    "fetched_continuations", columns(*schemas.LISTED_DEAL, *schemas.FETCHED), [*LISTED_DEAL_KEY, "step_no"]
+    "fetched_continuations", columns(*schemas.LISTED_DEAL, *schemas.FETCHED), LISTED_DEAL_KEY
 )
 QUARANTINED_PAGES = Layout("quarantined_pages", columns(*schemas.PAGES, verdict=TEXT), PAGE_KEY)
 QUARANTINED_RECORDS = Layout(
@@ -150,9 +148,7 @@ LOAD_SESSIONS = Layout("load_sessions", _BURST, RUN_KEY)
 SEEN_COMMITS = Layout("seen_commits", schemas.COMMITS, PAGE_KEY)
 RUN_PROGRESS = Layout(
     "run_progress",
-    columns(
-        *CHAIN, n_pages=LONG, n_records=LONG, next_cursor=TEXT, done=FLAG, high_water_at=TIME, n_waiting=LONG
-    ),
+    columns(*CHAIN, n_pages=LONG, n_records=LONG, next_cursor=TEXT, done=FLAG, high_water_at=TIME, n_waiting=LONG),
     CHAIN_KEY,
 )
 

@@ -26,9 +26,7 @@ ENDPOINTS = {
         "/crm/v3/objects/contacts",
         ("firstname", "lastname", "email", "phone", "company", "lastmodifieddate"),
     ),
-    "companies": Endpoint(
-        "/crm/v3/objects/companies", ("name", "domain", "industry", "hs_lastmodifieddate")
-    ),
+    "companies": Endpoint("/crm/v3/objects/companies", ("name", "domain", "industry", "hs_lastmodifieddate")),
     "deals": Endpoint(
         "/crm/v3/objects/deals",
         ("dealname", "amount", "dealstage", "pipeline", "hs_lastmodifieddate"),

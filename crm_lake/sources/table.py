@@ -108,10 +108,6 @@ class Table:
         keys.select(*self._key).distinct().write.parquet(f"{self.path}/retired/revision={revision}")
         return self._publish(revision, _APPEND if self._scan("retired", [revision]).isEmpty() else _REPLACE)
 
-    def remove(self, keys: DataFrame) -> None:
-        """Take the rows with these keys out of the table."""
-        self.replace(no_rows(self.spark, self.layout.schema), keys)
-
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table. Its former rows stay readable until the new ones are whole."""
         return self._publish(self._write(rows), _REWRITE)
@@ -212,9 +208,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object]
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object]) -> DataFrame:
     """Plain Parquet as a stream. The path is given as a glob, so it may be one file or a folder."""
     parent, _, name = path.rpartition("/")
     return spark.readStream.schema(schema).options(**options).parquet(f"{parent}/{{{name}}}")

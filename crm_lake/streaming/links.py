@@ -37,7 +37,11 @@ def deal_links(pages: DataFrame, continuations: DataFrame) -> DataFrame:
 def stream_deal_links(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Pair deal pages with their continuation pages as both arrive, and write each link once."""
+    """Pair deal pages with their continuation pages as both arrive, and write each link once.
+
+    A link has the place of its deal in the page and of its entry in the list; `assoc_page_no` is -1 for
+    entries that the deal lists itself. Links are written to `deal_links` in the lake.
+    """
     lake = Lake(spark, lake_dir)
     streams = (read_stream(spark, data_dir, table) for table in (API_PAGES, ASSOCIATION_PAGES))
     path = f"{lake.root}/deal_links"

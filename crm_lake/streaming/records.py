@@ -68,7 +68,11 @@ def revise_report(lake: Lake, revised: DataFrame) -> None:
 def stream_deal_report(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a stored deal report fresh as deals, companies and sales pipelines change."""
+    """Keep a stored deal report fresh as deals, companies and sales pipelines change.
+
+    The lake's `deal_report` table ends up equal to the batch report, but a micro-batch rewrites only
+    the rows of deals that changed or whose company or pipeline did.
+    """
     lake, history = Lake(spark, lake_dir), read_stream(spark, data_dir, RECORD_HISTORY)
     rows = running_current_rows(of_resource(history, "deals", "companies", "pipelines"))
     writer = on_update(rows, lambda revised, _: revise_report(lake, revised))
@@ -118,7 +122,10 @@ def revise_totals(lake: Lake, revised: DataFrame, micro_batch: int) -> None:
 def stream_stage_totals(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep running deal counts and amounts per stage, moving a deal when its stage changes."""
+    """Keep running deal counts and amounts per stage, moving a deal when its stage changes.
+
+    A deal that is archived is withdrawn, and a stage without live deals is not returned.
+    """
     lake, history = Lake(spark, lake_dir), read_stream(spark, data_dir, RECORD_HISTORY)
     deals = running_current_rows(of_resource(history, "deals").drop("company_ids", "scan_id"))
     writer = on_update(deals, lambda revised, number: revise_totals(lake, revised, number))

@@ -10,8 +10,9 @@ from crm_lake.sources.files import Folder
 from crm_lake.sources.lake import Lake, plain_path
 from crm_lake.sources.table import Layout, Table, stream_parquet
 
-# A backlog is taken in micro-batches of this many bytes, and no file is too old to be taken.
-_SOURCE_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
+BATCH_BYTES_SETTING = "spark.crm_lake.maxBytesPerTrigger"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,10 +25,13 @@ _STATE_SETTINGS = {
 def read_stream(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """The rows that arrive in a lake's table or a plain Parquet table, with its declared schema."""
     table, plain = Table(prepare(spark), data_dir, layout), plain_path(data_dir, layout)
+    # A backlog is cut into micro-batches of bounded size, and no file is too old to be taken.
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
     if table.exists():
-        return table.read_stream(_SOURCE_OPTIONS)
+        return table.read_stream(options)
     if Folder(spark, plain).exists():
-        return stream_parquet(spark, plain, layout.schema, _SOURCE_OPTIONS)
+        return stream_parquet(spark, plain, layout.schema, options)
     raise FileNotFoundError(f"No table {layout.name} under {data_dir}")
 
 

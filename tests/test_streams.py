@@ -1,14 +1,16 @@
 """Streams end at the stated result however their input is cut, and across crashes and restarts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from crm_lake.plans.ingest.loads import ingest_incremental
-from crm_lake.sources.catalog import QUARANTINED_PAGES, RECORD_HISTORY
+from crm_lake.sources.catalog import QUARANTINED_PAGES, RECORD_HISTORY, STAGE_TOTALS
 from crm_lake.sources.lake import Lake
 from crm_lake.streaming.commits import stream_load_rate, stream_load_sessions, stream_run_progress
 from crm_lake.streaming.ingest import journal_against_history, stream_ingest
 from crm_lake.streaming.links import stream_deal_links
 from crm_lake.streaming.records import stream_current_records, stream_deal_report, stream_stage_totals
+from crm_lake.streaming.runner import BATCH_BYTES_SETTING
 from tests.support import (
     assert_as_stated,
     at,
@@ -18,6 +20,7 @@ from tests.support import (
     page,
     record,
     rows,
+    settings,
     stored,
     write_tables,
 )
@@ -66,6 +69,15 @@ def test_a_page_stored_but_not_committed_is_replayed_unchanged(spark, tmp_path,
     assert rows(lake[QUARANTINED_PAGES].read(), "page_no", "verdict") == [(1, "no_id")]
 
 
+def test_a_backlog_is_cut_into_micro_batches_without_changing_the_result(spark, tmp_path, lake_dir, awkward_tables):
+    data, history = write_tables(tmp_path), awkward_tables["record_history"]
+    for number in range(3):
+        deliver(data, record_history=history[number::3])
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert assert_as_stated(stream_stage_totals, stream_stage_totals(spark, data, lake_dir), data) > 0
+    assert rows(Lake(spark, lake_dir)[STAGE_TOTALS].read().agg(F.max("micro_batch"))) == [(3,)]
+
+
 def test_a_late_commit_merges_two_sessions(spark, tmp_path, lake_dir):
     commits = [commit(number, committed_at=at(minutes=10 * number)) for number in range(3)]
     data = write_tables(tmp_path, page_commits=[commits[0], commits[2]])

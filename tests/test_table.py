@@ -38,7 +38,7 @@ def test_each_kind_of_write(table, values):
     before = table.read()
     table.upsert(values(b=20, e=50))
     table.replace(values(c=30, c2=31, f=60))
-    table.remove(values(d=0))
+    table.replace(values(), keys=values(d=0))
     table.append(values(d=40, e=51))
     table.upsert(values())
     assert contents(table) == [
