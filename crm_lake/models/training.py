@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crm_lake.sources.catalog import MODELS
+from crm_lake.sources.files import Folder
 from crm_lake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ def constant_model(prediction: float | str) -> PipelineModel:
 
 def publish_model(lake: Lake, name: str, model: PipelineModel, quality: Quality) -> None:
     """Save a new version of the model, then list it with its quality in the `models` table."""
-    path = f"{lake.root}/model_versions/{name}-{uuid.uuid4().hex}"
+    path = Folder(lake.spark, f"{lake.root}/model_versions/{name}-{uuid.uuid4().hex}").absolute_path()
     model.save(path)
     entry = {"model": name, "path": path, **quality._asdict()}
     lake[MODELS].upsert(lake.spark.range(1).withColumns({key: F.lit(value) for key, value in entry.items()}))

@@ -60,15 +60,15 @@ def follow_cursors(saved: Table, starts: DataFrame, fetch: Fetcher) -> Fetched:
 
     A chain without saved pages begins at the `step_no` and `request_cursor` of its row in `starts`.
     """
-    key = list(saved.layout.key)
-    due = _chain_ends(saved.read(), starts, key)
+    key, due = list(saved.layout.key), starts
     while True:
-        requests = saved.append(fetch(due.where("outcome = 'unanswered'").drop("outcome", "error")))
-        ends = materialize(_chain_ends(saved.read(), starts, key))
-        if requests.where("paused").isEmpty():
+        unfinished = _chain_ends(saved.read(), due, key).where("outcome = 'unanswered'")
+        paused = saved.append(fetch(unfinished.drop("outcome", "error"))).where("paused")
+        if paused.isEmpty():
             break
-        due = ends.join(requests.where("paused"), key, "left_semi")
+        due = starts.join(paused, key, "left_semi")
 
+    ends = materialize(_chain_ends(saved.read(), starts, key))
     limits = ends.select(*key, (F.col("step_no") - 1).alias("last_step"), "outcome")
     steps = lookup(saved.read().where("error IS NULL"), limits, key, "inner").where("step_no <= last_step")
     outcome = F.when(F.col("step_no") < F.col("last_step"), "more").otherwise(F.col("outcome"))

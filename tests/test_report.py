@@ -1,5 +1,7 @@
 """The deal report, its views, and the command line that reaches them."""
 
+from pathlib import Path
+
 import pytest
 
 from crm_lake import cli
@@ -74,3 +76,8 @@ def test_options_are_typed_and_example_values_are_never_assumed(capsys):
         parser.parse_args(["purge_tenant", "d"])
     assert "--tenant" in capsys.readouterr().err
     assert all(name in parser.format_help() for name in JOBS)
+
+
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
