@@ -119,14 +119,10 @@ class OrderedGroups:
         return replace(self, light=light, heavy=heavy)
 
     def transform(self, function: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        """Add or drop columns, or drop rows. The keys and the order's columns must remain."""
+        """Add or drop columns, but keep the keys and the order's; or drop rows, which changes neighbours."""
         heavy = None if self.heavy is None else function(self.heavy)
         return replace(self, light=function(self.light), heavy=heavy)
 
-    def where(self, condition: Column) -> "OrderedGroups":
-        """Drop rows, so that later columns no longer see them as neighbours."""
-        return self.transform(lambda rows: rows.where(condition))
-
     def first_of_stretches(self, name: str) -> "OrderedGroups":
         """Of consecutive rows with one value in the named column, which is never null, the first."""
         return self._unlike_neighbour(name, previous(name))

@@ -9,15 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crm_lake.functions.json_values import (
-    entry_ids_at,
-    flag_at,
-    is_object,
-    is_string,
-    list_at,
-    text_at,
-    value_at,
-)
+from crm_lake.functions.json_values import entry_ids_at, flag_at, is_object, is_string, list_at, text_at, value_at
 from crm_lake.functions.text import batch_id
 from crm_lake.functions.times import as_time
 from crm_lake.operators.columns import computed_once, named
@@ -40,6 +32,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def _read_bodies(pages: DataFrame, by_offset: Column, name: str, entries: Column) -> DataFrame:
+    """Replace `body` by `next_cursor` and by the column `name`, which `entries` takes from `_page`."""
     # Spark's parser ignores whatever follows the first JSON value. The body is therefore parsed
     # as the first element of an array, and is whole only if the end mark is the second.
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]')))
@@ -73,6 +66,7 @@ def read_id_pages(pages: DataFrame) -> DataFrame:
 
 
 def _states_time(path: str, blank_counts: bool) -> Column:
+    """Whether the record has a value at `path`: any, or any but empty text and the number 0."""
     text = text_at("record", path)
     if blank_counts:
         return text.isNotNull()
@@ -80,6 +74,7 @@ def _states_time(path: str, blank_counts: bool) -> Column:
     return ~text.isin("", "0", "0.0", "-0.0") | is_quoted_zero
 
 
+# The two time expressions are large and never vary, so they are built once and not for every micro-batch.
 @cache
 def stated_time() -> Column:
     """The `field` that holds a record's source time, with its `path` and `text`; null if undated.

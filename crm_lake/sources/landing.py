@@ -31,9 +31,10 @@ def land_batches(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     """
     capture, landing = Capture.read(spark, data_dir), Lake(spark, lake_dir)[LANDING]
     earlier = landing.read()
-    pages = capture.pages.withColumn("batch_id", batch_id())
-    pages = pages.join(earlier.select("batch_id").distinct(), "batch_id", "left_anti")
-    added = landing.append(with_landing_folders(normalize(pages, capture.continuations)))
+    if landing.exists():
+        keys = capture.page_keys().withColumn("batch_id", batch_id())
+        capture = capture.chosen(keys.join(earlier.select("batch_id").distinct(), "batch_id", "left_anti"))
+    added = landing.append(with_landing_folders(normalize(capture.pages, capture.continuations)))
     batches = earlier.union(added).groupBy("batch_id", *LANDING_FOLDERS)
     return batches.agg(*named(n_rows=F.count("*"), min_id=F.min("id"), max_id=F.max("id")))
 
