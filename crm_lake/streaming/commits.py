@@ -18,13 +18,13 @@ from crm_lake.sources.catalog import (
 )
 from crm_lake.sources.lake import Lake
 from crm_lake.sources.table import Table
-from crm_lake.streaming.runner import on_update, read_stream, run_stream
+from crm_lake.streaming.runner import on_update, read_stream, run_stream, without_copies
 
 SESSION_GAP_MS = 10 * 60 * 1000
 
 
 def _distinct_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, data_dir, PAGE_COMMITS).dropDuplicates(PAGE_KEY)
+    return without_copies(read_stream(spark, data_dir, PAGE_COMMITS), PAGE_KEY)
 
 
 def _touched_groups(table: Table, rows: DataFrame, key: list[str]) -> DataFrame:

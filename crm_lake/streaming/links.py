@@ -10,7 +10,7 @@ from crm_lake.operators.records import of_resource
 from crm_lake.schemas import CONTINUATION_KEY, LISTED_DEAL_KEY, LONG, RUN, RUN_KEY, TEXT, columns
 from crm_lake.sources.catalog import API_PAGES, ASSOCIATION_PAGES
 from crm_lake.sources.lake import Lake
-from crm_lake.streaming.runner import read_stream, run_stream
+from crm_lake.streaming.runner import read_stream, run_stream, without_copies
 
 LINKS = columns(*RUN, page_no=LONG, pos=LONG, assoc_page_no=LONG, entry_no=LONG, deal_id=TEXT, company_id=TEXT)
 # The `assoc_page_no` of the entries that a deal lists itself.
@@ -25,8 +25,8 @@ def deal_links(pages: DataFrame, continuations: DataFrame) -> DataFrame:
     """
     listed = page_records(read_pages(of_resource(pages, "deals"))).where(is_good())
     place = [*RUN_KEY, "page_no", "pos"]
-    deals = listed.select(*place, *named(deal_id=F.col("id"), ids=embedded_entries())).dropDuplicates(place)
-    continued = read_id_pages(continuations).select(*CONTINUATION_KEY, "ids").dropDuplicates(CONTINUATION_KEY)
+    deals = without_copies(listed.select(*place, *named(deal_id=F.col("id"), ids=embedded_entries())), place)
+    continued = without_copies(read_id_pages(continuations).select(*CONTINUATION_KEY, "ids"), CONTINUATION_KEY)
     lists = deals.withColumn("assoc_page_no", F.lit(EMBEDDED).cast(LONG)).unionByName(
         deals.drop("ids").join(continued, LISTED_DEAL_KEY)
     )

@@ -1,7 +1,9 @@
 """Reading a table as a stream, and running a stream against a durable checkpoint."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -35,6 +37,22 @@ def read_stream(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame
     raise FileNotFoundError(f"No table {layout.name} under {data_dir}")
 
 
+def without_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The first row that a stream ever brings for each key.
+
+    Streaming deduplication shuffles every copy to the task that holds its key's state. Copies are
+    therefore folded within each Arrow batch first, so that a flood of them does not reach one task.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    return rows.mapInArrow(fold, rows.schema).dropDuplicates(key)
+
+
 def run_stream(lake: Lake, name: str, writer: DataStreamWriter, every: str | None = None) -> None:
     """Run a stream until its input is used up or, with `every`, until it is stopped."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

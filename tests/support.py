@@ -130,7 +130,10 @@ def deliver(data_dir: Path | str, **tables: list[dict]) -> str:
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(table_rows, to_arrow_schema(SCHEMAS[name]))
-        pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        # Spark skips names that start with an underscore, so a running stream never sees half a file.
+        file = f"part-{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(table, folder / f"_{file}")
+        (folder / f"_{file}").rename(folder / file)
     return str(data_dir)
 
 

@@ -1,10 +1,13 @@
 """Streams end at the stated result however their input is cut, and across crashes and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
 from crm_lake.plans.ingest.loads import ingest_incremental
-from crm_lake.sources.catalog import QUARANTINED_PAGES, RECORD_HISTORY, STAGE_TOTALS
+from crm_lake.sources.catalog import LOAD_RATE, QUARANTINED_PAGES, RECORD_HISTORY, STAGE_TOTALS
 from crm_lake.sources.lake import Lake
 from crm_lake.streaming.commits import stream_load_rate, stream_load_sessions, stream_run_progress
 from crm_lake.streaming.ingest import journal_against_history, stream_ingest
@@ -78,6 +81,27 @@ def test_a_backlog_is_cut_into_micro_batches_without_changing_the_result(spark,
     assert rows(Lake(spark, lake_dir)[STAGE_TOTALS].read().agg(F.max("micro_batch"))) == [(3,)]
 
 
+def test_a_continuous_stream_takes_deliveries_until_it_is_stopped(spark, tmp_path, lake_dir):
+    data, hours = write_tables(tmp_path, page_commits=[commit(0)] * 25_000), Lake(spark, lake_dir)[LOAD_RATE]
+
+    def wait_for_pages(n_pages: int) -> None:
+        deadline = time.monotonic() + 120
+        while rows(hours.read(), "n_pages") != [(n_pages,)]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_load_rate, spark, data, lake_dir, every="1 second")
+        try:
+            wait_for_pages(1)
+            deliver(data, page_commits=[commit(0), commit(1)])
+            wait_for_pages(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows(running.result(), "n_pages") == [(2,)]
+
+
 def test_a_late_commit_merges_two_sessions(spark, tmp_path, lake_dir):
     commits = [commit(number, committed_at=at(minutes=10 * number)) for number in range(3)]
     data = write_tables(tmp_path, page_commits=[commits[0], commits[2]])
