@@ -22,6 +22,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load runs more stages than the default cache holds, so each micro-batch would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Isolation gives every stream a class loader of its own, which compiles all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # JSON compresses so well that Spark's least size for a task, 1 MB, is seconds of parsing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
