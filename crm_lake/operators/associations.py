@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from crm_lake.functions.json_values import entry_ids_at, or_no_entries, text_at, without_nulls
 from crm_lake.functions.numbers import or_zero
 from crm_lake.operators.columns import named
-from crm_lake.operators.pages import distinct_pages, page_records, read_id_pages, read_pages
-from crm_lake.schemas import LISTED_DEAL_KEY, PAGE_KEY
+from crm_lake.operators.pages import distinct_pages, page_elements, page_records, read_id_pages, read_pages, record_id
+from crm_lake.operators.records import of_resource
+from crm_lake.operators.skew import find_heavy_groups
+from crm_lake.schemas import DEAL_PAGE_KEY, LISTED_DEAL_KEY, PAGE_KEY
 
 
-def embedded_entries() -> Column:
+def embedded_entries(record: Column | str) -> Column:
     """The id of each entry in a record's own company list, null where it has none."""
-    return entry_ids_at("record", "$.associations.companies.results")
+    return entry_ids_at(record, "$.associations.companies.results")
 
 
 def _cursor_uses(pages: Column) -> Column:
@@ -55,6 +57,21 @@ def continued_lists(continuations: DataFrame) -> DataFrame:
     return deals.withColumn("uses", _cursor_uses(pages)).select(*LISTED_DEAL_KEY, *summary)
 
 
+def without_stray_floods(continuations: DataFrame, pages: DataFrame) -> DataFrame:
+    """Where a page has too many continuations for one task, keep only those of deals that it lists.
+
+    The others belong to no record, so no result changes. What is gathered for a page is then
+    either of a checked size or the company lists of its own deals.
+    """
+    is_heavy = find_heavy_groups(continuations, DEAL_PAGE_KEY)
+    if is_heavy is None:
+        return continuations
+    flooded = read_pages(distinct_pages(of_resource(pages, "deals").where(is_heavy)))
+    listed = page_elements(flooded).select(*DEAL_PAGE_KEY, record_id("record").alias("deal_id"))
+    wanted = continuations.where(is_heavy).join(listed, LISTED_DEAL_KEY, "left_semi")
+    return continuations.where(~is_heavy).unionByName(wanted)
+
+
 def records_with_companies(pages: DataFrame, continuations: DataFrame) -> DataFrame:
     """`page_records` of each distinct page, with every record's whole list of companies.
 
@@ -65,7 +82,7 @@ def records_with_companies(pages: DataFrame, continuations: DataFrame) -> DataFr
     """
     entry = F.struct("deal_id", F.struct("ids", "n_pages", "outcome"))
     by_page = (
-        continued_lists(continuations)
+        continued_lists(without_stray_floods(continuations, pages))
         .withColumn("resource", F.lit("deals"))
         .groupBy(*PAGE_KEY)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("_continued"))
@@ -74,7 +91,7 @@ def records_with_companies(pages: DataFrame, continuations: DataFrame) -> DataFr
     records = records.withColumns(
         {
             "_continued": F.try_element_at("_continued", "id"),
-            "_embedded": without_nulls(embedded_entries()),
+            "_embedded": without_nulls(embedded_entries("record")),
         }
     )
     promises_more = (F.col("resource") == "deals") & continuation_cursor().isNotNull()

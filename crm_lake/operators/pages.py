@@ -65,18 +65,16 @@ def read_id_pages(pages: DataFrame) -> DataFrame:
     return _read_bodies(pages, F.lit(False), "ids", entry_ids_at("_page", _RESULTS))
 
 
-def _states_time(path: str, blank_counts: bool) -> Column:
+def _states_time(record: Column, path: str, blank_counts: bool) -> Column:
     """Whether the record has a value at `path`: any, or any but empty text and the number 0."""
-    text = text_at("record", path)
+    text = text_at(record, path)
     if blank_counts:
         return text.isNotNull()
-    is_quoted_zero = (text != "") & is_string(value_at("record", path))
+    is_quoted_zero = (text != "") & is_string(value_at(record, path))
     return ~text.isin("", "0", "0.0", "-0.0") | is_quoted_zero
 
 
-# The two time expressions are large and never vary, so they are built once and not for every micro-batch.
-@cache
-def stated_time() -> Column:
+def _stated_time(record: Column) -> Column:
     """The `field` that holds a record's source time, with its `path` and `text`; null if undated.
 
     Empty text and the number 0 pass on to the next field. In the last field they count.
@@ -84,17 +82,23 @@ def stated_time() -> Column:
     last = list(TIME_FIELDS)[-1]
     candidates = (
         F.when(
-            _states_time(path, blank_counts=field == last),
-            F.struct(*named(field=F.lit(field), path=F.lit(path), text=text_at("record", path))),
+            _states_time(record, path, blank_counts=field == last),
+            F.struct(*named(field=F.lit(field), path=F.lit(path), text=text_at(record, path))),
         )
         for field, path in TIME_FIELDS.items()
     )
     return F.coalesce(*candidates)
 
 
+def _source_time(record: Column, stated: Column) -> Column:
+    return as_time(stated["text"], value_at(record, stated["path"]))
+
+
+# The two time expressions are large and never vary, so they are built once and not for every micro-batch.
 @cache
-def _source_time() -> Column:
-    return as_time(F.col("stated_time.text"), value_at("record", F.col("stated_time.path")))
+def _time_columns() -> tuple[Column, Column]:
+    record = F.col("record")
+    return _stated_time(record), _source_time(record, F.col("stated_time"))
 
 
 def record_id(record: Column | str) -> Column:
@@ -111,8 +115,9 @@ def page_elements(opened: DataFrame) -> DataFrame:
 
 def page_records(opened: DataFrame) -> DataFrame:
     """`page_elements` with each record's `id`, `stated_time`, `source_time` and `bad_time`."""
-    elements = page_elements(opened).withColumn("stated_time", stated_time())
-    records = computed_once(elements, id=record_id("record"), source_time=_source_time())
+    stated_time, source_time = _time_columns()
+    elements = page_elements(opened).withColumn("stated_time", stated_time)
+    records = computed_once(elements, id=record_id("record"), source_time=source_time)
     bad_time = F.col("stated_time").isNotNull() & F.col("source_time").isNull()
     return records.withColumn("bad_time", bad_time)
 
@@ -132,6 +137,15 @@ def good_records(pages: DataFrame) -> DataFrame:
     return listed_records(pages).where(is_good())
 
 
+def good_ids(records: Column | str) -> Column:
+    """The id of each good record in a page's list, with null in place of any other element."""
+
+    def id_if_good(record: Column, stated: Column) -> Column:
+        return F.when(stated.isNull() | _source_time(record, stated).isNotNull(), record_id(record))
+
+    return F.zip_with(records, F.transform(records, _stated_time), id_if_good)
+
+
 def is_archived() -> Column:
     """Whether the provider lists the record as archived."""
     return flag_at("record", "$.archived")

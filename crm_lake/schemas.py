@@ -39,7 +39,8 @@ REMOVED = "removed"
 RUN_KEY = ["tenant_id", "scan_id"]
 CHAIN_KEY = [*RUN_KEY, "resource"]
 PAGE_KEY = [*CHAIN_KEY, "page_no"]
-LISTED_DEAL_KEY = [*RUN_KEY, "page_no", "deal_id"]
+DEAL_PAGE_KEY = [*RUN_KEY, "page_no"]
+LISTED_DEAL_KEY = [*DEAL_PAGE_KEY, "deal_id"]
 CONTINUATION_KEY = [*LISTED_DEAL_KEY, "assoc_page_no"]
 FEED_KEY = ["tenant_id", "resource"]
 RECORD_KEY = [*FEED_KEY, "id"]

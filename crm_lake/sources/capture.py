@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crm_lake.operators.records import of_resource
 from crm_lake.operators.runs import matching
-from crm_lake.schemas import CHAIN_KEY, PAGE_KEY, RESOURCES
+from crm_lake.schemas import CHAIN_KEY, DEAL_PAGE_KEY, PAGE_KEY, RESOURCES
 from crm_lake.sources.catalog import API_PAGES, ASSOCIATION_PAGES
 from crm_lake.sources.lake import read_tables
 
@@ -54,6 +54,8 @@ class Capture:
         """The pages with these keys, each with the other columns of its row in `keys`.
 
         Joining by page rather than by chain or tenant keeps the bodies evenly spread, and lets
-        every later step reuse their one shuffle.
+        every later step reuse their one shuffle. Only these pages' continuations are kept, so that
+        a small load does not parse those of the whole capture.
         """
-        return Capture(self.pages.join(keys, PAGE_KEY), self.continuations)
+        continuations = self.continuations.join(of_resource(keys, "deals"), DEAL_PAGE_KEY, "left_semi")
+        return Capture(self.pages.join(keys, PAGE_KEY), continuations)

@@ -91,7 +91,10 @@ class Table:
         return self._publish(self._write(rows), _APPEND)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Put rows in place of stored ones with their keys, without reading the table."""
+        """Put rows in place of stored ones with their keys, without reading the table.
+
+        Readers compare a row with every upserted row of its key, so use `replace` for keys with many.
+        """
         return self._publish(self._write(rows), _UPSERT)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:

@@ -85,7 +85,7 @@ def stream_load_sessions(
     lake = Lake(spark, lake_dir)
 
     def publish(revised_slots: DataFrame, _: int) -> None:
-        lake[LOAD_SESSIONS].upsert(join_slots(_touched_groups(lake[LOAD_SLOTS], revised_slots, RUN_KEY)))
+        lake[LOAD_SESSIONS].replace(join_slots(_touched_groups(lake[LOAD_SLOTS], revised_slots, RUN_KEY)))
 
     run_stream(lake, "load_sessions", on_update(time_slots(_distinct_commits(spark, data_dir)), publish), every)
     return lake[LOAD_SESSIONS].read()

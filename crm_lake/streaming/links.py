@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from crm_lake.operators.associations import embedded_entries
 from crm_lake.operators.columns import named
-from crm_lake.operators.pages import is_good, page_records, read_id_pages, read_pages
+from crm_lake.operators.pages import good_ids, read_id_pages, read_pages
 from crm_lake.operators.records import of_resource
-from crm_lake.schemas import CONTINUATION_KEY, LISTED_DEAL_KEY, LONG, RUN, RUN_KEY, TEXT, columns
+from crm_lake.schemas import CONTINUATION_KEY, DEAL_PAGE_KEY, LONG, RUN, TEXT, columns
 from crm_lake.sources.catalog import API_PAGES, ASSOCIATION_PAGES
 from crm_lake.sources.lake import Lake
 from crm_lake.streaming.runner import read_stream, run_stream, without_copies
@@ -15,21 +15,36 @@ from crm_lake.streaming.runner import read_stream, run_stream, without_copies
 LINKS = columns(*RUN, page_no=LONG, pos=LONG, assoc_page_no=LONG, entry_no=LONG, deal_id=TEXT, company_id=TEXT)
 # The `assoc_page_no` of the entries that a deal lists itself.
 EMBEDDED = -1
+# A join of streams is not split at run time, so a page's continuations are dealt to this many keys.
+# The state depends on the number: a stream has to be started afresh if it changes.
+SALTS = 16
+
+
+def _embedded_lists(pages: DataFrame) -> DataFrame:
+    deals = pages.select(*DEAL_PAGE_KEY, F.posexplode(F.arrays_zip("deal_ids", "lists")).alias("pos", "deal"))
+    own = named(deal_id=F.col("deal.deal_ids"), assoc_page_no=F.lit(EMBEDDED).cast(LONG), ids=F.col("deal.lists"))
+    return deals.select(*DEAL_PAGE_KEY, "pos", *own).where(F.col("deal_id").isNotNull())
+
+
+def _continued_lists(pages: DataFrame, continuations: DataFrame) -> DataFrame:
+    """Give each continuation every `pos` at which its page lists its deal."""
+    listings = pages.select(*DEAL_PAGE_KEY, "deal_ids", F.explode(F.lit(list(range(SALTS)))).alias("salt"))
+    dealt = continuations.withColumn("salt", F.pmod(F.hash("deal_id", "assoc_page_no"), F.lit(SALTS)))
+    places = F.transform("deal_ids", lambda listed, pos: F.when(listed == F.col("deal_id"), pos))
+    paired = listings.join(dealt, [*DEAL_PAGE_KEY, "salt"])
+    return paired.select(*CONTINUATION_KEY, "ids", F.explode(F.array_compact(places)).alias("pos"))
 
 
 def deal_links(pages: DataFrame, continuations: DataFrame) -> DataFrame:
     """One row per company entry of each good deal, for batches or streams.
 
     Either side may be late by any time, so the join remembers both. Bodies are parsed first, and
-    only ids and places are shuffled and remembered.
+    only ids are shuffled and remembered, page by page rather than deal by deal.
     """
-    listed = page_records(read_pages(of_resource(pages, "deals"))).where(is_good())
-    place = [*RUN_KEY, "page_no", "pos"]
-    deals = without_copies(listed.select(*place, *named(deal_id=F.col("id"), ids=embedded_entries())), place)
+    ids = named(deal_ids=good_ids("records"), lists=F.transform("records", embedded_entries))
+    listed = without_copies(read_pages(of_resource(pages, "deals")).select(*DEAL_PAGE_KEY, *ids), DEAL_PAGE_KEY)
     continued = without_copies(read_id_pages(continuations).select(*CONTINUATION_KEY, "ids"), CONTINUATION_KEY)
-    lists = deals.withColumn("assoc_page_no", F.lit(EMBEDDED).cast(LONG)).unionByName(
-        deals.drop("ids").join(continued, LISTED_DEAL_KEY)
-    )
+    lists = _embedded_lists(listed).unionByName(_continued_lists(listed, continued))
     entries = lists.select("*", F.posexplode("ids").alias("entry_no", "company_id"))
     return entries.where(F.col("company_id").isNotNull()).to(LINKS)
 

@@ -4,8 +4,10 @@ import json
 
 import pytest
 
+from crm_lake.operators.associations import without_stray_floods
 from crm_lake.plans.pages.records import merge_associations, normalize_records, record_source_times, rejected_records
 from crm_lake.plans.pages.scans import scan_deals_options
+from crm_lake.sources.capture import Capture
 from crm_lake.sources.catalog import QUARANTINED_PAGES, QUARANTINED_RECORDS
 from crm_lake.sources.lake import Lake, read_api_pages
 from crm_lake.sources.page_files import read_page_files, validate_page_files, write_page_files
@@ -99,6 +101,33 @@ def test_company_lists_keep_order_and_repeats(spark, tmp_path):
     ]
 
 
+def test_a_flood_of_stray_continuations_is_not_gathered_and_changes_no_list(spark, tiny_groups, tmp_path):
+    own = [continuation("1", number, [number], after=f"a{number + 1}" if number < 7 else None) for number in range(8)]
+    strays = [continuation(f"stray {number}", 0, ["x"]) for number in range(200)]
+    data = write_tables(
+        tmp_path,
+        api_pages=[page(0, [continued("1", ["first"])] * 2, more=True), page(1, [continued("2", ["first"])])],
+        association_pages=[*own, *strays, continuation("2", 0, ["last"], page_no=1)],
+    )
+    capture = Capture.read(spark, data)
+    assert rows(without_stray_floods(capture.continuations, capture.pages), "deal_id") == [("1",)] * 8 + [("2",)]
+    assert rows(merge_associations(spark, data), "deal_id", "company_ids", "outcome") == [
+        *[("1", ["first", *"01234567"], "complete")] * 2,
+        ("2", ["first", "last"], "complete"),
+    ]
+
+
+def test_chosen_pages_bring_only_their_own_continuations(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        api_pages=[page(0, [], more=True), page(1, []), page(0, [], resource="owners")],
+        association_pages=[continuation("1", 0, [], page_no=number) for number in (0, 1)],
+    )
+    capture = Capture.read(spark, data)
+    chosen = capture.chosen(capture.page_keys().where("page_no = 1 OR resource = 'owners'"))
+    assert rows(chosen.continuations, "page_no") == [(1,)]
+
+
 def test_page_files_round_trip_and_no_body_stops_their_validation(spark, tmp_path, lake_dir):
     whole = body([record("1")])
     unreadable = [None, "", "<html>\r\n ", whole[:-1], f"{whole} junk", f"[{whole}]", '{"results": {}}']

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,9 +19,11 @@ from tests.support import (
     assert_as_stated,
     at,
     commit,
+    continuation,
     crash_before_writing,
     deliver,
     page,
+    parquet_files,
     record,
     rows,
     settings,
@@ -102,6 +105,19 @@ def test_a_continuous_stream_takes_deliveries_until_it_is_stopped(spark, tmp_pat
     assert rows(running.result(), "n_pages") == [(2,)]
 
 
+def test_a_deal_with_very_many_early_continuations_is_paired_in_several_tasks(spark, tmp_path, lake_dir):
+    early = [continuation("hot", number, [number]) for number in range(400)]
+    data = write_tables(tmp_path, association_pages=[*early, *early[:9], continuation("spoiled", 0, ["x"])])
+    assert stream_deal_links(spark, data, lake_dir).isEmpty()
+
+    # The bad time is made up for the test.
+    spoiled = record("spoiled", companies=["y"]) | {"updatedAt": "junk"}
+    deliver(data, api_pages=[page(0, [record("hot"), spoiled, None, record("hot")])] * 2)
+    links = rows(stream_deal_links(spark, data, lake_dir), "pos", "assoc_page_no", "company_id")
+    assert links == [(pos, number, str(number)) for pos in (0, 3) for number in range(400)]
+    assert max(pq.read_metadata(file).num_rows for file in parquet_files(f"{lake_dir}/deal_links")) < len(links) / 2
+
+
 def test_a_late_commit_merges_two_sessions(spark, tmp_path, lake_dir):
     commits = [commit(number, committed_at=at(minutes=10 * number)) for number in range(3)]
     data = write_tables(tmp_path, page_commits=[commits[0], commits[2]])
