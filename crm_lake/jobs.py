@@ -11,7 +11,7 @@ from crm_lake.plans.activity import engagements, products, tickets
 from crm_lake.plans.deals import quantiles, report, sales, timeline
 from crm_lake.plans.extract import cursors, definitions, live
 from crm_lake.plans.history import changes, counts, maintenance
-from crm_lake.plans.ingest import backfill, loads, recovery, sync
+from crm_lake.plans.ingest import backfill, loads, recovery, rewind, sync
 from crm_lake.plans.matching import companies, contacts
 from crm_lake.plans.pages import audits as page_audits
 from crm_lake.plans.pages import records, scans
@@ -65,6 +65,7 @@ JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
         backfill.ingest_runs_in_order,
         recovery.recover_interrupted_runs,
         recovery.resume_stopped_runs,
+        rewind.rewind_watermarks,
         landing.land_batches,
         landing.load_landed_files,
     ],

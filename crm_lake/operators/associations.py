@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crm_lake.functions.json_values import entry_ids_at, or_no_entries, text_at, without_nulls
 from crm_lake.functions.numbers import or_zero
-from crm_lake.operators.columns import named
+from crm_lake.operators.columns import computed_once, named
 from crm_lake.operators.pages import distinct_pages, page_elements, page_records, read_id_pages, read_pages, record_id
 from crm_lake.operators.records import of_resource
 from crm_lake.operators.skew import find_heavy_groups
@@ -81,12 +81,10 @@ def records_with_companies(pages: DataFrame, continuations: DataFrame) -> DataFr
     the network once.
     """
     entry = F.struct("deal_id", F.struct("ids", "n_pages", "outcome"))
-    by_page = (
-        continued_lists(without_stray_floods(continuations, pages))
-        .withColumn("resource", F.lit("deals"))
-        .groupBy(*PAGE_KEY)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("_continued"))
-    )
+    lists = continued_lists(without_stray_floods(continuations, pages))
+    # Spark would fold a plain constant out of the join's key, and shuffle the bodies again by the rest.
+    lists = computed_once(lists, resource=F.lit("deals"))
+    by_page = lists.groupBy(*PAGE_KEY).agg(F.map_from_entries(F.collect_list(entry)).alias("_continued"))
     records = page_records(read_pages(distinct_pages(pages).join(by_page, PAGE_KEY, "left")))
     records = records.withColumns(
         {

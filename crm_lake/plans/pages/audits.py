@@ -54,8 +54,12 @@ def cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_load(pages: DataFrame, watermarks: DataFrame) -> DataFrame:
-    """Per chain, how the listed records fall around the stored watermark."""
-    records = page_records(read_pages(distinct_pages(pages))).join(watermarks, FEED_KEY, "left")
+    """Per chain, how the listed records fall around the stored watermark.
+
+    Watermarks are joined to the keys of pages, so neither bodies nor records are shuffled by feed.
+    """
+    bounds = pages.select(*PAGE_KEY).distinct().join(watermarks, FEED_KEY, "left")
+    records = page_records(read_pages(distinct_pages(pages).join(bounds, PAGE_KEY, "left")))
     time, watermark = F.when(is_good(), F.col("source_time")), F.col("watermark_at")
     return records.groupBy(*CHAIN_KEY, watermark).agg(
         *named(
@@ -98,8 +102,8 @@ def changes_behind_watermarks(pages: DataFrame, watermarks: DataFrame, history:
 def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find source changes that a watermark would drop although they were never stored.
 
-    No incremental load will ever pick these up, so the watermark has to be lowered or the pages
-    reloaded with `replace_batches`.
+    No incremental load will ever pick these up, so lower the watermark with `rewind_watermarks`
+    or reload the pages with `replace_batches`.
     """
     return changes_behind_watermarks(*read_tables(spark, data_dir, API_PAGES, SYNC_WATERMARKS, RECORD_HISTORY))
 

@@ -1,10 +1 @@
-WITH listed AS (
-    SELECT tenant_id, resource, id, max(source_time) AS source_time
-    FROM good_records r
-    GROUP BY ALL
-    HAVING count(r.source_time) = count(*)
-), held AS (
-    SELECT tenant_id, resource, id, max(updated_at) AS stored_at FROM record_history GROUP BY ALL
-)
-SELECT * FROM listed LEFT JOIN held USING (tenant_id, resource, id) JOIN sync_watermarks USING (tenant_id, resource)
-WHERE source_time < watermark_at AND (stored_at IS NULL OR stored_at < source_time)
+SELECT * FROM missed_changes

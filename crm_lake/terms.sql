@@ -240,3 +240,16 @@ LEFT JOIN live c ON c.resource = 'companies' AND c.tenant_id = d.tenant_id AND c
 
 CREATE VIEW history_at_snapshot AS
 SELECT * FROM record_history WHERE extracted_at < TIMESTAMPTZ '2025-11-01 00:00:00+00';
+
+-- Listed changes that were never stored and that lie behind their feed's watermark.
+CREATE VIEW missed_changes AS
+WITH listed AS (
+    SELECT tenant_id, resource, id, max(source_time) AS source_time
+    FROM good_records r
+    GROUP BY ALL
+    HAVING count(r.source_time) = count(*)
+), held AS (
+    SELECT tenant_id, resource, id, max(updated_at) AS stored_at FROM record_history GROUP BY ALL
+)
+SELECT * FROM listed LEFT JOIN held USING (tenant_id, resource, id) JOIN sync_watermarks USING (tenant_id, resource)
+WHERE source_time < watermark_at AND (stored_at IS NULL OR stored_at < source_time);

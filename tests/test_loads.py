@@ -15,6 +15,7 @@ from crm_lake.plans.ingest.loads import (
     sync_to_deal_report,
 )
 from crm_lake.plans.ingest.recovery import recover_interrupted_runs, resume_stopped_runs
+from crm_lake.plans.ingest.rewind import rewind_watermarks
 from crm_lake.schemas import RESOURCES
 from crm_lake.sources.catalog import CHECKPOINTS, REFUSED_RUNS
 from crm_lake.sources.lake import Lake
@@ -171,3 +172,17 @@ def test_a_run_resumes_after_its_last_commit_unless_its_resource_is_owned(spark,
     refused = Lake(spark, lake_dir)[REFUSED_RUNS].read()
     assert rows(refused, "scan_id", "owned_resources") == [("blocked", ["tickets"])]
     assert rows(resume_stopped_runs(spark, data, lake_dir), "page_no", "id") == [(1, "2")]
+
+
+def test_a_rewound_watermark_lets_the_next_load_store_what_it_hid(spark, tmp_path, lake_dir):
+    listed = [record("known", at(days=-9)), record("changed", at(days=-3)), record("new", at(days=-2))]
+    data = write_tables(
+        tmp_path,
+        api_pages=[page(0, listed), page(0, [record("recent")], resource="tickets")],
+        record_history=[stored("deals", id, day=-9) for id in ("known", "changed")],
+        sync_watermarks=[watermark(NEW_YEAR), watermark(NEW_YEAR, "tickets")],
+    )
+    assert rows(rewind_watermarks(spark, data, lake_dir)) == [(TENANT, "deals", NEW_YEAR, at(days=-3), 2)]
+    assert rewind_watermarks(spark, data, lake_dir).isEmpty()
+    loaded = ingest_incremental(spark, data, lake_dir).where(f"batch_id = '{batch_of(0)}'")
+    assert rows(loaded, "id") == [("changed",), ("new",)]

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from crm_lake.jobs import JOBS
+from crm_lake.operators.loading import parse_for_load, without_watermark
 from crm_lake.plans.ingest.loads import ingest_full_load
+from crm_lake.sources.capture import Capture
 from tests.support import settings
 
 LAZY_JOBS = [
@@ -14,6 +16,7 @@ LAZY_JOBS = [
     *("deal_report", "deal_report_changes", "weighted_forecast", "owner_activity", "broken_references"),
     *("schema_drift", "run_status", "list_runs", "commit_reconciliation", "sync_freshness"),
 ]
+BY_PAGE = "tenant_id, scan_id, resource, page_no"
 
 
 @pytest.fixture(autouse=True)
@@ -30,6 +33,13 @@ def scans_in(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line]
 
 
+def shuffles_of_pages(plan: str) -> list[str]:
+    """The keys of each shuffle between the scan of page bodies, which a plan prints first, and the result."""
+    assert "api_pages" in scans_in(plan)[0] and "body#" in scans_in(plan)[0]
+    above_scan = re.sub(r"#\d+L?", "", plan.partition("FileScan")[0])
+    return re.findall(r"Exchange \w+\((.*), \d+\)", above_scan)[::-1]
+
+
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_no_python_no_forced_broadcast_no_cross_join_no_single_task(spark, sample_dir, name):
     assert not re.search("Python|Broadcast|Cartesian|SinglePartition", plan_of(JOBS[name](spark, sample_dir)))
@@ -59,6 +69,23 @@ def test_bodies_are_shuffled_once_by_page_and_parsed_once(spark, sample_dir):
     assert plan.count("parseJson") == len(scans_in(plan)) == 2
 
 
+@pytest.mark.parametrize("name", ["normalize_records", "scan_deals", "merge_associations"])
+def test_company_lists_join_pages_without_a_second_shuffle(spark, sample_dir, name):
+    assert shuffles_of_pages(plan_of(JOBS[name](spark, sample_dir))) == [BY_PAGE]
+
+
+def test_a_load_chooses_and_parses_pages_without_a_second_shuffle(spark, sample_dir):
+    capture = Capture.read(spark, sample_dir)
+    chosen = capture.chosen(without_watermark(capture.page_keys()))
+    assert shuffles_of_pages(plan_of(parse_for_load(chosen.pages, chosen.continuations))) == [BY_PAGE]
+
+
+def test_a_dry_run_counts_records_without_a_second_shuffle_of_them(spark, sample_dir):
+    plan = plan_of(JOBS["incremental_dry_run"](spark, sample_dir))
+    assert shuffles_of_pages(plan) == [BY_PAGE, "tenant_id, scan_id, resource, watermark_at"]
+    assert re.search(r"Exchange.*watermark_at.*\n.*partial_count", plan)
+
+
 def test_counting_stored_rows_reads_no_json(spark, sample_dir):
     scans = scans_in(plan_of(JOBS["commit_reconciliation"](spark, sample_dir)))
     assert not any("payload" in scan or "properties" in scan for scan in scans)
