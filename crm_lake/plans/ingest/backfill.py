@@ -80,7 +80,7 @@ def replay_runs(lake: Lake, capture: Capture, runs: DataFrame) -> DataFrame:
         ordered = inherit_watermarks(_prospects(parsed, chains, stage).join(created, RUN_KEY))
         chains = lake[RUN_WATERMARKS].upsert(ordered)
         parsed = parsed.drop("watermark_at").join(chains, CHAIN_KEY)
-        checkpoints = store_chains(lake, parsed, _unstarted(chains), stage).checkpoints
+        checkpoints = store_chains(lake, parsed, _unstarted(chains), stage, is_replay=True).checkpoints
     loaded = checkpoints.join(ordered.drop("watermark_at"), CHAIN_KEY)
     lake.watermarks.upsert(raised_watermarks(loaded.where("run_completed"), lake.watermarks.read()))
     return loaded.select(*CHAIN_KEY, "watermark_at", "n_records", "run_completed")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crm_lake.functions.numbers import or_zero
+from crm_lake.functions.text import batch_id
 from crm_lake.operators.chains import chain_stops, with_reach
 from crm_lake.operators.columns import named
 from crm_lake.operators.loading import judge_pages, kept_rows, parse_for_load
@@ -67,29 +68,43 @@ def load_chains(lake: Lake, capture: Capture, chains: DataFrame, stage: Stage) -
     return store_chains(lake, parse_pages(capture, due, stage), before, stage)
 
 
-def store_chains(lake: Lake, parsed: DataFrame, before: DataFrame, stage: Stage) -> Load:
+def store_chains(lake: Lake, parsed: DataFrame, before: DataFrame, stage: Stage, is_replay: bool = False) -> Load:
     """Store each chain's parsed pages up to its end or its first absent or faulty page."""
     judged = stage(judge_pages(parsed))
     stops = stage(chain_stops(judged, before.where("NOT done")))
     pages = with_reach(judged, stops)
     records = store_records(lake, parsed, refused=stage(pages.where("NOT is_reached").select(*PAGE_KEY)))
-    commits = commit_pages(lake, pages.where("is_reached"))
+    commits = commit_pages(lake, pages.where("is_reached"), is_replay)
     checkpoints = lake[CHECKPOINTS].upsert(_advance(before, commits, stops))
     if n_stopped := stopped_chains(checkpoints).count():
         log.warning("A faulty page stopped %d chains; see %s", n_stopped, lake[CHECKPOINTS].path)
     return Load(records, commits, checkpoints)
 
 
-def store_records(lake: Lake, parsed: DataFrame, refused: DataFrame) -> DataFrame:
-    """Put the kept records of all but the `refused` pages in place of whatever their batches held."""
+def uncommitted_batches(lake: Lake) -> DataFrame:
+    """The `batch_id` of every batch that has stored rows but no commit."""
+    committed = lake.commits.read().select(batch_id().alias("batch_id"))
+    return lake.history.read().select("batch_id").distinct().join(committed.distinct(), "batch_id", "left_anti")
+
+
+def store_records(lake: Lake, parsed: DataFrame, refused: DataFrame, leftovers: DataFrame | None = None) -> DataFrame:
+    """Put the kept records of all but the `refused` pages in place of whatever their batches held.
+
+    A caller that knows the only batches that may hold something, its `leftovers`, saves a scan of the history.
+    """
     records = kept_rows(parsed, refused)
-    lake.history.replace(records)
+    held = None if leftovers is None else records.select("batch_id").join(leftovers, "batch_id", "left_semi")
+    lake.history.replace(records, keys=held)
     return records
 
 
-def commit_pages(lake: Lake, accepted: DataFrame) -> DataFrame:
-    """Write a journal entry for each stored page, also for those that kept no record."""
-    return lake.commits.upsert(accepted.withColumn("committed_at", F.current_timestamp()))
+def commit_pages(lake: Lake, accepted: DataFrame, is_replay: bool = False) -> DataFrame:
+    """Write a journal entry for each stored page, also for those that kept no record.
+
+    Only a replay can meet earlier entries. Other loads append, which keeps reading the journal a plain scan.
+    """
+    entries = accepted.withColumn("committed_at", F.current_timestamp())
+    return lake.commits.upsert(entries) if is_replay else lake.commits.append(entries)
 
 
 def stopped_chains(checkpoints: DataFrame) -> DataFrame:

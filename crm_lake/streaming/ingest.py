@@ -9,7 +9,7 @@ from crm_lake.functions.numbers import or_zero
 from crm_lake.functions.text import batch_id
 from crm_lake.operators.columns import convert, named
 from crm_lake.operators.loading import judge_pages
-from crm_lake.plans.ingest.loader import commit_pages, parse_pages, store_records
+from crm_lake.plans.ingest.loader import commit_pages, parse_pages, store_records, uncommitted_batches
 from crm_lake.schemas import FEED_KEY, PAGE_KEY
 from crm_lake.sources.capture import Capture
 from crm_lake.sources.catalog import API_PAGES, ASSOCIATION_PAGES, SYNC_WATERMARKS
@@ -21,17 +21,19 @@ from crm_lake.streaming.runner import read_stream, run_stream
 Hook = Callable[[], None]
 
 
-def load_pages(lake: Lake, capture: Capture, watermarks: DataFrame, before_commit: Hook | None = None) -> None:
+def load_pages(
+    lake: Lake, capture: Capture, watermarks: DataFrame, leftovers: DataFrame, before_commit: Hook | None = None
+) -> None:
     """Store, then commit, the sound pages that the journal lacks, and quarantine faulty ones.
 
     The journal remembers every page, so a copy adds nothing however late it comes. A page that was
-    stored but not committed is stored again, in place of its first attempt.
+    stored but not committed is among the `leftovers`, and is stored again in place of its first attempt.
     """
     new = capture.page_keys().join(lake.commits.read(), PAGE_KEY, "left_anti")
     with staging(lake.spark) as stage:
         parsed = parse_pages(capture, new.join(watermarks, FEED_KEY, "left"), stage)
         judged = stage(judge_pages(parsed))
-        store_records(lake, parsed, refused=quarantine_pages(lake, capture, judged))
+        store_records(lake, parsed, quarantine_pages(lake, capture, judged), leftovers)
         if before_commit:
             before_commit()
         commit_pages(lake, judged.where(F.col("fault").isNull()))
@@ -52,12 +54,16 @@ def stream_ingest(
     """
     lake = Lake(spark, lake_dir)
     continuations, watermarks = read_tables(spark, data_dir, ASSOCIATION_PAGES, SYNC_WATERMARKS)
+    pages, leftovers = read_stream(spark, pages_dir or data_dir, API_PAGES), uncommitted_batches(lake)
+    with staging(spark) as stage:
+        # A micro-batch that fails stops the stream, so leftovers need to be looked for only at its start.
+        if lake.history.exists():
+            leftovers = stage(leftovers)
 
-    def load(pages: DataFrame, _: int) -> None:
-        load_pages(lake, Capture(pages, continuations), watermarks, before_commit)
+        def load(arrived: DataFrame, _: int) -> None:
+            load_pages(lake, Capture(arrived, continuations), watermarks, leftovers, before_commit)
 
-    pages = read_stream(spark, pages_dir or data_dir, API_PAGES)
-    run_stream(lake, "ingest", pages.writeStream.foreachBatch(load), every)
+        run_stream(lake, "ingest", pages.writeStream.foreachBatch(load), every)
     return lake.history.read()
 
 

@@ -18,6 +18,7 @@ from crm_lake.streaming.runner import BATCH_BYTES_SETTING
 from tests.support import (
     assert_as_stated,
     at,
+    batch_of,
     commit,
     continuation,
     crash_before_writing,
@@ -75,6 +76,18 @@ def test_a_page_stored_but_not_committed_is_replayed_unchanged(spark, tmp_path,
     assert rows(lake[QUARANTINED_PAGES].read(), "page_no", "verdict") == [(1, "no_id")]
 
 
+def test_a_leftover_is_replaced_in_whichever_micro_batch_its_page_arrives(spark, tmp_path, lake_dir):
+    leftovers = [stored("deals", f"leftover {number}", batch_id=batch_of(number)) for number in range(3)]
+    first, second = (page(number, [record(str(number))]) for number in range(2))
+    data = write_tables(tmp_path, record_history=leftovers, api_pages=[first])
+    deliver(data, api_pages=[second, first])
+    lake = Lake(spark, lake_dir).adopt(data, RECORD_HISTORY)
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert rows(stream_ingest(spark, data, lake_dir), "id") == [("0",), ("1",), ("leftover 2",)]
+    assert rows(journal_against_history(lake), "page_no", "n_commits", "stored_rows") == [(0, 1, 1), (1, 1, 1)]
+    assert "Join" not in lake.commits.read()._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_backlog_is_cut_into_micro_batches_without_changing_the_result(spark, tmp_path, lake_dir, awkward_tables):
     data, history = write_tables(tmp_path), awkward_tables["record_history"]
     for number in range(3):
