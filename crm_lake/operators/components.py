@@ -43,7 +43,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
         merges.append(materialize(_pick_leaders(links, seed)))
         links = materialize(_distinct_links(_rename(_rename(links, "a", merges[-1]), "b", merges[-1])))
 
-    labels = links.groupBy("tenant_id").applyInArrow(_label_nodes, "tenant_id string, node string, leader string")
+    kind = links.schema["a"].dataType.simpleString()
+    labels = links.groupBy("tenant_id").applyInArrow(_label_nodes, f"tenant_id string, node {kind}, leader {kind}")
     for merge in reversed(merges):
         labels = _rename(merge, "leader", materialize(labels))
     labels = materialize(labels)
@@ -71,15 +72,19 @@ def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _label_nodes(links: pa.Table) -> pa.Table:
-    """Give all nodes of a component one leader, by hooking trees together and flattening them."""
     ends = pa.chunked_array([*links["a"].chunks, *links["b"].chunks]).combine_chunks()
     encoded = ends.dictionary_encode()
     nodes, (a, b) = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
-    leader = np.arange(len(nodes))
+    tenant = pa.repeat(links["tenant_id"][0], len(nodes))
+    return pa.table({"tenant_id": tenant, "node": nodes, "leader": nodes.take(find_leaders(len(nodes), a, b))})
+
+
+def find_leaders(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For a graph within one task, the least node that each node reaches along the links from `a` to `b`."""
+    leader = np.arange(n_nodes)
     while (apart := leader[a] != leader[b]).any():
         a, b = leader[a[apart]], leader[b[apart]]
         np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
         while (leader[leader] != leader).any():
             leader = leader[leader]
-    tenant = pa.repeat(links["tenant_id"][0], len(nodes))
-    return pa.table({"tenant_id": tenant, "node": nodes, "leader": nodes.take(leader)})
+    return leader
