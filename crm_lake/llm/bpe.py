@@ -19,7 +19,9 @@ from crm_lake.llm.word_encoder import MAX_SHARED_WORD_BYTES, WordEncoder, cut_wo
 from crm_lake.operators.columns import named
 
 _TEXT_KEY = ["key", "text_hash"]
-_PIECES_PER_BATCH = 1 << 18
+_IDS_PER_BATCH = 1 << 18
+# Handing a row to Python costs far more than joining an id, so a row of the decoding join holds several ids.
+_IDS_PER_ROW = 8
 # The bytes that a byte-level vocabulary writes as themselves. The others are written, in order, from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -93,7 +95,7 @@ def _assemble(rows: DataFrame, frequent_ids: Broadcast) -> DataFrame:
         packer = Packer()
         for batch in batches:
             # Packed ranks grow severalfold as ids, so a batch is assembled in parts.
-            sizes = np.cumsum(pc.binary_length(batch["ranks"]).to_numpy()) // _PIECES_PER_BATCH
+            sizes = np.cumsum(pc.binary_length(batch["ranks"]).to_numpy()) // _IDS_PER_BATCH
             for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(sizes)) + 1):
                 part = batch.take(rows)
                 ranks = [packer.unpack(each) for each in part["ranks"].to_pylist()]
@@ -131,11 +133,17 @@ def decode_documents(encoded: DataFrame, encoder: WordEncoder) -> DataFrame:
     spark = prepare_tasks(encoded.sparkSession)
     others = encoded.drop("ids", "decoded")
     row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in others.columns))
-    head = F.struct(row.alias("row"), F.greatest(F.size("ids"), F.lit(0)).alias("n_ids"))
-    tokens = encoded.select(head.alias("head"), "ids").select("head", F.posexplode_outer("ids").alias("position", "id"))
-    pieces = tokens.join(F.broadcast(piece_table(spark, encoder)), "id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("head")).alias("head"), F.col("id").cast("int"), "piece"
-    )
+    n_ids, places = F.greatest(F.size("ids"), F.lit(0)), range(_IDS_PER_ROW)
+    starts = F.sequence(F.lit(0), F.greatest(n_ids - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    parts = F.transform(starts, lambda start: F.array(*(F.get("ids", start + place).cast("int") for place in places)))
+    rows = encoded.select(F.struct(*named(row=row, n_ids=n_ids)).alias("head"), "ids")
+    rows = rows.select("head", F.posexplode(parts).alias("position", "ids"))
+    table = store(piece_table(spark, encoder).coalesce(1), "pieces")
+    for place in places:
+        own = F.broadcast(table.toDF("id", f"piece_{place}"))
+        rows = rows.withColumn("id", F.get("ids", place)).join(own, "id", "left")
+    piece = F.concat(*(F.coalesce(f"piece_{place}", F.lit(b"")) for place in places))
+    pieces = rows.select(F.when(F.col("position") == 0, F.col("head")).alias("head"), "ids", piece.alias("piece"))
     schema = StructType().add("head", pieces.schema["head"].dataType).add("ids", ArrayType(IntegerType()))
     texts = pieces.mapInArrow(_gather_pieces, schema.add("text", BinaryType()))
     text = F.expr("substring(text, 2)") if encoder.decoder_type is None else F.col("text")
@@ -146,22 +154,22 @@ def _gather_pieces(batches: Batches) -> Batches:
     """Put the pieces of each document together again. Its first piece is the one that carries a `head`."""
     waiting, n_waiting = [], 0
     for batch in batches:
-        if n_waiting >= _PIECES_PER_BATCH and (start := pc.index(batch["head"].is_valid(), True).as_py()) >= 0:
+        if n_waiting >= _IDS_PER_BATCH and (start := pc.index(batch["head"].is_valid(), True).as_py()) >= 0:
             yield _whole_documents(pa.concat_batches([*waiting, batch[:start]]))
             waiting, n_waiting, batch = [], 0, batch[start:]
         waiting.append(batch)
-        n_waiting += len(batch)
+        n_waiting += len(batch) * _IDS_PER_ROW
     if waiting:
         yield _whole_documents(pa.concat_batches(waiting))
 
 
-def _whole_documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    heads = tokens["head"].drop_null()
+def _whole_documents(rows: pa.RecordBatch) -> pa.RecordBatch:
+    heads = rows["head"].drop_null()
     n_ids = heads.field("n_ids").to_numpy()
-    # A document without ids still has one row.
-    n_rows = np.maximum(n_ids, 1)
-    if not np.array_equal(offsets_of(n_rows), [*pc.indices_nonzero(tokens["head"].is_valid()).to_numpy(), len(tokens)]):
+    # A document without ids still has one row, and every last row is padded.
+    offsets = offsets_of(np.maximum(-(-n_ids // _IDS_PER_ROW), 1))
+    if not np.array_equal(offsets, [*pc.indices_nonzero(rows["head"].is_valid()).to_numpy(), len(rows)]):
         raise RuntimeError("The pieces of a document did not arrive together")
-    ids = as_lists(offsets_of(n_ids), tokens["id"].filter(np.repeat(n_ids > 0, n_rows)))
-    text = pc.binary_join(as_lists(offsets_of(n_rows), tokens["piece"].fill_null(b"")), b"")
-    return pa.record_batch({"head": heads, "ids": ids, "text": text})
+    ends = np.repeat(offsets[:-1] * _IDS_PER_ROW + n_ids, np.diff(offsets) * _IDS_PER_ROW)
+    ids = as_lists(offsets_of(n_ids), rows["ids"].flatten().filter(np.arange(len(ends)) < ends))
+    return pa.record_batch({"head": heads, "ids": ids, "text": pc.binary_join(as_lists(offsets, rows["piece"]), b"")})
