@@ -77,9 +77,8 @@ def _merge_runs(runs: DataFrame) -> DataFrame:
 
     def fold(entry: Column, place: Column) -> Column:
         is_first = ~entry["fingerprint"].eqNullSafe(F.get("run", place - 1)["fingerprint"])
-        ahead = F.slice("run", place + 1, 1 << _ROUNDS_PER_SHUFFLE)
-        equals = F.filter(ahead, lambda other: other["fingerprint"] == entry["fingerprint"])
-        n = F.aggregate(equals, F.lit(0).cast("long"), lambda total, other: total + other["n"])
+        ahead = [F.get("run", place + step) for step in range(1 << _ROUNDS_PER_SHUFFLE)]
+        n = sum(F.when(other["fingerprint"] == entry["fingerprint"], other["n"]).otherwise(0) for other in ahead)
         return F.when(is_first, entry.withField("n", n))
 
     return merged.withColumn("run", F.array_compact(F.transform("run", fold)))
