@@ -1,9 +1,11 @@
 """How likely a deal is to be won, and what it is probably worth."""
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,10 @@ from crm_lake.sources.lake import Lake, read_history
 from crm_lake.sources.scratch import materialize
 
 WIN_MODEL, AMOUNT_MODEL = "deal_wins", "deal_amounts"
-# A model has one weight for each of the commonest traits; rarer ones count as unknown.
-MAX_TRAITS = 512
+# Tenants define their own traits. All are hashed onto so many weights, so none is left out.
+TRAIT_WEIGHTS = 1 << 16
 REGULARIZATION = 0.001
-PROBABILITY_DIGITS = 4
+MAX_ITERATIONS = 30
 # The exponential of anything in this range is a positive, finite double.
 _LOG_RANGE = 700.0
 
@@ -50,23 +52,25 @@ def deal_facts(history: DataFrame) -> DataFrame:
     return described.withColumns({"log_amount": or_zero(F.log("amount")), "lacks_amount": F.col("amount").isNull()})
 
 
-def _fit(training: DataFrame, target: str, numbers: list[str], family: str, default: float) -> PipelineModel:
+def _fit(training: DataFrame, target: str, numbers: list[str], regression: type, default: float) -> PipelineModel:
     """Regress `target` on the traits and `numbers`, unless it takes fewer than two values."""
     least, greatest = training.agg(F.min(target), F.max(target)).first()
     if least == greatest:
         return constant_model(default if least is None else float(least))
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAITS),
+        HashingTF(inputCol="traits", outputCol="trait_flags", numFeatures=TRAIT_WEIGHTS),
         VectorAssembler(inputCols=["trait_flags", *numbers], outputCol="features"),
-        GeneralizedLinearRegression(labelCol=target, family=family, regParam=REGULARIZATION),
+        regression(labelCol=target, regParam=REGULARIZATION, maxIter=MAX_ITERATIONS),
     ]
     return Pipeline(stages=stages).fit(training)
 
 
 def score_wins(model: PipelineModel, facts: DataFrame) -> DataFrame:
     """Add `win_probability` to `deal_facts`."""
-    probability = F.round("prediction", PROBABILITY_DIGITS).alias("win_probability")
-    return model.transform(facts).select(*facts.columns, probability)
+    scored = model.transform(facts)
+    # A constant model has no classes, and its prediction is the probability.
+    probability = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+    return scored.select(*facts.columns, probability.alias("win_probability"))
 
 
 def _ranking_quality(tested: DataFrame) -> Quality:
@@ -85,7 +89,7 @@ def deal_win_scores(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     label = F.when(F.col("stage") == WON, 1).when(F.col("stage") == LOST, 0)
     facts = deal_facts(read_history(spark, data_dir)).withColumn("label", label)
     facts = materialize(facts.withColumn("split_name", split_name("deal_id", "label")))
-    model = _fit(in_split(facts, "train"), "label", ["log_amount", "lacks_amount"], "binomial", 0.5)
+    model = _fit(in_split(facts, "train"), "label", ["log_amount", "lacks_amount"], LogisticRegression, 0.5)
     scored = score_wins(model, facts)
     publish_model(Lake(spark, lake_dir), WIN_MODEL, model, _ranking_quality(in_split(scored, "test")))
     return scored.select(*DEAL_KEY, "split_name", "label", "win_probability")
@@ -112,7 +116,7 @@ def deal_amount_estimates(spark: SparkSession, data_dir: str, lake_dir: str | No
     """
     facts = deal_facts(read_history(spark, data_dir))
     facts = materialize(facts.withColumn("split_name", split_name("deal_id", "amount")))
-    model = _fit(in_split(facts, "train"), "log_amount", [], "gaussian", 0.0)
+    model = _fit(in_split(facts, "train"), "log_amount", [], LinearRegression, 0.0)
     estimated = estimate_amounts(model, facts)
     publish_model(Lake(spark, lake_dir), AMOUNT_MODEL, model, _estimate_quality(estimated))
     return estimated.select(*DEAL_KEY, "split_name", "amount", "estimate")

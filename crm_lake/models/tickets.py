@@ -15,19 +15,20 @@ from crm_lake.sources.scratch import materialize
 PRIORITY_MODEL = "ticket_priorities"
 PRIORITIES = ("LOW", "MEDIUM", "HIGH")
 DEFAULT_PRIORITY = "MEDIUM"
-# The model keeps the words that say most about priority: those whose chi-squared statistic would
-# arise by chance once in a thousand times, and no more of them than this.
+# The model uses every word whose chi-squared statistic would arise by chance once in a thousand times.
 MIN_CHI_SQUARED = 13.8
-MAX_WORDS = 20_000
+# Words are hashed into so many classes, which bounds the model without leaving any word out.
+WORD_CLASSES = 1 << 20
 
 
 def ticket_words(history: DataFrame) -> DataFrame:
-    """Per live ticket: its priority `label`, if valid, and the distinct `words` of its whole text."""
+    """Per live ticket: its priority `label`, if valid, and the classes of the `words` of its whole text."""
     tickets = live_records(
         history, "tickets", "ticket_id", subject="subject", content="content", priority="hs_ticket_priority"
     )
     text = F.upper(F.lower(F.concat_ws(" ", "subject", "content")))
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
+    spelled = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = F.array_distinct(F.transform(spelled, lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(WORD_CLASSES)))))
     label = F.when(F.upper("priority").isin(*PRIORITIES), F.upper("priority"))
     return tickets.select("tenant_id", "ticket_id", *named(label=label, words=words))
 
@@ -42,7 +43,7 @@ def _telling_words(training: DataFrame, sizes: dict[str, int]) -> list[str]:
         chi_squared += (F.count_if(F.col("label") == label) - expected) ** 2 / expected
     words = uses.groupBy("word").agg(chi_squared.alias("chi_squared"))
     telling = words.where(F.col("chi_squared") >= MIN_CHI_SQUARED)
-    return [row.word for row in telling.orderBy(F.desc("chi_squared"), "word").take(MAX_WORDS)]
+    return sorted(telling.select("word").toArrow()["word"].to_pylist())
 
 
 def fit_priorities(training: DataFrame) -> PipelineModel:

@@ -96,3 +96,21 @@ def test_unusual_volumes_are_flagged_but_a_longer_interval_is_allowed_for(spark,
     judged = run_volume_anomalies(spark, write_tables(tmp_path, scan_runs=runs, page_commits=commits * 2))
     expected = [*(verdict for *_, verdict in loads), "first_load", "too_few_runs"]
     assert [verdict for _, verdict in rows(judged, "scan_id", "verdict")] == expected
+
+
+def test_rare_traits_and_words_count_however_many_commoner_ones_there_are(spark, tmp_path):
+    def deal(number: int, kind: str, is_won: bool) -> dict:
+        return stored("deals", f"{number}5", {"dealtype": kind, "dealstage": "closed_won" if is_won else "closed_lost"})
+
+    def tickets(name: str, count: int, content: str, priority: str | None) -> list[dict]:
+        return [stored("tickets", f"{name}{n}5", {"content": content, "hs_ticket_priority": priority}) for n in range(count)]
+
+    history = [deal(n, f"common {n // 4}", n % 2 == 0) for n in range(2400)]
+    history += [deal(-1, "rare winner", True), deal(-2, "rare loser", False)]
+    history += tickets("wordy", 30, " ".join(f"w{n}" for n in range(21_000)), "MEDIUM")
+    history += tickets("plain", 40, "hello", "LOW") + tickets("rare", 10, "hello fire", "HIGH")
+    data = write_tables(tmp_path, record_history=history + tickets("mixed", 4, "hello fire", "LOW"))
+    chances = dict(rows(deal_win_scores(spark, data), "deal_id", "win_probability"))
+    assert chances["-25"] < chances["05"] < chances["-15"]
+    predicted = dict(rows(ticket_priority_predictions(spark, data), "ticket_id", "predicted"))
+    assert (predicted["plain05"], predicted["rare05"]) == ("LOW", "HIGH")
