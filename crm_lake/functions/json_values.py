@@ -1,24 +1,57 @@
-"""Lenient access to parsed JSON (variant columns): a wrong shape gives null, never an error."""
+"""Lenient access to parsed JSON (variant columns): a wrong shape gives null, never an error.
+
+Spark's JSON readers pass fractions, exponents and very long integers through a double, which changes
+them. `shield_numbers` turns just those numbers into marked strings before parsing, and the readers here
+take the marks off again, so a number keeps every digit of its source.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crm_lake.schemas import TEXTS
 
+# Two code points that Unicode sets aside for a program's internal use.
+_OPEN, _CLOSE = "\ufdd0", "\ufdd1"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_FRAGILE_NUMBER = rf"(?=-?(?:\d++[.eE]|\d{{39}})){_NUMBER}(?=\s*+[,}}\]])"
+# Ids, cursors and times, which are read by their JSON type and so stay numbers.
+_TYPED_KEYS = "id|after|offset|updatedAt|hs_lastmodifieddate|lastmodifieddate|lastUpdated|timestamp"
+_HARMLESS = rf'"(?:{_TYPED_KEYS})"\s*+:\s*+{_NUMBER}|"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d{{1,38}}+(?![\d.eE])'
+
+# Patterns with their replacements. Each match starts where the last one ended, so none starts inside a string.
+SHIELD = rf"\G((?:{_HARMLESS})*+)({_FRAGILE_NUMBER})", f'$1"{_OPEN}$2{_CLOSE}"'
+UNSHIELD = rf'"?{_OPEN}([-+.\deE]++){_CLOSE}"?', "$1"
+
+
+def shield_numbers(json_text: Column) -> Column:
+    """The JSON with its fragile numbers as marked strings. A quick search spares text that has none."""
+    may_have_one = json_text.rlike(rf"[:,\[]\s*+{_FRAGILE_NUMBER}")
+    return F.when(may_have_one, F.regexp_replace(json_text, *SHIELD)).otherwise(json_text)
+
+
+def unshielded(text: Column) -> Column:
+    """Text or JSON from a shielded value, with its numbers as the source wrote them."""
+    return F.when(text.contains(_OPEN), F.regexp_replace(text, *UNSHIELD)).otherwise(text)
+
 
 def value_at(value: Column | str, path: Column | str) -> Column:
     """The JSON value at `path`. It is SQL null only if absent; JSON null is a value."""
     return F.try_variant_get(value, path, "variant")
 
 
+def typed_text_at(value: Column | str, path: str) -> Column:
+    """`text_at` for ids, cursors, times and flags, which are never shielded."""
+    return F.try_variant_get(value, path, "string")
+
+
 def text_at(value: Column | str, path: str) -> Column:
     """A string's content or another value's JSON text; null if absent or JSON null."""
-    return F.try_variant_get(value, path, "string")
+    return F.regexp_replace(typed_text_at(value, path), *UNSHIELD)
 
 
 def flag_at(value: Column | str, path: str) -> Column:
     """Whether the value at `path` is true."""
-    return text_at(value, path).eqNullSafe("true")
+    return typed_text_at(value, path).eqNullSafe("true")
 
 
 def list_at(value: Column | str, path: str) -> Column:
@@ -28,7 +61,7 @@ def list_at(value: Column | str, path: str) -> Column:
 
 def texts_at(value: Column | str, path: str) -> Column:
     """The non-null elements of the array at `path` as text; empty if there is no array."""
-    return without_nulls(F.try_variant_get(value, path, "array<string>"))
+    return F.transform(without_nulls(F.try_variant_get(value, path, "array<string>")), unshielded)
 
 
 def entry_ids_at(value: Column | str, path: str) -> Column:
@@ -72,6 +105,7 @@ def json_type(value: Column | str) -> Column:
     return by_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def members(json_text: Column | str) -> Column:
-    """The top-level members of a JSON object, each as text; null if it is no object."""
-    return F.from_json(json_text, "map<string,string>")
+def members(json_text: str) -> Column:
+    """The top-level members of the JSON object in a column, each as text; null if it is no object."""
+    parsed = F.from_json(shield_numbers(F.col(json_text)), "map<string,string>")
+    return F.transform_values(parsed, lambda _, text: unshielded(text))

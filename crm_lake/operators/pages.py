@@ -9,10 +9,20 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crm_lake.functions.json_values import entry_ids_at, flag_at, is_object, is_string, list_at, text_at, value_at
+from crm_lake.functions.json_values import (
+    entry_ids_at,
+    flag_at,
+    is_object,
+    is_string,
+    list_at,
+    shield_numbers,
+    typed_text_at,
+    unshielded,
+    value_at,
+)
 from crm_lake.functions.text import batch_id
 from crm_lake.functions.times import as_time
-from crm_lake.operators.columns import computed_once, named
+from crm_lake.operators.columns import computed_once, convert, named
 from crm_lake.schemas import PAGE_KEY
 
 # Where a record may state its modification time, in order of preference.
@@ -37,9 +47,9 @@ def _read_bodies(pages: DataFrame, by_offset: Column, name: str, entries: Column
     # as the first element of an array, and is whole only if the end mark is the second.
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]')))
     parsed = pages.withColumn("_page", wrapped).drop("body")
-    parsed = parsed.withColumn(name, F.when(text_at("_page", "$[1]") == "end", entries))
-    offset = F.when(flag_at("_page", "$[0].hasMore"), text_at("_page", "$[0].offset"))
-    cursor = F.when(by_offset, offset).otherwise(text_at("_page", "$[0].paging.next.after"))
+    parsed = parsed.withColumn(name, F.when(typed_text_at("_page", "$[1]") == "end", entries))
+    offset = F.when(flag_at("_page", "$[0].hasMore"), typed_text_at("_page", "$[0].offset"))
+    cursor = F.when(by_offset, offset).otherwise(typed_text_at("_page", "$[0].paging.next.after"))
     found = {name: F.col(name), "next_cursor": F.when(F.col(name).isNotNull(), cursor)}
     return computed_once(parsed, **found).drop("_page")
 
@@ -50,7 +60,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
     All three are null if the body is unreadable: anything but an object with a `results` array.
     """
     by_offset = F.col("resource") == "engagements"
-    opened = _read_bodies(pages, by_offset, "records", list_at("_page", _RESULTS))
+    opened = _read_bodies(convert(pages, shield_numbers, "body"), by_offset, "records", list_at("_page", _RESULTS))
     return opened.withColumn("n_listed", F.array_size("records").cast("long"))
 
 
@@ -67,7 +77,7 @@ def read_id_pages(pages: DataFrame) -> DataFrame:
 
 def _states_time(record: Column, path: str, blank_counts: bool) -> Column:
     """Whether the record has a value at `path`: any, or any but empty text and the number 0."""
-    text = text_at(record, path)
+    text = typed_text_at(record, path)
     if blank_counts:
         return text.isNotNull()
     is_quoted_zero = (text != "") & is_string(value_at(record, path))
@@ -83,7 +93,7 @@ def _stated_time(record: Column) -> Column:
     candidates = (
         F.when(
             _states_time(record, path, blank_counts=field == last),
-            F.struct(*named(field=F.lit(field), path=F.lit(path), text=text_at(record, path))),
+            F.struct(*named(field=F.lit(field), path=F.lit(path), text=typed_text_at(record, path))),
         )
         for field, path in TIME_FIELDS.items()
     )
@@ -103,8 +113,8 @@ def _time_columns() -> tuple[Column, Column]:
 
 def record_id(record: Column | str) -> Column:
     """The record's `id`, or `engagement.id` only if that key is absent."""
-    nested = F.when(value_at(record, "$.id").isNull(), text_at(record, "$.engagement.id"))
-    return F.coalesce(text_at(record, "$.id"), nested)
+    nested = F.when(value_at(record, "$.id").isNull(), typed_text_at(record, "$.engagement.id"))
+    return F.coalesce(typed_text_at(record, "$.id"), nested)
 
 
 def page_elements(opened: DataFrame) -> DataFrame:
@@ -152,7 +162,10 @@ def is_archived() -> Column:
 
 
 def record_properties(kind: str) -> Column:
-    """The record's `properties`, or the whole record if that key is absent, as a struct or map type."""
+    """The record's `properties`, or the whole record if that key is absent, as a struct or map type.
+
+    Its texts are still shielded.
+    """
     whole = F.when(value_at("record", "$.properties").isNull(), F.try_variant_get("record", "$", kind))
     return F.coalesce(F.try_variant_get("record", "$.properties", kind), whole)
 
@@ -167,7 +180,8 @@ def with_stored_json(records: DataFrame, only: Column | None = None) -> DataFram
     properties = F.when(is_object("record", "$.properties"), cut_out).otherwise(
         F.coalesce(F.to_json(value_at("record", "$.properties")), "payload")
     )
-    return records.withColumns({"properties": properties, "archived": is_archived()})
+    records = records.withColumns({"properties": properties, "archived": is_archived()})
+    return convert(records, unshielded, "payload", "properties")
 
 
 def with_load_stamps(records: DataFrame) -> DataFrame:

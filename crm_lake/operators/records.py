@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crm_lake.functions.json_values import text_at, texts_at
+from crm_lake.functions.json_values import shield_numbers, text_at, texts_at, unshielded
 from crm_lake.functions.times import time_at
-from crm_lake.operators.columns import computed_once
+from crm_lake.operators.columns import computed_once, convert
 from crm_lake.operators.ordered import OrderedGroups
 from crm_lake.operators.skew import first_row
 from crm_lake.schemas import LOST, RECORD_KEY, VERSION_ORDER, WON
@@ -35,7 +35,8 @@ def with_properties(rows: DataFrame, **properties: str) -> DataFrame:
     """Add stored properties as text, given as column="property", in one pass over the JSON."""
     if not properties:
         return rows
-    return rows.select("*", F.json_tuple("properties", *properties.values()).alias(*properties))
+    texts = F.json_tuple(shield_numbers(F.col("properties")), *properties.values()).alias(*properties)
+    return convert(rows.select("*", texts), unshielded, *properties)
 
 
 def live_records(history: DataFrame, resource: str, id_as: str, **properties: str) -> DataFrame:

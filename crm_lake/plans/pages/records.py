@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crm_lake.functions.json_values import unshielded
 from crm_lake.functions.times import iso_text
 from crm_lake.operators.associations import records_with_companies
 from crm_lake.operators.columns import named
@@ -35,8 +36,8 @@ def find_rejects(pages: DataFrame) -> DataFrame:
         "id",
         *named(
             reason=F.when(bad_time, "bad_time").otherwise("no_id"),
-            time_text=F.when(bad_time, F.col("stated_time.text")),
-            record_json=F.to_json("record"),
+            time_text=F.when(bad_time, unshielded(F.col("stated_time.text"))),
+            record_json=unshielded(F.to_json("record")),
         ),
     )
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crm_lake.functions.json_values import list_at, text_at
+from crm_lake.functions.json_values import list_at, text_at, unshielded
 from crm_lake.functions.numbers import as_number
 from crm_lake.operators.associations import records_with_companies
 from crm_lake.operators.columns import convert, named
@@ -34,7 +34,7 @@ def typed_records(records: DataFrame, *properties: str, **fields: Column) -> Dat
     if properties:
         as_texts = ", ".join(f"{name}: string" for name in properties)
         records = records.withColumn("properties", record_properties(f"struct<{as_texts}>"))
-    texts = (f"properties.{name}" for name in properties)
+    texts = (unshielded(F.col(f"properties.{name}")).alias(name) for name in properties)
     return records.select(*_PLACE, is_archived().alias("archived"), "source_time", *texts, *named(**fields))
 
 
@@ -66,11 +66,11 @@ def typed_deals(capture: Capture) -> DataFrame:
     properties = record_properties("struct<dealname: string, amount: string, dealstage: string, pipeline: string>")
     return typed_records(
         records.where(is_good()).withColumn("deal", properties),
-        deal_name=F.col("deal.dealname"),
-        amount_text=F.col("deal.amount"),
-        amount=as_number(F.col("deal.amount")),
-        deal_stage=F.col("deal.dealstage"),
-        pipeline_id=F.col("deal.pipeline"),
+        deal_name=unshielded(F.col("deal.dealname")),
+        amount_text=unshielded(F.col("deal.amount")),
+        amount=as_number(unshielded(F.col("deal.amount"))),
+        deal_stage=unshielded(F.col("deal.dealstage")),
+        pipeline_id=unshielded(F.col("deal.pipeline")),
         company_ids=F.col("company_ids"),
     )
 
@@ -137,7 +137,8 @@ def export_deals(
     )
     out_page = F.ceil(F.col("place") / clamp_page_size(page_size)).alias("out_page")
     numbered = chains.with_columns(place=place()).rows()
-    return numbered.select(*_PLACE, out_page, F.explode("wanted").alias("property", "value"))
+    values = numbered.select(*_PLACE, out_page, F.explode("wanted").alias("property", "value"))
+    return convert(values, unshielded, "value")
 
 
 def scan_deals_options(
