@@ -1,7 +1,8 @@
 """Upkeep of the stored tables: merging, compaction, retention and erasure.
 
 Each job reads `data_dir` and writes to the lake at `lake_dir`. The two may be the same lake, in
-which case readers see the old table until the new one is whole.
+which case readers see the old table until the new one is whole. A job that rewrites a table works on
+the lake's own rows, so nothing that was loaded into the lake since is lost.
 """
 
 from datetime import datetime
@@ -22,10 +23,18 @@ from crm_lake.sources.catalog import (
     CORE_TABLES,
     CURRENT_RECORDS,
     EXPIRED_HISTORY,
+    RECORD_HISTORY,
 )
-from crm_lake.sources.lake import Lake, has_table, read_history, read_table
+from crm_lake.sources.files import Folder
+from crm_lake.sources.lake import Lake, read_history, read_table
 from crm_lake.sources.scratch import materialize
-from crm_lake.sources.table import Table
+from crm_lake.sources.table import Layout, Table
+
+
+def _adopted_rows(lake: Lake, data_dir: str, layout: Layout) -> DataFrame:
+    """The lake's table, with the rows of `data_dir` beneath it unless it has taken them over before."""
+    table = lake.adopt(data_dir, layout)[layout]
+    return table.read() if table.exists() else read_table(lake.spark, data_dir, layout)
 
 
 def merge_newer(table: Table, rows: DataFrame) -> DataFrame:
@@ -117,30 +126,41 @@ def expire_history(
     The archive is written first, so a stop in between loses no row.
     """
     lake = Lake(spark, lake_dir)
-    kept, expired = split_by_retention(read_history(spark, data_dir), cutoff)
+    kept, expired = split_by_retention(_adopted_rows(lake, data_dir, RECORD_HISTORY), cutoff)
     expired = lake[EXPIRED_HISTORY].replace(expired)
     kept = lake.history.rewrite(kept)
     oldest = kept.groupBy(*FEED_KEY).agg(F.min("extracted_at").alias("oldest_kept_at"))
     return tally(FEED_KEY, kept_rows=kept, expired_rows=expired).join(oldest, FEED_KEY, "left")
 
 
-def purge_tenant(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, tenant: str = EXAMPLE_TENANT
-) -> DataFrame:
+def _purge_table(lake: Lake, data_dir: str, layout: Layout, tenant: str) -> DataFrame:
+    own, other = lake[layout], Table(lake.spark, data_dir, layout)
+    is_tenant = F.col("tenant_id").eqNullSafe(F.lit(tenant))
+    if other.exists() and not own.exists():
+        # Filtering while copying keeps the tenant's rows out of the new lake altogether.
+        before = other.read()
+        after = own.adopt_copy(Folder(lake.spark, other.path).absolute_path(), before.where(~is_tenant))
+    else:
+        before = _adopted_rows(lake, data_dir, layout)
+        after = own.rewrite(before.where(~is_tenant))
+    counts = tally([], rows_before=before, rows_after=after, left_over=after.where(is_tenant))
+    return counts.withColumn("table_name", F.lit(layout.name))
+
+
+def purge_tenant(spark: SparkSession, data_dir: str, tenant: str, lake_dir: str | None = None) -> DataFrame:
     """Write the tables without one tenant, verify that, and account for the rows removed.
 
-    This covers the core tables and every other table in `data_dir` that names tenants. No file is
-    deleted: to finish an erasure, the owner deletes the input tables or, after a purge within one
-    lake, the folders that `compact_lake` lists. Streams have to be started afresh.
+    This covers the core tables and every other table of either lake that names tenants. No file is
+    deleted: to finish an erasure, the owner deletes the input tables, the folders that `compact_lake`
+    lists, and what streams kept before the purge. The streams themselves start afresh.
     """
-    lake, is_tenant = Lake(spark, lake_dir), F.col("tenant_id").eqNullSafe(F.lit(tenant))
-    accounts = []
-    for layout in ALL_TABLES:
-        if layout in CORE_TABLES or ("tenant_id" in layout.schema.names and has_table(spark, data_dir, layout)):
-            before = read_table(spark, data_dir, layout)
-            after = lake[layout].rewrite(before.where(~is_tenant))
-            counts = tally([], rows_before=before, rows_after=after, left_over=after.where(is_tenant))
-            accounts.append(counts.withColumn("table_name", F.lit(layout.name)))
+    lake = Lake(spark, lake_dir)
+    written = {table.layout.name for each in (lake, Lake(spark, data_dir)) for table in each.tables()}
+    accounts = [
+        _purge_table(lake, data_dir, layout, tenant)
+        for layout in ALL_TABLES
+        if layout in CORE_TABLES or (layout.name in written and "tenant_id" in layout.schema.names)
+    ]
     account = materialize(reduce(DataFrame.union, accounts))
     if not account.where("left_over > 0").isEmpty():
         raise RuntimeError(f"Rows of the purged tenant remain under {lake.root}")
@@ -148,19 +168,26 @@ def purge_tenant(
     return account.select("table_name", "rows_before", removed, "rows_after")
 
 
+def purge_example_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse `purge_tenant` for the example tenant. It always writes to a new trial lake."""
+    return purge_tenant(spark, data_dir, EXAMPLE_TENANT)
+
+
 def start_lake(spark: SparkSession, data_dir: str, lake_dir: str) -> DataFrame:
     """Start a lake from the core tables that a folder holds, and list the lake's tables."""
     tables = Lake(spark, lake_dir).adopt(data_dir, *CORE_TABLES).tables()
     return spark.createDataFrame([(each.layout.name, each.path) for each in tables], "name string, path string")
 
 
-def compact_lake(spark: SparkSession, lake_dir: str, max_revisions: int = 1) -> DataFrame:
-    """Fold each table that has over `max_revisions` writes into one, and list the obsolete folders.
+def compact_lake(spark: SparkSession, lake_dir: str, max_revisions: int = 1, whole: bool = False) -> DataFrame:
+    """Fold each table's recent writes into one if they are over `max_revisions`, and list the obsolete folders.
 
-    Their owner may delete those once no job or stream is still reading them.
+    That costs only what was written since the table's oldest revision. With `whole` that is rewritten too,
+    which frees its replaced rows and makes streams over the table start afresh. The owner may delete the
+    obsolete folders once no job or stream is still reading them.
     """
     tables = Lake(spark, lake_dir).tables()
     for table in tables:
-        table.compact(max_revisions)
+        (table.compact if whole else table.compact_recent)(max_revisions)
     folders = [(table.layout.name, folder) for table in tables for folder in table.obsolete_folders()]
     return spark.createDataFrame(folders, "name string, obsolete_folder string")

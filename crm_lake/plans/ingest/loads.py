@@ -18,7 +18,7 @@ from crm_lake.plans.ingest.loader import finish_runs, fix_watermarks, load_chain
 from crm_lake.schemas import FEED_KEY, LOADING
 from crm_lake.sources.capture import Capture
 from crm_lake.sources.catalog import RECORD_HISTORY, SCAN_RUNS, SYNC_WATERMARKS
-from crm_lake.sources.lake import Lake, read_history
+from crm_lake.sources.lake import Lake
 from crm_lake.sources.scratch import staging
 
 
@@ -93,16 +93,14 @@ def sync_to_deal_report(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def replace_batches(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, applications: int = 2
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, applications: int = 1
 ) -> DataFrame:
     """Force a reload: the good records of each readable page replace that page's batch.
 
-    Watermarks, chain rules and the journal are ignored. By default the batches are applied twice,
-    so that the returned row counts also show that repeating the reload is harmless.
+    Watermarks, chain rules and the journal are ignored. Only the reloaded batches are written. Returns
+    each batch's rows before and after, and whether it was inserted, replaced or left untouched.
     """
-    history, capture = Lake(spark, lake_dir).history, Capture.read(spark, data_dir)
-    if not history.exists():
-        history.append(read_history(spark, data_dir))
+    history, capture = Lake(spark, lake_dir).adopt(data_dir, RECORD_HISTORY).history, Capture.read(spark, data_dir)
     before = history.read()
     delivered = normalize(capture.pages, capture.continuations)
     for _ in range(applications):
@@ -114,3 +112,8 @@ def replace_batches(
         .otherwise("replaced")
     )
     return counts.withColumn("outcome", outcome).drop("delivered")
+
+
+def replace_batches_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse `replace_batches` twice over in a new trial lake, whose counts show that repeating it is harmless."""
+    return replace_batches(spark, data_dir, applications=2)

@@ -86,8 +86,23 @@ REMOVALS = columns(scan_id=TEXT, tenant_id=TEXT, requested_at=TIME)
 DEFINITIONS = columns(tenant_id=TEXT, property=TEXT, label=TEXT, value_type=TEXT, choices=TEXTS)
 
 # What tenants ask for: a new run, or that a run be paused, resumed or cancelled.
-RUN_REQUESTS = columns(scan_id=TEXT, tenant_id=TEXT, resources=TEXTS, page_size=INT, requested_at=TIME)
-RUN_COMMANDS = columns(scan_id=TEXT, tenant_id=TEXT, command=TEXT, requested_at=TIME)
+RUN_REQUESTS = columns(
+    request_id=LONG, scan_id=TEXT, tenant_id=TEXT, resources=TEXTS, type=TEXT, page_size=INT, requested_at=TIME
+)
+RUN_COMMANDS = columns(command_id=LONG, scan_id=TEXT, tenant_id=TEXT, command=TEXT, requested_at=TIME)
+
+# A call asks for one page of a chain, and each attempt at it has a reply. A broken connection has no status.
+CALL_KEY = [*CHAIN_KEY, "request_cursor"]
+REPLIES = columns(
+    *columns(reply_id=LONG),
+    *CHAIN,
+    request_cursor=TEXT,
+    attempt_no=LONG,
+    status=INT,
+    retry_after=TEXT,
+    interval_ms=TEXT,
+    replied_at=TIME,
+)
 
 # One request to the provider. `error` marks one that got no page; after `paused` there is more to fetch.
 FETCHED = columns(

@@ -28,11 +28,11 @@ from crm_lake.sources.table import Layout
 
 # Captured responses and stored records
 
-API_PAGES = Layout("api_pages", schemas.PAGES, PAGE_KEY, is_large=True)
+API_PAGES = Layout("api_pages", schemas.PAGES, PAGE_KEY)
 ASSOCIATION_PAGES = Layout("association_pages", schemas.CONTINUATIONS, CONTINUATION_KEY)
 PROPERTY_DEFINITIONS = Layout("property_definitions", schemas.DEFINITIONS, ["tenant_id", "property"])
 RECORD_HISTORY = Layout(
-    "record_history", HISTORY, ["batch_id"], folders=["resource"], order=["tenant_id", "id"], is_large=True
+    "record_history", HISTORY, ["batch_id"], folders=["resource"], order=["tenant_id", "id"], locators=CHAIN_KEY
 )
 
 # Sync state
@@ -58,9 +58,15 @@ CHECKPOINTS = Layout(
 )
 REFUSED_RUNS = Layout("refused_runs", columns(*RUN, owned_resources=TEXTS), RUN_KEY)
 
+# Logs that other systems keep, and that jobs only read
+
+RUN_REQUESTS = Layout("run_requests", schemas.RUN_REQUESTS, ["request_id"])
+RUN_COMMANDS = Layout("run_commands", schemas.RUN_COMMANDS, ["command_id"])
+PROVIDER_REPLIES = Layout("provider_replies", schemas.REPLIES, ["reply_id"])
+
 # Responses that wait to be loaded, and input that could not be stored
 
-FETCHED_PAGES = Layout("fetched_pages", columns(*CHAIN, *schemas.FETCHED), CHAIN_KEY, is_large=True)
+FETCHED_PAGES = Layout("fetched_pages", columns(*CHAIN, *schemas.FETCHED), CHAIN_KEY)
 FETCHED_CONTINUATIONS = Layout(
     "fetched_continuations", columns(*schemas.LISTED_DEAL, *schemas.FETCHED), LISTED_DEAL_KEY
 )
@@ -81,11 +87,8 @@ LANDING = Layout(
     folders=LANDING_FOLDERS,
     cluster=LANDING_FOLDERS,
     order=["tenant_id", "id"],
-    is_large=True,
-)
-LOADED_HISTORY = Layout(
-    "loaded_history", columns(*HISTORY, updated_text=TEXT, extracted_text=TEXT), ["batch_id"], is_large=True
 )
+LOADED_HISTORY = Layout("loaded_history", columns(*HISTORY, updated_text=TEXT, extracted_text=TEXT), ["batch_id"])
 COMPACTED_HISTORY = Layout(
     "compacted_history",
     columns(*HISTORY, n_loads=LONG, first_extracted_at=TIME),
@@ -96,7 +99,6 @@ EXPIRED_HISTORY = Layout(
     "expired_history",
     columns(*HISTORY, digest=BYTES),
     [*RECORD_KEY, "updated_at", "extracted_at", "batch_id", "digest"],
-    is_large=True,
 )
 CURRENT_RECORDS = Layout("current_records", HISTORY, RECORD_KEY, order=RECORD_KEY)
 RECORD_SKETCHES = Layout(
@@ -113,22 +115,27 @@ MODELS = Layout(
 
 # Kept up to date by streams
 
-DEAL_REPORT = Layout("deal_report", schemas.REPORT, DEAL_KEY)
+DEAL_REPORT = Layout("deal_report", schemas.REPORT, DEAL_KEY, order=DEAL_KEY, locators=["tenant_id"])
 DEAL_REPORT_RECORDS = Layout(
     "deal_report_records",
     columns(tenant_id=TEXT, resource=TEXT, id=TEXT, properties=TEXT, company_ids=TEXTS, archived=FLAG),
     RECORD_KEY,
     order=["resource", "tenant_id", "id"],
+    locators=["tenant_id"],
 )
 DEAL_CONTRIBUTIONS = Layout(
     "deal_contributions",
     columns(tenant_id=TEXT, deal_id=TEXT, deal_stage=TEXT, n_deals=LONG, total_amount=MONEY),
     DEAL_KEY,
+    order=DEAL_KEY,
+    locators=DEAL_KEY,
 )
 STAGE_TOTALS = Layout(
     "stage_totals",
     columns(tenant_id=TEXT, deal_stage=TEXT, n_deals=LONG, total_amount=MONEY, micro_batch=LONG),
     ["tenant_id", "deal_stage"],
+    order=["tenant_id"],
+    locators=["tenant_id"],
 )
 LOAD_RATE = Layout(
     "load_rate",
@@ -143,9 +150,9 @@ LOAD_RATE = Layout(
     ["window_start", "resource"],
 )
 _BURST = columns(*RUN, started_at=TIME, ended_at=TIME, n_pages=LONG, n_records=LONG)
-LOAD_SLOTS = Layout("load_slots", columns(*_BURST, slot=LONG), [*RUN_KEY, "slot"])
-LOAD_SESSIONS = Layout("load_sessions", _BURST, RUN_KEY)
-SEEN_COMMITS = Layout("seen_commits", schemas.COMMITS, PAGE_KEY)
+LOAD_SLOTS = Layout("load_slots", columns(*_BURST, slot=LONG), [*RUN_KEY, "slot"], order=RUN_KEY, locators=RUN_KEY)
+LOAD_SESSIONS = Layout("load_sessions", _BURST, RUN_KEY, order=RUN_KEY, locators=RUN_KEY)
+SEEN_COMMITS = Layout("seen_commits", schemas.COMMITS, PAGE_KEY, order=RUN_KEY, locators=RUN_KEY)
 RUN_PROGRESS = Layout(
     "run_progress",
     columns(*CHAIN, n_pages=LONG, n_records=LONG, next_cursor=TEXT, done=FLAG, high_water_at=TIME, n_waiting=LONG),
@@ -176,6 +183,7 @@ STATE_TABLES = (
 ALL_TABLES = (
     *CORE_TABLES,
     *(RUN_WATERMARKS, CHECKPOINTS, REFUSED_RUNS),
+    *(RUN_REQUESTS, RUN_COMMANDS, PROVIDER_REPLIES),
     *(FETCHED_PAGES, FETCHED_CONTINUATIONS, QUARANTINED_PAGES, QUARANTINED_RECORDS),
     *(LANDING, LOADED_HISTORY, COMPACTED_HISTORY, EXPIRED_HISTORY, CURRENT_RECORDS, RECORD_SKETCHES, MODELS),
     *(DEAL_REPORT, DEAL_REPORT_RECORDS, DEAL_CONTRIBUTIONS, STAGE_TOTALS),

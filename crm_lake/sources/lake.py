@@ -1,5 +1,7 @@
 """How jobs find their input tables in a folder, and the lake that they write to."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crm_lake.session import prepare
@@ -8,6 +10,8 @@ from crm_lake.sources.files import Folder
 from crm_lake.sources.scratch import new_folder
 from crm_lake.sources.table import Layout, Table, no_rows
 
+log = logging.getLogger(__name__)
+
 
 def plain_path(data_dir: str, layout: Layout) -> str:
     """Where a folder of plain Parquet tables keeps this one, as a file or a folder."""
@@ -72,17 +76,22 @@ class Lake:
         return [table for layout in catalog.ALL_TABLES if (table := self[layout]).exists()]
 
     def adopt(self, data_dir: str, *layouts: Layout) -> "Lake":
-        """Start those of the tables that the lake lacks from their counterparts in `data_dir`.
+        """Let each of the tables take over the rows of its counterpart in `data_dir`, once.
 
         Plain Parquet is used in place and stays unchanged, so starting from a large history costs
-        nothing. Another lake's table is copied. A table that `data_dir` lacks starts empty.
+        nothing. Another lake's table is copied. Whatever the lake has written before stays on top.
         """
         for layout in layouts:
             own, other = self[layout], Table(self.spark, data_dir, layout)
-            if own.exists():
+            is_table = other.exists()
+            files = Folder(self.spark, other.path if is_table else plain_path(data_dir, layout))
+            offered, taken = files.absolute_path(), own.source()
+            if not files.exists() or offered in (taken, Folder(self.spark, own.path).absolute_path()):
                 continue
-            if other.exists():
-                own.rewrite(other.read())
-            elif (files := Folder(self.spark, plain_path(data_dir, layout))).exists():
-                own.adopt(files.absolute_path())
+            if taken:
+                log.warning("%s was started from %s, so %s is not read", own.path, taken, offered)
+            elif is_table:
+                own.adopt_copy(offered, other.read())
+            else:
+                own.adopt(offered)
         return self

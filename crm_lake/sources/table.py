@@ -9,13 +9,15 @@ the log. A reader sees a write wholly or not at all, and an interrupted job can
     <table>/log/0000000007.replace   the marker
 
 Reading is one scan and, where rows were replaced, one anti-join. A table has one writer at a time.
+No write costs more than its own rows; compaction happens only when it is asked for.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,11 +25,14 @@ from crm_lake.schemas import LONG, columns
 from crm_lake.session import default_settings
 from crm_lake.sources.files import Folder
 
-# A table that is not large folds itself into one revision when it has more than this many.
-MAX_REVISIONS = 50
-
-_STARTED, _ORIGIN = "started", "origin"
-_APPEND, _UPSERT, _REPLACE, _REWRITE = "append", "upsert", "replace", "rewrite"
+_STARTED = "started"
+# Rows taken over from elsewhere: plain files that stay where they are, or a copy of another lake's table.
+_ORIGIN, _COPY = "origin", "copy"
+_APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
+# A rewrite supersedes all earlier revisions, and a fold all but the oldest one and the origin.
+_REWRITE, _FOLD = "rewrite", "fold"
+# A change that touches more places than this is not small, and reads the table without a filter.
+_MAX_PLACES = 256
 # List nested folders in one job from the top, instead of one job for every wide folder below.
 _NESTED_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}
 
@@ -37,8 +42,8 @@ class Layout:
     """What a table holds and how its files are arranged.
 
     Rows that share `key` are replaced together. `folders` are partition columns. Rows that share
-    `cluster` are gathered in few files, and each file is sorted by `order`. A large table is
-    compacted only when its owner asks for that.
+    `cluster` are gathered in few files, and each file is sorted by `order`. Rows with one key also
+    agree in `locators`, by whose values a small change skips the files and pages that it cannot concern.
     """
 
     name: str
@@ -47,7 +52,7 @@ class Layout:
     folders: Sequence[str] = ()
     cluster: Sequence[str] = ()
     order: Sequence[str] = ()
-    is_large: bool = False
+    locators: Sequence[str] = ()
 
 
 class Table:
@@ -68,23 +73,61 @@ class Table:
             return no_rows(self.spark, self.layout.schema)
         return self._without_retired(self._stored(live), live).select(*self.layout.schema.names)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the part of the table that shares its locators with the given stored rows."""
+        return self.read().where(self._near(rows)) if self.exists() else self.read()
+
     def read_stream(self, options: Mapping[str, object]) -> DataFrame:
-        """Every row that was or will be written, also those that are replaced later."""
-        schema, folders = self.layout.schema, self.layout.folders
+        """The rows that count now. Started again later, a stream goes on with the revisions published since.
+
+        That holds within one `generation`. A stream is not told when a row that it has taken is replaced.
+        """
+        schema, folders, live = self.layout.schema, self.layout.folders, self._live_revisions()
         # A stream needs its partition columns last, in the order of the folders.
         in_files = columns(*(field for field in schema if field.name not in folders), revision=LONG)
         reader = self.spark.readStream.schema(columns(*in_files, *(schema[name] for name in folders)))
-        rows = reader.options(**options).parquet(f"{self.path}/rows").select(*schema.names)
-        if any(self._log.names_descending(_marker(0, _ORIGIN))):
-            rows = rows.union(stream_parquet(self.spark, self._origin(), schema, options))
-        return rows
+        reader = reader.options(**options, basePath=f"{self.path}/rows")
+        rows = reader.parquet(f"{self.path}/rows/revision={{{','.join(map(str, live))}}}")
+        if origin := self.origin():
+            adopted = stream_parquet(self.spark, origin, schema, options)
+            rows = rows.unionByName(adopted.withColumn("revision", F.lit(0).cast(LONG)))
+        return self._without_retired(rows, live).select(*schema.names)
+
+    def generation(self) -> int:
+        """A number that changes when the table is rewritten or takes an origin, and so is no longer just added to."""
+        return max((number for number, kind in self._markers() if kind in (_REWRITE, _ORIGIN)), default=0)
+
+    def live_markers(self) -> list[str]:
+        """The names of the markers that count."""
+        return [_marker(number, kind) for number, kind in self._live_revisions().items()]
+
+    def source(self) -> str | None:
+        """The path whose rows the table has taken over, if it ever did."""
+        taken = (_marker(number, kind) for number, kind in self._markers() if kind in (_ORIGIN, _COPY))
+        return next((self._log.read_text(marker).split("\n")[-1] for marker in taken), None)
+
+    def origin(self) -> str | None:
+        """The adopted files, as long as their rows count."""
+        return self.source() if _ORIGIN in self._live_revisions().values() else None
 
     def adopt(self, parquet_path: str) -> None:
-        """Start a new table from existing Parquet files, which are neither copied nor changed."""
-        if self.exists():
-            raise FileExistsError(f"The table at {self.path} has already been started")
-        Folder(self.spark, f"{self.path}/rows").create()
-        self._log.create_text(_marker(0, _ORIGIN), parquet_path)
+        """Take existing Parquet files, which are neither copied nor changed, as the table's oldest rows.
+
+        Keys that the table has written before keep what was written.
+        """
+        if self.source():
+            raise FileExistsError(f"The table at {self.path} has already been started from {self.source()}")
+        revision = 0
+        if live := self._live_revisions():
+            revision = self._start()
+            self._retire(revision, self._touched_keys(live))
+        self._mark(revision, _ORIGIN, parquet_path)
+
+    def adopt_copy(self, source: str, rows: DataFrame) -> DataFrame:
+        """Like `adopt`, for rows that have to be copied because their `source` goes on changing."""
+        if live := self._live_revisions():
+            rows = rows.join(self._touched_keys(live).distinct(), self._key, "left_anti")
+        return self._publish(self._write(rows), _COPY, source)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, whatever their keys."""
@@ -100,15 +143,16 @@ class Table:
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Like `upsert`, but list the keys that are replaced, so that readers filter by a short list.
 
-        Unless the caller knows the `keys`, finding them takes one scan of the key columns.
+        Unless the caller knows the `keys`, finding them takes one scan of the key columns near the rows.
         """
         revision, live = self._write(rows), self._live_revisions()
         if not live:
             return self._publish(revision, _APPEND)
         if keys is None:
-            written = self._scan("rows", [revision]).select(*self._key).distinct()
-            keys = self._stored(live).select(*self._key).distinct().join(written, self._key, "left_semi")
-        keys.select(*self._key).distinct().write.parquet(f"{self.path}/retired/revision={revision}")
+            written = self._scan("rows", [revision])
+            held = self._stored(live).where(self._near(written)).select(*self._key).distinct()
+            keys = held.join(written.select(*self._key).distinct(), self._key, "left_semi")
+        self._retire(revision, keys)
         return self._publish(revision, _APPEND if self._scan("retired", [revision]).isEmpty() else _REPLACE)
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
@@ -118,7 +162,17 @@ class Table:
     def compact(self, max_revisions: int = 1) -> None:
         """Fold the table into one revision of large files if it has more than `max_revisions`."""
         if len(self._live_revisions()) > max_revisions:
-            self.rewrite(self.read().hint("rebalance", *self.layout.folders, *self.layout.order[:1]))
+            self.rewrite(self._in_large_files(self.read()))
+
+    def compact_recent(self, max_revisions: int = 1) -> None:
+        """Like `compact` for the revisions after the oldest, whose bulk is left alone. Streams go on undisturbed."""
+        live = self._live_revisions()
+        recent = {number: live[number] for number in sorted(live)[1:] if live[number] != _ORIGIN}
+        if len(recent) > max_revisions:
+            revision = self._write(self._in_large_files(self._without_retired(self._stored(recent), live)))
+            nothing = no_rows(self.spark, self.layout.schema).select(*self._key, F.lit(0))
+            self._retire(revision, reduce(DataFrame.union, self._retired_keys(recent), nothing))
+            self._publish(revision, _FOLD)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, which the owner may delete between jobs."""
@@ -126,7 +180,7 @@ class Table:
         return sorted(
             f"{self.path}/{part}/{name}"
             for part in ("rows", "retired")
-            for name in Folder(self.spark, f"{self.path}/{part}").names_descending("revision=*")
+            for name in Folder(self.spark, f"{self.path}/{part}").names_descending("revision=[0-9]*")
             if name not in live
         )
 
@@ -141,17 +195,25 @@ class Table:
             yield int(number), kind
 
     def _live_revisions(self) -> dict[int, str]:
-        """The kind of each published revision since the last rewrite."""
+        """The kind of each published revision that no rewrite or fold has superseded."""
         live = {}
         for number, kind in self._markers():
             if kind != _STARTED:
                 live[number] = kind
             if kind == _REWRITE:
                 break
-        return live
+        oldest = min(live, default=0)
+        folded = max((number for number, kind in live.items() if kind == _FOLD), default=0)
+        return {number: kind for number, kind in live.items() if not oldest < number < folded or kind == _ORIGIN}
 
-    def _origin(self) -> str:
-        return self._log.read_text(_marker(0, _ORIGIN))
+    def _near(self, rows: DataFrame) -> Column:
+        locators = self.layout.locators
+        if not locators or len(places := rows.select(*locators).distinct().take(_MAX_PLACES + 1)) > _MAX_PLACES:
+            return F.lit(True)
+        return reduce(and_, (F.col(name).isin(sorted({place[name] for place in places})) for name in locators))
+
+    def _in_large_files(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.layout.folders, *self.layout.order[:1])
 
     def _scan(self, part: str, revisions: Sequence[int]) -> DataFrame:
         base = f"{self.path}/{part}"
@@ -163,27 +225,47 @@ class Table:
         written = [number for number, kind in live.items() if kind != _ORIGIN]
         parts = [self._scan("rows", written)] if written else []
         if _ORIGIN in live.values():
-            adopted = self.spark.read.schema(self.layout.schema).parquet(self._origin())
+            adopted = self.spark.read.schema(self.layout.schema).parquet(self.source())
             parts.append(adopted.withColumn("revision", F.lit(0).cast(LONG)))
         return reduce(DataFrame.unionByName, parts)
 
-    def _without_retired(self, rows: DataFrame, live: Mapping[int, str]) -> DataFrame:
-        later, names = sorted(live)[1:], [*self._key, "revision"]
-        key_lists = [
-            self._scan(part, numbers).select(*names)
-            for part, kind in (("rows", _UPSERT), ("retired", _REPLACE))
-            if (numbers := [number for number in later if live[number] == kind])
+    def _retired_keys(self, revisions: Mapping[int, str]) -> list[DataFrame]:
+        """Lists of keys, each with the `revision` before which their rows no longer count."""
+        # The keys listed beside an origin retire only its own rows, which count as revision 0.
+        lists = (
+            ("rows", [_UPSERT], F.col("revision")),
+            ("retired", [_REPLACE, _FOLD], F.col("revision")),
+            ("retired", [_ORIGIN], F.lit(1)),
+        )
+        return [
+            self._scan(part, numbers).select(*self._key, before.alias("revision"))
+            for part, kinds, before in lists
+            if (numbers := [number for number, kind in revisions.items() if kind in kinds])
         ]
+
+    def _touched_keys(self, live: Mapping[int, str]) -> DataFrame:
+        parts = [self._stored(live), *self._retired_keys(live)]
+        return reduce(DataFrame.union, (part.select(*self._key) for part in parts))
+
+    def _without_retired(self, rows: DataFrame, live: Mapping[int, str]) -> DataFrame:
+        key_lists = self._retired_keys({number: live[number] for number in sorted(live)[1:]})
+        names = [*self._key, "revision"]
         if not key_lists:
             return rows
         retired = reduce(DataFrame.union, key_lists).toDF(*(f"retired_{name}" for name in names))
         same_key = [F.col(name) == F.col(f"retired_{name}") for name in self._key]
         return rows.join(retired, [*same_key, F.col("revision") < F.col("retired_revision")], "left_anti")
 
-    def _write(self, rows: DataFrame) -> int:
-        layout = self.layout
+    def _start(self) -> int:
         revision = 1 + next((number for number, _ in self._markers()), 0)
         self._log.create_empty(_marker(revision, _STARTED))
+        return revision
+
+    def _retire(self, revision: int, keys: DataFrame) -> None:
+        keys.select(*self._key).distinct().write.parquet(f"{self.path}/retired/revision={revision}")
+
+    def _write(self, rows: DataFrame) -> int:
+        layout, revision = self.layout, self._start()
         rows = rows.select(*layout.schema.names).to(layout.schema)
         if layout.cluster:
             # Unlike a repartition, a rebalance splits a cluster that is too large for one task.
@@ -194,10 +276,12 @@ class Table:
         writer.parquet(f"{self.path}/rows/revision={revision}")
         return revision
 
-    def _publish(self, revision: int, kind: str) -> DataFrame:
-        self._log.create_empty(_marker(revision, kind))
-        if revision >= MAX_REVISIONS and not self.layout.is_large:
-            self.compact(MAX_REVISIONS)
+    def _mark(self, revision: int, kind: str, source: str) -> None:
+        # A marker repeats its name as its first line, so that SQL can read the log as text.
+        self._log.create_text(_marker(revision, kind), f"{_marker(revision, kind)}\n{source}")
+
+    def _publish(self, revision: int, kind: str, source: str = "") -> DataFrame:
+        self._mark(revision, kind, source)
         return self._scan("rows", [revision]).select(*self.layout.schema.names)
 
 

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crm_lake.expected import expected_sql, terms_sql
-from crm_lake.sources.catalog import CORE_TABLES
+from crm_lake.sources.catalog import ALL_TABLES, CORE_TABLES
 from crm_lake.sources.table import Table
 
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=timezone.utc)
 TENANT, RUN = "tenant-a", "run-1"
 SCHEMAS = {layout.name: layout.schema for layout in CORE_TABLES}
+ALL_SCHEMAS = {layout.name: layout.schema for layout in ALL_TABLES}
 JSON_COLUMNS = ("properties", "payload", "record_json")
 
 
@@ -129,7 +130,7 @@ def deliver(data_dir: Path | str, **tables: list[dict]) -> str:
     for name, table_rows in tables.items():
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        table = pa.Table.from_pylist(table_rows, to_arrow_schema(SCHEMAS[name]))
+        table = pa.Table.from_pylist(table_rows, to_arrow_schema(ALL_SCHEMAS[name]))
         # Spark skips names that start with an underscore, so a running stream never sees half a file.
         file = f"part-{len(list(folder.iterdir()))}.parquet"
         pq.write_table(table, folder / f"_{file}")

@@ -4,10 +4,12 @@ import pytest
 
 from crm_lake.expected import expected_sql
 from crm_lake.jobs import JOBS
+from crm_lake.plans.history.maintenance import purge_example_tenant
+from crm_lake.plans.ingest.loads import replace_batches, replace_batches_twice
 from tests.support import assert_as_stated
 
 each_stated_job = pytest.mark.parametrize(
-    "job", [job for job in JOBS.values() if expected_sql(job)], ids=lambda job: job.__name__
+    "job", [job for job in (*JOBS.values(), purge_example_tenant) if expected_sql(job)], ids=lambda job: job.__name__
 )
 
 
@@ -19,3 +21,7 @@ def test_on_the_sample_tables(spark, sample_dir, job):
 @each_stated_job
 def test_on_awkward_rows_in_groups_too_large_for_one_task(spark, tiny_groups, awkward_dir, job):
     assert assert_as_stated(job, job(spark, awkward_dir), awkward_dir) > 0
+
+
+def test_replacing_batches_twice_gives_what_replacing_them_once_does(spark, awkward_dir):
+    assert assert_as_stated(replace_batches, replace_batches_twice(spark, awkward_dir), awkward_dir) > 0

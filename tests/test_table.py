@@ -4,7 +4,6 @@ import pytest
 
 from crm_lake.schemas import INT, TEXT, columns
 from crm_lake.sources import catalog
-from crm_lake.sources import table as table_module
 from crm_lake.sources.lake import read_history, read_table
 from crm_lake.sources.scratch import SHARED_FOLDER_SETTING, new_folder, shared_folder, staging
 from crm_lake.sources.table import Layout, Table
@@ -77,12 +76,28 @@ def test_adopted_files_are_used_in_place_and_stay_unchanged(table, values, tmp_p
         table.adopt(str(tmp_path / "plain"))
 
 
-def test_a_table_folds_its_revisions_when_there_are_many(table, values, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_REVISIONS", 3)
-    for number in range(4):
-        table.upsert(values(a=number, **{str(number): number}))
-    assert contents(table) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("a", 3)]
-    assert len(table.obsolete_folders()) == 4 and len(table.read().inputFiles()) == 1
+def test_a_table_folds_its_revisions_only_when_asked(table, values):
+    table.append(values(a=1, b=2, c=3))
+    bulk = table.read().inputFiles()
+    table.upsert(values(a=10, d=4))
+    table.replace(values(d=40), keys=values(b=0, d=0))
+    assert table.obsolete_folders() == []
+
+    for value in (5, 6):
+        table.compact_recent()
+        table.upsert(values(e=value))
+        assert contents(table) == [("a", 10), ("c", 3), ("d", 40), ("e", value)]
+    assert set(bulk) <= set(table.read().inputFiles()) and len(table.live_markers()) == 3 and table.generation() == 0
+    table.compact()
+    assert len(contents(table)) == 4 and len(table.read().inputFiles()) == 1 and table.generation() > 0
+
+
+def test_files_adopted_late_lie_beneath_what_was_written(table, values, tmp_path):
+    values(a=1, b=2, c=3).write.parquet(str(tmp_path / "plain"))
+    table.replace(values(a=10, z=0))
+    table.adopt(str(tmp_path / "plain"))
+    table.replace(values(b=20))
+    assert contents(table) == [("a", 10), ("b", 20), ("c", 3), ("z", 0)]
 
 
 def test_the_catalog_lists_every_table_once():
