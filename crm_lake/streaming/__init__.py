@@ -3,6 +3,8 @@
 Each reads the Parquet files that arrive in a table of `data_dir`, keeps a table in the lake up to
 date, stops when the input is used up, and returns that table. Given the same `lake_dir` again it
 goes on from its checkpoint. Given `every`, such as "1 minute", it runs until it is stopped.
+Of a lake's table it takes only published rows. When that table is purged, expired or wholly compacted,
+the stream starts afresh and rebuilds what it keeps.
 
 Rows may arrive in any order and with any delay, and none may be dropped. The jobs therefore set no
 event-time watermark, and keep their state in RocksDB rather than on the heap.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from crm_lake.functions.numbers import or_zero
 from crm_lake.operators.chains import chain_stops
@@ -18,19 +19,15 @@ from crm_lake.sources.catalog import (
 )
 from crm_lake.sources.lake import Lake
 from crm_lake.sources.table import Table
-from crm_lake.streaming.runner import on_update, read_stream, run_stream, without_copies
+from crm_lake.streaming.runner import follow, on_update, without_copies
 
 SESSION_GAP_MS = 10 * 60 * 1000
 
 
-def _distinct_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return without_copies(read_stream(spark, data_dir, PAGE_COMMITS), PAGE_KEY)
-
-
 def _touched_groups(table: Table, rows: DataFrame, key: list[str]) -> DataFrame:
     """Upsert the rows, and return all stored rows of the groups that they belong to."""
     was_empty, written = not table.exists(), table.upsert(rows)
-    return written if was_empty else lookup(table.read(), written.select(*key).distinct(), key, "left_semi")
+    return written if was_empty else lookup(table.read_near(written), written.select(*key).distinct(), key, "left_semi")
 
 
 def hourly_rate(commits: DataFrame) -> DataFrame:
@@ -51,9 +48,13 @@ def stream_load_rate(
 ) -> DataFrame:
     """Monitor pages and records committed per hour. A late commit revises its own hour."""
     lake = Lake(spark, lake_dir)
-    hours, rate = lake[LOAD_RATE], hourly_rate(_distinct_commits(spark, data_dir))
-    run_stream(lake, "load_rate", on_update(rate, lambda revised, _: hours.upsert(revised)), every)
-    return hours.read()
+
+    def write(commits: DataFrame) -> DataStreamWriter:
+        rate = hourly_rate(without_copies(commits, PAGE_KEY))
+        return on_update(rate, lambda revised, _: lake[LOAD_RATE].upsert(revised))
+
+    follow(lake, "load_rate", data_dir, [PAGE_COMMITS], [LOAD_RATE], write, every)
+    return lake[LOAD_RATE].read()
 
 
 def _burst_totals(start: str, end: str, n_pages: Column) -> list[Column]:
@@ -87,7 +88,10 @@ def stream_load_sessions(
     def publish(revised_slots: DataFrame, _: int) -> None:
         lake[LOAD_SESSIONS].replace(join_slots(_touched_groups(lake[LOAD_SLOTS], revised_slots, RUN_KEY)))
 
-    run_stream(lake, "load_sessions", on_update(time_slots(_distinct_commits(spark, data_dir)), publish), every)
+    def write(commits: DataFrame) -> DataStreamWriter:
+        return on_update(time_slots(without_copies(commits, PAGE_KEY)), publish)
+
+    follow(lake, "load_sessions", data_dir, [PAGE_COMMITS], [LOAD_SESSIONS, LOAD_SLOTS], write, every)
     return lake[LOAD_SESSIONS].read()
 
 
@@ -126,5 +130,6 @@ def stream_run_progress(
         commits = _touched_groups(lake[SEEN_COMMITS], arrived.dropDuplicates(PAGE_KEY), CHAIN_KEY)
         lake[RUN_PROGRESS].upsert(confirmed_progress(commits))
 
-    run_stream(lake, "run_progress", on_update(read_stream(spark, data_dir, PAGE_COMMITS), publish), every)
+    outputs = [RUN_PROGRESS, SEEN_COMMITS]
+    follow(lake, "run_progress", data_dir, [PAGE_COMMITS], outputs, lambda commits: on_update(commits, publish), every)
     return lake[RUN_PROGRESS].read()

@@ -16,7 +16,7 @@ from crm_lake.sources.catalog import API_PAGES, ASSOCIATION_PAGES, SYNC_WATERMAR
 from crm_lake.sources.lake import Lake, read_tables
 from crm_lake.sources.page_files import quarantine_pages
 from crm_lake.sources.scratch import staging
-from crm_lake.streaming.runner import read_stream, run_stream
+from crm_lake.streaming.runner import follow
 
 Hook = Callable[[], None]
 
@@ -54,7 +54,7 @@ def stream_ingest(
     """
     lake = Lake(spark, lake_dir)
     continuations, watermarks = read_tables(spark, data_dir, ASSOCIATION_PAGES, SYNC_WATERMARKS)
-    pages, leftovers = read_stream(spark, pages_dir or data_dir, API_PAGES), uncommitted_batches(lake)
+    leftovers = uncommitted_batches(lake)
     with staging(spark) as stage:
         # A micro-batch that fails stops the stream, so leftovers need to be looked for only at its start.
         if lake.history.exists():
@@ -63,7 +63,8 @@ def stream_ingest(
         def load(arrived: DataFrame, _: int) -> None:
             load_pages(lake, Capture(arrived, continuations), watermarks, leftovers, before_commit)
 
-        run_stream(lake, "ingest", pages.writeStream.foreachBatch(load), every)
+        inbox = pages_dir or data_dir
+        follow(lake, "ingest", inbox, [API_PAGES], [], lambda pages: pages.writeStream.foreachBatch(load), every)
     return lake.history.read()
 
 

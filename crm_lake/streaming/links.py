@@ -2,22 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from crm_lake.operators.associations import embedded_entries
 from crm_lake.operators.columns import named
 from crm_lake.operators.pages import good_ids, read_id_pages, read_pages
 from crm_lake.operators.records import of_resource
-from crm_lake.schemas import CONTINUATION_KEY, DEAL_PAGE_KEY, LONG, RUN, TEXT, columns
+from crm_lake.schemas import CONTINUATION_KEY, DEAL_PAGE_KEY, LISTED_DEAL_KEY, LONG, RUN, TEXT, columns
 from crm_lake.sources.catalog import API_PAGES, ASSOCIATION_PAGES
 from crm_lake.sources.lake import Lake
-from crm_lake.streaming.runner import read_stream, run_stream, without_copies
+from crm_lake.streaming.runner import follow, stream_name, without_copies
 
 LINKS = columns(*RUN, page_no=LONG, pos=LONG, assoc_page_no=LONG, entry_no=LONG, deal_id=TEXT, company_id=TEXT)
 # The `assoc_page_no` of the entries that a deal lists itself.
 EMBEDDED = -1
-# A join of streams is not split at run time, so a page's continuations are dealt to this many keys.
-# The state depends on the number: a stream has to be started afresh if it changes.
-SALTS = 16
 
 
 def _embedded_lists(pages: DataFrame) -> DataFrame:
@@ -28,18 +26,16 @@ def _embedded_lists(pages: DataFrame) -> DataFrame:
 
 def _continued_lists(pages: DataFrame, continuations: DataFrame) -> DataFrame:
     """Give each continuation every `pos` at which its page lists its deal."""
-    listings = pages.select(*DEAL_PAGE_KEY, "deal_ids", F.explode(F.lit(list(range(SALTS)))).alias("salt"))
-    dealt = continuations.withColumn("salt", F.pmod(F.hash("deal_id", "assoc_page_no"), F.lit(SALTS)))
-    places = F.transform("deal_ids", lambda listed, pos: F.when(listed == F.col("deal_id"), pos))
-    paired = listings.join(dealt, [*DEAL_PAGE_KEY, "salt"])
-    return paired.select(*CONTINUATION_KEY, "ids", F.explode(F.array_compact(places)).alias("pos"))
+    listings = pages.select(*DEAL_PAGE_KEY, F.posexplode("deal_ids").alias("pos", "deal_id"))
+    # One task pairs all continuations of a deal, so they are spread again before they become links.
+    return listings.join(continuations, LISTED_DEAL_KEY).repartition(*CONTINUATION_KEY)
 
 
 def deal_links(pages: DataFrame, continuations: DataFrame) -> DataFrame:
     """One row per company entry of each good deal, for batches or streams.
 
     Either side may be late by any time, so the join remembers both. Bodies are parsed first, and
-    only ids are shuffled and remembered, page by page rather than deal by deal.
+    only ids are shuffled and remembered: one narrow row for each listed deal and each continuation.
     """
     ids = named(deal_ids=good_ids("records"), lists=F.transform("records", embedded_entries))
     listed = without_copies(read_pages(of_resource(pages, "deals")).select(*DEAL_PAGE_KEY, *ids), DEAL_PAGE_KEY)
@@ -55,11 +51,16 @@ def stream_deal_links(
     """Pair deal pages with their continuation pages as both arrive, and write each link once.
 
     A link has the place of its deal in the page and of its entry in the list; `assoc_page_no` is -1 for
-    entries that the deal lists itself. Links are written to `deal_links` in the lake.
+    entries that the deal lists itself. Links are written to `deal_links` in the lake, and to a new
+    folder beside it whenever the stream starts afresh.
     """
-    lake = Lake(spark, lake_dir)
-    streams = (read_stream(spark, data_dir, table) for table in (API_PAGES, ASSOCIATION_PAGES))
-    path = f"{lake.root}/deal_links"
-    writer = deal_links(*streams).writeStream.format("parquet").option("path", path)
-    run_stream(lake, "deal_links", writer, every)
-    return spark.read.schema(LINKS).parquet(path)
+    lake, inputs = Lake(spark, lake_dir), [API_PAGES, ASSOCIATION_PAGES]
+
+    def path() -> str:
+        return f"{lake.root}/{stream_name(spark, 'deal_links', data_dir, inputs)}"
+
+    def write(pages: DataFrame, continuations: DataFrame) -> DataStreamWriter:
+        return deal_links(pages, continuations).writeStream.format("parquet").option("path", path())
+
+    follow(lake, "deal_links", data_dir, inputs, [], write, every)
+    return spark.read.schema(LINKS).parquet(path())

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from crm_lake.functions.numbers import as_money, money_sum, or_zero
 from crm_lake.functions.text import or_empty
@@ -19,7 +20,7 @@ from crm_lake.sources.catalog import (
 )
 from crm_lake.sources.lake import Lake
 from crm_lake.sources.scratch import staging
-from crm_lake.streaming.runner import on_update, read_stream, run_stream
+from crm_lake.streaming.runner import follow, on_update
 
 _STAGE_KEY = ["tenant_id", "deal_stage"]
 
@@ -36,9 +37,12 @@ def stream_current_records(
 ) -> DataFrame:
     """Keep the latest version of every record. A micro-batch writes only the records it touches."""
     lake = Lake(spark, lake_dir)
-    table, rows = lake[CURRENT_RECORDS], running_current_rows(read_stream(spark, data_dir, RECORD_HISTORY))
-    run_stream(lake, "current_records", on_update(rows, lambda revised, _: table.upsert(revised)), every)
-    return table.read().select(*CURRENT_COLUMNS)
+
+    def write(history: DataFrame) -> DataStreamWriter:
+        return on_update(running_current_rows(history), lambda revised, _: lake[CURRENT_RECORDS].upsert(revised))
+
+    follow(lake, "current_records", data_dir, [RECORD_HISTORY], [CURRENT_RECORDS], write, every)
+    return lake[CURRENT_RECORDS].read().select(*CURRENT_COLUMNS)
 
 
 def _affected_deals(changed: DataFrame, report: DataFrame) -> DataFrame:
@@ -58,9 +62,9 @@ def revise_report(lake: Lake, revised: DataFrame) -> None:
     """Store revised current rows, and rebuild the report rows of just the deals they affect."""
     records, report = lake[DEAL_REPORT_RECORDS], lake[DEAL_REPORT]
     changed = records.upsert(revised)
-    live = records.read().where("NOT archived")
+    live = records.read_near(changed).where("NOT archived")
     with staging(lake.spark) as stage:
-        affected = stage(_affected_deals(changed, report.read()))
+        affected = stage(_affected_deals(changed, report.read_near(changed)))
         deals = live.join(affected.withColumnRenamed("deal_id", "id"), ["tenant_id", "id"], "left_semi")
         report.replace(join_report(report_deals(deals), live), keys=affected)
 
@@ -73,10 +77,13 @@ def stream_deal_report(
     The lake's `deal_report` table ends up equal to the batch report, but a micro-batch rewrites only
     the rows of deals that changed or whose company or pipeline did.
     """
-    lake, history = Lake(spark, lake_dir), read_stream(spark, data_dir, RECORD_HISTORY)
-    rows = running_current_rows(of_resource(history, "deals", "companies", "pipelines"))
-    writer = on_update(rows, lambda revised, _: revise_report(lake, revised))
-    run_stream(lake, "deal_report", writer, every)
+    lake = Lake(spark, lake_dir)
+
+    def write(history: DataFrame) -> DataStreamWriter:
+        rows = running_current_rows(of_resource(history, "deals", "companies", "pipelines"))
+        return on_update(rows, lambda revised, _: revise_report(lake, revised))
+
+    follow(lake, "deal_report", data_dir, [RECORD_HISTORY], [DEAL_REPORT, DEAL_REPORT_RECORDS], write, every)
     return lake[DEAL_REPORT].read()
 
 
@@ -103,11 +110,11 @@ def revise_totals(lake: Lake, revised: DataFrame, micro_batch: int) -> None:
     contributions, totals = lake[DEAL_CONTRIBUTIONS], lake[STAGE_TOTALS]
     with staging(lake.spark) as stage:
         new = stage(_contributions(revised))
-        former = contributions.read().join(new, DEAL_KEY, "left_semi")
+        former = contributions.read_near(new).join(new, DEAL_KEY, "left_semi")
         withdrawn = former.withColumns({name: -F.col(name) for name in ("n_deals", "total_amount")})
         changes = new.unionByName(withdrawn).groupBy(*_STAGE_KEY)
         changes = changes.agg(*named(deals=F.sum("n_deals"), amount=money_sum("total_amount")))
-        due = changes.join(totals.read(), _STAGE_KEY, "left").where(
+        due = changes.join(totals.read_near(new), _STAGE_KEY, "left").where(
             F.coalesce("micro_batch", F.lit(-1)) < micro_batch
         )
         updated = named(
@@ -126,8 +133,11 @@ def stream_stage_totals(
 
     A deal that is archived is withdrawn, and a stage without live deals is not returned.
     """
-    lake, history = Lake(spark, lake_dir), read_stream(spark, data_dir, RECORD_HISTORY)
-    deals = running_current_rows(of_resource(history, "deals").drop("company_ids", "scan_id"))
-    writer = on_update(deals, lambda revised, number: revise_totals(lake, revised, number))
-    run_stream(lake, "stage_totals", writer, every)
+    lake = Lake(spark, lake_dir)
+
+    def write(history: DataFrame) -> DataStreamWriter:
+        deals = running_current_rows(of_resource(history, "deals").drop("company_ids", "scan_id"))
+        return on_update(deals, lambda revised, number: revise_totals(lake, revised, number))
+
+    follow(lake, "stage_totals", data_dir, [RECORD_HISTORY], [STAGE_TOTALS, DEAL_CONTRIBUTIONS], write, every)
     return lake[STAGE_TOTALS].read().where("n_deals > 0").drop("micro_batch")

@@ -1,6 +1,6 @@
 """Reading a table as a stream, and running a stream against a durable checkpoint."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from crm_lake.session import default_settings, prepare
 from crm_lake.sources.files import Folder
 from crm_lake.sources.lake import Lake, plain_path
-from crm_lake.sources.table import Layout, Table, stream_parquet
+from crm_lake.sources.scratch import new_folder
+from crm_lake.sources.table import Layout, Table, no_rows, stream_parquet
 
 BATCH_BYTES_SETTING = "spark.crm_lake.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 64 * 2**30
@@ -53,11 +54,48 @@ def without_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.mapInArrow(fold, rows.schema).dropDuplicates(key)
 
 
-def run_stream(lake: Lake, name: str, writer: DataStreamWriter, every: str | None = None) -> None:
-    """Run a stream until its input is used up or, with `every`, until it is stopped."""
+def stream_name(spark: SparkSession, job: str, data_dir: str, inputs: Sequence[Layout]) -> str:
+    """The name of the job's stream, which changes whenever one of its inputs is rewritten."""
+    generations = [Table(spark, data_dir, layout).generation() for layout in inputs]
+    return "-".join([job, *map(str, generations)]) if any(generations) else job
+
+
+def follow(
+    lake: Lake,
+    job: str,
+    data_dir: str,
+    inputs: Sequence[Layout],
+    outputs: Sequence[Layout],
+    write: Callable[..., DataStreamWriter],
+    every: str | None = None,
+) -> None:
+    """Give `write` a stream of each input, and run it until they are used up or, with `every`, until it is stopped.
+
+    A stream without a checkpoint takes its inputs from their beginning, so it first empties its `outputs`.
+    """
+    spark = lake.spark
+
+    def run(trigger: str | None) -> None:
+        checkpoint = f"{lake.state_dir}/streams/{stream_name(spark, job, data_dir, inputs)}"
+        writer = write(*(read_stream(spark, data_dir, layout) for layout in inputs))
+        if not Folder(spark, f"{checkpoint}/offsets").exists():
+            for layout in outputs:
+                if lake[layout].exists():
+                    lake[layout].rewrite(no_rows(spark, layout.schema))
+        _run_query(spark, writer, checkpoint, trigger)
+
+    if every and any(Table(spark, data_dir, layout).exists() for layout in inputs):
+        # Only its log tells which files of a lake's table count, so each tick reads it and catches up.
+        ticks = spark.readStream.format("rate").load().writeStream.foreachBatch(lambda *_: run(None))
+        _run_query(spark, ticks, new_folder(spark, "ticks"), every)
+    else:
+        run(every)
+
+
+def _run_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> None:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(lake.spark, _STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{lake.state_dir}/streams/{name}").start()
+    with default_settings(spark, _STATE_SETTINGS):
+        query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
