@@ -74,9 +74,14 @@ def max_before(value: Column) -> WindowColumn:
     return WindowColumn(value, F.max, F.max, F.greatest, _BEFORE_HERE)
 
 
+def running_sum(value: Column) -> WindowColumn:
+    """The sum of the values, none of them null, up to and including each row."""
+    return WindowColumn(value, F.sum, F.sum, lambda own, others: own + F.coalesce(others, F.lit(0)))
+
+
 def place() -> WindowColumn:
     """Each row's place in its group, from 1."""
-    return WindowColumn(F.lit(1), F.sum, F.sum, lambda own, others: own + F.coalesce(others, F.lit(0)))
+    return running_sum(F.lit(1))
 
 
 @dataclass(frozen=True)

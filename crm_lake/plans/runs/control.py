@@ -1,147 +1,108 @@
-"""Starting, pausing, resuming and cancelling runs, many at a time.
+"""Pausing, resuming and cancelling runs, many at a time, with the result of taking the commands one by one.
 
-Requests arrive as JSON lines and change only the run table; the next sync does the work. Two
-unfinished runs never share a tenant's resource, because both would move its watermark.
+Only the run table changes. A sync reads it between its rounds, and so stops or takes up the work.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from crm_lake.operators.runs import contested_runs, has_status, run_chains
-from crm_lake.operators.skew import first_row, lookup
-from crm_lake.schemas import (
-    FEED_KEY,
-    LOADING,
-    MAX_PAGE_SIZE,
-    REMOVED,
-    RESOURCES,
-    RESUMABLE,
-    RUN_COMMANDS,
-    RUN_KEY,
-    RUN_REQUESTS,
-    TEXT,
-)
-from crm_lake.sources.catalog import SCAN_RUNS
+
+from crm_lake.functions.numbers import or_zero
+from crm_lake.operators.columns import named
+from crm_lake.operators.ordered import OrderedGroups, running_sum
+from crm_lake.operators.runs import run_chains, visible_runs
+from crm_lake.operators.skew import lookup
+from crm_lake.plans.runs.inbox import read_inbox
+from crm_lake.schemas import FEED_KEY, FINISHED, LOADING, RESUMABLE, RUN_KEY, SETTLES_AS, TEXT
+from crm_lake.sources.catalog import RUN_COMMANDS, RUN_REMOVALS, SCAN_RUNS
 from crm_lake.sources.lake import Lake
 from crm_lake.sources.scratch import materialize
 
-RUN_ID_PATTERN = r"^[A-Za-z0-9_-]{1,64}\z"
-MAX_TENANT_LENGTH = 128
-# The status that each command gives a run, and the statuses in which the run accepts it.
+# For each command, the statuses in which a run accepts it and the status that the run gets.
+# 'settle' is a worker's notice that it has finished its pages in flight.
 COMMANDS = {
-    "pause": ("pausing", LOADING),
-    "resume": ("pending", RESUMABLE),
-    "cancel": ("cancelling", (*LOADING, "pausing", *RESUMABLE)),
+    "pause": dict.fromkeys(LOADING, "pausing"),
+    "resume": dict.fromkeys(RESUMABLE, "pending"),
+    "cancel": dict.fromkeys((*LOADING, "pausing", *RESUMABLE), "cancelling"),
+    "settle": SETTLES_AS,
 }
 
 
-def _read_requests(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """JSON lines with `requested_at`, which is the present time if it is missing or lies ahead."""
-    requests = spark.read.schema(schema).options(timeZone="UTC", mode="FAILFAST").json(path)
-    return requests.withColumn("requested_at", F.least("requested_at", F.current_timestamp()))
-
-
-def _overlapping(candidates: DataFrame, runs: DataFrame) -> DataFrame:
-    """The candidates that want a resource of an unfinished run, or of an earlier free candidate."""
-    owned = contested_runs(candidates, runs).select(*RUN_KEY)
-    chains = run_chains(candidates.join(owned, RUN_KEY, "left_anti"))
-    firsts = chains.groupBy(*FEED_KEY).agg(F.min(F.struct("requested_at", "scan_id")).alias("first"))
-    outbid = lookup(chains, firsts, FEED_KEY).where("scan_id != first.scan_id").select(*RUN_KEY)
-    return owned.union(outbid).distinct().withColumn("overlaps", F.lit(True))
+def _target(command: Column, status: Column) -> Column:
+    """The status that the command leads to; null if the run does not accept it."""
+    steps = [(f"{source} {name}", target) for name, targets in COMMANDS.items() for source, target in targets.items()]
+    return F.create_map(*(F.lit(text) for step in steps for text in step))[F.concat(status, F.lit(" "), command)]
 
 
-def _is_valid_request() -> Column:
-    resources = F.col("resources")
-    is_valid = (
-        F.col("scan_id").rlike(RUN_ID_PATTERN)
-        & F.length("tenant_id").between(1, MAX_TENANT_LENGTH)
-        & F.col("page_size").between(1, MAX_PAGE_SIZE)
-        & (F.size(resources) > 0)
-        & (F.size(F.array_intersect(resources, F.lit(list(RESOURCES)))) == F.size(resources))
-    )
-    return F.coalesce(is_valid, F.lit(False))
-
+def _owns_resources(status: str) -> Column:
+    return (~F.col(status).isin(*FINISHED)).cast("int")
 
-def judge_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
-    """The first request for each run id and tenant, with its `outcome`.
 
-    That is 'invalid'; 'duplicate' if the tenant has the run already; 'id_taken' if the id is another
-    tenant's or a removed run's; 'overlap'; or else 'started'.
-    """
-    defaults = {
-        "resources": F.coalesce("resources", F.lit(list(RESOURCES))),
-        "page_size": F.coalesce("page_size", F.lit(MAX_PAGE_SIZE)),
-    }
-    requests = first_row(requests.withColumns(defaults), RUN_KEY, ["requested_at", "resources", "page_size"])
-    askers = requests.where(_is_valid_request()).groupBy("scan_id")
-    askers = askers.agg(F.min(F.struct("requested_at", "tenant_id"))["tenant_id"].alias("first_asker"))
-    holders = runs.select("scan_id", F.col("tenant_id").alias("holder"), "status")
-    refusal = (
-        F.when(~_is_valid_request(), "invalid")
-        .when((F.col("holder") == F.col("tenant_id")) & ~has_status(REMOVED), "duplicate")
-        .when(F.col("holder").isNotNull() | (F.col("first_asker") != F.col("tenant_id")), "id_taken")
-    )
-    checked = lookup(requests, askers, ["scan_id"]).join(holders, "scan_id", "left")
-    checked = materialize(checked.select(*RUN_REQUESTS.names, refusal.alias("outcome")))
-    checked = checked.join(_overlapping(checked.where("outcome IS NULL"), runs), RUN_KEY, "left")
-    outcome = F.coalesce("outcome", F.when(F.col("overlaps"), "overlap").otherwise("started"))
-    return checked.withColumn("outcome", outcome).drop("overlaps")
+def _replay(commands: DataFrame) -> DataFrame:
+    """Add the status `before` and `after` each command, taking each run by itself and skipping `blocked` ones."""
 
+    def after(step: Column, before: Column) -> Column:
+        return F.coalesce(F.when(~step["blocked"], _target(step["command"], before)), before)
 
-def admit_runs(lake: Lake, requests: DataFrame) -> DataFrame:
-    """Add a pending run for each request that may start, and say what became of every request."""
-    judged = materialize(judge_requests(requests, lake.runs.read()))
-    new = {"status": F.lit("pending"), "created_at": F.col("requested_at"), "error": F.lit(None).cast(TEXT)}
-    lake.runs.append(judged.where("outcome = 'started'").withColumns(new))
-    return judged.select(*RUN_KEY, "outcome")
+    def extend(statuses: Column, step: Column) -> Column:
+        return F.array_append(statuses, after(step, F.element_at(statuses, -1)))
 
+    run, step = [*RUN_KEY, "status", "resources"], F.struct("turn", "command_id", "command", "blocked")
+    runs = commands.groupBy(*run).agg(F.sort_array(F.collect_list(step)).alias("step"))
+    runs = runs.withColumn("before", F.aggregate("step", F.array("status"), extend))
+    steps = runs.select(*run, F.inline(F.arrays_zip("step", "before"))).where("step IS NOT NULL")
+    return steps.select(*run, "step.*", "before", after(F.col("step"), F.col("before")).alias("after"))
 
-def start_runs(spark: SparkSession, data_dir: str, requests_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Start the runs that are requested in a folder of JSON lines. Asking again is harmless.
 
-    A request has `scan_id` and `tenant_id`, and may have `resources` (else all eight), `page_size`
-    (else 100) and `requested_at`.
-    """
-    lake = Lake(spark, lake_dir).adopt(data_dir, SCAN_RUNS)
-    return admit_runs(lake, _read_requests(spark, requests_dir, RUN_REQUESTS))
+def _overlapping(replayed: DataFrame, runs: DataFrame) -> DataFrame:
+    """The resumes at whose turn another unfinished run has one of their resources."""
+    gained = _owns_resources("after") - _owns_resources("before")
+    events = run_chains(replayed.where((F.col("command") == "resume") | (gained != 0)))
+    events = OrderedGroups.of(events, FEED_KEY, ["turn"]).with_columns(gained=running_sum(gained)).rows()
+    stored = run_chains(runs).groupBy(*FEED_KEY).agg(F.sum(_owns_resources("status")).alias("n_owners"))
+    n_others = or_zero("n_owners") + F.col("gained") - _owns_resources("after")
+    contested = lookup(events, stored, FEED_KEY).where((F.col("command") == "resume") & (n_others > 0))
+    return contested.select("command_id", F.lit(True).alias("is_contested")).distinct()
 
 
 def judge_commands(commands: DataFrame, runs: DataFrame) -> DataFrame:
-    """The last command for each run and tenant, with the run's columns afterwards and the `outcome`.
+    """Every command with its `outcome`, and the `status` in which it leaves its run among the visible `runs`.
+
+    The outcome is 'not_found' unless the tenant has the run, 'refused' if the run's status at that `turn`
+    does not allow the command, 'overlap' if resuming would share a resource, or else 'applied'.
 
-    That is 'not_found' unless the tenant has the run, 'refused' if the run's status does not allow
-    the command, 'overlap' if resuming would share a resource, or else 'applied'.
+    Runs affect one another only through blocked resumes. Replaying each run and then finding those settles
+    at least the earliest one in doubt, so alternating the two ends at the sequential result.
     """
-    latest = first_row(commands, RUN_KEY, [F.desc("requested_at"), "command"])
-    allowed = (
-        F.when((F.col("command") == command) & has_status(*sources), target)
-        for command, (target, sources) in COMMANDS.items()
-    )
-    asked = latest.join(runs.where(~has_status(REMOVED)), RUN_KEY, "left")
-    asked = materialize(asked.withColumn("target", F.coalesce(*allowed)))
-    asked = asked.join(_overlapping(asked.where("target = 'pending'"), runs), RUN_KEY, "left")
+    commands = materialize(commands)
+    known = commands.join(runs, RUN_KEY).withColumn("blocked", F.lit(False))
+    while True:
+        replayed = materialize(_replay(known))
+        compared = materialize(replayed.join(_overlapping(replayed, runs), "command_id", "left").fillna(False))
+        if compared.where("blocked != is_contested").isEmpty():
+            break
+        known = compared.withColumn("blocked", F.col("is_contested"))
     outcome = (
-        F.when(F.col("status").isNull(), "not_found")
-        .when(F.col("target").isNull(), "refused")
-        .when(F.col("overlaps"), "overlap")
+        F.when(F.col("before").isNull(), "not_found")
+        .when(_target(F.col("command"), F.col("before")).isNull(), "refused")
+        .when(F.col("blocked"), "overlap")
         .otherwise("applied")
     )
-    status = F.when(outcome == "applied", F.col("target")).otherwise(F.col("status"))
-    return asked.withColumns({"outcome": outcome, "status": status}).drop("target", "overlaps")
-
-
-def apply_commands(lake: Lake, commands: DataFrame) -> DataFrame:
-    """Change the status of each run that accepts its command, and say what became of every command."""
-    judged = materialize(judge_commands(commands, lake.runs.read()))
-    lake.runs.upsert(judged.where("outcome = 'applied'").withColumn("error", F.lit(None).cast(TEXT)))
-    return judged.select(*RUN_KEY, "command", "outcome", "status")
+    judged = commands.join(replayed.select("command_id", "blocked", "before", "after"), "command_id", "left")
+    return judged.select("command_id", *RUN_KEY, "command", *named(outcome=outcome, status=F.col("after")), "turn")
 
 
-def control_runs(spark: SparkSession, data_dir: str, commands_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Pause, resume or cancel runs as a folder of JSON lines asks. What a run has stored stays.
+def control_runs(
+    spark: SparkSession, data_dir: str, commands_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
+    """Apply commands to runs in order of time, and say what became of each. What a run has stored stays.
 
-    A line has `scan_id`, `tenant_id` and `command`, and may have `requested_at`.
+    Commands are the table `run_commands`, or the JSON lines in `commands_dir`. One has `scan_id`, `tenant_id`
+    and `command` (pause, resume, cancel or settle), and may have `requested_at`.
     """
-    lake = Lake(spark, lake_dir).adopt(data_dir, SCAN_RUNS)
-    return apply_commands(lake, _read_requests(spark, commands_dir, RUN_COMMANDS))
+    lake = Lake(spark, lake_dir).adopt(data_dir, SCAN_RUNS, RUN_REMOVALS)
+    runs = materialize(visible_runs(lake.runs.read(), lake[RUN_REMOVALS].read()))
+    judged = judge_commands(read_inbox(spark, data_dir, RUN_COMMANDS, commands_dir), runs)
+    last = named(status=F.max_by("status", "turn"), error=F.lit(None).cast(TEXT))
+    changed = judged.where("outcome = 'applied'").groupBy(*RUN_KEY).agg(*last)
+    lake.runs.upsert(runs.drop("status", "error").join(changed, RUN_KEY))
+    return judged.drop("turn")

@@ -1,11 +1,15 @@
 """Starting, steering, listing and removing runs."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
-from crm_lake.plans.runs.control import control_runs, start_runs
+from crm_lake.plans.runs.admission import start_runs
+from crm_lake.plans.runs.control import COMMANDS, control_runs
 from crm_lake.plans.runs.removals import remove_runs
 from crm_lake.plans.runs.reports import list_runs, run_status
-from crm_lake.schemas import RESOURCES
+from crm_lake.schemas import FINISHED, RESOURCES
 from crm_lake.sources.lake import Lake
 from tests.support import RUN, TENANT, at, commit, rows, run, write_json_lines, write_tables
 
@@ -21,6 +25,11 @@ def test_requests_start_runs_unless_invalid_taken_or_overlapping(spark, tmp_path
         (asked("free", resources=["owners"], page_size=5), "started"),
         (asked("second", 1, resources=["owners", "tickets"]), "overlap"),
         (asked("owned", -1, resources=["deals", "owners"]), "overlap"),
+        (asked("third", 2, resources=["tickets"]), "started"),
+        (asked("retried", 3, type="companies", page_size=0), "invalid"),
+        (asked("retried", 4, type="companies"), "started"),
+        (asked("retried", 5, type="companies"), "duplicate"),
+        (asked("both", type="contacts", resources=["contacts"]), "invalid"),
         (asked("busy"), "duplicate"),
         (asked("busy", tenant_id="third"), "id_taken"),
         (asked("free", 1, tenant_id="third"), "id_taken"),
@@ -35,13 +44,15 @@ def test_requests_start_runs_unless_invalid_taken_or_overlapping(spark, tmp_path
     data = write_tables(tmp_path, scan_runs=stored)
     requests = write_json_lines(tmp_path / "requests", *(request for request, _ in outcomes * 2))
     expected = sorted((request["tenant_id"], request["scan_id"], outcome) for request, outcome in outcomes)
-    assert rows(start_runs(spark, data, requests, lake_dir)) == expected
+    assert rows(start_runs(spark, data, requests, lake_dir).drop("request_id")) == expected
 
     assert start_runs(spark, data, requests, lake_dir).where("outcome = 'started'").isEmpty()
     pending = Lake(spark, lake_dir).runs.read().where("status = 'pending'")
     assert rows(pending, "scan_id", "resources", "page_size") == [
         ("all", list(RESOURCES), 100),
         ("free", ["owners"], 5),
+        ("retried", ["companies"], 100),
+        ("third", ["tickets"], 100),
     ]
 
 
@@ -59,13 +70,87 @@ def test_commands_apply_only_where_status_tenant_and_resources_allow(spark, tmp_
     ]
     data = write_tables(tmp_path, scan_runs=[stored for stored, *_ in cases])
     lines = [asked(stored["scan_id"], command=command) for stored, command, *_ in cases]
-    commands = write_json_lines(tmp_path / "commands", *lines, asked("a", -1, command="cancel"))
+    commands = write_json_lines(tmp_path / "commands", *lines)
     judged = rows(control_runs(spark, data, commands, lake_dir), "scan_id", "outcome")
     assert [outcome for _, outcome in judged] == [outcome for *_, outcome, _ in cases]
     after = rows(Lake(spark, lake_dir).runs.read(), "scan_id", "status", "error")
     assert [row[1:] for row in after] == [(status, None) for *_, status in cases]
 
 
+def test_commands_apply_in_order_and_each_gets_an_outcome(spark, tmp_path, lake_dir):
+    steps = [
+        ("a", "cancel", "applied", "cancelling"),
+        ("a", "resume", "refused", "cancelling"),
+        ("b", "resume", "overlap", "failed"),
+        ("a", "settle", "applied", "cancelled"),
+        ("c", "resume", "applied", "pending"),
+        ("b", "resume", "overlap", "failed"),
+        ("c", "pause", "applied", "pausing"),
+    ]
+    data = write_tables(tmp_path, scan_runs=[run("a"), run("b", "failed"), run("c", "failed")])
+    lines = [asked(scan_id, n, command=command, command_id=-n) for n, (scan_id, command, *_) in enumerate(steps)]
+    judged = control_runs(spark, data, write_json_lines(tmp_path / "commands", *lines), lake_dir)
+    assert [row[2:] for row in reversed(rows(judged))] == steps
+    assert rows(Lake(spark, lake_dir).runs.read(), "status") == [("cancelled",), ("failed",), ("pausing",)]
+
+
+class OneByOne:
+    """The sample's runs in a dictionary, to which messages are applied in turn."""
+
+    def __init__(self, data_dir: str):
+        self.read = lambda name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+        self.runs = {each["scan_id"]: each for each in self.read("scan_runs")}
+        unwanted = {(each["scan_id"], each["tenant_id"]) for each in self.read("run_removals")}
+        for each in self.runs.values():
+            each["removed"] = each["status"] in FINISHED and (each["scan_id"], each["tenant_id"]) in unwanted
+
+    def in_turn(self, table: str, id_column: str) -> list[dict]:
+        distinct = {(each["requested_at"], each[id_column]): each for each in self.read(table)}
+        return [distinct[turn] for turn in sorted(distinct)]
+
+    def own_run(self, message: dict) -> dict | None:
+        found = self.runs.get(message["scan_id"])
+        return found if found and found["tenant_id"] == message["tenant_id"] and not found["removed"] else None
+
+    def overlaps(self, wanted: dict) -> bool:
+        rivals = (each for each in self.runs.values() if each is not wanted and each["status"] not in FINISHED)
+        owned = {name for each in rivals if each["tenant_id"] == wanted["tenant_id"] for name in each["resources"]}
+        return bool(owned & set(wanted["resources"]))
+
+
+def test_the_sample_requests_end_as_if_taken_one_by_one(spark, sample_dir):
+    outcomes, state = dict(rows(start_runs(spark, sample_dir), "request_id", "outcome")), OneByOne(sample_dir)
+    requests = state.in_turn("run_requests", "request_id")
+    for request in (each for each in requests if outcomes[each["request_id"]] != "invalid"):
+        resources = request["resources"] or ([request["type"]] if request["type"] else RESOURCES)
+        wanted = request | {"resources": resources, "status": "pending", "removed": False}
+        if request["scan_id"] in state.runs:
+            expected = "duplicate" if state.own_run(request) else "id_taken"
+        elif state.overlaps(wanted):
+            expected = "overlap"
+        else:
+            expected, state.runs[request["scan_id"]] = "started", wanted
+        assert outcomes[request["request_id"]] == expected
+    assert len(outcomes) == len(requests) and len(Counter(outcomes.values())) == 5
+
+
+def test_the_sample_commands_end_as_if_taken_one_by_one(spark, sample_dir, lake_dir):
+    state, expected = OneByOne(sample_dir), {}
+    for command in state.in_turn("run_commands", "command_id"):
+        if not (found := state.own_run(command)):
+            outcome = "not_found"
+        elif not (target := COMMANDS.get(command["command"], {}).get(found["status"])):
+            outcome = "refused"
+        elif target == "pending" and state.overlaps(found):
+            outcome = "overlap"
+        else:
+            outcome, found["status"] = "applied", target
+        expected[command["command_id"]] = outcome
+    assert rows(control_runs(spark, sample_dir, lake_dir=lake_dir), "command_id", "outcome") == sorted(expected.items())
+    statuses = {scan_id: each["status"] for scan_id, each in state.runs.items()}
+    assert dict(rows(Lake(spark, lake_dir).runs.read(), "scan_id", "status")) == statuses
+
+
 def test_a_tenant_never_sees_another_tenants_run(spark, tmp_path):
     data = write_tables(tmp_path, scan_runs=[run(resources=["deals", "owners"])], page_commits=[commit(0, 3)] * 2)
     own = run_status(spark, data, tenant=TENANT, run=RUN)
