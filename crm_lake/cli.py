@@ -17,6 +17,12 @@ from crm_lake.sources.provider import Provider, tokens_in
 
 # Parameters that only Python callers can supply.
 _HOOKS = ("fetch", "before_commit")
+_PROVIDER_OPTIONS = {
+    "retries": "how often a throttled or failed request is sent again",
+    "first_delay": "seconds before the first retry, doubling after that, unless the provider names a wait",
+    "timeout": "seconds that one request may take",
+    "interval_header": "the header in which the provider states its rate-limit interval in milliseconds",
+}
 
 
 def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
@@ -35,6 +41,9 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if name == "provider":
         parser.add_argument("--provider-url", required=True, help="the base address of the provider's API")
         parser.add_argument("--tokens-dir", required=True, help="a folder on every executor, a file per tenant")
+        for option, meaning in _PROVIDER_OPTIONS.items():
+            usual = getattr(Provider, option)
+            parser.add_argument(f"--{option.replace('_', '-')}", type=type(usual), default=usual, help=meaning)
     elif default is parameter.empty:
         parser.add_argument(name)
     elif default in EXAMPLE_OPTIONS:
@@ -72,7 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output, n_shown = options.pop("job"), options.pop("output"), options.pop("show")
     if "provider_url" in options:
-        options["provider"] = Provider(options.pop("provider_url"), tokens_in(options.pop("tokens_dir")))
+        chosen = {option: options.pop(option) for option in _PROVIDER_OPTIONS}
+        options["provider"] = Provider(options.pop("provider_url"), tokens_in(options.pop("tokens_dir")), **chosen)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = job(build_session(), **options)

@@ -25,10 +25,12 @@ class Fetched:
     """The saved pages of some chains, as `steps` with their `outcome`, and how each chain `ends`.
 
     A chain's `outcome` is 'last', 'unreadable', 'loop', or 'unanswered' with the request's `error`.
+    `paused` lists the chains that were left with more to fetch.
     """
 
     steps: DataFrame
     ends: DataFrame
+    paused: DataFrame
 
 
 def _chain_ends(requests: DataFrame, starts: DataFrame, key: list[str]) -> DataFrame:
@@ -55,24 +57,26 @@ def _chain_ends(requests: DataFrame, starts: DataFrame, key: list[str]) -> DataF
     ).drop("end", "failure")
 
 
-def follow_cursors(saved: Table, starts: DataFrame, fetch: Fetcher) -> Fetched:
-    """Fetch and save the pages that the chains still lack.
+def follow_cursors(saved: Table, starts: DataFrame, fetch: Fetcher, one_round: bool = False) -> Fetched:
+    """Fetch and save the pages that the chains still lack or, with `one_round`, those up to their first pause.
 
     A chain without saved pages begins at the `step_no` and `request_cursor` of its row in `starts`.
+    Pages before that step are not returned.
     """
     key, due = list(saved.layout.key), starts
     while True:
         unfinished = _chain_ends(saved.read(), due, key).where("outcome = 'unanswered'")
-        paused = saved.append(fetch(unfinished.drop("outcome", "error"))).where("paused")
-        if paused.isEmpty():
+        paused = saved.append(fetch(unfinished.drop("outcome", "error"))).where("paused").select(*key)
+        if one_round or paused.isEmpty():
             break
         due = starts.join(paused, key, "left_semi")
 
-    ends = materialize(_chain_ends(saved.read(), starts, key))
-    limits = ends.select(*key, (F.col("step_no") - 1).alias("last_step"), "outcome")
-    steps = lookup(saved.read().where("error IS NULL"), limits, key, "inner").where("step_no <= last_step")
+    ends = materialize(_chain_ends(saved.read(), starts.withColumn("first_step", F.col("step_no")), key))
+    limits = ends.select(*key, "first_step", (F.col("step_no") - 1).alias("last_step"), "outcome")
+    steps = lookup(saved.read().where("error IS NULL"), limits, key, "inner")
     outcome = F.when(F.col("step_no") < F.col("last_step"), "more").otherwise(F.col("outcome"))
-    return Fetched(steps.withColumn("outcome", outcome), ends.select(*key, "outcome", "error"))
+    steps = steps.where("step_no BETWEEN first_step AND last_step").withColumn("outcome", outcome)
+    return Fetched(steps, ends.select(*key, "outcome", "error"), paused)
 
 
 def fetch_page_chains(

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crm_lake.functions.json_values import text_at
+from crm_lake.functions.json_values import text_at, unshielded
 from crm_lake.operators.columns import named
 from crm_lake.operators.pages import page_elements, read_pages
 from crm_lake.operators.skew import first_row
-from crm_lake.schemas import LONG, TEXT
+from crm_lake.plans.extract.cursors import follow_cursors
+from crm_lake.schemas import FEED_KEY, FETCHED, LONG, TEXT, columns
 from crm_lake.sources.catalog import PROPERTY_DEFINITIONS, SCAN_RUNS
 from crm_lake.sources.endpoints import DEAL_PROPERTIES
-from crm_lake.sources.fetchers import FetchPage, page_by_page
+from crm_lake.sources.fetchers import Fetcher, FetchPage, page_by_page
 from crm_lake.sources.lake import Lake, read_table
-from crm_lake.sources.scratch import materialize
+from crm_lake.sources.scratch import new_folder
+from crm_lake.sources.table import Layout, Table
+
+_LISTINGS = Layout("listings", columns(*columns(tenant_id=TEXT, resource=TEXT), *FETCHED), FEED_KEY)
 
 
 def declared_properties(replies: DataFrame) -> DataFrame:
@@ -22,22 +26,28 @@ def declared_properties(replies: DataFrame) -> DataFrame:
         property=text_at("record", "$.name"),
         label=text_at("record", "$.label"),
         value_type=text_at("record", "$.type"),
-        choices=F.array_compact(options["value"]),
+        choices=F.transform(F.array_compact(options["value"]), unshielded),
     )
     listed = page_elements(read_pages(replies)).select("tenant_id", "step_no", "pos", *fields)
     return first_row(listed.dropna(subset=["property", "value_type"]), PROPERTY_DEFINITIONS.key, ["step_no", "pos"])
 
 
+def refresh_definitions(table: Table, tenants: DataFrame, fetch: Fetcher) -> DataFrame:
+    """Follow each tenant's listing to its end, and replace the definitions of those whose listing is whole."""
+    start = named(resource=F.lit(DEAL_PROPERTIES), step_no=F.lit(0).cast(LONG), request_cursor=F.lit(None).cast(TEXT))
+    saved = Table(table.spark, new_folder(table.spark, "definitions"), _LISTINGS)
+    listings = follow_cursors(saved, tenants.select("tenant_id", *start).distinct(), fetch)
+    whole = listings.ends.where("outcome = 'last'")
+    replies = listings.steps.join(whole, "tenant_id", "left_semi")
+    return table.replace(declared_properties(replies), keys=table.read().join(whole, "tenant_id", "left_semi"))
+
+
 def fetch_property_definitions(
     spark: SparkSession, data_dir: str, provider: FetchPage, lake_dir: str | None = None
 ) -> DataFrame:
     """Refresh the deal properties of every tenant that has a run, and return the new definitions.
 
-    A tenant whose request fails keeps the definitions that it had.
+    A tenant whose listing fails, loops or breaks off at any page keeps the definitions that it had.
     """
     table = Lake(spark, lake_dir).adopt(data_dir, PROPERTY_DEFINITIONS)[PROPERTY_DEFINITIONS]
-    start = named(resource=F.lit(DEAL_PROPERTIES), step_no=F.lit(0).cast(LONG), request_cursor=F.lit(None).cast(TEXT))
-    requests = read_table(spark, data_dir, SCAN_RUNS).select("tenant_id", *start).distinct()
-    replies = materialize(page_by_page(provider)(requests).where("n_records IS NOT NULL"))
-    outdated = table.read().join(replies, "tenant_id", "left_semi")
-    return table.replace(declared_properties(replies), keys=outdated)
+    return refresh_definitions(table, read_table(spark, data_dir, SCAN_RUNS), page_by_page(provider))

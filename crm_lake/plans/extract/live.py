@@ -12,10 +12,11 @@ from crm_lake.operators.pages import page_elements, read_pages, record_id
 from crm_lake.operators.records import of_resource
 from crm_lake.operators.runs import has_status, run_chains, with_progress
 from crm_lake.plans.extract.cursors import Fetched, follow_cursors
+from crm_lake.plans.extract.retries import provider_call_retries
 from crm_lake.schemas import CHAIN_KEY, CONTINUATIONS, LISTED_DEAL_KEY, LOADING, LONG, PAGES, RUN_KEY
 from crm_lake.sources.capture import Capture
 from crm_lake.sources.catalog import FETCHED_CONTINUATIONS, FETCHED_PAGES, SCAN_RUNS
-from crm_lake.sources.fetchers import Fetcher, FetchPage, page_by_page
+from crm_lake.sources.fetchers import Fetcher, FetchPage, from_recording, page_by_page
 from crm_lake.sources.lake import Lake
 from crm_lake.sources.scratch import materialize
 
@@ -47,9 +48,9 @@ def _as_pages(lists: Fetched) -> DataFrame:
     return pages.select(*PAGES.names)
 
 
-def _first_uncommitted(runs: DataFrame, commits: DataFrame) -> DataFrame:
-    """The runs' unfinished chains, each with the step and cursor that follow its last commit."""
-    chains = with_progress(run_chains(runs), commits).where("NOT done")
+def _first_uncommitted(chains: DataFrame, commits: DataFrame) -> DataFrame:
+    """The unfinished chains, each with the step and cursor that follow its last commit."""
+    chains = with_progress(chains, commits).where("NOT done")
     start = named(step_no=F.col("next_page_no"), request_cursor=F.col("next_cursor"))
     return chains.select(*CHAIN_KEY, "page_size", *start)
 
@@ -62,10 +63,19 @@ def _continued_deals(pages: DataFrame) -> DataFrame:
     return deals.agg(*named(step_no=F.lit(0).cast(LONG), request_cursor=F.min("request_cursor")))
 
 
-def extract_runs(lake: Lake, runs: DataFrame, fetch: Fetcher) -> Extraction:
-    """Fetch and save what the runs have neither committed nor saved before."""
-    chains = materialize(_first_uncommitted(runs, lake.commits.read()))
-    lists = follow_cursors(lake[FETCHED_PAGES], chains, fetch)
+def provider_fetcher(spark: SparkSession, data_dir: str, provider: FetchPage | None) -> Fetcher:
+    """Ask the provider or, without one, the traffic that `data_dir` has recorded: its pages and failed calls."""
+    if provider:
+        return page_by_page(provider)
+    failed = provider_call_retries(spark, data_dir).where(F.col("outcome").isin("exhausted", "refused"))
+    error = F.coalesce(F.concat(F.lit("HTTP "), "last_status"), F.lit("no connection"))
+    return from_recording(Capture.read(spark, data_dir), materialize(failed.withColumn("error", error)))
+
+
+def extract_chains(lake: Lake, chains: DataFrame, fetch: Fetcher, one_round: bool = False) -> Extraction:
+    """Fetch and save what the chains have neither committed nor saved before."""
+    starts = materialize(_first_uncommitted(chains, lake.commits.read()))
+    lists = follow_cursors(lake[FETCHED_PAGES], starts, fetch, one_round)
     deals = materialize(_continued_deals(_as_pages(lists)))
     return Extraction(lists, follow_cursors(lake[FETCHED_CONTINUATIONS], deals, fetch))
 
@@ -77,11 +87,13 @@ def discard_fetched(lake: Lake, runs: DataFrame) -> None:
 
 
 def fetch_live_provider(
-    spark: SparkSession, data_dir: str, provider: FetchPage, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, provider: FetchPage | None = None, lake_dir: str | None = None
 ) -> DataFrame:
     """Fetch all resources and company continuations of the active runs, and report on each chain.
 
     Nothing is loaded. A later `sync_runs` on the same lake finds the saved pages and loads them.
+    Without a `provider`, the job is rehearsed against the traffic that `data_dir` has recorded.
     """
     lake = Lake(spark, lake_dir).adopt(data_dir, SCAN_RUNS)
-    return extract_runs(lake, lake.runs.read().where(has_status(*LOADING)), page_by_page(provider)).report()
+    chains = run_chains(lake.runs.read().where(has_status(*LOADING)))
+    return extract_chains(lake, chains, provider_fetcher(spark, data_dir, provider)).report()

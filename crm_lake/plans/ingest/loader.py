@@ -135,17 +135,25 @@ def _advance(before: DataFrame, commits: DataFrame, stops: DataFrame) -> DataFra
     )
 
 
-def finish_runs(lake: Lake, runs: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Settle runs by the checkpoints of all their resources, and return their new rows.
+def run_outcomes(checkpoints: DataFrame) -> DataFrame:
+    """Each run's `status` and `error` by the checkpoints of all its resources.
 
     A run has failed if one of its resources has a `fault`, is completed if all have ended, and is
-    otherwise still running. Only completed runs move watermarks.
+    otherwise still running.
     """
     error = F.min(F.concat("resource", F.lit(" stopped at page "), "n_pages", F.lit(": "), "fault"))
     is_done = F.bool_and(F.col("outcome") == "done")
     status = F.when(error.isNotNull(), "failed").when(is_done, "completed").otherwise("running")
-    outcomes = checkpoints.groupBy(*RUN_KEY).agg(*named(status=status, error=error))
-    settled = runs.drop("status", "error").join(outcomes, RUN_KEY)
+    return checkpoints.groupBy(*RUN_KEY).agg(*named(status=status, error=error))
+
+
+def settle_runs(lake: Lake, settled: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Move the watermarks of the completed ones among the runs, then store and return the runs' new rows."""
     completed = checkpoints.join(settled.where(has_status("completed")), RUN_KEY)
     lake.watermarks.upsert(raised_watermarks(completed, lake.watermarks.read()))
     return lake.runs.upsert(settled)
+
+
+def finish_runs(lake: Lake, runs: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Settle the runs by their `run_outcomes`."""
+    return settle_runs(lake, runs.drop("status", "error").join(run_outcomes(checkpoints), RUN_KEY), checkpoints)

@@ -1,45 +1,75 @@
-"""The routine sync: from the provider to the history, for every active run."""
+"""The routine sync: from the provider to the history, for every active run.
+
+A sync works in rounds. Each fetches a bounded stretch of every open chain, loads and commits it, and
+settles the runs that are over. Records and progress therefore appear while a run is under way, a long
+run does not hold back the others, and a pause or cancellation takes effect after the round in flight.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crm_lake.operators.columns import named
-from crm_lake.operators.runs import has_status
-from crm_lake.plans.extract.live import discard_fetched, extract_runs
-from crm_lake.plans.ingest.loader import finish_runs, stopped_chains
-from crm_lake.plans.ingest.recovery import SYNC_TABLES, continue_runs, settle_stopping_runs
+from crm_lake.operators.runs import has_status, run_chains, with_progress
+from crm_lake.plans.extract.live import discard_fetched, extract_chains, provider_fetcher
+from crm_lake.plans.ingest.loader import finish_runs, fix_watermarks, load_chains, stopped_chains
+from crm_lake.plans.ingest.recovery import SYNC_TABLES, settle_stopping_runs
 from crm_lake.schemas import CHAIN_KEY, LOADING, RUN_KEY
-from crm_lake.sources.fetchers import Fetcher, FetchPage, page_by_page
+from crm_lake.sources.capture import Capture
+from crm_lake.sources.catalog import API_PAGES, ASSOCIATION_PAGES, CHECKPOINTS
+from crm_lake.sources.fetchers import Fetcher, FetchPage
 from crm_lake.sources.lake import Lake
 from crm_lake.sources.page_files import quarantine_pages
-from crm_lake.sources.scratch import staging
+from crm_lake.sources.scratch import materialize, staging
 
 
-def sync(lake: Lake, fetch: Fetcher) -> DataFrame:
-    """Fetch and load the lake's active runs, and settle each as completed or failed."""
-    stored = lake.runs.read()
-    settle_stopping_runs(lake, stored)
-    runs = stored.where(has_status(*LOADING))
-    extraction = extract_runs(lake, runs, fetch)
-    capture = extraction.capture()
+def _active_runs(lake: Lake) -> DataFrame:
+    """The runs that are to be loaded, as the run table has them at this moment."""
+    return lake.runs.read().where(has_status(*LOADING))
+
+
+def _load_round(lake: Lake, chains: DataFrame, fetch: Fetcher) -> DataFrame:
+    """Fetch, keep and load the next stretch of each chain, and return the chains that go on."""
+    extraction = extract_chains(lake, chains, fetch, one_round=True)
+    fetched, lists = extraction.capture(), extraction.lists
+    continuations = lake[ASSOCIATION_PAGES].upsert(fetched.continuations)
+    capture = Capture(lake[API_PAGES].upsert(fetched.pages), continuations)
     with staging(lake.spark) as stage:
-        checkpoints = continue_runs(lake, capture, runs, stage).checkpoints
+        checkpoints = load_chains(lake, capture, fix_watermarks(lake, chains), stage).checkpoints
     quarantine_pages(lake, capture, stopped_chains(checkpoints))
-    discard_fetched(lake, runs)
 
     # A chain that was fetched as far as it goes and still waits for a page will not get it.
-    obstacles = extraction.lists.ends.select(*CHAIN_KEY, F.coalesce("error", "outcome").alias("obstacle"))
-    fault = F.when(F.col("outcome") == "waiting", F.col("obstacle")).otherwise(F.col("fault"))
-    settled = finish_runs(lake, runs, checkpoints.join(obstacles, CHAIN_KEY, "left").withColumn("fault", fault))
-    totals = checkpoints.groupBy(*RUN_KEY).agg(*named(n_pages=F.sum("n_pages"), n_records=F.sum("n_records")))
-    return settled.select(*RUN_KEY, "status", "error").join(totals, RUN_KEY)
+    waiting = checkpoints.where("outcome = 'waiting'")
+    obstacles = lists.ends.select(*CHAIN_KEY, F.coalesce("error", "outcome").alias("fault"))
+    lake[CHECKPOINTS].upsert(waiting.join(lists.paused, CHAIN_KEY, "left_anti").drop("fault").join(obstacles, CHAIN_KEY))
+    return materialize(chains.join(waiting.join(lists.paused, CHAIN_KEY), CHAIN_KEY, "left_semi"))
+
+
+def sync(lake: Lake, fetch: Fetcher) -> DataFrame:
+    """Fetch and load the lake's active runs until each is completed, failed, paused or cancelled."""
+    runs = _active_runs(lake)
+    due = run_chains(runs)
+    while not due.isEmpty():
+        going_on = _load_round(lake, due, fetch)
+        active = _active_runs(lake)
+        over = materialize(active.join(due, RUN_KEY, "left_semi").join(going_on, RUN_KEY, "left_anti"))
+        finish_runs(lake, over, materialize(lake[CHECKPOINTS].read().join(over, RUN_KEY, "left_semi")))
+        due = going_on.join(active, RUN_KEY, "left_semi")
+    settle_stopping_runs(lake, lake.runs.read())
+    discard_fetched(lake, runs)
+
+    totals = with_progress(run_chains(runs), lake.commits.read()).groupBy(*RUN_KEY)
+    totals = totals.agg(*named(n_pages=F.sum("n_pages"), n_records=F.sum("n_records")))
+    return lake.runs.read().select(*RUN_KEY, "status", "error").join(totals, RUN_KEY)
 
 
-def sync_runs(spark: SparkSession, data_dir: str, provider: FetchPage, lake_dir: str | None = None) -> DataFrame:
+def sync_runs(
+    spark: SparkSession, data_dir: str, provider: FetchPage | None = None, lake_dir: str | None = None
+) -> DataFrame:
     """Fetch every active run from the provider, load what changed, and move the watermarks.
 
     A run fails at a faulty page or a request that cannot succeed, and keeps what it has stored.
     A faulty page is quarantined, and is fetched afresh when the run is resumed. After a crash,
-    running the job again goes on from the last saved page.
+    running the job again goes on from the last saved page. The pages stay in the lake, for the scans
+    and audits. Without a `provider`, the sync is rehearsed against the traffic that `data_dir` has recorded.
     """
-    return sync(Lake(spark, lake_dir).adopt(data_dir, *SYNC_TABLES), page_by_page(provider))
+    return sync(Lake(spark, lake_dir).adopt(data_dir, *SYNC_TABLES), provider_fetcher(spark, data_dir, provider))

@@ -7,7 +7,7 @@ the chain's key followed by the `FETCHED` columns.
 
 import json
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -16,37 +16,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crm_lake.operators.columns import named
-from crm_lake.operators.pages import distinct_pages, read_headers
+from crm_lake.operators.pages import read_headers
 from crm_lake.operators.paths import walk_paths
 from crm_lake.operators.skew import first_row
-from crm_lake.schemas import CHAIN_KEY, FETCHED, PAGE_KEY, TEXT, columns
+from crm_lake.schemas import CALL_KEY, CHAIN_KEY, FETCHED, LISTED_DEAL_KEY, TEXT, columns
 from crm_lake.session import prepare
+from crm_lake.sources.capture import Capture
 from crm_lake.sources.scratch import materialize
 
 Fetcher = Callable[[DataFrame], DataFrame]
 FetchPage = Callable[[Mapping[str, Any]], str | None]
 
 
-def from_capture(pages: DataFrame) -> Fetcher:
-    """Answer each cursor with the captured page of the lowest number that requested it."""
+def from_capture(pages: DataFrame, key: Sequence[str] = tuple(CHAIN_KEY), number: str = "page_no") -> Fetcher:
+    """Answer each cursor of a chain with the captured page of the lowest `number` that requested it.
+
+    If the pages have a column `error`, one with a value there stands for a request that failed.
+    """
+    key, page_key = list(key), [*key, "node"]
+    pages = pages if "error" in pages.columns else pages.withColumn("error", F.lit(None).cast(TEXT))
+    pages = pages.withColumns({"node": F.col(number), "body": F.when(F.col("error").isNull(), F.col("body"))})
 
     def fetch(chains: DataFrame) -> DataFrame:
-        starts = chains.select(*CHAIN_KEY, *named(first_step=F.col("step_no"), start=F.col("request_cursor")))
-        answers = materialize(first_row(read_headers(pages), [*CHAIN_KEY, "request_cursor"], ["page_no"]))
-        targets = named(next_cursor=F.col("request_cursor"), successor=F.col("page_no"))
+        starts = chains.select(*key, *named(first_step=F.col("step_no"), start=F.col("request_cursor")))
+        answers = materialize(first_row(read_headers(pages), [*key, "request_cursor"], ["node"]))
+        targets = named(next_cursor=F.col("request_cursor"), successor=F.col("node"))
         links = materialize(
-            answers.join(starts, CHAIN_KEY)
-            .join(answers.select(*CHAIN_KEY, *targets), [*CHAIN_KEY, "next_cursor"], "left")
+            answers.join(starts, key)
+            .join(answers.select(*key, *targets), [*key, "next_cursor"], "left")
             .withColumn("is_start", F.col("request_cursor").eqNullSafe(F.col("start")))
         )
-        path = walk_paths(links.withColumnRenamed("page_no", "node"), CHAIN_KEY)
-        steps = links.join(path.withColumnRenamed("node", "page_no"), PAGE_KEY)
-        return steps.join(distinct_pages(pages.select(*PAGE_KEY, "body")), PAGE_KEY).withColumns(
+        steps = links.join(walk_paths(links, key), page_key)
+        return steps.join(pages.select(*page_key, "body").dropDuplicates(page_key), page_key).withColumns(
             {
                 "step_no": F.col("first_step") + F.col("distance"),
                 "fetched_at": F.col("extracted_at"),
                 "n_records": F.col("n_listed"),
-                "error": F.lit(None).cast(TEXT),
                 "paused": F.lit(False),
             }
         )
@@ -54,6 +59,15 @@ def from_capture(pages: DataFrame) -> Fetcher:
     return fetch
 
 
+def from_recording(capture: Capture, failed_calls: DataFrame) -> Fetcher:
+    """Answer both lists and deals' companies from a capture, but give each of the `failed_calls` its `error`."""
+    call = F.struct(*CALL_KEY).alias("call")
+    pages = capture.pages.select("*", call).join(failed_calls.select(call, "error"), "call", "left").drop("call")
+    continuations = capture.continuations.withColumns({"resource": F.lit("deals"), "extracted_at": F.col("fetched_at")})
+    lists, companies = from_capture(pages), from_capture(continuations, LISTED_DEAL_KEY, "assoc_page_no")
+    return lambda chains: companies(chains) if "deal_id" in chains.columns else lists(chains)
+
+
 def page_by_page(fetch_page: FetchPage, pages_per_save: int = 500, tasks: int | None = None) -> Fetcher:
     """Call `fetch_page(request)` on executors, chains side by side in `tasks` tasks.
 

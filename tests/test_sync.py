@@ -7,7 +7,8 @@ from crm_lake.plans.extract.cursors import fetch_page_chains
 from crm_lake.plans.extract.definitions import fetch_property_definitions
 from crm_lake.plans.extract.live import fetch_live_provider
 from crm_lake.plans.ingest.sync import sync_runs
-from crm_lake.plans.runs.control import control_runs, start_runs
+from crm_lake.plans.runs.admission import start_runs
+from crm_lake.plans.runs.control import control_runs
 from crm_lake.sources.catalog import PROPERTY_DEFINITIONS, QUARANTINED_PAGES
 from crm_lake.sources.fetchers import page_by_page
 from crm_lake.sources.lake import Lake
@@ -118,7 +119,7 @@ def test_a_sync_starts_after_the_last_commit_and_reports_a_request_that_fails(sp
     ]
 
 
-def test_definitions_are_replaced_for_the_tenants_that_answer(spark, tmp_path, lake_dir):
+def test_definitions_are_replaced_only_by_whole_listings_of_any_length(spark, tmp_path, lake_dir):
     listed = [
         {"name": "tier", "type": "enumeration", "options": [{"value": "gold"}, {}]},
         {"name": "tier", "type": "string"},
@@ -127,13 +128,19 @@ def test_definitions_are_replaced_for_the_tenants_that_answer(spark, tmp_path, l
     ]
 
     def fetch_page(request: dict) -> str:
-        return body(listed) if request["tenant_id"] == TENANT else "<html>"
+        step = request["step_no"]
+        if request["tenant_id"] == TENANT:
+            return body([], str(step)) if step < 600 else body(listed)
+        if request["tenant_id"] == "unfinished" and step > 0:
+            raise FetchError("HTTP 503")
+        return body(listed, "more") if request["tenant_id"] == "unfinished" else "<html>"
 
-    old = [{"tenant_id": tenant, "property": "old", "value_type": "bool"} for tenant in (TENANT, "unreachable")]
-    runs = [run(), run("other", tenant_id="unreachable")]
-    data = write_tables(tmp_path, scan_runs=runs, property_definitions=old)
+    tenants = (TENANT, "unfinished", "unreachable")
+    old = [{"tenant_id": tenant, "property": "old", "value_type": "bool"} for tenant in tenants]
+    data = write_tables(tmp_path, scan_runs=[run(each, tenant_id=each) for each in tenants], property_definitions=old)
     fetch_property_definitions(spark, data, fetch_page, lake_dir)
     assert rows(Lake(spark, lake_dir)[PROPERTY_DEFINITIONS].read()) == [
         (TENANT, "tier", None, "enumeration", ["gold"]),
+        ("unfinished", "old", None, "bool", None),
         ("unreachable", "old", None, "bool", None),
     ]
