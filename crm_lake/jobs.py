@@ -8,16 +8,16 @@ from crm_lake.models import deals as deal_models
 from crm_lake.models import run_volumes
 from crm_lake.models import tickets as ticket_models
 from crm_lake.plans.activity import engagements, products, tickets
-from crm_lake.plans.deals import quantiles, report, sales, timeline
-from crm_lake.plans.extract import cursors, definitions, live
+from crm_lake.plans.deals import quantiles, report, sales, timeline, views
+from crm_lake.plans.extract import cursors, definitions, live, retries
 from crm_lake.plans.history import changes, counts, maintenance
-from crm_lake.plans.ingest import backfill, loads, recovery, rewind, sync
+from crm_lake.plans.ingest import backfill, interrupts, loads, recovery, rewind, sync
 from crm_lake.plans.matching import companies, contacts
 from crm_lake.plans.pages import audits as page_audits
 from crm_lake.plans.pages import records, scans
 from crm_lake.plans.quality import links, properties
+from crm_lake.plans.runs import admission, control, removals, reports
 from crm_lake.plans.runs import audits as run_audits
-from crm_lake.plans.runs import control, removals, reports
 from crm_lake.sources import landing, page_files
 from crm_lake.streaming import commits as commit_streams
 from crm_lake.streaming import ingest as page_stream
@@ -26,12 +26,13 @@ from crm_lake.streaming import records as record_streams
 
 JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
     "Syncing": [
-        control.start_runs,
+        admission.start_runs,
         control.control_runs,
         sync.sync_runs,
         live.fetch_live_provider,
         cursors.fetch_page_chains,
         definitions.fetch_property_definitions,
+        retries.provider_call_retries,
     ],
     "Captured pages": [
         page_files.validate_page_files,
@@ -63,6 +64,7 @@ JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
         loads.sync_to_deal_report,
         loads.replace_batches,
         backfill.ingest_runs_in_order,
+        interrupts.interrupt_runs,
         recovery.recover_interrupted_runs,
         recovery.resume_stopped_runs,
         rewind.rewind_watermarks,
@@ -73,6 +75,8 @@ JOBS_BY_SUBJECT: dict[str, list[Callable[..., DataFrame]]] = {
         report.current_records,
         report.deal_report,
         report.tenant_deals,
+        views.publish_lake_views,
+        views.publish_lasting_views,
         report.deal_report_as_of,
         report.deal_report_changes,
         sales.deal_stage_totals,
