@@ -44,6 +44,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         for option, meaning in _PROVIDER_OPTIONS.items():
             usual = getattr(Provider, option)
             parser.add_argument(f"--{option.replace('_', '-')}", type=type(usual), default=usual, help=meaning)
+    elif default is parameter.empty and parameter.kind is parameter.KEYWORD_ONLY:
+        parser.add_argument(flag, required=True)
     elif default is parameter.empty:
         parser.add_argument(name)
     elif default in EXAMPLE_OPTIONS:

@@ -147,7 +147,7 @@ def _purge_table(lake: Lake, data_dir: str, layout: Layout, tenant: str) -> Data
     return counts.withColumn("table_name", F.lit(layout.name))
 
 
-def purge_tenant(spark: SparkSession, data_dir: str, tenant: str, lake_dir: str | None = None) -> DataFrame:
+def purge_tenant(spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, tenant: str) -> DataFrame:
     """Write the tables without one tenant, verify that, and account for the rows removed.
 
     This covers the core tables and every other table of either lake that names tenants. No file is
@@ -170,7 +170,7 @@ def purge_tenant(spark: SparkSession, data_dir: str, tenant: str, lake_dir: str
 
 def purge_example_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse `purge_tenant` for the example tenant. It always writes to a new trial lake."""
-    return purge_tenant(spark, data_dir, EXAMPLE_TENANT)
+    return purge_tenant(spark, data_dir, tenant=EXAMPLE_TENANT)
 
 
 def start_lake(spark: SparkSession, data_dir: str, lake_dir: str) -> DataFrame:

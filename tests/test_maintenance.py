@@ -112,7 +112,7 @@ def test_a_purge_in_place_covers_derived_tables_and_names_what_is_left_to_delete
     before = fingerprint(data)
     start_lake(spark, data, lake_dir)
     rejected_records(spark, lake_dir, lake_dir)
-    account = purge_tenant(spark, lake_dir, TENANT, lake_dir).where("rows_removed > 0")
+    account = purge_tenant(spark, lake_dir, lake_dir, tenant=TENANT).where("rows_removed > 0")
     assert rows(account) == [(name, 2, 1, 1) for name in ("api_pages", "quarantined_records", "record_history")]
 
     quarantine = Lake(spark, lake_dir)[QUARANTINED_RECORDS]

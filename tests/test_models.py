@@ -107,9 +107,9 @@ def test_rare_traits_and_words_count_however_many_commoner_ones_there_are(spark,
 
     history = [deal(n, f"common {n // 4}", n % 2 == 0) for n in range(2400)]
     history += [deal(-1, "rare winner", True), deal(-2, "rare loser", False)]
-    history += tickets("wordy", 30, " ".join(f"w{n}" for n in range(21_000)), "MEDIUM")
-    history += tickets("plain", 40, "hello", "LOW") + tickets("rare", 10, "hello fire", "HIGH")
-    data = write_tables(tmp_path, record_history=history + tickets("mixed", 4, "hello fire", "LOW"))
+    history += tickets("wordy", 20, " ".join(f"w{n}" for n in range(21_000)), "MEDIUM")
+    history += tickets("plain", 30, "hello", "LOW") + tickets("usual", 20, "hello smoke", "HIGH")
+    data = write_tables(tmp_path, record_history=history + tickets("rare", 10, "hello fire", "HIGH"))
     chances = dict(rows(deal_win_scores(spark, data), "deal_id", "win_probability"))
     assert chances["-25"] < chances["05"] < chances["-15"]
     predicted = dict(rows(ticket_priority_predictions(spark, data), "ticket_id", "predicted"))

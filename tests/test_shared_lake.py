@@ -40,7 +40,7 @@ def test_loads_expiry_and_purges_in_any_order_keep_every_current_row(spark, tmp_
 
     for n_expired in (1, 0):
         assert rows(expire_history(spark, data, lake_dir), "kept_rows", "expired_rows") == [(2, n_expired)]
-    assert purge_tenant(spark, data, "nobody", lake_dir).where("rows_removed > 0").isEmpty()
+    assert purge_tenant(spark, data, lake_dir, tenant="nobody").where("rows_removed > 0").isEmpty()
     assert ids(lake) == ["new", "old"] and rows(lake.runs.read(), "status") == [("completed",)]
 
 
@@ -71,7 +71,7 @@ def test_a_stream_over_a_lake_equals_its_batch_twin(spark, tmp_path, lake_dir, d
     lake.history.append(deals(b=3))
     compact_lake(spark, lake_dir)
     assert_twins(4)
-    purge_tenant(spark, lake_dir, "purged", lake_dir)
+    purge_tenant(spark, lake_dir, lake_dir, tenant="purged")
     assert_twins(3)
 
 
@@ -79,7 +79,7 @@ def test_stage_totals_are_rebuilt_by_a_stream_with_a_new_checkpoint(spark, tmp_p
     Lake(spark, lake_dir).history.append(deals(a=5))
     stream_stage_totals(spark, lake_dir, lake_dir)
     moved = Lake(spark, str(tmp_path / "moved"))
-    purge_tenant(spark, lake_dir, "nobody", moved.root)
+    purge_tenant(spark, lake_dir, moved.root, tenant="nobody")
     moved.history.append(deals(b=7))
     assert rows(stream_stage_totals(spark, moved.root, moved.root)) == [(TENANT, "", 2, Decimal("12.00"))]
     touched = spark.createDataFrame([(TENANT, "b")], "tenant_id string, deal_id string")
