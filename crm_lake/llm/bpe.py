@@ -85,7 +85,8 @@ def _frequent_words(texts: DataFrame, frequent: Broadcast) -> DataFrame:
         for batch in batches:
             words = cut_words(batch["text"])
             ranks = as_lists(words.offsets, (places_in(frequent.value, words.vocabulary) + 1)[words.codes])
-            yield batch.drop_columns("text").append_column("ranks", pa.array(map(packer.pack, runs(ranks)), pa.binary()))
+            packed = pa.array(map(packer.pack, runs(ranks)), pa.binary())
+            yield batch.drop_columns("text").append_column("ranks", packed)
 
     return texts.mapInArrow(rank, "doc_id long, key long, text_hash int, ranks binary")
 
@@ -106,7 +107,8 @@ def _assemble(rows: DataFrame, frequent_ids: Broadcast) -> DataFrame:
                 id_bytes = pa.array([each.astype("<u4").tobytes() for each in runs(ids)], pa.binary())
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids, "id_bytes": id_bytes})
 
-    return rows.select("doc_id", "ranks", "rare_ids").mapInArrow(assemble, "doc_id long, ids array<int>, id_bytes binary")
+    words = rows.select("doc_id", "ranks", "rare_ids")
+    return words.mapInArrow(assemble, "doc_id long, ids array<int>, id_bytes binary")
 
 
 def piece_table(spark: SparkSession, encoder: WordEncoder) -> DataFrame:
@@ -117,7 +119,9 @@ def piece_table(spark: SparkSession, encoder: WordEncoder) -> DataFrame:
     elif encoder.decoder_type == "ByteLevel":
         others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(others)}
-        pieces = [bytes(map(byte_of.get, each)) if byte_of.keys() >= set(each) else each.encode() for each in vocabulary]
+        pieces = [
+            bytes(map(byte_of.get, each)) if byte_of.keys() >= set(each) else each.encode() for each in vocabulary
+        ]
     else:
         raise ValueError(f"A {encoder.decoder_type} decoder is not supported")
     return spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces}))

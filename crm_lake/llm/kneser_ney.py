@@ -101,7 +101,8 @@ def _smoothing(counts: DataFrame) -> Smoothing:
 
     # The lower order counts after how many different contexts a word was seen, and is itself discounted.
     (contexts,) = _by_class(counts.groupBy(F.col("pair") % N_CLASSES).count())
-    kept = contexts - estimate_discounts(*((contexts == times).sum() for times in (1, 2, 3, 4)))[np.minimum(contexts, 3)]
+    word_discounts = estimate_discounts(*((contexts == times).sum() for times in (1, 2, 3, 4)))
+    kept = contexts - word_discounts[np.minimum(contexts, 3)]
     shares = kept / max(contexts.sum(), 1)
     return Smoothing(discounts, np.maximum(totals, 1), backoff_weights, shares + (1 - shares.sum()) / N_CLASSES)
 
@@ -190,7 +191,8 @@ def _lookup_parcels(texts: DataFrame, frequent: Broadcast, n_shards: int) -> Dat
 
 def _join_shards(counts: DataFrame, lookups: DataFrame, smoothing: Broadcast, n_shards: int, n_lanes: int) -> DataFrame:
     """Hold one shard of the counts at a time, stream its lookups past it, and sum their costs by document."""
-    counts = counts.select("*", *named(lane=F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))), is_lookup=F.lit(False)))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
+    counts = counts.select("*", *named(lane=every_lane, is_lookup=F.lit(False)))
     lookups = lookups.select("*", *named(lane=F.pmod(F.hash("values"), F.lit(n_lanes)), is_lookup=F.lit(True)))
 
     def join(batches: Batches) -> Batches:

@@ -110,9 +110,8 @@ def _targets(sized: DataFrame, weights: DataFrame, volume: float, max_epochs: in
 def _end_to_end(documents: DataFrame, range_bits: int, seed: int) -> DataFrame:
     """Add `start`: the words before each document in its source's random order, summed by ranges of that order."""
     lot = F.xxhash64(F.lit(seed), "doc_id")
-    rows = documents.select(
-        "doc_id", "source_no", "size", "source_size", "target", *named(lot=lot, range=F.shiftright(lot, 64 - range_bits))
-    )
+    order = named(lot=lot, range=F.shiftright(lot, 64 - range_bits))
+    rows = documents.select("doc_id", "source_no", "size", "source_size", "target", *order)
     totals = rows.groupBy("source_no", "range").agg(F.sum("size").alias("total"))
     before = F.sum("total").over(Window.partitionBy("source_no").orderBy("range")) - F.col("total")
     within = F.sum("size").over(Window.partitionBy("source_no", "range").orderBy("lot", "doc_id")) - F.col("size")

@@ -81,7 +81,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mixture has `taken`, and into which `shards`."""
     mixture = training_mixture(read_corpus_table(spark, data_dir, "documents"))
-    uses = mixture.draws.groupBy("doc_id").agg(*named(taken=F.sum("size"), shards=F.sort_array(F.collect_list("shard"))))
+    shards = F.sort_array(F.collect_list("shard"))
+    uses = mixture.draws.groupBy("doc_id").agg(*named(taken=F.sum("size"), shards=shards))
     totals = named(taken=F.coalesce("taken", F.lit(0)), shards=F.coalesce("shards", F.array()))
     return mixture.documents.join(uses, "doc_id", "left").select("doc_id", "size", "source_size", "target", *totals)
 

@@ -56,4 +56,5 @@ def shingled(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
                 }
             )
 
-    return texts.select("id", "text").mapInArrow(shingle, "id long, n_shingles long, digest binary, shingles array<long>")
+    schema = "id long, n_shingles long, digest binary, shingles array<long>"
+    return texts.select("id", "text").mapInArrow(shingle, schema)

@@ -28,7 +28,8 @@ _NEAR_WORDS = 5
 _PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—"
 # Words that address the reader, in English, German, French and Spanish.
 _SECOND_PERSON = (
-    "you your yours yourself you're u ur du dich dir dein deine euch tu toi ton tes vous votre tú usted ustedes vosotros"
+    "you your yours yourself you're u ur du dich dir dein deine euch "
+    "tu toi ton tes vous votre tú usted ustedes vosotros"
 ).split()
 # Digits and signs that are written for the letters they resemble.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
@@ -65,7 +66,8 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     addresses = _numbers(pc.is_in(lower, pa.array(_SECOND_PERSON)))
     hits, is_address = np.flatnonzero((severities[0] > 0)[words.codes]), addresses[words.codes]
     steps = np.arange(-_NEAR_WORDS, _NEAR_WORDS + 1)
-    around = np.clip(hits[:, None] + steps, words.offsets[text_of[hits], None], words.offsets[text_of[hits] + 1, None] - 1)
+    first, last = words.offsets[text_of[hits], None], words.offsets[text_of[hits] + 1, None] - 1
+    around = np.clip(hits[:, None] + steps, first, last)
     closeness = (is_address[around] / np.maximum(np.abs(steps), 1)).max(axis=1)
     columns += [rate(addresses), np.bincount(text_of[hits], closeness * severities[0][words.codes[hits]], len(texts))]
 

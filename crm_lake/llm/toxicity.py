@@ -89,7 +89,8 @@ def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     if model.trees is None:
         return docs.select(row, F.lit(model.base_rate).alias("score"))
     rows = docs.select(row, array_to_vector(_features([model.lexicon], F.lit(0))).alias("features"))
-    return model.calibration.transform(_with_margin(rows, model.trees)).select("row", F.col("prediction").alias("score"))
+    calibrated = model.calibration.transform(_with_margin(rows, model.trees))
+    return calibrated.select("row", F.col("prediction").alias("score"))
 
 
 def _with_margin(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
