@@ -40,7 +40,8 @@ def _load_round(lake: Lake, chains: DataFrame, fetch: Fetcher) -> DataFrame:
     # A chain that was fetched as far as it goes and still waits for a page will not get it.
     waiting = checkpoints.where("outcome = 'waiting'")
     obstacles = lists.ends.select(*CHAIN_KEY, F.coalesce("error", "outcome").alias("fault"))
-    lake[CHECKPOINTS].upsert(waiting.join(lists.paused, CHAIN_KEY, "left_anti").drop("fault").join(obstacles, CHAIN_KEY))
+    stuck = waiting.join(lists.paused, CHAIN_KEY, "left_anti")
+    lake[CHECKPOINTS].upsert(stuck.drop("fault").join(obstacles, CHAIN_KEY))
     return materialize(chains.join(waiting.join(lists.paused, CHAIN_KEY), CHAIN_KEY, "left_semi"))
 
 
