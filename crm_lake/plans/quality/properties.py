@@ -1,5 +1,7 @@
 """Profiles of the schemaless properties, which tenants add, drop and retype at will."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ from crm_lake.operators.skew import lookup
 from crm_lake.schemas import FEED_KEY, OBJECT_RESOURCES
 from crm_lake.sources.catalog import PROPERTY_DEFINITIONS, RECORD_HISTORY
 from crm_lake.sources.lake import read_history, read_tables
+from crm_lake.sources.scratch import materialize, staging
+
+# A sketch with so many counters for each value that can be frequent errs by less than half the wanted share.
+_COUNTERS_PER_VALUE = 8
 
 
 def property_values(rows: DataFrame, *keep: str) -> DataFrame:
@@ -117,17 +123,26 @@ def deal_property_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominant_values(history: DataFrame, min_percent: float) -> DataFrame:
     """The values that hold at least `min_percent` of a property's non-null values.
 
-    Counts are exact. Finding the live rows already shuffles more than counting their values does,
-    so a sketch would save little, and popular values collapse before the shuffle.
+    A mergeable frequent-items sketch of the values' hashes names a few candidates for each property and misses
+    no frequent value. Only those are counted, exactly, so the many rare and long values are never grouped.
     """
-    key = ["resource", "property"]
-    values = property_values(live_rows(of_resource(history, *OBJECT_RESOURCES)), "resource")
-    counts = values.where(F.col("value").isNotNull()).groupBy(*key, "value")
-    counts = counts.agg(F.count("*").alias("approx_count"))
-    totals = counts.groupBy(*key).agg(F.sum("approx_count").alias("n_values"))
-    is_frequent = F.col("approx_count") * 100 >= F.col("n_values") * min_percent
-    frequent = lookup(counts, totals, key, "inner").where(is_frequent)
-    return frequent.select(*key, "value", "n_values", "approx_count")
+    if not 0.001 <= min_percent <= 100:
+        raise ValueError("min_percent must be from 0.001 to 100")
+    key, most_values = ["resource", "property"], math.ceil(100 / min_percent)
+    sketch = F.expr(f"approx_top_k(value_hash, {2 * most_values}, {_COUNTERS_PER_VALUE * most_values})")
+
+    def holds(count: str, percent: float) -> Column:
+        return F.col(count) * 100 >= F.col("n_values") * percent
+
+    with staging(history.sparkSession) as stage:
+        live = stage(live_rows(of_resource(history, *OBJECT_RESOURCES)).select("resource", "properties"))
+        values = property_values(live, "resource").where(F.col("value").isNotNull())
+        values = values.withColumn("value_hash", F.xxhash64("value"))
+        sketches = values.groupBy(*key).agg(*named(n_values=F.count("*"), top=sketch))
+        estimates = sketches.select(*key, "n_values", F.inline("top").alias("value_hash", "estimate"))
+        candidates = stage(estimates.where(holds("estimate", min_percent / 2)))
+        counts = values.join(candidates, [*key, "value_hash"]).groupBy(*key, "value", "n_values")
+        return materialize(counts.agg(F.count("*").alias("approx_count")).where(holds("approx_count", min_percent)))
 
 
 def frequent_property_values(spark: SparkSession, data_dir: str, min_percent: float = 2.0) -> DataFrame:
