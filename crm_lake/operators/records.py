@@ -31,6 +31,21 @@ def live_rows(history: DataFrame) -> DataFrame:
     return current_rows(history).where(~F.col("archived"))
 
 
+def live_then_and_now(history: DataFrame, cutoff: Column, *keep: str) -> DataFrame:
+    """The columns `keep` of each record's live row before `cutoff` and of today's (`is_now`), in one pass.
+
+    Only the greatest row on either side of the cutoff is shuffled, so an unchanged record moves once.
+    Those two differ in `extracted_at`, which lets them be compared without their payloads.
+    """
+    sides = history.withColumn("was_known", F.col("extracted_at") < cutoff)
+    greatest = first_row(sides, [*RECORD_KEY, "was_known"], newest_first())
+    row = F.struct("updated_at", "extracted_at", "archived", *keep)
+    states = F.create_map(F.lit(False), F.max(F.when(F.col("was_known"), row)), F.lit(True), F.max(row))
+    records = greatest.groupBy(*RECORD_KEY).agg(states.alias("states"))
+    rows = records.select(*RECORD_KEY, F.explode("states").alias("is_now", "row")).where("NOT row.archived")
+    return rows.select(*RECORD_KEY, "is_now", *(f"row.{name}" for name in keep))
+
+
 def with_properties(rows: DataFrame, **properties: str) -> DataFrame:
     """Add stored properties as text, given as column="property", in one pass over the JSON."""
     if not properties:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from crm_lake.functions.numbers import as_number
 from crm_lake.functions.text import or_empty
 from crm_lake.functions.times import moment
-from crm_lake.operators.columns import convert
-from crm_lake.operators.records import current_rows, live_rows, of_resource, with_properties
+from crm_lake.operators.columns import convert, named
+from crm_lake.operators.records import current_rows, live_rows, live_then_and_now, of_resource, with_properties
 from crm_lake.plans.defaults import EXAMPLE_TENANT, LAST_SNAPSHOT
 from crm_lake.schemas import COMPANY_KEY, CURRENT_COLUMNS, DEAL_KEY, PIPELINE_KEY, REPORT
 from crm_lake.sources.lake import read_history
@@ -80,15 +80,18 @@ def known_before(history: DataFrame, time: datetime | str) -> DataFrame:
     return history.where(F.col("extracted_at") < moment(time))
 
 
-def report_difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows to insert, update or delete, by deal and company, to turn `old` into `new`."""
+def report_difference(history: DataFrame, cutoff: datetime | str) -> DataFrame:
+    """The rows to insert, update or delete, by deal and company, to turn the report at `cutoff` into today's."""
+    # Records join only within their tenant, so treating each state as a tenant builds both reports at once.
+    live = live_then_and_now(history, moment(cutoff), "properties", "company_ids")
+    live = live.withColumn("tenant_id", F.struct("tenant_id", "is_now"))
+    both = join_report(report_deals(live), live)
+    both = both.withColumns({name: F.col("tenant_id")[name] for name in ("tenant_id", "is_now")})
+
     key = [*DEAL_KEY, "company_id"]
     values = F.struct(*(name for name in REPORT.names if name not in key))
-    was, now = F.col("was"), F.col("now")
-    both = old.select(*key, values.alias("was")).unionByName(
-        new.select(*key, values.alias("now")), allowMissingColumns=True
-    )
-    paired = both.groupBy(*key).agg(F.max(was).alias("was"), F.max(now).alias("now"))
+    was, now, is_now = F.col("was"), F.col("now"), F.col("is_now")
+    paired = both.groupBy(*key).agg(*named(was=F.max(F.when(~is_now, values)), now=F.max(F.when(is_now, values))))
     change = F.when(was.isNull(), "insert").when(now.isNull(), "delete").otherwise("update")
     changes = paired.where(~was.eqNullSafe(now)).select(
         *key, F.coalesce(now, was).alias("values"), change.alias("change_type")
@@ -149,5 +152,4 @@ def deal_report_changes(spark: SparkSession, data_dir: str, cutoff: datetime | s
     Rows are matched by tenant, deal and company, and `change_type` is 'insert', 'update' or 'delete'. A
     downstream copy can apply these instead of loading the whole report again.
     """
-    history = read_history(spark, data_dir)
-    return report_difference(build_report(known_before(history, cutoff)), build_report(history))
+    return report_difference(read_history(spark, data_dir), cutoff)

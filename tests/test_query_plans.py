@@ -51,6 +51,12 @@ def test_a_tenants_filter_reaches_every_scan_of_the_report(spark, sample_dir):
     assert all("EqualTo(tenant_id,t)" in scan and "EqualTo(resource," in scan for scan in scans)
 
 
+def test_report_changes_scan_each_resource_once(spark, sample_dir):
+    scans = scans_in(plan_of(JOBS["deal_report_changes"](spark, sample_dir)))
+    assert len(scans) == 3
+    assert all("EqualTo(resource," in scan for scan in scans)
+
+
 def test_a_lakes_history_is_pruned_by_resource_folder(spark, sample_dir, lake_dir):
     ingest_full_load(spark, sample_dir, lake_dir, resources=["deals", "owners"])
     scans = scans_in(plan_of(JOBS["deal_report"](spark, lake_dir)))
