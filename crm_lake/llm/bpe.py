@@ -5,6 +5,8 @@ any text, are broadcast and joined inside the tasks, so that no hot word becomes
 words are joined in a shuffle, and their ids return to their documents by position.
 """
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +28,20 @@ _IDS_PER_ROW = 8
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
+class _PackedWords:
+    """Words and their ids as compressed Arrow streams. Only the workers unpack them, each of them once."""
+
+    SCHEMA = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+
+    def __init__(self, parts: list[bytes]):
+        self._parts = parts
+
+    @cached_property
+    def table(self) -> pa.RecordBatch:
+        batches = [pa.ipc.open_stream(part).read_next_batch() for part in self._parts]
+        return pa.concat_batches(batches) if batches else pa.RecordBatch.from_pylist([], self.SCHEMA)
+
+
 def word_table(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
     """Every distinct `word` of the texts, with its count `n` and its `ids`."""
     prepare_tasks(docs.sparkSession)
@@ -55,21 +71,35 @@ def encode_documents(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), *named(key=key, text_hash=F.hash(text), text=text))
     with workspace(spark) as stage:
         table = stage(word_table(texts, encoder))
-        frequent = most_frequent(table.where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES)).toArrow()
-        frequent = frequent.sort_by([("n", "descending")])
-        words, ids = (spark.sparkContext.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids"))
-        placed = _rare_words(texts, words).join(table, "word").repartition(*_TEXT_KEY)
+        frequent = _broadcast_frequent(table)
+        placed = _rare_words(texts, frequent).join(table, "word").repartition(*_TEXT_KEY)
         in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
         once = placed.dropDuplicates([*_TEXT_KEY, "position"])
         rare = store(once.groupBy(*_TEXT_KEY).agg(in_order.alias("rare_ids")), "rare-words")
-    return _assemble(_frequent_words(texts, words).join(rare, _TEXT_KEY, "left"), ids)
+    return _assemble(_frequent_words(texts, frequent).join(rare, _TEXT_KEY, "left"), frequent)
+
+
+def _broadcast_frequent(table: DataFrame) -> Broadcast:
+    """A bounded number of the table's short words, the commonest first."""
+
+    def pack(batches: Batches) -> Batches:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for batch in batches:
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, _PackedWords.SCHEMA, options=options) as stream:
+                stream.write_batch(batch.cast(_PackedWords.SCHEMA))
+            yield pa.record_batch({"part": [packed.getvalue().to_pybytes()]})
+
+    frequent = most_frequent(table.where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES))
+    parts = frequent.orderBy(F.desc("n"), "word").select("word", "ids").mapInArrow(pack, "part binary")
+    return table.sparkSession.sparkContext.broadcast(_PackedWords([part for (part,) in parts.collect()]))
 
 
 def _rare_words(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     def find(batches: Batches) -> Batches:
         for batch in batches:
             words = cut_words(batch["text"])
-            rare = np.flatnonzero((places_in(frequent.value, words.vocabulary) < 0)[words.codes])
+            rare = np.flatnonzero((places_in(frequent.value.table["word"], words.vocabulary) < 0)[words.codes])
             rows = owners(words.offsets)[rare]
             found = batch.select(_TEXT_KEY).take(rows).append_column("position", pa.array(rare - words.offsets[rows]))
             yield found.append_column("word", words.vocabulary.take(words.codes[rare]))
@@ -84,16 +114,17 @@ def _frequent_words(texts: DataFrame, frequent: Broadcast) -> DataFrame:
         packer = Packer()
         for batch in batches:
             words = cut_words(batch["text"])
-            ranks = as_lists(words.offsets, (places_in(frequent.value, words.vocabulary) + 1)[words.codes])
+            places = places_in(frequent.value.table["word"], words.vocabulary)
+            ranks = as_lists(words.offsets, (places + 1)[words.codes])
             packed = pa.array(map(packer.pack, runs(ranks)), pa.binary())
             yield batch.drop_columns("text").append_column("ranks", packed)
 
     return texts.mapInArrow(rank, "doc_id long, key long, text_hash int, ranks binary")
 
 
-def _assemble(rows: DataFrame, frequent_ids: Broadcast) -> DataFrame:
+def _assemble(rows: DataFrame, frequent: Broadcast) -> DataFrame:
     def assemble(batches: Batches) -> Batches:
-        packer = Packer()
+        packer, frequent_ids = Packer(), frequent.value.table["ids"]
         for batch in batches:
             # Packed ranks grow severalfold as ids, so a batch is assembled in parts.
             sizes = np.cumsum(pc.binary_length(batch["ranks"]).to_numpy()) // _IDS_PER_BATCH
@@ -101,8 +132,8 @@ def _assemble(rows: DataFrame, frequent_ids: Broadcast) -> DataFrame:
                 part = batch.take(rows)
                 ranks = [packer.unpack(each) for each in part["ranks"].to_pylist()]
                 places, rare_ids = np.concatenate(ranks) - 1, part["rare_ids"].flatten()
-                places[places < 0] = len(frequent_ids.value) + np.arange(len(rare_ids))
-                word_ids = pa.concat_arrays([frequent_ids.value, rare_ids.cast(frequent_ids.value.type)]).take(places)
+                places[places < 0] = len(frequent_ids) + np.arange(len(rare_ids))
+                word_ids = pa.concat_arrays([frequent_ids, rare_ids.cast(frequent_ids.type)]).take(places)
                 ids = joined_ids(word_ids, offsets_of([len(each) for each in ranks]))
                 id_bytes = pa.array([each.astype("<u4").tobytes() for each in runs(ids)], pa.binary())
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids, "id_bytes": id_bytes})
