@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from crm_lake.llm.arrays import Batches, Packer, as_lists, offsets_of, owners, runs
 from crm_lake.llm.frames import most_frequent, prepare_tasks, store, whole_text, workspace
+from crm_lake.llm.tasks import map_batches
 from crm_lake.llm.word_encoder import MAX_SHARED_WORD_BYTES, WordEncoder, cut_words, joined_ids, places_in
 from crm_lake.operators.columns import named
 
@@ -55,7 +56,7 @@ def word_table(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
     def encode(words: pa.Array) -> pa.Array:
         return encoder.encode_words(words)
 
-    counts = docs.select("text").mapInArrow(count_words, "word string, n long")
+    counts = map_batches(docs.select("text"), count_words, "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n")).withColumn("ids", encode("word"))
 
 
@@ -76,7 +77,8 @@ def encode_documents(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
         once = placed.dropDuplicates([*_TEXT_KEY, "position"])
         rare = store(once.groupBy(*_TEXT_KEY).agg(in_order.alias("rare_ids")), "rare-words")
-    return _assemble(_frequent_words(texts, frequent).join(rare, _TEXT_KEY, "left"), frequent)
+    # A broadcast would put ranking and assembling into one task, and so one more Python worker on every core.
+    return _assemble(_frequent_words(texts, frequent).join(rare.hint("merge"), _TEXT_KEY, "left"), frequent)
 
 
 def _broadcast_frequent(table: DataFrame) -> Broadcast:
@@ -91,7 +93,7 @@ def _broadcast_frequent(table: DataFrame) -> Broadcast:
             yield pa.record_batch({"part": [packed.getvalue().to_pybytes()]})
 
     frequent = most_frequent(table.where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES))
-    parts = frequent.orderBy(F.desc("n"), "word").select("word", "ids").mapInArrow(pack, "part binary")
+    parts = map_batches(frequent.orderBy(F.desc("n"), "word").select("word", "ids"), pack, "part binary")
     return table.sparkSession.sparkContext.broadcast(_PackedWords([part for (part,) in parts.collect()]))
 
 
@@ -104,7 +106,7 @@ def _rare_words(texts: DataFrame, frequent: Broadcast) -> DataFrame:
             found = batch.select(_TEXT_KEY).take(rows).append_column("position", pa.array(rare - words.offsets[rows]))
             yield found.append_column("word", words.vocabulary.take(words.codes[rare]))
 
-    return texts.mapInArrow(find, "key long, text_hash int, position long, word string")
+    return map_batches(texts, find, "key long, text_hash int, position long, word string")
 
 
 def _frequent_words(texts: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -119,7 +121,7 @@ def _frequent_words(texts: DataFrame, frequent: Broadcast) -> DataFrame:
             packed = pa.array(map(packer.pack, runs(ranks)), pa.binary())
             yield batch.drop_columns("text").append_column("ranks", packed)
 
-    return texts.mapInArrow(rank, "doc_id long, key long, text_hash int, ranks binary")
+    return map_batches(texts, rank, "doc_id long, key long, text_hash int, ranks binary")
 
 
 def _assemble(rows: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -139,7 +141,7 @@ def _assemble(rows: DataFrame, frequent: Broadcast) -> DataFrame:
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids, "id_bytes": id_bytes})
 
     words = rows.select("doc_id", "ranks", "rare_ids")
-    return words.mapInArrow(assemble, "doc_id long, ids array<int>, id_bytes binary")
+    return map_batches(words, assemble, "doc_id long, ids array<int>, id_bytes binary")
 
 
 def piece_table(spark: SparkSession, encoder: WordEncoder) -> DataFrame:
@@ -180,7 +182,7 @@ def decode_documents(encoded: DataFrame, encoder: WordEncoder) -> DataFrame:
     piece = F.concat(*(F.coalesce(f"piece_{place}", F.lit(b"")) for place in places))
     pieces = rows.select(F.when(F.col("position") == 0, F.col("head")).alias("head"), "ids", piece.alias("piece"))
     schema = StructType().add("head", pieces.schema["head"].dataType).add("ids", ArrayType(IntegerType()))
-    texts = pieces.mapInArrow(_gather_pieces, schema.add("text", BinaryType()))
+    texts = map_batches(pieces, _gather_pieces, schema.add("text", BinaryType()))
     text = F.expr("substring(text, 2)") if encoder.decoder_type is None else F.col("text")
     return texts.select("head.row.*", "ids", F.make_valid_utf8(text.cast("string")).alias("decoded"))
 

@@ -12,6 +12,7 @@ from crm_lake.llm.arrays import Batches, list_lengths
 from crm_lake.llm.cap_filters import CapFilters, unit
 from crm_lake.llm.frames import one_row_per_id, small_side, without_ids, workspace
 from crm_lake.llm.graph import TILE_RESULT, assign_blocks, fold_copies, shared_postings, with_components
+from crm_lake.llm.tasks import map_batches
 from crm_lake.operators.columns import named
 from crm_lake.operators.components import find_leaders
 from crm_lake.sources.scratch import materialize
@@ -80,7 +81,7 @@ def _passed_filters(vectors: DataFrame, filters: CapFilters) -> DataFrame:
             rows, keys = filters.passed(_unit_rows(batch["embedding"], filters.dimensions))
             yield pa.record_batch({"node": batch["node"].take(rows), "key": keys})
 
-    return vectors.mapInArrow(list_decode, "node long, key long")
+    return map_batches(vectors, list_decode, "node long, key long")
 
 
 def _tiles(shared: DataFrame, blocks: DataFrame) -> DataFrame:

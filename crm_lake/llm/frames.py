@@ -20,9 +20,11 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 def prepare_tasks(spark: SparkSession) -> SparkSession:
-    """Ship the helpers with Python tasks, and keep their batches small unless the user chose a size."""
+    """Ship the helpers with Python tasks, and give those small batches and one allocator unless the user chose."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    # Arrow and NumPy then reuse what the other has freed.
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     return prepare(spark)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crm_lake.llm.arrays import Batches, Packer, offsets_of, owners, split_words
 from crm_lake.llm.frames import most_frequent, store, workspace
+from crm_lake.llm.tasks import map_batches
 from crm_lake.operators.columns import named
 from crm_lake.sources.scratch import materialize
 
@@ -86,7 +87,7 @@ def train_language_model(trusted: DataFrame) -> LanguageModel:
             yield pa.record_batch({"pair": pairs, "n": counts})
 
     with workspace(trusted.sparkSession):
-        by_batch = trusted.select("text").mapInArrow(count_pairs, "pair long, n long")
+        by_batch = map_batches(trusted.select("text"), count_pairs, "pair long, n long")
         counts = store(by_batch.groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
         return LanguageModel(counts, _smoothing(counts))
 
@@ -151,7 +152,7 @@ def _score_frequent_pairs(texts: DataFrame, frequent: Broadcast) -> DataFrame:
             cost = np.diff(offsets_of(np.append(costs, 0)[index.get_indexer(pairs)])[offsets])
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_pairs": np.diff(offsets), "cost": cost})
 
-    return texts.mapInArrow(score, "doc_id long, n_pairs long, cost long")
+    return map_batches(texts, score, "doc_id long, n_pairs long, cost long")
 
 
 def _parcels(pairs: np.ndarray, values: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
@@ -175,7 +176,7 @@ def _count_parcels(counts: DataFrame, n_shards: int) -> DataFrame:
             ascending = batch.sort_by("n")
             yield from _parcels(ascending["pair"].to_numpy(), ascending["n"].to_numpy(), n_shards)
 
-    return counts.mapInArrow(pack, _PARCEL)
+    return map_batches(counts, pack, _PARCEL)
 
 
 def _lookup_parcels(texts: DataFrame, frequent: Broadcast, n_shards: int) -> DataFrame:
@@ -186,7 +187,7 @@ def _lookup_parcels(texts: DataFrame, frequent: Broadcast, n_shards: int) -> Dat
             is_rare = frequent.value[0].get_indexer(pairs) < 0
             yield from _parcels(pairs[is_rare], ascending["doc_id"].to_numpy()[owners(offsets)[is_rare]], n_shards)
 
-    return texts.mapInArrow(pack, _PARCEL)
+    return map_batches(texts, pack, _PARCEL)
 
 
 def _join_shards(counts: DataFrame, lookups: DataFrame, smoothing: Broadcast, n_shards: int, n_lanes: int) -> DataFrame:
@@ -212,4 +213,4 @@ def _join_shards(counts: DataFrame, lookups: DataFrame, smoothing: Broadcast, n_
             yield pa.record_batch({"doc_id": doc_ids, "cost": np.add.reduceat(costs, starts)})
 
     parcels = counts.union(lookups).repartition("shard", "lane").sortWithinPartitions("shard", "lane", "is_lookup")
-    return parcels.mapInArrow(join, "doc_id long, cost long")
+    return map_batches(parcels, join, "doc_id long, cost long")

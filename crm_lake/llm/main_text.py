@@ -17,6 +17,7 @@ from crm_lake.llm.block_features import MARKUP_FEATURES, TEXT_FEATURES, block_fe
 from crm_lake.llm.frames import prepare_tasks
 from crm_lake.llm.html_blocks import Block, read_blocks, tree_distance
 from crm_lake.llm.min_cut import source_side
+from crm_lake.llm.tasks import map_batches
 
 # What each feature adds to the log odds of content, before any training.
 PRIOR_WEIGHTS = {
@@ -54,7 +55,7 @@ def train_block_classifier(pages: DataFrame, max_pages: int = 1000) -> dict[str,
 
     lot = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1)))
     drawn = pages.select("html").where(lot < max_pages).distinct().orderBy(F.xxhash64("html")).limit(max_pages)
-    blocks = drawn.mapInArrow(describe, ", ".join(f"{name} double" for name in _FEATURES))
+    blocks = map_batches(drawn, describe, ", ".join(f"{name} double" for name in _FEATURES))
     labelled = blocks.where("in_furniture = 1 OR in_article = 1").groupBy("in_furniture", *TEXT_FEATURES).count()
     table = np.array(sorted(labelled.collect()), float).reshape(-1, len(TEXT_FEATURES) + 2)
     is_content, counts = table[:, 0] == 0, table[:, -1]

@@ -7,6 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from crm_lake.llm.arrays import Batches, as_lists, offsets_of, owners, runs, split_words
+from crm_lake.llm.tasks import map_batches
 
 # 2**64 divided by the golden ratio, the usual multiplier for mixing hashes.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -57,4 +58,4 @@ def shingled(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
             )
 
     schema = "id long, n_shingles long, digest binary, shingles array<long>"
-    return texts.select("id", "text").mapInArrow(shingle, schema)
+    return map_batches(texts.select("id", "text"), shingle, schema)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crm_lake.llm.arrays import Batches, as_lists, list_lengths, offsets_of
 from crm_lake.llm.frames import prepare_tasks, small_side, whole_text
+from crm_lake.llm.tasks import map_batches
 from crm_lake.llm.word_encoder import WordEncoder
 from crm_lake.operators.columns import named
 
@@ -74,7 +75,7 @@ def write_tokens(
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    tokens = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _TOKENS)
+    tokens = map_batches(ordered.withColumn("shard", F.spark_partition_id()), encode, _TOKENS)
     tokens.write.options(**layout.options()).parquet(f"{folder}/tokens")
 
     totals = named(
