@@ -1,8 +1,11 @@
 """An interpolated modified Kneser-Ney model of word pairs (Chen and Goodman, 1998), of any size.
 
-The counts of pairs are a table that grows with the trusted text, and scoring joins with it shard by shard.
-Words are hashed into a fixed number of classes, so no word is left out, and the figures for single words
-have a fixed size and can be broadcast. So can the most frequent pairs, which keeps hot keys out of the join.
+A word's probability after a context is the product of the context's back-off weight, the word's continuation
+probability, and a factor that is 1 unless the pair was seen. A text's cost, its negative log probability, is
+therefore a sum of one term for each word and one for each pair, and each term can be looked up by itself.
+
+The terms are a table that grows with the trusted text, keyed by whole 64-bit hashes, and scoring joins with it
+shard by shard. Only its most frequent rows are broadcast, which keeps hot keys out of the join.
 """
 
 import math
@@ -13,35 +16,47 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crm_lake.llm.arrays import Batches, Packer, offsets_of, owners, split_words
 from crm_lake.llm.frames import most_frequent, store, workspace
 from crm_lake.llm.tasks import map_batches
 from crm_lake.operators.columns import named
-from crm_lake.sources.scratch import materialize
+from crm_lake.sources.scratch import Stage, materialize
 
-WORD_BITS = 20
-N_CLASSES = 1 << WORD_BITS
-# The class that stands for both the start and the end of a text.
+# The key that stands for both the start and the end of a text.
 BOUNDARY = 0
+# An odd number, so that multiplying a hash by it loses none of its bits.
+_CONTEXT_FACTOR = 0x2545F4914F6CDD1D
 
 # Discounts for counts of 0, 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Log probabilities are summed as whole multiples of this, so that the order of summing cannot matter.
 _LOG_UNIT = 2.0**-20
-_MIN_SHARDS, _PAIRS_PER_SHARD, _LOOKUPS_PER_TASK = 31, 1 << 20, 1 << 24
-_PARCEL = "shard int, pairs binary, values binary"
+_MIN_SHARDS, _TERMS_PER_SHARD, _LOOKUPS_PER_TASK = 31, 1 << 20, 1 << 24
+# The keys of a text take more disk than the text. Each pass joins a part of the shards, then frees its shuffle.
+_PASSES = 3
+_PARCEL = "shard int, keys binary, values binary"
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and values of each text's pairs, context * N_CLASSES + word. A text of n > 0 words has n + 1."""
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The offsets of each text's pairs, and the keys of their contexts and words. A text of n > 0 words has n + 1."""
     words = split_words(texts)
-    classes = (1 + words.hashes() % (N_CLASSES - 1)).astype(np.int64)
     n_words = np.diff(words.offsets)
-    sequence = np.concatenate([[BOUNDARY], np.insert(classes, words.offsets[1:][n_words > 0], BOUNDARY)])
-    return offsets_of(n_words + (n_words > 0)), sequence[:-1] << WORD_BITS | sequence[1:]
+    ended = np.insert(words.hashes().view(np.int64), words.offsets[1:][n_words > 0], BOUNDARY)
+    sequence = np.concatenate([[BOUNDARY], ended])
+    return offsets_of(n_words + (n_words > 0)), sequence[:-1], sequence[1:]
+
+
+def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (contexts + 1) * _CONTEXT_FACTOR + words
+
+
+def _term_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and keys of each text's terms: every pair, followed by its word."""
+    offsets, contexts, words = word_pairs(texts)
+    return 2 * offsets, np.column_stack([_pair_keys(contexts, words), words]).ravel()
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -54,67 +69,102 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     return np.array(_FALLBACK_DISCOUNTS)
 
 
-@dataclass(frozen=True)
-class Smoothing:
-    """All of the model but the counts of pairs. The arrays after `discounts` have an entry for each class."""
-
-    discounts: np.ndarray
-    context_totals: np.ndarray
-    backoff_weights: np.ndarray
-    continuation: np.ndarray
-
-    def log_probabilities(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The log probability of each pair's word after its context, given how often the pair was seen."""
-        contexts, words = pairs >> WORD_BITS, pairs & (N_CLASSES - 1)
-        seen = (counts - self.discounts[np.minimum(counts, 3)]) / self.context_totals[contexts]
-        return np.log(seen + self.backoff_weights[contexts] * self.continuation[words])
-
-
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored `counts` (pair, n), and their smoothing."""
+    """Every pair of a text costs `unknown_cost`, to which the stored `terms` (key, n, cost) that it has are added."""
 
-    counts: DataFrame
-    smoothing: Smoothing
+    terms: DataFrame
+    unknown_cost: float
 
 
 def train_language_model(trusted: DataFrame) -> LanguageModel:
-    """Count the word pairs of every whole `text`. Without any text, all classes are equally likely."""
+    """Count the word pairs of every whole `text`. Without any text, all words are equally likely.
+
+    The vocabulary is every word seen, and one more entry that stands for any other.
+    """
 
     def count_pairs(batches: Batches) -> Batches:
         for batch in batches:
-            pairs, counts = np.unique(word_pairs(batch["text"])[1], return_counts=True)
-            yield pa.record_batch({"pair": pairs, "n": counts})
+            _, contexts, words = word_pairs(batch["text"])
+            pairs = pa.table({"context": contexts, "word": words}).group_by(["context", "word"], use_threads=False)
+            yield from pairs.aggregate([([], "count_all")]).rename_columns({"count_all": "n"}).to_batches()
+
+    with workspace(trusted.sparkSession) as stage:
+        by_batch = map_batches(trusted.select("text"), count_pairs, "context long, word long, n long")
+        counts = by_batch.groupBy("context", "word").agg(F.sum("n").alias("n"))
+        counts = stage(counts.sortWithinPartitions("context"))
+        discounts = _discounts(counts, "n")
+        words, unknown = _smoothed(stage(_word_counts(counts)), discounts)
+
+        # A text has each of its words, and the boundary, as often as a context as it has it after one.
+        factor = F.col("freed") / F.col("n") * F.col("continuation") / unknown
+        word_terms = words.select(F.col("word").alias("key"), "n", _cost(factor))
+        terms = word_terms.unionByName(_pair_terms(counts, words, discounts, stage))
+        return LanguageModel(store(terms, "language-model"), -math.log(unknown))
 
-    with workspace(trusted.sparkSession):
-        by_batch = map_batches(trusted.select("text"), count_pairs, "pair long, n long")
-        counts = store(by_batch.groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
-        return LanguageModel(counts, _smoothing(counts))
 
+def _discounts(rows: DataFrame, count: str) -> np.ndarray:
+    return estimate_discounts(*rows.agg(*(F.count_if(F.col(count) == times) for times in (1, 2, 3, 4))).first())
 
-def _smoothing(counts: DataFrame) -> Smoothing:
-    seen = {f"n{times}": F.count_if(F.col("n") == times).cast("int") for times in (1, 2, 3, 4)}
-    by_context = counts.groupBy(F.shiftright("pair", WORD_BITS).cast("int"))
-    totals, followers, n1, n2, n3, n4 = _by_class(by_context.agg(F.sum("n"), F.count("*").cast("int"), *named(**seen)))
-    discounts = estimate_discounts(n1.sum(), n2.sum(), n3.sum(), n4.sum())
-    freed = discounts[1] * n1 + discounts[2] * n2 + discounts[3] * (followers - n1 - n2)
-    backoff_weights = np.where(totals > 0, freed / np.maximum(totals, 1), 1.0)
 
+def _discounted(count: str, discounts: np.ndarray) -> Column:
+    return F.col(count) - F.lit(discounts.tolist())[F.least(count, F.lit(3)).cast("int")]
+
+
+def _cost(factor: Column) -> Column:
+    return F.rint(-F.ln(factor) / _LOG_UNIT).cast("int").alias("cost")
+
+
+def _tallies(count: str) -> list[Column]:
+    """How many rows have a count of 1, of 2, and of more."""
+    return [F.count_if(F.least(count, F.lit(3)) == times).alias(f"n{times}") for times in (1, 2, 3)]
+
+
+def _freed(discounts: np.ndarray) -> Column:
+    """What the discounts take from the tallied counts."""
+    return sum(F.col(f"n{times}") * float(discounts[times]) for times in (1, 2, 3))
+
+
+def _word_counts(counts: DataFrame) -> DataFrame:
+    """Each `word` with its count `n`, the tallies of its followers, and after how many `contexts` it was seen."""
+    as_context = counts.groupBy(F.col("context").alias("word")).agg(F.sum("n").alias("n"), *_tallies("n"))
+    return as_context.join(counts.groupBy("word").agg(F.count("*").alias("contexts")), "word")
+
+
+def _smoothed(words: DataFrame, discounts: np.ndarray) -> tuple[DataFrame, float]:
+    """The words with the count `freed` after each and its `continuation` probability, and that of an unknown word."""
     # The lower order counts after how many different contexts a word was seen, and is itself discounted.
-    (contexts,) = _by_class(counts.groupBy(F.col("pair") % N_CLASSES).count())
-    word_discounts = estimate_discounts(*((contexts == times).sum() for times in (1, 2, 3, 4)))
-    kept = contexts - word_discounts[np.minimum(contexts, 3)]
-    shares = kept / max(contexts.sum(), 1)
-    return Smoothing(discounts, np.maximum(totals, 1), backoff_weights, shares + (1 - shares.sum()) / N_CLASSES)
+    word_discounts = _discounts(words, "contexts")
+    totals = words.agg(*named(n_words=F.count("*"), n_pairs=F.sum("contexts")), *_tallies("contexts"))
+    n_words, n_pairs, freed = totals.select("n_words", "n_pairs", _freed(word_discounts)).first()
+    unknown = freed / n_pairs / (n_words + 1) if n_words else 1.0
+    continuation = _discounted("contexts", word_discounts) / (n_pairs or 1) + unknown
+    return words.select("word", "n", *named(freed=_freed(discounts), continuation=continuation)), unknown
 
 
-def _by_class(totals: DataFrame) -> np.ndarray:
-    """Columns of totals as dense arrays. The first column is the class, so there are N_CLASSES rows at most."""
-    classes, *columns = (column.to_numpy() for column in totals.toArrow().columns)
-    dense = np.zeros((len(columns), N_CLASSES), np.int64)
-    for row, column in zip(dense, columns):
-        row[classes] = column
-    return dense
+def _pair_terms(counts: DataFrame, words: DataFrame, discounts: np.ndarray, stage: Stage) -> DataFrame:
+    """The term of every pair. The figures of frequent words come from a broadcast, and all others from joins."""
+    keys, *figures = (column.to_numpy() for column in most_frequent(words).drop("n").toArrow().columns)
+    frequent = counts.sparkSession.sparkContext.broadcast((pd.Index(keys), *figures))
+
+    def attach(batches: Batches) -> Batches:
+        for batch in batches:
+            index, freed, continuation = frequent.value
+            pair = batch["context"].to_numpy(), batch["word"].to_numpy()
+            batch = batch.append_column("key", pa.array(_pair_keys(*pair)))
+            for name, values, side in zip(("freed", "continuation"), (freed, continuation), pair):
+                places = index.get_indexer(side)
+                batch = batch.append_column(name, pa.array(values).take(pa.array(places, mask=places < 0)))
+            yield batch
+
+    pairs = map_batches(counts, attach, "context long, word long, n long, key long, freed double, continuation double")
+    is_whole = F.col("freed").isNotNull() & F.col("continuation").isNotNull()
+    rest = stage(pairs.where(~is_whole))
+    for name, side in (("freed", "context"), ("continuation", "word")):
+        joined = rest.where(F.col(name).isNull()).drop(name).join(words.select(F.col("word").alias(side), name), side)
+        rest = rest.where(F.col(name).isNotNull()).unionByName(joined)
+    factor = 1 + _discounted("n", discounts) / F.col("freed") / F.col("continuation")
+    return pairs.where(is_whole).unionByName(rest).select("key", "n", _cost(factor))
 
 
 def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -122,78 +172,85 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with workspace(spark) as stage:
-        smoothing = spark.sparkContext.broadcast(model.smoothing)
-        pairs, counts = (column.to_numpy() for column in most_frequent(model.counts).toArrow().columns)
-        frequent = spark.sparkContext.broadcast((pd.Index(pairs), _costs(model.smoothing, pairs, counts)))
-        begun = stage(_score_frequent_pairs(texts, frequent))
-
-        # An odd number of shards lets both words of a pair choose its shard. Lanes share a shard's lookups.
-        n_shards = max(_MIN_SHARDS, model.counts.count() // _PAIRS_PER_SHARD) | 1
-        (n_lookups,) = begun.agg(F.sum("n_pairs")).first()
+        keys, costs = (column.to_numpy() for column in most_frequent(model.terms).drop("n").toArrow().columns)
+        frequent = spark.sparkContext.broadcast(_indexed(keys, costs))
+        parts = stage(_score_frequent_terms(texts, frequent))
+
+        # A key's remainder chooses its shard, and so its pass. Lanes share a shard's lookups.
+        n_shards = _PASSES * max(_MIN_SHARDS, math.ceil(model.terms.count() / _TERMS_PER_SHARD / _PASSES))
+        (n_lookups,) = parts.agg(2 * F.sum("n_pairs")).first()
         n_lanes = max(1, math.ceil((n_lookups or 0) / n_shards / _LOOKUPS_PER_TASK))
-        lookups = _lookup_parcels(texts, frequent, n_shards)
-        rest = _join_shards(_count_parcels(model.counts, n_shards), lookups, smoothing, n_shards, n_lanes)
+        for pass_no in range(_PASSES):
+            terms = _term_parcels(model.terms.where(F.pmod("key", F.lit(_PASSES)) == pass_no), n_shards)
+            rest = _join_shards(terms, _lookup_parcels(texts, frequent, n_shards, pass_no), n_lanes)
+            rest = stage(rest.groupBy("doc_id").agg(F.sum("cost").alias("cost")))
+            parts = parts.unionByName(rest, allowMissingColumns=True)
 
-        totals = begun.unionByName(rest, allowMissingColumns=True).groupBy("doc_id")
         n_words = F.greatest(F.sum("n_pairs") - 1, F.lit(0))
-        perplexity = F.exp(F.try_divide(F.sum("cost") * _LOG_UNIT, F.sum("n_pairs")))
-        return materialize(totals.agg(*named(n_words=n_words, perplexity=perplexity)))
+        perplexity = F.exp(model.unknown_cost + F.try_divide(F.sum("cost") * _LOG_UNIT, F.sum("n_pairs")))
+        return materialize(parts.groupBy("doc_id").agg(*named(n_words=n_words, perplexity=perplexity)))
 
 
-def _costs(smoothing: Smoothing, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.rint(-smoothing.log_probabilities(pairs, counts) / _LOG_UNIT).astype(np.int64)
+def _indexed(keys: np.ndarray, costs: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """An index of the keys, and their costs followed by the 0 that a missing key gets."""
+    terms = pd.Series(costs, pd.Index(keys), np.int64)
+    # Among billions of terms, two may have one hash.
+    if not terms.index.is_unique:
+        terms = terms.groupby(level=0).max()
+    return terms.index, np.append(terms.to_numpy(), 0)
 
 
-def _score_frequent_pairs(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+def _score_frequent_terms(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     def score(batches: Batches) -> Batches:
         for batch in batches:
             index, costs = frequent.value
-            offsets, pairs = word_pairs(batch["text"])
-            cost = np.diff(offsets_of(np.append(costs, 0)[index.get_indexer(pairs)])[offsets])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_pairs": np.diff(offsets), "cost": cost})
+            offsets, keys = _term_keys(batch["text"])
+            cost = np.diff(offsets_of(costs[index.get_indexer(keys)])[offsets])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_pairs": np.diff(offsets) // 2, "cost": cost})
 
     return map_batches(texts, score, "doc_id long, n_pairs long, cost long")
 
 
-def _parcels(pairs: np.ndarray, values: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """One row for each shard, with its pairs and the steps between their values, packed."""
-    rests, shards = np.divmod(pairs, n_shards)
+def _parcels(keys: np.ndarray, values: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
+    """One row for each shard, with what tells its keys apart and the steps between their values, packed."""
+    rests, shards = np.divmod(keys, n_shards)
     sizes, packer = np.bincount(shards), Packer()
     order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
     if groups := [rows for rows in np.split(order, np.cumsum(sizes)) if len(rows)]:
         yield pa.record_batch(
             {
                 "shard": np.flatnonzero(sizes).astype(np.int32),
-                "pairs": [packer.pack(rests[rows]) for rows in groups],
+                "keys": [packer.pack(rests[rows]) for rows in groups],
                 "values": [packer.pack(np.diff(values[rows], prepend=0)) for rows in groups],
             }
         )
 
 
-def _count_parcels(counts: DataFrame, n_shards: int) -> DataFrame:
+def _term_parcels(terms: DataFrame, n_shards: int) -> DataFrame:
     def pack(batches: Batches) -> Batches:
         for batch in batches:
-            ascending = batch.sort_by("n")
-            yield from _parcels(ascending["pair"].to_numpy(), ascending["n"].to_numpy(), n_shards)
+            ascending = batch.sort_by("cost")
+            yield from _parcels(ascending["key"].to_numpy(), ascending["cost"].to_numpy(), n_shards)
 
-    return map_batches(counts, pack, _PARCEL)
+    return map_batches(terms.select("key", "cost"), pack, _PARCEL)
 
 
-def _lookup_parcels(texts: DataFrame, frequent: Broadcast, n_shards: int) -> DataFrame:
+def _lookup_parcels(texts: DataFrame, frequent: Broadcast, n_shards: int, pass_no: int) -> DataFrame:
     def pack(batches: Batches) -> Batches:
         for batch in batches:
             ascending = batch.sort_by("doc_id")
-            offsets, pairs = word_pairs(ascending["text"])
-            is_rare = frequent.value[0].get_indexer(pairs) < 0
-            yield from _parcels(pairs[is_rare], ascending["doc_id"].to_numpy()[owners(offsets)[is_rare]], n_shards)
+            offsets, keys = _term_keys(ascending["text"])
+            due = np.flatnonzero(keys % _PASSES == pass_no)
+            rare = due[frequent.value[0].get_indexer(keys[due]) < 0]
+            yield from _parcels(keys[rare], ascending["doc_id"].to_numpy()[owners(offsets)[rare]], n_shards)
 
     return map_batches(texts, pack, _PARCEL)
 
 
-def _join_shards(counts: DataFrame, lookups: DataFrame, smoothing: Broadcast, n_shards: int, n_lanes: int) -> DataFrame:
-    """Hold one shard of the counts at a time, stream its lookups past it, and sum their costs by document."""
+def _join_shards(terms: DataFrame, lookups: DataFrame, n_lanes: int) -> DataFrame:
+    """Hold one shard of the terms at a time, stream its lookups past it, and sum their costs by document."""
     every_lane = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
-    counts = counts.select("*", *named(lane=every_lane, is_lookup=F.lit(False)))
+    terms = terms.select("*", *named(lane=every_lane, is_lookup=F.lit(False)))
     lookups = lookups.select("*", *named(lane=F.pmod(F.hash("values"), F.lit(n_lanes)), is_lookup=F.lit(True)))
 
     def join(batches: Batches) -> Batches:
@@ -201,16 +258,14 @@ def _join_shards(counts: DataFrame, lookups: DataFrame, smoothing: Broadcast, n_
         for row in (row for batch in batches for row in batch.to_pylist()):
             if (row["shard"], row["lane"]) != held:
                 held, parts, index = (row["shard"], row["lane"]), [np.zeros((2, 0), np.int64)], None
-            pairs, values = packer.unpack(row["pairs"]) * n_shards + row["shard"], packer.unpack(row["values"]).cumsum()
+            keys, values = packer.unpack(row["keys"]), packer.unpack(row["values"]).cumsum()
             if not row["is_lookup"]:
-                parts.append(np.stack([pairs, values]))
+                parts.append(np.stack([keys, values]))
                 continue
             if index is None:
-                seen, seen_counts = np.concatenate(parts, axis=1)
-                index, seen_counts, parts = pd.Index(seen), np.append(seen_counts, 0), []
-            costs = _costs(smoothing.value, pairs, seen_counts[index.get_indexer(pairs)])
+                (index, costs), parts = _indexed(*np.concatenate(parts, axis=1)), []
             doc_ids, starts = np.unique(values, return_index=True)
-            yield pa.record_batch({"doc_id": doc_ids, "cost": np.add.reduceat(costs, starts)})
+            yield pa.record_batch({"doc_id": doc_ids, "cost": np.add.reduceat(costs[index.get_indexer(keys)], starts)})
 
-    parcels = counts.union(lookups).repartition("shard", "lane").sortWithinPartitions("shard", "lane", "is_lookup")
+    parcels = terms.union(lookups).repartition("shard", "lane").sortWithinPartitions("shard", "lane", "is_lookup")
     return map_batches(parcels, join, "doc_id long, cost long")

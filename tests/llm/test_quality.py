@@ -2,22 +2,23 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
 from crm_lake.llm import kneser_ney
 from crm_lake.llm.frames import BROADCAST_ROWS_SETTING
-from crm_lake.llm.kneser_ney import BOUNDARY, N_CLASSES, train_language_model
+from crm_lake.llm.kneser_ney import perplexities, train_language_model
 from crm_lake.llm.quality import judge_quality
 from crm_lake.llm.queries import document_quality
-from tests.llm.support import area_under_curve, documents, words_of
+from tests.llm.support import AS_IF_LARGE, area_under_curve, documents, words_of
 from tests.support import rows, settings
 
 SCHEMA = "doc_id long, lang string, text string"
 
 
 class TextbookModel:
-    """Interpolated modified Kneser-Ney, written out with dictionaries."""
+    """Interpolated modified Kneser-Ney, written out with dictionaries of the words as they are spelled."""
 
     def __init__(self, texts: list[str]):
         pairs = Counter(pair for text in texts for pair in self.pairs(text))
@@ -28,9 +29,9 @@ class TextbookModel:
         self.pair_discounts, self.word_discounts = self.discounts(pairs), self.discounts(self.contexts)
 
     @staticmethod
-    def pairs(text: str) -> list[tuple[int, int]]:
-        classes = [1 + xxhash.xxh3_64_intdigest(word.encode()) % (N_CLASSES - 1) for word in words_of(text)]
-        return list(zip([BOUNDARY, *classes], [*classes, BOUNDARY])) if classes else []
+    def pairs(text: str) -> list[tuple[str, str]]:
+        words = words_of(text)
+        return list(zip(["", *words], [*words, ""])) if words else []
 
     @staticmethod
     def discounts(counts: Counter) -> list[float]:
@@ -47,7 +48,7 @@ class TextbookModel:
     def perplexity(self, text: str) -> float:
         total, pairs = 0.0, Counter(self.pairs(text))
         for (context, word), times in pairs.items():
-            alone = self.interpolated(self.contexts, word, self.word_discounts, 1 / N_CLASSES)
+            alone = self.interpolated(self.contexts, word, self.word_discounts, 1 / (len(self.contexts) + 1))
             total += times * math.log(self.interpolated(self.followers[context], word, self.pair_discounts, alone))
         return math.exp(-total / pairs.total())
 
@@ -78,10 +79,33 @@ def test_perplexities_and_thresholds_equal_the_textbook_s(spark, monkeypatch):
     assert (null[2], null[3], null[5]) == (0, None, False) and blank == (901, "fr", 0, None, None, False)
 
 
+@pytest.mark.parametrize("chosen", [{}, AS_IF_LARGE], ids=["broadcast", "joined"])
+def test_an_unseen_word_is_not_taken_for_a_trusted_one_with_a_like_hash(spark, chosen):
+    # Two made-up words that 20 bits of hash cannot tell apart.
+    by_short_hash = {}
+    for twin in (f"x{n}" for n in range(1 << 20)):
+        if (known := by_short_hash.setdefault(xxhash.xxh3_64_intdigest(twin.encode()) % (2**20 - 1), twin)) != twin:
+            break
+    chance = random.Random(1)
+    trusted = [zipf_text(chance, 40) for _ in range(60)] + [f"w1 {known} w2"] * 20
+    texts = [f"w1 {word} w2" for word in (known, twin, "unseen")]
+    with settings(spark, chosen):
+        model = train_language_model(documents(spark, list(enumerate(trusted))))
+        found = [row[2] for row in rows(perplexities(documents(spark, list(enumerate(texts))), model))]
+    assert found[0] < found[1] == found[2]
+    assert found == pytest.approx([TextbookModel(trusted).perplexity(text) for text in texts], rel=1e-5)
+
+
+def test_terms_with_one_hash_can_still_be_looked_up():
+    index, costs = kneser_ney._indexed(np.array([7, -3, 7]), np.array([-5, -2, -1]))
+    assert costs[index.get_indexer([-3, 7, 8])].tolist() == [-2, -1, 0]
+
+
 def test_without_trusted_text_all_words_are_equally_likely(spark):
     model = train_language_model(documents(spark, []))
     ((perplexity, kept),) = rows(judge_quality(documents(spark, [(1, "en", "a b")], SCHEMA), model), "perplexity", "kept")
-    assert perplexity == pytest.approx(N_CLASSES, rel=1e-5) and kept
+    # The vocabulary has only the entry for unknown words.
+    assert perplexity == pytest.approx(1, rel=1e-5) and kept
     assert judge_quality(documents(spark, [], SCHEMA), model).isEmpty()
 
 
