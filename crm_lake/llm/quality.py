@@ -12,9 +12,15 @@ from crm_lake.operators.skew import lookup
 _STEPS_PER_NAT = 1000
 
 
-def judge_quality(docs: DataFrame, model: LanguageModel, keep_share: float = 0.9) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, model: LanguageModel, keep_share: float = 0.9, labels: DataFrame | None = None
+) -> DataFrame:
     """Keep, of each language's documents (doc_id, lang, text), the `keep_share` with the lowest perplexity.
 
+    With `labels` (doc_id, quality), a language keeps the share of its labelled documents that have quality 1.
+    `keep_share` then weighs as much as one label, so it matters only where a language has few or none. Null
+    labels and those of unknown ids are ignored, and a document with several has the lowest.
+
     Returns each `doc_id` with `lang`, `n_words`, `perplexity`, its language's `threshold`, and `kept`. The
     threshold is that quantile of all the language's documents, rounded up by 0.1% at most; ties with it stay.
 
@@ -29,7 +35,14 @@ def judge_quality(docs: DataFrame, model: LanguageModel, keep_share: float = 0.9
     histogram = scored.where("step IS NOT NULL").groupBy("language", "step").count()
     language = Window.partitionBy("language")
     share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    enough = histogram.withColumn("share", share).where(F.col("share") >= keep_share)
+    shares, wanted = histogram.withColumn("share", share), F.lit(keep_share)
+    if labels is not None:
+        lowest = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+        labelled = scored.where("step IS NOT NULL").join(lowest, "doc_id")
+        good_share = (F.count_if(F.col("quality") == 1) + keep_share) / (F.count("quality") + 1)
+        shares = shares.join(labelled.groupBy("language").agg(good_share.alias("good_share")), "language", "left")
+        wanted = F.coalesce("good_share", wanted)
+    enough = shares.where(F.col("share") >= wanted)
     limits = enough.groupBy("language").agg(F.min("step").alias("last_step"))
 
     verdict = named(

@@ -112,11 +112,15 @@ def token_file_index(
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by a language model of all that are labelled good and not held out."""
+    """Judge every document by a language model of all that are labelled good and not held out.
+
+    Each language keeps as large a share as is good among its labelled documents that are not held out.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    good = read_corpus_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~is_held_out())
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    good = labels.where(F.col("quality") == 1)
     model = train_language_model(docs.join(small_side(good.select("doc_id")), "doc_id", "left_semi"))
-    return judge_quality(docs, model).withColumn("held_out", is_held_out())
+    return judge_quality(docs, model, labels=labels).withColumn("held_out", is_held_out())
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,4 +115,6 @@ def test_held_out_junk_is_more_perplexing_and_good_text_stays(spark, large_sampl
     found = rows(judged, "perplexity", "threshold", "quality", "kept")
     good = [kept for *_, quality, kept in found if quality]
     assert sum(good) >= 0.93 * len(good)
+    junk = [kept for *_, quality, kept in found if not quality]
+    assert junk.count(False) >= 0.8 * len(junk)
     assert area_under_curve([(perplexity / limit, 1 - quality) for perplexity, limit, quality, _ in found]) >= 0.85
