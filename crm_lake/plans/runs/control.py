@@ -3,12 +3,14 @@
 Only the run table changes. A sync reads it between its rounds, and so stops or takes up the work.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crm_lake.functions.numbers import or_zero
 from crm_lake.operators.columns import named
-from crm_lake.operators.ordered import OrderedGroups, running_sum
+from crm_lake.operators.ordered import OrderedGroups, place, running_sum
 from crm_lake.operators.runs import run_chains, visible_runs
 from crm_lake.operators.skew import lookup
 from crm_lake.plans.runs.inbox import read_inbox
@@ -25,6 +27,10 @@ COMMANDS = {
     "cancel": dict.fromkeys((*LOADING, "pausing", *RESUMABLE), "cancelling"),
     "settle": SETTLES_AS,
 }
+# The statuses that some command changes.
+_CHANGEABLE = sorted({status for targets in COMMANDS.values() for status in targets})
+# Replaying a slice copies its statuses so far at every step, so slices are short.
+_STEPS_PER_SLICE = 128
 
 
 def _target(command: Column, status: Column) -> Column:
@@ -37,20 +43,48 @@ def _owns_resources(status: str) -> Column:
     return (~F.col(status).isin(*FINISHED)).cast("int")
 
 
-def _replay(commands: DataFrame) -> DataFrame:
-    """Add the status `before` and `after` each command, taking each run by itself and skipping `blocked` ones."""
+def _after_command(before: Column, step: Column) -> Column:
+    return F.coalesce(F.when(~step["blocked"], _target(step["command"], before)), before)
+
+
+def _after_slice(before: Column, ends: Column) -> Column:
+    return F.coalesce(F.map_from_arrays(F.lit(_CHANGEABLE), ends)[before], before)
 
-    def after(step: Column, before: Column) -> Column:
-        return F.coalesce(F.when(~step["blocked"], _target(step["command"], before)), before)
 
-    def extend(statuses: Column, step: Column) -> Column:
-        return F.array_append(statuses, after(step, F.element_at(statuses, -1)))
+def _with_status_before(steps: DataFrame, after: Callable[[Column, Column], Column], last_place: int) -> DataFrame:
+    """Add the status `before` each `step` of a run, whose `place`s count from 0 to `last_place` at most.
 
-    run, step = [*RUN_KEY, "status", "resources"], F.struct("turn", "command_id", "command", "blocked")
-    runs = commands.groupBy(*run).agg(F.sort_array(F.collect_list(step)).alias("step"))
-    runs = runs.withColumn("before", F.aggregate("step", F.array("status"), extend))
-    steps = runs.select(*run, F.inline(F.arrays_zip("step", "before"))).where("step IS NOT NULL")
-    return steps.select(*run, "step.*", "before", after(F.col("step"), F.col("before")).alias("after"))
+    Steps are cut into slices of bounded size. A slice comes to a map from status to status, and so is itself
+    one step of a much shorter run, whose replay gives every slice the status in which it starts.
+    """
+
+    def extend(statuses: Column, each: Column) -> Column:
+        return F.array_append(statuses, after(F.element_at(statuses, -1), each["step"]))
+
+    run, size = [*RUN_KEY, "status"], _STEPS_PER_SLICE
+    slices = steps.groupBy(*run, F.expr(f"place div {size}").alias("slice"))
+    own = F.struct("place", *(name for name in steps.columns if name not in (*run, "place")))
+    slices = slices.agg(F.sort_array(F.collect_list(own)).alias("steps"))
+    if last_place < size:
+        slices = slices.withColumn("start", F.col("status"))
+    else:
+        slices = materialize(slices)
+        ends = F.transform(F.lit(_CHANGEABLE), lambda start: F.aggregate("steps.step", start, after))
+        shorter = slices.select(*run, *named(place=F.col("slice"), step=ends))
+        starts = _with_status_before(shorter, _after_slice, last_place // size)
+        starts = starts.select(*RUN_KEY, *named(slice=F.col("place"), start=F.col("before")))
+        slices = slices.join(starts, [*RUN_KEY, "slice"])
+    slices = slices.withColumn("before", F.aggregate("steps", F.array("start"), extend))
+    replayed = slices.select(*run, F.inline(F.arrays_zip("steps", "before"))).where("steps IS NOT NULL")
+    return replayed.select(*run, "steps.*", "before")
+
+
+def _replay(commands: DataFrame, last_place: int) -> DataFrame:
+    """Add the status `before` and `after` each command, taking each run by itself and skipping `blocked` ones."""
+    step = F.struct("command", "blocked").alias("step")
+    steps = commands.select(*RUN_KEY, "status", "resources", "place", "turn", "command_id", step)
+    replayed = _with_status_before(steps, _after_command, last_place)
+    return replayed.select("*", "step.*", _after_command(F.col("before"), F.col("step")).alias("after")).drop("step")
 
 
 def _overlapping(replayed: DataFrame, runs: DataFrame) -> DataFrame:
@@ -74,9 +108,11 @@ def judge_commands(commands: DataFrame, runs: DataFrame) -> DataFrame:
     at least the earliest one in doubt, so alternating the two ends at the sequential result.
     """
     commands = materialize(commands)
-    known = commands.join(runs, RUN_KEY).withColumn("blocked", F.lit(False))
+    in_turn = OrderedGroups.of(commands.join(runs, RUN_KEY), RUN_KEY, ["turn"]).with_columns(place=place()).rows()
+    known = materialize(in_turn.withColumns({"place": F.col("place") - 1, "blocked": F.lit(False)}))
+    (last_place,) = known.agg(F.max("place")).first()
     while True:
-        replayed = materialize(_replay(known))
+        replayed = materialize(_replay(known, last_place or 0))
         compared = materialize(replayed.join(_overlapping(replayed, runs), "command_id", "left").fillna(False))
         if compared.where("blocked != is_contested").isEmpty():
             break

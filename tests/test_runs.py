@@ -4,14 +4,16 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from crm_lake.operators.skew import GROUP_LIMIT_SETTING
 from crm_lake.plans.runs.admission import start_runs
 from crm_lake.plans.runs.control import COMMANDS, control_runs
 from crm_lake.plans.runs.removals import remove_runs
 from crm_lake.plans.runs.reports import list_runs, run_status
 from crm_lake.schemas import FINISHED, RESOURCES
 from crm_lake.sources.lake import Lake
-from tests.support import RUN, TENANT, at, commit, rows, run, write_json_lines, write_tables
+from tests.support import RUN, TENANT, at, commit, rows, run, settings, write_json_lines, write_tables
 
 
 def asked(scan_id: str, minute: int = 0, tenant_id: str = TENANT, **fields) -> dict:
@@ -94,6 +96,26 @@ def test_commands_apply_in_order_and_each_gets_an_outcome(spark, tmp_path, lake_
     assert rows(Lake(spark, lake_dir).runs.read(), "status") == [("cancelled",), ("failed",), ("pausing",)]
 
 
+def test_a_flood_of_commands_to_one_run_is_replayed_in_short_slices(spark, tmp_path, lake_dir, monkeypatch):
+    def short_list(column, collect=F.collect_list):
+        return F.when(F.size(collect(column)) <= 128, collect(column)).otherwise(F.raise_error("too long a list"))
+
+    cycle = ["pause", "resume", "settle", "explode", "resume"]
+    commands, status, expected = cycle * 3400 + ["cancel", "settle"] + cycle * 60, "running", []
+    for command in commands:
+        target = COMMANDS.get(command, {}).get(status)
+        status = target or status
+        expected.append(("applied" if target else "refused", status))
+    lines = [asked("a", n, command=command, command_id=n) for n, command in enumerate(commands)]
+    lines.append(asked("b", command="pause", command_id=len(lines)))
+    data = write_tables(tmp_path, scan_runs=[run("a", "running"), run("b", "running", ["owners"])])
+    monkeypatch.setattr(F, "collect_list", short_list)
+    with settings(spark, {GROUP_LIMIT_SETTING: "1000"}):
+        judged = rows(control_runs(spark, data, write_json_lines(tmp_path / "commands", *lines), lake_dir))
+    assert [row[4:] for row in judged] == [*expected, ("applied", "pausing")]
+    assert rows(Lake(spark, lake_dir).runs.read(), "status") == [("cancelled",), ("pausing",)]
+
+
 class OneByOne:
     """The sample's runs in a dictionary, to which messages are applied in turn."""
 
