@@ -25,6 +25,11 @@ class Folder:
         """The path with its file system, which means the same from any working directory."""
         return self._files.makeQualified(self._path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path for Python's own file functions, or None in a store that only Spark reaches."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def names_descending(self, pattern: str) -> Iterator[str]:
         """The children that match a glob, greatest name first, fetched only as far as they are used."""
         for child in reversed(self._files.globStatus(self._child(pattern)) or []):

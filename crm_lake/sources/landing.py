@@ -1,5 +1,7 @@
 """Landed Parquet: the folder layout that other tools read, and the all-text layout they write."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -13,9 +15,12 @@ from crm_lake.sources.capture import Capture
 from crm_lake.sources.catalog import LANDING, LANDING_FOLDERS, LOADED_HISTORY
 from crm_lake.sources.files import Folder
 from crm_lake.sources.lake import Lake
+from crm_lake.sources.scratch import materialize
 
 # In the all-text layout, times are ISO text and the company list is JSON text.
 ALL_TEXT = columns(*(StructField(field.name, FLAG if field.dataType == FLAG else TEXT) for field in HISTORY))
+# The landed files, read without the records' contents.
+_LANDED_IDS = replace(LANDING, schema=columns(*(LANDING.schema[name] for name in ("batch_id", "id", *LANDING_FOLDERS))))
 
 
 def with_landing_folders(rows: DataFrame) -> DataFrame:
@@ -29,13 +34,15 @@ def land_batches(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 
     Batches that have landed before are not written again.
     """
-    capture, landing = Capture.read(spark, data_dir), Lake(spark, lake_dir)[LANDING]
-    earlier = landing.read()
+    capture, lake = Capture.read(spark, data_dir), Lake(spark, lake_dir)
+    landing, landed_ids = lake[LANDING], lake[_LANDED_IDS]
     if landing.exists():
+        # Several steps use this list, and Spark cannot tell its size before the files are read.
+        earlier = materialize(landed_ids.read().select("batch_id").distinct())
         keys = capture.page_keys().withColumn("batch_id", batch_id())
-        capture = capture.chosen(keys.join(earlier.select("batch_id").distinct(), "batch_id", "left_anti"))
-    added = landing.append(with_landing_folders(normalize(capture.pages, capture.continuations)))
-    batches = earlier.union(added).groupBy("batch_id", *LANDING_FOLDERS)
+        capture = capture.chosen(keys.join(earlier, "batch_id", "left_anti"))
+    landing.append(with_landing_folders(normalize(capture.pages, capture.continuations)))
+    batches = landed_ids.read().groupBy("batch_id", *LANDING_FOLDERS)
     return batches.agg(*named(n_rows=F.count("*"), min_id=F.min("id"), max_id=F.max("id")))
 
 

@@ -1,7 +1,7 @@
 """Safe, repeatable writes to plain Parquet, without changing or deleting a file.
 
 Parquet has no MERGE, and overwriting in place loses rows if a job stops halfway. So every write is
-an ordinary Spark write to a new numbered folder, a revision, and counts only once its marker is in
+one Spark job that fills a new numbered folder, a revision, and counts only once its marker is in
 the log. A reader sees a write wholly or not at all, and an interrupted job can be run again.
 
     <table>/rows/revision=7/         the rows written
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crm_lake.schemas import LONG, columns
-from crm_lake.session import default_settings
 from crm_lake.sources.files import Folder
+from crm_lake.sources.nested import read_nested, write_nested
 
 _STARTED = "started"
 # Rows taken over from elsewhere: plain files that stay where they are, or a copy of another lake's table.
@@ -33,8 +33,6 @@ _APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
 _REWRITE, _FOLD = "rewrite", "fold"
 # A change that touches more places than this is not small, and reads the table without a filter.
 _MAX_PLACES = 256
-# List nested folders in one job from the top, instead of one job for every wide folder below.
-_NESTED_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}
 
 
 @dataclass(frozen=True)
@@ -54,6 +52,10 @@ class Layout:
     order: Sequence[str] = ()
     locators: Sequence[str] = ()
 
+    @property
+    def is_nested(self) -> bool:
+        return len(self.folders) > 1
+
 
 class Table:
     """A Parquet table under `root`. Each writing method returns the written rows, read back."""
@@ -217,10 +219,11 @@ class Table:
         return rows.hint("rebalance", *self.layout.folders, *self.layout.order[:1])
 
     def _scan(self, part: str, revisions: Sequence[int]) -> DataFrame:
-        base = f"{self.path}/{part}"
-        reader = self.spark.read.schema(columns(*self.layout.schema, revision=LONG)).option("basePath", base)
-        with default_settings(self.spark, _NESTED_LISTING if len(self.layout.folders) > 1 else {}):
-            return reader.parquet(*(f"{base}/revision={number}" for number in revisions))
+        base, schema = f"{self.path}/{part}", columns(*self.layout.schema, revision=LONG)
+        paths = [f"{base}/revision={number}" for number in revisions]
+        if part == "rows" and self.layout.is_nested:
+            return read_nested(self.spark, paths, schema, ["revision", *self.layout.folders])
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
 
     def _stored(self, live: Mapping[int, str]) -> DataFrame:
         written = [number for number, kind in live.items() if kind != _ORIGIN]
@@ -271,10 +274,13 @@ class Table:
         if layout.cluster:
             # Unlike a repartition, a rebalance splits a cluster that is too large for one task.
             rows = rows.hint("rebalance", *layout.cluster)
+        path = f"{self.path}/rows/revision={revision}"
+        if layout.is_nested:
+            write_nested(rows, path, layout.folders, layout.order)
+            return revision
         if layout.order:
             rows = rows.sortWithinPartitions(*layout.folders, *layout.order)
-        writer = rows.write.partitionBy(*layout.folders).option("compression", "zstd")
-        writer.parquet(f"{self.path}/rows/revision={revision}")
+        rows.write.partitionBy(*layout.folders).option("compression", "zstd").parquet(path)
         return revision
 
     def _mark(self, revision: int, kind: str, source: str) -> None:
