@@ -11,11 +11,14 @@ from crm_lake.functions.times import moment
 from crm_lake.operators.columns import convert, named
 from crm_lake.operators.records import current_rows, live_rows, live_then_and_now, of_resource, with_properties
 from crm_lake.plans.defaults import EXAMPLE_TENANT, LAST_SNAPSHOT
-from crm_lake.schemas import COMPANY_KEY, CURRENT_COLUMNS, DEAL_KEY, PIPELINE_KEY, REPORT
+from crm_lake.schemas import COMPANY_KEY, CURRENT_COLUMNS, DEAL_KEY, PIPELINE_KEY, RECORD_KEY, REPORT
+from crm_lake.session import smaller_splits
 from crm_lake.sources.lake import read_history
+from crm_lake.sources.scratch import materialize
 
 HISTORY_VIEW, CURRENT_VIEW, REPORT_VIEW = "record_history", "current_records", "deal_report"
 
+_RESOURCES = ("deals", "pipelines", "companies")
 _TENANT_DEALS = f"""
     SELECT tenant_id, deal_id, deal_name, amount, company_name, pipeline_name
     FROM {REPORT_VIEW}
@@ -69,9 +72,17 @@ def join_report(deals: DataFrame, live: DataFrame) -> DataFrame:
     return rows.select(*REPORT.names)
 
 
-def build_report(history: DataFrame) -> DataFrame:
-    """One row per live deal and entry of its company list; missing text is '', never null."""
+def build_report(history: DataFrame, in_one_scan: bool = False) -> DataFrame:
+    """One row per live deal and entry of its company list; missing text is '', never null.
+
+    Deals, pipelines and companies each have a scan of their own, which reads files that mix resources three
+    times. With `in_one_scan`, their live rows are found together, right away, and kept without their payloads.
+    """
     live = live_rows(history)
+    if in_one_scan:
+        # A task sorts all the rows that it keeps, so keeping more resources calls for less input.
+        with smaller_splits(history.sparkSession, len(_RESOURCES)):
+            live = materialize(of_resource(live, *_RESOURCES).select(*RECORD_KEY, "properties", "company_ids"))
     return join_report(report_deals(live), live)
 
 
@@ -105,10 +116,10 @@ def publish_current_records(history: DataFrame) -> None:
     current_rows(history).select(*CURRENT_COLUMNS).createOrReplaceTempView(CURRENT_VIEW)
 
 
-def publish_views(history: DataFrame) -> None:
-    """Also name the deal report. Views hold no data, so publishing again is always safe."""
+def publish_views(history: DataFrame, in_one_scan: bool = False) -> None:
+    """Also name the report of `build_report`. No table is written, so publishing again is always safe."""
     publish_current_records(history)
-    build_report(history).createOrReplaceTempView(REPORT_VIEW)
+    build_report(history, in_one_scan).createOrReplaceTempView(REPORT_VIEW)
 
 
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:

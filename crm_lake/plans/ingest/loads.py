@@ -88,7 +88,10 @@ def commit_watermarks(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def sync_to_deal_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load captured pages into the history, publish the views and return the deal report."""
-    publish_views(ingest_incremental(spark, data_dir, lake_dir))
+    lake = Lake(spark, lake_dir)
+    history = ingest_incremental(spark, data_dir, lake.root)
+    # The lake's own files lie in a folder for each resource, but adopted files may mix them.
+    publish_views(history, in_one_scan=lake.history.origin() is not None)
     return spark.table(REPORT_VIEW)
 
 

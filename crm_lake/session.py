@@ -1,5 +1,6 @@
 """Spark settings that the jobs rely on, and a session builder for stand-alone use."""
 
+import math
 import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -31,6 +32,7 @@ PREFERRED_SETTINGS = {
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -71,3 +73,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+@contextmanager
+def smaller_splits(spark: SparkSession, parts: int) -> Iterator[None]:
+    """Divide, for the length of the block, the bytes of files that one task may scan by `parts`."""
+    chosen = spark.conf.get(_SPLIT_BYTES, None)
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    spark.conf.set(_SPLIT_BYTES, math.ceil(usual / parts))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SPLIT_BYTES)
+        else:
+            spark.conf.set(_SPLIT_BYTES, chosen)

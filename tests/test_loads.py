@@ -1,11 +1,13 @@
 """Loads filter by watermarks, survive a stop at any step, and never store a page twice."""
 
 import json
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from crm_lake.plans.deals.report import current_records, deal_report
+from crm_lake.plans.deals import report
+from crm_lake.plans.deals.report import build_report, current_records, deal_report
 from crm_lake.plans.ingest.loader import stopped_chains
 from crm_lake.plans.ingest.loads import (
     commit_watermarks,
@@ -18,7 +20,7 @@ from crm_lake.plans.ingest.recovery import recover_interrupted_runs, resume_stop
 from crm_lake.plans.ingest.rewind import rewind_watermarks
 from crm_lake.schemas import RESOURCES
 from crm_lake.sources.catalog import CHECKPOINTS, REFUSED_RUNS
-from crm_lake.sources.lake import Lake
+from crm_lake.sources.lake import Lake, read_history
 from tests.support import (
     NEW_YEAR,
     TENANT,
@@ -34,6 +36,7 @@ from tests.support import (
     record,
     rows,
     run,
+    settings,
     stored,
     watermark,
     write_tables,
@@ -87,6 +90,54 @@ def test_a_second_sync_gives_the_same_report_and_leaves_the_input_alone(spark, a
     assert fingerprint(account) == before
 
 
+def test_a_sync_reports_on_an_adopted_history_from_one_scan(spark, account, lake_dir):
+    with patch.object(report, "materialize", wraps=report.materialize) as kept:
+        result = sync_to_deal_report(spark, account, lake_dir)
+    [([live], _)] = kept.call_args_list
+    # One scan of the adopted files, and one of those that the load has added.
+    assert live._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 2
+    assert "payload" not in live.columns and result.inputFiles() == []
+
+
+def test_the_tasks_of_the_one_scan_take_a_third_of_the_usual_input(spark, account):
+    name, seen, materialize = "spark.sql.files.maxPartitionBytes", [], report.materialize
+
+    def watched(live):
+        seen.append(int(spark.conf.get(name)))
+        return materialize(live)
+
+    with patch.object(report, "materialize", watched):
+        with settings(spark, {name: "3m"}):
+            build_report(read_history(spark, account), in_one_scan=True)
+            assert seen == [2**20] and spark.conf.get(name) == "3m"
+        build_report(read_history(spark, account), in_one_scan=True)
+    assert spark.conf.get(name, None) is None
+
+
+def test_a_sync_reads_a_lakes_own_resource_folders_in_place(spark, tmp_path, lake_dir):
+    data = deliver(tmp_path / "data", api_pages=[page(0, [record("1")])])
+    result = sync_to_deal_report(spark, data, lake_dir)
+    assert rows(result, "deal_id") == [("1",)] and result.inputFiles()
+
+
+def test_one_scan_gives_the_same_report_on_null_repeated_and_no_rows(spark, tmp_path):
+    deal = stored("deals", "1", {"pipeline": "p", "amount": "x"}, company_ids=["c", "c", None, "gone"])
+    history = [
+        *[deal, deal, deal | {"tenant_id": None}, deal | {"id": None}, deal | {"resource": None}],
+        deal | {"id": "2", "properties": None, "payload": None, "company_ids": None},
+        deal | {"id": "3", "archived": None},
+        stored("pipelines", "p", {"label": "Sales"}),
+        stored("companies", "c", {"name": "Acme"}),
+        stored("companies", "gone", {"name": "Gone"}),
+        stored("companies", "gone", day=1, archived=True),
+        stored("contacts", "c", {"name": "No company"}, day=1),
+    ]
+    history = read_history(spark, write_tables(tmp_path, record_history=history))
+    expected = rows(build_report(history))
+    assert len(expected) == 13 and rows(build_report(history, in_one_scan=True)) == expected
+    assert rows(build_report(history.limit(0), in_one_scan=True)) == []
+
+
 def test_a_full_load_can_be_narrowed_and_writes_compressed_files(spark, account, lake_dir):
     history = ingest_full_load(spark, account, lake_dir, tenant=TENANT, resources=["owners", "deals"])
     assert rows(history, "resource", "id") == [("deals", "1"), ("deals", "2"), ("owners", "1"), ("owners", "2")]
