@@ -79,6 +79,12 @@ class Table:
         """At least the part of the table that shares its locators with the given stored rows."""
         return self.read().where(self._near(rows)) if self.exists() else self.read()
 
+    def keys_near(self, rows: DataFrame) -> DataFrame:
+        """At least the keys of `read_near`, each once. Those of replaced rows are not left out, which saves a join."""
+        live = self._live_revisions()
+        stored = self._stored(live).where(self._near(rows)) if live else self.read()
+        return stored.select(*self._key).distinct()
+
     def read_stream(self, options: Mapping[str, object]) -> DataFrame:
         """The rows that count now. Started again later, a stream goes on with the revisions published since.
 
@@ -148,13 +154,12 @@ class Table:
 
         Unless the caller knows the `keys`, finding them takes one scan of the key columns near the rows.
         """
-        revision, live = self._write(rows), self._live_revisions()
-        if not live:
+        revision = self._write(rows)
+        if not self.exists():
             return self._publish(revision, _APPEND)
         if keys is None:
             written = self._scan("rows", [revision])
-            held = self._stored(live).where(self._near(written)).select(*self._key).distinct()
-            keys = held.join(written.select(*self._key).distinct(), self._key, "left_semi")
+            keys = self.keys_near(written).join(written.select(*self._key).distinct(), self._key, "left_semi")
         self._retire(revision, keys)
         return self._publish(revision, _APPEND if self._scan("retired", [revision]).isEmpty() else _REPLACE)
 

@@ -33,10 +33,11 @@ def load_pages(
     with staging(lake.spark) as stage:
         parsed = parse_pages(capture, new.join(watermarks, FEED_KEY, "left"), stage)
         judged = stage(judge_pages(parsed))
-        store_records(lake, parsed, quarantine_pages(lake, capture, judged), leftovers)
+        accepted = judged.where(F.col("fault").isNull())
+        store_records(lake, parsed, accepted, quarantine_pages(lake, capture, judged), leftovers)
         if before_commit:
             before_commit()
-        commit_pages(lake, judged.where(F.col("fault").isNull()))
+        commit_pages(lake, accepted)
 
 
 def stream_ingest(
