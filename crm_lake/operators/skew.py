land_batches: shuffle the pages once, by tenant and resource

Symptom: Landing shuffled about five times the size of its input.
Evidence: On 0.03 GB of input, page bodies were shuffled by page to drop repeats (57 MB), and the parsed records were shuffled again by folder (97 MB).
Fix: The first shuffle now goes by tenant and resource, so records are written where they are parsed. A count of the key columns sets the number of tasks and finds feeds too large for one, which keep the two shuffles that split them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 759 -> 848 s, shuffle 1.65 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.66 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 277 -> 171 MB; at 6 GB of input CPU 4026 -> 3713 s, shuffle 9.89 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 3.96 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 438 -> 338 MB; with hot keys, at 1 GB of input CPU 904 -> 940 s, shuffle 1.65 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.66 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 277 -> 171 MB.

@@ -1,5 +1,6 @@
 """Tools for data in which one tenant, run or record may hold a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,6 +36,22 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) ->
     return bucket.isin(heavy) if heavy else None
 
 
+def size_up_groups(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> tuple[Column | None, int]:
+    """Like `find_heavy_groups`, and from the same count the number of tasks among which to share the other groups.
+
+    They are never fewer than the session's shuffle partitions, since a join shuffles the side with fewer again.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_CENSUS_BUCKETS))
+    limit = group_limit(rows.sparkSession)
+    sizes = rows.select(bucket.alias("bucket")).rollup("bucket").agg((F.count("*") * weight).alias("size"))
+    large = dict(sizes.where(F.col("size") > limit).collect())
+    total = large.pop(None, 0)
+    heavy = {number: size for number, size in large.items() if size > limit + _HEAVY_FACTOR * total / _CENSUS_BUCKETS}
+    usual = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    n_tasks = max(usual, math.ceil((total - sum(heavy.values())) / limit))
+    return (bucket.isin(*heavy) if heavy else None), n_tasks
+
+
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows per key to a `summary` that was itself aggregated by that key.
 

@@ -10,7 +10,9 @@ from crm_lake.functions.text import batch_id, tenant_folder
 from crm_lake.functions.times import iso_text, text_as_time, utc_month
 from crm_lake.operators.columns import convert, named
 from crm_lake.operators.loading import normalize
-from crm_lake.schemas import FLAG, HISTORY, TEXT, TEXTS, columns
+from crm_lake.operators.skew import size_up_groups
+from crm_lake.schemas import FEED_KEY, FLAG, HISTORY, MAX_PAGE_SIZE, TEXT, TEXTS, columns
+from crm_lake.session import default_settings
 from crm_lake.sources.capture import Capture
 from crm_lake.sources.catalog import LANDING, LANDING_FOLDERS, LOADED_HISTORY
 from crm_lake.sources.files import Folder
@@ -21,6 +23,10 @@ from crm_lake.sources.scratch import materialize
 ALL_TEXT = columns(*(StructField(field.name, FLAG if field.dataType == FLAG else TEXT) for field in HISTORY))
 # The landed files, read without the records' contents.
 _LANDED_IDS = replace(LANDING, schema=columns(*(LANDING.schema[name] for name in ("batch_id", "id", *LANDING_FOLDERS))))
+# The landed files, written from rows that are already gathered by folder.
+_GATHERED = replace(LANDING, cluster=())
+# Pages that are gathered by feed can be joined by page where they are. Spark would otherwise shuffle them again.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def with_landing_folders(rows: DataFrame) -> DataFrame:
@@ -29,19 +35,40 @@ def with_landing_folders(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"year": month.substr(1, 4), "month": month.substr(6, 2), "tenant": tenant_folder()})
 
 
+def gathered_records(capture: Capture) -> DataFrame:
+    """All good records with their folder values, each folder's in one task unless they are too many.
+
+    A folder belongs to one feed, so the shuffle that drops repeated pages goes by feed, and the records stay
+    where they are parsed. Only feeds too large for one task are parsed by page and then gathered.
+    """
+
+    def records(pages: DataFrame, continuations: DataFrame) -> DataFrame:
+        return with_landing_folders(normalize(pages, continuations.drop("resource")))
+
+    pages, continuations = capture.pages, capture.continuations.withColumn("resource", F.lit("deals"))
+    responses = pages.select(*FEED_KEY).union(continuations.select(*FEED_KEY))
+    is_heavy, n_tasks = size_up_groups(responses, FEED_KEY, weight=MAX_PAGE_SIZE)
+    if is_heavy is None:
+        return records(pages.repartition(n_tasks, *FEED_KEY), continuations)
+    light = records(pages.where(~is_heavy).repartition(n_tasks, *FEED_KEY), continuations.where(~is_heavy))
+    heavy = records(pages.where(is_heavy), continuations.where(is_heavy))
+    return light.union(heavy.hint("rebalance", *LANDING.cluster))
+
+
 def land_batches(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land all good records by resource, extraction month and hashed tenant; one row per batch.
 
     Batches that have landed before are not written again.
     """
     capture, lake = Capture.read(spark, data_dir), Lake(spark, lake_dir)
-    landing, landed_ids = lake[LANDING], lake[_LANDED_IDS]
+    landing, landed_ids = lake[_GATHERED], lake[_LANDED_IDS]
     if landing.exists():
-        # Several steps use this list, and Spark cannot tell its size before the files are read.
-        earlier = materialize(landed_ids.read().select("batch_id").distinct())
+        earlier = landed_ids.read().select("batch_id").distinct()
         keys = capture.page_keys().withColumn("batch_id", batch_id())
-        capture = capture.chosen(keys.join(earlier, "batch_id", "left_anti"))
-    landing.append(with_landing_folders(normalize(capture.pages, capture.continuations)))
+        # Several steps use this list, and each would otherwise read the landed files again.
+        capture = capture.chosen(materialize(keys.join(earlier, "batch_id", "left_anti")))
+    with default_settings(spark, _JOIN_IN_PLACE):
+        landing.append(gathered_records(capture))
     batches = landed_ids.read().groupBy("batch_id", *LANDING_FOLDERS)
     return batches.agg(*named(n_rows=F.count("*"), min_id=F.min("id"), max_id=F.max("id")))
 
