@@ -99,7 +99,8 @@ def store_records(
     records = kept_rows(parsed, refused)
     batches = accepted.where("n_records > 0").select(*CHAIN_KEY, batch_id().alias("batch_id"))
     held = lake.history.keys_near(batches) if leftovers is None else leftovers
-    lake.history.replace(records, keys=held.join(batches, "batch_id", "left_semi"))
+    # Spark underrates the size of computed ids, so they go on the side that it cannot broadcast.
+    lake.history.replace(records, keys=batches.join(held, "batch_id", "left_semi"))
     return records
 
 
